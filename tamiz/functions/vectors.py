@@ -15,9 +15,13 @@ _PIECE_ENTRIES = 1 << 17
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix with one row each."""
+    """A non-empty column of equally long arrays, or byte strings, as a matrix with one row each."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if not pa.types.is_list(column.type):
+        width = len(column[0].as_py())
+        fixed = column.cast(pa.binary(width))
+        return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
@@ -27,9 +31,11 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 
 
 def to_column(values: np.ndarray) -> pa.Array:
-    """A vector as a plain column, or a matrix as an array column."""
+    """A vector as a plain column, a matrix of bytes as a binary column, another as an array column."""
     if values.ndim == 1:
         return pa.array(values)
+    if values.dtype == np.uint8:
+        return pa.Array.from_buffers(pa.binary(values.shape[1]), len(values), [None, pa.py_buffer(values.tobytes())])
     return to_lists(values.ravel(), np.full(len(values), values.shape[1]))
 
 
@@ -92,3 +98,15 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+def scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A reproducible random number in [0, 1) for each 64-bit id, by the SplitMix64 finaliser."""
+    state = ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
+    return (state >> np.uint64(11)) / 2.0**53
+
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.maximum(values, -700)))

@@ -61,6 +61,19 @@ def ranking_quality(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _sweep(scores, keys).rows.groupBy(*keys).agg(*statistics)
 
 
+def classification_quality(scores: DataFrame, keys: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The exact `auc` beside the confusion counts and rates at a threshold, from one sweep."""
+    referred = f"score >= {sql.literal(threshold)}"
+    statistics = sql.columns(
+        auc=AREA,
+        tn=f"sum(IF({referred}, 0, neg))",
+        fp=f"sum(IF({referred}, neg, 0))",
+        fn=f"sum(IF({referred}, 0, pos))",
+        tp=f"sum(IF({referred}, pos, 0))",
+    )
+    return columns.assign(_sweep(scores, keys).rows.groupBy(*keys).agg(*statistics), RATES)
+
+
 def cheapest_threshold(scores: DataFrame, keys: Sequence[str], screening: Screening) -> DataFrame:
     """The score that is cheapest as referral threshold, the lowest on ties, with its confusion counts.
 

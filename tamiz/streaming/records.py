@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tamiz.functions import sql
+from tamiz.learning.design import Task
 from tamiz.learning.model import Model, fit_model
 from tamiz.operators import cleaning, columns, features
 from tamiz.operators.evaluation import DEFAULT_THRESHOLD
@@ -110,12 +111,12 @@ def stream_model_scoring(
 
     def fit(folder: str) -> None:
         past = read_table(spark, data_dir, "diabetes_raw").where(f"visit_date < date({sql.literal(train_before)})")
-        records = diabetes_records(past, DIABETES_MEASUREMENTS).dropna(subset="label")
-        fit_model(records, "record_id", "classification", "logreg", {"C": 1.0}, settings.seed).save(spark, folder)
+        records = diabetes_records(past, DIABETES_MEASUREMENTS).dropna(subset="label").withColumnRenamed("record_id", "id")
+        fit_model(materialize(records), Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed).save(spark, folder)
 
     model = Model.load(spark, _fit_once(workspace, "diabetes_stream_model", fit))
     stream = read_stream(spark, data_dir, "diabetes_raw", settings.files_per_batch)
-    scored = model.predict(stream.select("record_id", *DIABETES_MEASUREMENTS), "record_id").selectExpr(
-        "record_id", "prediction AS probability", f"int(prediction >= {DEFAULT_THRESHOLD}) AS predicted"
+    scored = model.predict(stream.withColumnRenamed("record_id", "id")).selectExpr(
+        "id AS record_id", "prediction AS probability", f"int(prediction >= {DEFAULT_THRESHOLD}) AS predicted"
     )
     return append_to_table(scored.dropDuplicates(["record_id"]), workspace, Layer.MODEL_OUTPUT, "diabetes_scores")
