@@ -37,12 +37,18 @@ def percent(part: str, whole: str) -> str:
 
 def dot(vector: str, weights: Iterable[float]) -> str:
     """An array column's dot product with constants, written out so that it compiles to JVM code."""
-    return _total([f"{vector}[{index}] * {sql.literal(weight)}" for index, weight in enumerate(weights)])
+    return total([f"{vector}[{index}] * {sql.literal(weight)}" for index, weight in enumerate(weights)])
 
 
-def _total(terms: list[str]) -> str:
+def squared_distance(left: str, right: str, width: int) -> str:
+    """Between two array columns of `width` entries, written out like `dot`."""
+    gaps = [f"({left}[{index}] - {right}[{index}])" for index in range(width)]
+    return total([f"{gap} * {gap}" for gap in gaps])
+
+
+def total(terms: list[str]) -> str:
     """A sum nested in halves: a flat chain of thousands of terms overflows the analyzer's stack."""
     if len(terms) <= 16:
         return "(" + (" + ".join(terms) or "0D") + ")"
     half = len(terms) // 2
-    return f"({_total(terms[:half])} + {_total(terms[half:])})"
+    return f"({total(terms[:half])} + {total(terms[half:])})"

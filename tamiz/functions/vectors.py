@@ -63,10 +63,19 @@ def append_columns(
     return map_batches(frame, append, StructType(kept + added))
 
 
+def map_vectors(frame: DataFrame, compute: Callable[[np.ndarray], Sequence[np.ndarray]], schema: str) -> DataFrame:
+    """Replace the array column `x` by the columns that `compute` derives from a matrix of its values."""
+    return append_columns(frame, lambda batch: compute(to_matrix(batch["x"])), schema, drop=["x"])
+
+
+def squared_norms(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", rows, rows)
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All squared distances between two sets of points, by one matrix product."""
-    left = np.column_stack([rows, np.einsum("ij,ij->i", rows, rows), np.ones(len(rows), rows.dtype)])
-    right = np.column_stack([-2 * others, np.ones(len(others), others.dtype), np.einsum("ij,ij->i", others, others)])
+    left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows), rows.dtype)])
+    right = np.column_stack([-2 * others, np.ones(len(others), others.dtype), squared_norms(others)])
     product = left @ right.T
     return np.maximum(product, 0, out=product)
 
@@ -78,16 +87,43 @@ def pieces(n_rows: int, width: int) -> Iterator[slice]:
 
 
 def nearest_centre(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Each row's nearest centre. Working from the centres' mean keeps large offsets from costing digits."""
-    origin = centres.mean(axis=0)
+    """Each row's nearest centre. Working from the centres' median keeps large offsets from costing digits."""
+    origin = np.median(centres, axis=0)
     centres = centres - origin
-    half_norms = np.einsum("ij,ij->i", centres, centres) / 2
+    left = np.column_stack([rows - origin, np.ones(len(rows))])
+    right = np.vstack([-2 * centres.T, squared_norms(centres)])
     nearest = np.empty(len(rows), np.intp)
     for piece in pieces(len(rows), len(centres)):
-        nearest[piece] = (half_norms - (rows[piece] - origin) @ centres.T).argmin(axis=1)
+        nearest[piece] = (left[piece] @ right).argmin(axis=1)
     return nearest
 
 
+def closest(rows: np.ndarray, points: np.ndarray, k: int, skip_self: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's k nearest of a few points, nearest first, and their squared distances.
+
+    `skip_self` is for rows that are the points themselves.
+    """
+    origin = np.median(points, axis=0)
+    rows, points = rows - origin, points - origin
+    nearest = np.empty((len(rows), k), np.intp)
+    for piece in pieces(len(rows), len(points)):
+        squared = squared_distances(rows[piece], points)
+        if skip_self:
+            np.fill_diagonal(squared[:, piece], np.inf)
+        nearest[piece] = np.sort(squared.argpartition(k - 1)[:, :k])
+    squared = squared_norms(points[nearest] - rows[:, None])
+    order = squared.argsort(kind="stable")
+    return np.take_along_axis(nearest, order, axis=1), np.take_along_axis(squared, order, axis=1)
+
+
+def solve_falling(function: Callable[[np.ndarray], np.ndarray], target: float, n_rows: int) -> np.ndarray:
+    """For each row, the positive argument at which a falling function meets the target, by bisecting its exponent."""
+    exponent = np.zeros(n_rows)
+    for step in 32 / 2 ** np.arange(20):
+        exponent += np.where(function(np.exp(exponent)) > target, step, -step)
+    return np.exp(exponent)
+
+
 def sums_by_group(group: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     """The column sums of each group's rows."""
     return np.column_stack([np.bincount(group, column, n_groups) for column in rows.T])
@@ -100,11 +136,14 @@ def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct.tolist(), np.split(order, starts[1:]))
 
 
-def scrambled(ids: np.ndarray, seed: int) -> np.ndarray:
-    """A reproducible random number in [0, 1) for each 64-bit id, by the SplitMix64 finaliser."""
-    state = ids.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
+def scrambled(keys: np.ndarray, seed: int) -> np.ndarray:
+    """A reproducible random number in [0, 1) for each 64-bit id or row of doubles, by the SplitMix64 finaliser."""
+    words = (keys + 0.0).view(np.uint64).T if keys.ndim == 2 else [keys.astype(np.uint64)]
+    state = np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    for word in words:
+        state = state + word
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            state = (state ^ (state >> np.uint64(shift))) * np.uint64(factor)
     return (state >> np.uint64(11)) / 2.0**53
 
 

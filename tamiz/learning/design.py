@@ -97,14 +97,8 @@ class Design:
 
     def sample(self, size: int) -> list[np.ndarray]:
         """Up to `size` vectors of each fold, drawn uniformly, to place bin edges and landmarks."""
-        shares, seed = [(size + 10 * math.sqrt(size)) / fold.n_rows for fold in self.folds], self.seed
-
-        def draw(block: Block) -> dict:
-            luck = vectors.scrambled(block.ids, seed)
-            return {block.fold: np.column_stack([luck, block.x])[luck < shares[block.fold]]}
-
-        drawn = self.blocks.reduce(draw, lambda *parts: np.vstack(parts))
-        return [drawn[fold][drawn[fold][:, 0].argsort()[:size], 1:] for fold in range(len(self.folds))]
+        drawn = self.blocks.sample(size, min(fold.n_rows for fold in self.folds), self.seed)
+        return [drawn[fold] for fold in range(len(self.folds))]
 
 
 def fit_folds(records: DataFrame, n_folds: int = 1, zero_constants: bool = False) -> list[Fold]:

@@ -17,6 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from tamiz.functions import vectors
+from tamiz.operators.splitting import contending_share
 
 BLOCK_ROWS = 30_000
 
@@ -34,12 +35,13 @@ class Block(NamedTuple):
 
 
 class Blocks:
-    """Use as a context manager, which frees the cache. Lost blocks are rebuilt from their source."""
+    """Cached for as long as it is used as a context manager. Lost blocks are rebuilt from their source."""
 
     def __init__(self, rdd: RDD):
-        self.rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK)
+        self.rdd = rdd
 
     def __enter__(self) -> "Blocks":
+        self.rdd.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_) -> None:
@@ -69,6 +71,29 @@ class Blocks:
             return reduce(merge_dicts, parts.collect(), {})
         return parts.treeReduce(merge_dicts, depth=math.ceil(math.log(n_parts, MERGE_WIDTH)))
 
+    def luckiest(self, size: int, luck: Callable[[Block], np.ndarray]) -> dict[int, np.ndarray]:
+        """By fold, one vector for each of the `size` lowest finite values of `luck`, in their order."""
+
+        def lowest(*parts: np.ndarray) -> np.ndarray:
+            drawn = np.vstack(parts)
+            return drawn[np.unique(drawn[:, 0], return_index=True)[1][:size]]
+
+        def draw(block: Block) -> dict:
+            drawn = luck(block)
+            return {block.fold: lowest(np.column_stack([drawn, block.x])[np.isfinite(drawn)])}
+
+        return {fold: drawn[:, 1:] for fold, drawn in self.reduce(draw, lowest).items()}
+
+    def sample(self, size: int, n_rows: int, seed: int) -> dict[int, np.ndarray]:
+        """Up to `size` vectors of each fold, uniformly drawn and in random order. A fold has about `n_rows`."""
+        share = contending_share(size, n_rows)
+
+        def luck(block: Block) -> np.ndarray:
+            drawn = vectors.scrambled(block.ids, seed)
+            return np.where(drawn < share, drawn, np.inf)
+
+        return self.luckiest(size, luck)
+
 
 def add_each(left: tuple, right: tuple) -> tuple:
     """A `merge` for tuples of sums."""

@@ -44,6 +44,8 @@ def visit_cells(
             return result_schema.empty_table()
         return meet(own, visiting).select(result_schema.names).cast(result_schema)
 
+    # Fresh aliases keep Spark from confusing the two sides' columns when both come from one table.
+    visitors = visitors.toDF(*visitors.columns)
     # The work is in the comparisons, not the bytes, so the task count isn't left to adaptive coalescing.
     own_side, visiting_side = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (members, visitors))
     return own_side.cogroup(visiting_side).applyInArrow(serve, schema)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import sql, vectors
-from tamiz.runtime import materialize
+from tamiz.runtime import broadcast_if_small, materialize
 
 # A graph with at most this many edges is finished in one task.
 LOCAL_EDGES = 200_000
@@ -18,8 +18,9 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     the graph by a constant factor however long its chains are (Bögeholz, Brand and Todor, 2020).
     """
     edges = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if edges.count() <= LOCAL_EDGES:
-        return materialize(vectors.map_batches(edges.coalesce(1), _solve, "node bigint, component bigint"))
+    if (n_edges := edges.count()) <= LOCAL_EDGES:
+        solved = vectors.map_batches(edges.coalesce(1), _solve, "node bigint, component bigint")
+        return broadcast_if_small(materialize(solved), 2 * n_edges)
 
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     merged = materialize(choices.groupBy("node").agg(*sql.columns(component=f"min_by(choice, xxhash64({depth}, choice))")))

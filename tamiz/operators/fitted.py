@@ -83,7 +83,10 @@ class Scaling(SavedAsJson):
 
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str]) -> "Scaling":
-        summaries = summarize_columns(frame, names)
+        return cls.of(summarize_columns(frame, names))
+
+    @classmethod
+    def of(cls, summaries: dict[str, Summary]) -> "Scaling":
         return cls({name: [found.mean, math.sqrt(found.variance)] for name, found in summaries.items() if found.n})
 
     def apply(self, frame: DataFrame) -> DataFrame:

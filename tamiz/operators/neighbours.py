@@ -21,7 +21,7 @@ from tamiz.runtime import materialize
 DECIMALS = 9
 _TIE_WIDTH = 2 * 10.0**-DECIMALS
 
-_NEIGHBOURS = "neighbours array<struct<rounded: double, id: bigint, distance: double, label: double>>"
+NEIGHBOURS = "neighbours array<struct<rounded: double, id: bigint, distance: double, label: double>>"
 
 
 def first_copies(points: DataFrame, k: int) -> DataFrame:
@@ -57,17 +57,17 @@ def nearest_neighbours(
 
     def at_home(own: pa.Table, visiting: pa.Table) -> pa.Table:
         x = vectors.to_matrix(visiting["x"])
-        found, bounds = _search(own, x, k, np.full(len(x), radius))
+        found, bounds = search_cell(own, x, k, np.full(len(x), radius))
         row, cell = index.cells_reached(visiting["fold"][0].as_py(), x, bounds * thoroughness + _TIE_WIDTH)
         is_other = cell != visiting["cell"][0].as_py()
         further = vectors.to_lists(cell[is_other], np.bincount(row[is_other], minlength=len(x)))
         return visiting.append_column("neighbours", found).append_column("bound", [bounds]).append_column("further", further)
 
     def away(own: pa.Table, visiting: pa.Table) -> pa.Table:
-        found, _ = _search(own, vectors.to_matrix(visiting["x"]), k, visiting["bound"].to_numpy())
+        found, _ = search_cell(own, vectors.to_matrix(visiting["x"]), k, visiting["bound"].to_numpy())
         return visiting.append_column("neighbours", found).filter(found.value_lengths().to_numpy() > 0)
 
-    added = StructType.fromDDL(f"{_NEIGHBOURS}, bound double, further array<bigint>")
+    added = StructType.fromDDL(f"{NEIGHBOURS}, bound double, further array<bigint>")
     first = visit_cells(members, index.with_home(queries), at_home, StructType([*queries.schema, *added]), n_tasks, n_queries)
     kept = [sql.name(name) for name in queries.columns if name != "x"]
     if not index.is_cut:
@@ -75,7 +75,7 @@ def nearest_neighbours(
 
     first = materialize(first)
     visits = first.selectExpr("fold", "id", "x", "bound", "explode(further) AS cell")
-    second = visit_cells(members, visits, away, StructType.fromDDL(f"fold int, id bigint, {_NEIGHBOURS}"), n_tasks, n_queries)
+    second = visit_cells(members, visits, away, StructType.fromDDL(f"fold int, id bigint, {NEIGHBOURS}"), n_tasks, n_queries)
     closer = second.groupBy("fold", "id").agg(*sql.columns(closer="flatten(collect_list(neighbours))"))
     merged = f"nvl(slice(sort_array(concat(neighbours, closer)), 1, {k}), neighbours) AS neighbours"
     return first.join(closer, ["fold", "id"], "left").selectExpr(*kept, merged)
@@ -88,7 +88,7 @@ def nearest_others(points: DataFrame, k: int, thoroughness: float = 1.0) -> Data
     return found.selectExpr(*(sql.name(name) for name in found.columns if name != "neighbours"), others)
 
 
-def _search(cell: pa.Table, queries: np.ndarray, k: int, radii: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
+def search_cell(cell: pa.Table, queries: np.ndarray, k: int, radii: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
     """Each query's k nearest points of a cell within its radius, and how far a better one could be."""
     ids, labels = cell["id"].to_numpy(), cell["label"].to_numpy()
     points = vectors.to_matrix(cell["x"]) if len(ids) else queries[:0]

@@ -1,12 +1,14 @@
 """Cutting a table of points into compact cells of bounded size."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tamiz.functions import sql, vectors
 from tamiz.functions.kdtree import KDTree
@@ -82,6 +84,25 @@ class CellIndex:
 
         return vectors.append_columns(frame.where(f"fold IN ({sql.listed(self.trees)})"), home, "cell bigint")
 
+    def with_visits(
+        self, frame: DataFrame, radius: float, wanted: Callable | None = None, wanted_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """One copy of each row for every `cell` within the radius.
+
+        `wanted(node, *values of the columns in wanted_by)` can keep rows from a part of the tree.
+        """
+
+        def visit(batches):
+            for batch in batches:
+                for fold, rows in vectors.positions_by_value(batch["fold"].to_numpy()):
+                    own = batch.take(rows)
+                    values = [own[name].to_numpy() for name in wanted_by]
+                    allowed = wanted and partial(_ask_rows, wanted, values)
+                    row, cell = self.cells_reached(fold, vectors.to_matrix(own["x"]), np.full(len(own), radius), allowed)
+                    yield own.take(row).append_column("cell", pa.array(cell))
+
+        return vectors.map_batches(frame, visit, StructType([*frame.schema, StructField("cell", LongType())]))
+
     def cells_reached(
         self, fold: int, x: np.ndarray, radii: np.ndarray, wanted: Callable | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -93,3 +114,7 @@ class CellIndex:
         row, leaf = np.concatenate(rows), np.concatenate(leaves)
         order = np.argsort(row, kind="stable")
         return row[order].repeat(self.parts), (self.parts * leaf[order, None] + np.arange(self.parts)).ravel()
+
+
+def _ask_rows(wanted: Callable, values: list[np.ndarray], node: int, rows: np.ndarray) -> np.ndarray:
+    return wanted(node, *(column[rows] for column in values))

@@ -132,9 +132,12 @@ def _locate(ranges: list[tuple[int, int]], rank: int) -> tuple[int, int, int]:
     raise RuntimeError("The table changed while it was being split.")
 
 
+def contending_share(size: int, n_rows: int) -> float:
+    """The share of random draws that holds the `size` lowest. Ten deviations of headroom fail once in 1e20."""
+    return (size + 10 * math.sqrt(size) + 100) / max(1, n_rows)
+
+
 def exact_sample(frame: DataFrame, key: str, size: int, n_rows: int, seed: int) -> DataFrame:
     """A uniform sample of exactly min(size, n_rows) of the table's `n_rows` rows."""
-    # Only the lowest hashes can win. Ten deviations of headroom make a shortfall a 1e-20 event.
-    share = (size + 10 * math.sqrt(size) + 100) / max(1, n_rows)
-    contenders = frame.where(f"{uniform(key, seed)} < {sql.literal(share)}")
+    contenders = frame.where(f"{uniform(key, seed)} < {sql.literal(contending_share(size, n_rows))}")
     return contenders.orderBy(F.expr(random_order(key, seed))).limit(size)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions import clinical
 from tamiz.operators import cleaning, columns
 from tamiz.sources.tables import read_table
+from tamiz.unsupervised.points import Points
 
 DIABETES_MEASUREMENTS = ("edad", "weight", "height", "glucosa")
 METABOLIC_MEASUREMENTS = ("edad", "cintura", "pas", "pad", "hba1c", "colesterol_total", "trigliceridos", "fumador")
@@ -38,6 +39,11 @@ def patient_measurements(spark: SparkSession, data_dir: str, keep: Sequence[str]
     return cleaning.finite_doubles(patients.select("patient_id", *keep, *columns.measurements(patients)))
 
 
+def patient_points(spark: SparkSession, data_dir: str, standardize: bool = True, keep: Sequence[str] = ()) -> Points:
+    """The patients who have every measurement, as vectors."""
+    return Points.of(patient_measurements(spark, data_dir, keep), "patient_id", standardize, keep)
+
+
 def judged_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each logged probability with a known outcome once, as `score` and `label`. Also for streams."""
     usable = scores.where(f"{HAS_PROBABILITY} AND {HAS_OUTCOME}")

@@ -22,6 +22,8 @@ from tamiz.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+BROADCAST_ROWS = 200_000
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -102,6 +104,17 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of `n_rows` narrow rows for broadcast, or leave a large one to a shuffle join."""
+    return frame.hint("broadcast") if n_rows <= BROADCAST_ROWS else frame
+
+
+def sized(frame: DataFrame) -> DataFrame:
+    """Materialise and count a lookup table, so that joins with it needn't shuffle the other side if it is small."""
+    frame = materialize(frame)
+    return broadcast_if_small(frame, frame.count())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -64,6 +64,15 @@ class Clustering:
     perplexity: float = 30.0
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Neighbour lists and anomaly scores."""
+
+    similar_patients: int = 11
+    density_neighbours: int = 20
+    outside_share: float = 0.05
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a run can be configured with."""
@@ -82,6 +91,7 @@ class Settings:
     classification: Search = Search("tipo_diabetes", CLASSIFIER_GRIDS)
     regression: Search = Search("imc", REGRESSOR_GRIDS)
     clustering: Clustering = Clustering()
+    similarity: Similarity = Similarity()
 
 
 DEFAULTS = Settings()

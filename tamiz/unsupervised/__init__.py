@@ -1 +1 @@
-"""Clustering, projections and anomaly scores over tables of points."""
+"""Clustering, projection and anomaly detection for tables of points."""
