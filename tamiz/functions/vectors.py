@@ -11,7 +11,11 @@ from pyspark.sql.types import StructType
 from tamiz.runtime import ship_package
 
 # Distance matrices are worked through in pieces of this many entries, which stay in the CPU cache.
-_PIECE_ENTRIES = 1 << 17
+_PIECE_ENTRIES = 1 << 16
+
+# Freeing one large buffer makes glibc keep smaller ones instead of returning each to the kernel (see
+# mallopt(3)). Page faults would otherwise cost several times the arithmetic on numpy's temporaries.
+np.empty(30 << 20, np.uint8)
 
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,8 +11,8 @@ from pyspark.sql.types import NumericType
 from tamiz.functions import numeric, sql
 from tamiz.operators import columns
 from tamiz.operators.ordering import SortedGroups
-from tamiz.operators.quantiles import QUARTILES, for_sketching, long_values, summarize_columns
-from tamiz.runtime import concurrently, small_table
+from tamiz.operators.quantiles import QUARTILES, long_values, summarize_columns
+from tamiz.runtime import concurrently, few_per_core, small_table
 
 HISTOGRAM_BINS = 20
 
@@ -94,7 +94,7 @@ def estimate_distinct(frame: DataFrame, names: Sequence[str]) -> dict[str, tuple
     if not names:
         return {}
     hashes = sql.array(f"IF({sql.name(name)} IS NULL, NULL, xxhash64({sql.name(name)}))" for name in names)
-    values = for_sketching(frame.selectExpr(f"posexplode({hashes}) AS (series, value)").dropna())
+    values = few_per_core(frame.selectExpr(f"posexplode({hashes}) AS (series, value)").dropna())
     statistics = sql.columns(n="count(*)", estimate=f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))")
     found = {row.series: (row.n, row.estimate) for row in values.groupBy("series").agg(*statistics).collect()}
     return {name: found.get(index, (0, 0)) for index, name in enumerate(names)}

@@ -1,9 +1,9 @@
 """Exact quantiles of many columns at once, without sorting or gathering any of them.
 
-Spark's `percentile` holds every distinct value of a column in one task. Here a sketch with a
-guaranteed rank error brackets each wanted rank, further scans shrink each bracket some 300-fold
-until it is small, and a last scan counts the values inside the brackets. Up to some millions of
-rows that makes two scans, and five for a million millions; the rows are never shuffled.
+Spark's `percentile` holds every distinct value of a column in one task. Here one scan counts the
+values in narrow buckets, noting each bucket's least and greatest. For measurements with few digits
+that already settles a rank; otherwise the next scan cuts only that rank's bucket some thousandfold.
+Rows are never shuffled, and the number of buckets doesn't grow with the table.
 """
 
 import math
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +20,16 @@ from tamiz.runtime import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The most values that the last scan may bring back, over all brackets.
-COLLECTED_VALUES = 1_000_000
+# About how many buckets a scan may count in all, and how many for one column.
+BUCKETS_PER_SCAN = 1 << 20
+_BUCKETS_PER_COLUMN = 1 << 16
 
-_ACCURACY = 4000
-_STEPS = 1000
-_GRID = sql.array(f"{step / _STEPS}D" for step in range(_STEPS + 1))
-_SKETCHES_PER_CORE = 4
+# The first scan tells values apart between these magnitudes, and is sized for this many powers of two.
+_SMALLEST, _LARGEST = 2.0**-20, 2.0**48
+_OCTAVES = 32
+
+_RANGE = {"n": "count(*)", "low": "min(value)", "high": "max(value)"}
+_MOMENTS = {"mean": "avg(value)", "variance": "var_pop(value)"}
 
 
 @dataclass(frozen=True)
@@ -47,28 +51,25 @@ class Summary:
 
 
 @dataclass(frozen=True)
-class _Bracket:
-    """[low, high] holds the sorted values around `position`; at most `size` lie strictly inside."""
+class _Place:
+    """A wanted value: the one at `rank`, from 0, among those of its series that lie in [low, high]."""
 
     series: int
-    position: float
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
-
-    def narrowed(self, n_before: int, n_inside: int, grid: Sequence[float] | None) -> "_Bracket":
-        """Tightened by a sketch of the values strictly inside, which follow `n_before` smaller ones."""
-        if n_inside == 0:
-            return replace(self, size=0)
-        slack = 1 / _ACCURACY + 3 / n_inside
-        share = min(1, max(0, (self.position - n_before) / n_inside))
-        first, last = math.floor((share - slack) * _STEPS), math.ceil((share + slack) * _STEPS)
-        return replace(
-            self,
-            low=grid[first] if first > 0 else self.low,
-            high=grid[last] if last < _STEPS else self.high,
-            size=min(n_inside, ((last - first) / _STEPS + 2 * slack) * n_inside),
-        )
+    low: float
+    high: float
+    rank: int
+
+    @classmethod
+    def among(cls, buckets: pd.DataFrame, series: int, rank: int) -> "_Place":
+        ends = buckets["n"].to_numpy().cumsum()
+        at = ends.searchsorted(rank, side="right")
+        n, low, high = (buckets[name].iat[at].item() for name in _RANGE)
+        rank -= ends[at].item() - n
+        return cls(series, high if rank == n - 1 else low, low if rank == 0 else high, rank)
+
+    @property
+    def span(self) -> tuple[int, float, float]:
+        return self.series, self.low, self.high
 
 
 def long_values(frame: DataFrame, expressions: Sequence[str]) -> DataFrame:
@@ -77,13 +78,6 @@ def long_values(frame: DataFrame, expressions: Sequence[str]) -> DataFrame:
     return frame.selectExpr(f"posexplode({values}) AS (series, value)").where(numeric.is_finite("value"))
 
 
-def for_sketching(values: DataFrame) -> DataFrame:
-    """The same rows in a few partitions per core, so the partial sketches don't grow with the table."""
-    spark = values.sparkSession
-    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return values.coalesce(_SKETCHES_PER_CORE * cores)
-
-
 def summarize_columns(
     frame: DataFrame, names: Sequence[str], probabilities: Sequence[float] = ()
 ) -> dict[str, Summary]:
@@ -95,56 +89,60 @@ def summarize(frame: DataFrame, expressions: Sequence[str], probabilities: Seque
     if not expressions:
         return []
     values = long_values(frame, expressions)
-    statistics = dict(n="count(*)", low="min(value)", high="max(value)", mean="avg(value)", variance="var_pop(value)")
-    if probabilities:
-        statistics["grid"] = f"percentile_approx(value, {_GRID}, {_ACCURACY})"
-    rows = for_sketching(values).groupBy("series").agg(*sql.columns(**statistics)).collect()
-
-    brackets = [
-        _Bracket(row.series, (row.n - 1) * probability).narrowed(0, row.n, row.grid)
-        for row in rows
-        for probability in probabilities
-    ]
-    while any(bracket.size > max(_STEPS, COLLECTED_VALUES / len(brackets)) for bracket in brackets):
-        brackets = _narrow(values, brackets)
-    found = iter(_resolve(values, brackets) if brackets else ())
-
+    bucket = _leading_bits(_buckets_each(len(expressions)) // _OCTAVES) if probabilities else "0"
+    counted = _count_buckets(values, "series", bucket, **_MOMENTS)
     summaries = [Summary(quantiles=(None,) * len(probabilities))] * len(expressions)
-    for row in rows:
-        mean, variance = (row.low, 0.0) if row.low == row.high else (row.mean, row.variance)
-        quantiles = tuple(next(found) for _ in probabilities)
-        summaries[row.series] = Summary(row.n, row.low, row.high, mean, variance, quantiles)
+    places = {}
+    for series, buckets in counted.items():
+        summaries[series] = _merged(buckets)
+        positions = (summaries[series].n - 1) * np.array(probabilities)
+        for rank in {*map(math.floor, positions), *map(math.ceil, positions)}:
+            places[series, rank] = _Place.among(buckets, series, rank)
+
+    while unsettled := {key: place for key, place in places.items() if place.low < place.high}:
+        places |= _narrowed(values, unsettled)
+
+    def quantile(series: int, probability: float) -> float:
+        position = (summaries[series].n - 1) * probability
+        below, above = places[series, math.floor(position)].low, places[series, math.ceil(position)].low
+        return below + (above - below) * (position % 1)
+
+    for series in counted:
+        summaries[series] = replace(summaries[series], quantiles=tuple(quantile(series, p) for p in probabilities))
     return summaries
 
 
-def _up_to_brackets(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:
-    """Each value once for every bracket of its series that it doesn't lie above."""
-    rows = [(index, bracket.series, bracket.low, bracket.high) for index, bracket in enumerate(brackets)]
-    table = small_table(values.sparkSession, rows, "bracket int, series int, low double, high double")
-    return values.join(F.broadcast(table), "series").where("value <= high")
-
-
-def _narrow(values: DataFrame, brackets: list[_Bracket]) -> list[_Bracket]:
-    inside = "value > low AND value < high"
-    statistics = sql.columns(
-        n_before="count_if(value <= low)",
-        n_inside=f"count_if({inside})",
-        grid=f"percentile_approx(IF({inside}, value, NULL), {_GRID}, {_ACCURACY})",
-    )
-    rows = _up_to_brackets(for_sketching(values), brackets).groupBy("bracket").agg(*statistics).collect()
-    rows.sort(key=lambda row: row.bracket)
-    return [brackets[row.bracket].narrowed(row.n_before, row.n_inside, row.grid) for row in rows]
-
-
-def _resolve(values: DataFrame, brackets: list[_Bracket]) -> list[float]:
-    """Count each value inside the brackets, those below as the lower end, and read off the ranks."""
-    raised = _up_to_brackets(values, brackets).selectExpr("bracket", "greatest(value, low) AS value")
-    counts = raised.groupBy("bracket", "value").count().toArrow().sort_by("value")
-    owner, value, count = (column.to_numpy() for column in counts.columns)
-    quantiles = []
-    for index, bracket in enumerate(brackets):
-        own = owner == index
-        ranks = [math.floor(bracket.position), math.ceil(bracket.position)]
-        below, above = value[own][np.searchsorted(np.cumsum(count[own]), ranks, side="right")]
-        quantiles.append(float(below + (above - below) * (bracket.position - ranks[0])))
-    return quantiles
+def _buckets_each(n_parts: int) -> int:
+    return max(_OCTAVES, min(_BUCKETS_PER_COLUMN, BUCKETS_PER_SCAN // n_parts))
+
+
+def _leading_bits(steps_per_octave: int) -> str:
+    """SQL that rounds `value` to its leading bits, by Veltkamp's splitting. It never reverses two values' order."""
+    offset = sql.literal(_SMALLEST * 2.0**52)
+    limited = f"(least(greatest(value, {sql.literal(-_LARGEST)}), {sql.literal(_LARGEST)}) + {offset} - {offset})"
+    spread = f"{limited} * {sql.literal(2.0 ** (53 - steps_per_octave.bit_length()) + 1)}"
+    return f"{spread} - ({spread} - {limited})"
+
+
+def _count_buckets(values: DataFrame, part: str, bucket: str, **more: str) -> dict[int, pd.DataFrame]:
+    """Each part's non-empty buckets in ascending order."""
+    buckets = values.groupBy(part, *sql.columns(bucket=bucket)).agg(*sql.columns(**_RANGE, **more))
+    return dict(list(buckets.toArrow().sort_by("low").to_pandas().groupby(part)))
+
+
+def _merged(buckets: pd.DataFrame) -> Summary:
+    n, low, high, means, variances = (buckets[name].to_numpy() for name in _RANGE | _MOMENTS)
+    means = np.where(low == high, low, means)
+    mean = n / n.sum() @ means
+    variance = n / n.sum() @ (variances + (means - mean) ** 2)
+    return Summary(n.sum().item(), low[0].item(), high[-1].item(), mean.item(), variance.item())
+
+
+def _narrowed(values: DataFrame, places: dict[tuple, _Place]) -> dict[tuple, _Place]:
+    """One scan that cuts each place's range into equal buckets."""
+    spans = {span: number for number, span in enumerate({place.span for place in places.values()})}
+    rows = [(number, *span) for span, number in spans.items()]
+    table = small_table(values.sparkSession, rows, "span int, series int, low double, high double")
+    inside = values.join(F.broadcast(table), "series").where("value BETWEEN low AND high")
+    counted = _count_buckets(inside, "span", f"floor((value - low) / (high - low) * {_buckets_each(len(spans))})")
+    return {key: _Place.among(counted[spans[place.span]], place.series, place.rank) for key, place in places.items()}

@@ -72,7 +72,8 @@ class CellIndex:
         return self.n_cells > len(self.trees)
 
     def with_home(self, frame: DataFrame) -> DataFrame:
-        """Add the `cell` that each row lies in."""
+        """Add the `cell` that each row lies in, leaving out the rows of folds without points."""
+        frame = frame.where(f"fold IN ({sql.listed([None, *self.trees])})")
         if not self.is_cut:
             return frame.selectExpr("*", "0L AS cell")
 
@@ -82,7 +83,7 @@ class CellIndex:
                 cell[rows] += self.parts * self.trees[fold].home(vectors.to_matrix(batch["x"].take(rows)))
             return [cell]
 
-        return vectors.append_columns(frame.where(f"fold IN ({sql.listed(self.trees)})"), home, "cell bigint")
+        return vectors.append_columns(frame, home, "cell bigint")
 
     def with_visits(
         self, frame: DataFrame, radius: float, wanted: Callable | None = None, wanted_by: Sequence[str] = ()

@@ -9,7 +9,7 @@ from tamiz.functions import numeric, sql, text
 from tamiz.operators import cleaning, columns, features, quantiles
 from tamiz.operators.fitted import OUTLIER_TOLERANCE, ClipBounds, FillValues, Scaling
 from tamiz.plans.inputs import METABOLIC_MEASUREMENTS, metabolic_records, patient_measurements
-from tamiz.runtime import concurrently, materialize, small_table
+from tamiz.runtime import concurrently, few_per_core, materialize, small_table
 from tamiz.settings import DEFAULTS, Settings
 from tamiz.sources.tables import read_table
 from tamiz.sources.workspace import Layer, Workspace
@@ -62,7 +62,7 @@ def approx_quartile_bounds(spark: SparkSession, data_dir: str, settings: Setting
     """Estimate every laboratory test's quartiles and clipping bounds in one scan, to 0.05 percent of rank."""
     panel = read_table(spark, data_dir, "lab_panel")
     names = columns.doubles(panel)
-    values = quantiles.for_sketching(quantiles.long_values(panel, [sql.name(name) for name in names]))
+    values = few_per_core(quantiles.long_values(panel, [sql.name(name) for name in names]))
     statistics = sql.columns(
         n="count(*)",
         min_value="min(value)",

@@ -125,6 +125,13 @@ def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
     return max(1, min(n_rows // fewest, cores), math.ceil(n_rows / most))
 
 
+def few_per_core(frame: DataFrame) -> DataFrame:
+    """The same rows in a few partitions per core, so that partial sketches don't multiply with the table."""
+    spark = frame.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.coalesce(4 * cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

@@ -23,7 +23,8 @@ POINTS_PER_TREE = 256
 _LEAST_REACH = 1e-10
 
 # The rounding of the one-class hinge, as a share of the offset that the fit starts from.
-_HINGE_WIDTH = 0.02
+_HINGE_WIDTH = 0.01
+_REHEARSAL_STEPS = 400
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,15 @@ def _one_class_loss(width: float, margin: np.ndarray, _: None) -> tuple[np.ndarr
     return value, -slope, curvature
 
 
+def _rehearse(features: np.ndarray, outside_share: float) -> tuple[np.ndarray, float]:
+    """A start for the fit, by Frank-Wolfe steps: the best weights are the mean features of the points outside."""
+    n_outside, weights = math.ceil(outside_share * len(features)), features.mean(axis=0)
+    for step in range(_REHEARSAL_STEPS):
+        outside = features[np.argsort(features @ weights)[:n_outside]]
+        weights += 2 / (step + 3) * (outside.mean(axis=0) - weights)
+    return weights, max(np.quantile(features @ weights, outside_share), 1e-6)
+
+
 def support_margins(points: Points, outside_share: float, seed: int) -> DataFrame:
     """Replace `x` by the `margin` of a one-class support vector machine (Schölkopf et al., 2001).
 
@@ -114,11 +124,7 @@ def support_margins(points: Points, outside_share: float, seed: int) -> DataFram
     with Blocks.of(points.spread()) as blocks:
         sample = blocks.sample(8 * LANDMARKS, points.n_rows, seed)[0]
         radial = RadialFeatures.around(sample[:LANDMARKS], 1 / points.width)
-        # At the optimum the weights are the mean features of the points outside, so start from a guess at those.
-        features = radial(sample).astype(float)
-        n_outside = math.ceil(outside_share * len(sample))
-        weights = features[np.argsort(features @ features.mean(axis=0))[:n_outside]].mean(axis=0)
-        offset = max(weights @ weights, 1e-6)
+        weights, offset = _rehearse(radial(sample).astype(float), outside_share)
         loss, cost = partial(_one_class_loss, _HINGE_WIDTH * offset), 1 / (outside_share * points.n_rows)
         problem = newton.Problem(0, loss, cost, np.append(weights, -offset), radial, intercept_cost=1.0)
         (solved,) = newton.minimize(blocks, [problem], tolerance=1e-4)
