@@ -38,6 +38,10 @@ class KDTree:
     def __len__(self) -> int:
         return len(self.left)
 
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.left == np.arange(len(self)))
+
     def _inner_nodes(self) -> np.ndarray:
         return np.flatnonzero(self.left != np.arange(len(self)))
 
@@ -76,7 +80,7 @@ class KDTree:
             node, active = pending.pop()
             if wanted is not None:
                 active = active[wanted(node, active)]
-            gap = rows[active]
+            gap = rows.take(active, axis=0)
             gap -= np.clip(gap, self.low[node], self.high[node])
             active = active[np.einsum("ij,ij->i", gap, gap) <= squared_radii[active]]
             if len(active) and self.left[node] == node:

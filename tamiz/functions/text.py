@@ -1,6 +1,8 @@
 """Reading hand-typed text."""
 
 import string
+from collections.abc import Iterable
+from itertools import product
 
 from tamiz.functions import sql
 
@@ -22,8 +24,6 @@ INTEGER_PATTERN = r"[+-]?[0-9]{1,18}"
 NUMBER_PATTERN = r"[+-]?[0-9]+([.,][0-9]+)?"
 BOOLEAN_PATTERN = r"(?i:true|false)"
 
-_CAPITALS = string.ascii_uppercase + "ÁÉÍÓÚÜÑ"
-
 
 def stripped(text: str) -> str:
     """The text without outer Unicode white space."""
@@ -41,8 +41,8 @@ def unless_missing(text: str) -> str:
 
 
 def lowered(text: str) -> str:
-    """English and Spanish letters in lower case, whatever the JVM's locale."""
-    return f"translate({text}, {sql.literal(_CAPITALS)}, {sql.literal(_CAPITALS.lower())})"
+    """ASCII letters in lower case, whatever the JVM's locale."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -63,11 +63,21 @@ def narrowest_type(text: str) -> str:
     return f"CASE WHEN count({text}) = 0 THEN 'empty' {cases} ELSE 'string' END"
 
 
+def is_word(text: str, *words: str) -> str:
+    """Whether the text is one of some short words in any case. Listing their spellings makes it one lookup."""
+    spellings = {"".join(letters) for word in words for letters in product(*zip(word.lower(), word.upper()))}
+    return f"({text} IN ({sql.listed(sorted(spellings))}))"
+
+
 def yes_no(text: str) -> str:
     """1 for an already trimmed yes, 0 for a no, null for anything else."""
-    flags = dict.fromkeys(YES_WORDS, 1) | dict.fromkeys(NO_WORDS, 0)
-    entries = sql.listed(item for entry in flags.items() for item in entry)
-    return f"try_element_at(map({entries}), {lowered(text)})"
+    return f"CASE WHEN {is_word(text, *YES_WORDS)} THEN 1 WHEN {is_word(text, *NO_WORDS)} THEN 0 END"
+
+
+def present(texts: Iterable[str]) -> str:
+    """An array of those texts that are neither null nor empty. Unlike `array_compact`, it compiles to JVM code."""
+    entries = (f"nvl({text}, '')" for text in texts)
+    return f"array_remove(CAST({sql.array(entries)} AS ARRAY<STRING>), '')"
 
 
 def safe_name(text: str) -> str:

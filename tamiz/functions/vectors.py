@@ -43,6 +43,11 @@ def to_column(values: np.ndarray) -> pa.Array:
     return to_lists(values.ravel(), np.full(len(values), values.shape[1]))
 
 
+def extended(frame: DataFrame, added: str) -> StructType:
+    """A table's schema followed by more column definitions."""
+    return StructType([*frame.schema, *StructType.fromDDL(added)])
+
+
 def map_batches(frame: DataFrame, task: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for tasks that use this package and want no empty batches."""
     ship_package(frame.sparkSession)

@@ -8,7 +8,9 @@ all rows then sets every leaf of the batch to its Newton step, in boosting order
 
 import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from tamiz.functions import vectors
 from tamiz.learning import trees
 from tamiz.learning.design import Design, Task, append_predictions
-from tamiz.learning.trees import Binning, Splits
+from tamiz.learning.trees import Binning
 from tamiz.operators.blocks import Block, Blocks, add_each
 
 BINS = 255
@@ -27,158 +29,159 @@ LEAVES_PER_BATCH = 200
 _DRAFTERS = 64
 _LEAST_CURVATURE = 1e-3
 
+# An ensemble is known by its fold and by the number of its depth and rate in the grid.
+Key = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A base margin and trees whose leaf `values` already include the learning rate."""
+    """A base margin and complete trees, one per row, whose leaf `values` already include the learning rate."""
 
     is_classifier: bool
+    binning: Binning
     rate: float
     base: float
-    splits: Splits
+    splits: np.ndarray
     values: np.ndarray
 
-    def margins(self, bins: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        margins = np.full(bins.shape[1], self.base)
-        for tree, values in enumerate(self.values[:n_trees]):
-            margins += values.take(self.splits.descend(tree, bins))
-        return margins
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def total(self, binned: np.ndarray, n_trees: int | None = None) -> np.ndarray:
+        """What the first trees add to each row's margin."""
+        total = np.zeros(binned.shape[1])
+        for tree, values in zip(self.splits[:n_trees], self.values):
+            total += values.take(self.binning.descend(tree, binned))
+        return total
+
+    def predict(self, binned: np.ndarray, n_trees: int) -> np.ndarray:
+        margins = self.base + self.total(binned, n_trees)
+        return vectors.sigmoid(margins) if self.is_classifier else margins
 
-    def residuals(self, margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def residuals(self, totals: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's negative gradient and curvature of the loss."""
         if not self.is_classifier:
-            return labels - margins, np.ones(len(labels))
-        probability = vectors.sigmoid(margins)
+            return labels - self.base - totals, np.ones(len(labels))
+        probability = vectors.sigmoid(self.base + totals)
         return labels - probability, probability * (1 - probability)
 
-    def extended(self, splits: Splits, values: np.ndarray) -> "Ensemble":
-        joined = Splits(np.vstack([self.splits.feature, splits.feature]), np.vstack([self.splits.cut, splits.cut]))
-        return replace(self, splits=joined, values=np.vstack([self.values, values]))
+    def extended(self, batch: "Ensemble") -> "Ensemble":
+        splits, values = np.vstack([self.splits, batch.splits]), np.vstack([self.values, batch.values])
+        return replace(self, splits=splits, values=values)
 
 
 @dataclass(frozen=True)
 class BoostedFit:
     """`ensembles` by fold. A setting is one of them and a number of its trees, so fewer trees cost no fit."""
 
-    binnings: list[Binning]
     ensembles: list[list[Ensemble]]
     settings: list[tuple[int, int]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def predict_fold(fold: int, x: np.ndarray) -> np.ndarray:
-            bins, own = self.binnings[fold](x), self.ensembles[fold]
-            margins = np.column_stack([own[which].margins(bins, n_trees) for which, n_trees in self.settings])
-            return vectors.sigmoid(margins) if own[0].is_classifier else margins
+            own = self.ensembles[fold]
+            binned = own[0].binning(x)
+            return np.column_stack([own[which].predict(binned, n_trees) for which, n_trees in self.settings])
 
         return append_predictions(rows, predict_fold)
 
 
 def fit_boosting(design: Design, settings: Sequence[dict]) -> BoostedFit:
     """Boosted trees by `trees`, `depth` and `rate`, for log loss or squared error."""
-    is_classifier = design.task is Task.CLASSIFICATION
+    is_classifier, binnings = design.task is Task.CLASSIFICATION, trees.fit_binnings(design, BINS)
     shapes = sorted({(setting["depth"], setting["rate"]) for setting in settings})
     picks = [(shapes.index((setting["depth"], setting["rate"])), setting["trees"]) for setting in settings]
-    ensembles, wanted = {}, {}
+    ensembles, sizes = {}, {}
     for number, fold in enumerate(design.folds):
         base = math.log(fold.label.mean / (1 - fold.label.mean)) if is_classifier else fold.label.mean
         for which, (depth, rate) in enumerate(shapes):
-            ensembles[number, which] = Ensemble(is_classifier, rate, base, Splits.none(0, depth), np.empty((0, 2**depth)))
-            wanted[number, which] = max(n_trees for shape, n_trees in picks if shape == which)
-
-    binnings = trees.fit_binnings(design, BINS)
-    with trees.binned_blocks(design, binnings) as blocks:
-        drafters = blocks.reduce(
+            no_trees = np.empty((0, 2**depth - 1), np.int32), np.empty((0, 2**depth))
+            ensembles[number, which] = Ensemble(is_classifier, binnings[number], rate, base, *no_trees)
+            sizes[number, which] = max(n_trees for shape, n_trees in picks if shape == which)
+    grown = _boost(trees.binned_blocks(design, binnings), ensembles, sizes)
+    return BoostedFit([[grown[fold, which] for which in range(len(shapes))] for fold in range(len(binnings))], picks)
+
+
+def _boost(blocks: Blocks, ensembles: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
+    """Grow all ensembles to their sizes. A block's `state` holds what each has added to its margins so far."""
+    with ExitStack() as cached:
+        generations = [cached.enter_context(blocks)]
+        largest = blocks.reduce(
             lambda block: {block.fold: [(-len(block.ids), int(block.ids[0]))]}, lambda a, b: sorted(a + b)[:_DRAFTERS]
         )
-        turn = 0
-        while missing := {key: n - len(ensembles[key].values) for key, n in wanted.items() if n > len(ensembles[key].values)}:
-            on_duty = {(fold, which): drafters[fold][(turn + which) % len(drafters[fold])][1] for fold, which in missing}
-            ensembles |= _add_batch(blocks, binnings, {key: ensembles[key] for key in missing}, missing, on_duty)
-            turn += 1
-    by_fold = [[ensembles[fold, which] for which in range(len(shapes))] for fold in range(len(design.folds))]
-    return BoostedFit(binnings, by_fold, picks)
+        while missing := {key: size - len(ensembles[key]) for key, size in sizes.items() if size > len(ensembles[key])}:
+            turn = len(generations)
+            on_duty = {(fold, which): largest[fold][(turn + which) % len(largest[fold])][1] for fold, which in missing}
+            batches = _next_batches(generations[-1], ensembles, missing, on_duty)
+            ensembles = ensembles | {key: ensembles[key].extended(batch) for key, batch in batches.items()}
+            if turn > 1:
+                generations[-2].release()
+            generations.append(cached.enter_context(generations[-1].map(partial(_advanced, batches))))
+    return ensembles
+
 
+def _totals(block: Block, key: Key) -> np.ndarray:
+    return block.state[key].copy() if block.state else np.zeros(len(block.ids))
 
-def _add_batch(blocks: Blocks, binnings: list[Binning], ensembles: dict, missing: dict, on_duty: dict) -> dict:
-    """Extend each ensemble, keyed by (fold, number), by a batch that the block `on_duty` drafts."""
+
+def _advanced(batches: dict[Key, Ensemble], block: Block) -> Block:
+    own = (key for key in batches if key[0] == block.fold)
+    return block._replace(state={key: _totals(block, key) + batches[key].total(block.x) for key in own})
+
+
+def _next_batches(
+    blocks: Blocks, ensembles: dict[Key, Ensemble], missing: dict[Key, int], on_duty: dict[Key, int]
+) -> dict[Key, Ensemble]:
+    """Some of each ensemble's `missing` trees, drafted by the block whose first id is `on_duty`."""
 
     def draft(block: Block) -> dict:
-        own = [key for key in ensembles if key[0] == block.fold and on_duty[key] == block.ids[0]]
-        return {key: _draft(block, binnings[block.fold], ensembles[key], missing[key]) for key in own}
+        own = (key for key in missing if key[0] == block.fold and on_duty[key] == block.ids[0])
+        return {key: _draft(block, _totals(block, key), ensembles[key], missing[key]) for key in own}
 
     def measure(block: Block) -> dict:
-        return {key: _measure(block, ensembles[key], *drafts[key]) for key in ensembles if key[0] == block.fold}
+        return {key: _measure(block, _totals(block, key), drafts[key]) for key in missing if key[0] == block.fold}
 
     drafts = blocks.reduce(draft)
-    sums = blocks.reduce(measure, add_each)
-    return {
-        key: ensemble.extended(drafts[key][0], _settle(ensemble.rate, drafts[key][1], *sums[key]))
-        for key, ensemble in ensembles.items()
-    }
-
-
-def _draft(block: Block, binning: Binning, ensemble: Ensemble, n_missing: int) -> tuple[Splits, np.ndarray]:
-    """The next trees and their leaf values, boosted on one block."""
-    depth = ensemble.splits.depth
-    n_trees = min(n_missing, max(1, LEAVES_PER_BATCH >> max(3, depth)))
-    splits, values = Splits.none(n_trees, depth), np.zeros((n_trees, 2**depth))
-    margins = ensemble.margins(block.x)
-    search = _SplitSearch(block.x, binning)
-    for tree in range(n_trees):
-        residual, curvature = ensemble.residuals(margins, block.y)
-        place = np.zeros(len(margins), np.intp)
-        for level in range(depth):
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-            splits.feature[tree, nodes], splits.cut[tree, nodes] = search(place, 2**level, residual)
-            place = splits.step(tree, level, block.x, place)
-        pull, stiffness = (np.bincount(place, amount, 2**depth) for amount in (residual, curvature))
-        values[tree] = ensemble.rate * pull / np.maximum(stiffness, _LEAST_CURVATURE)
-        margins += values[tree].take(place)
-    return splits, values
-
-
-class _SplitSearch:
-    """Finds the best split of each node of a level. All two-valued features take one matrix product."""
-
-    def __init__(self, bins: np.ndarray, binning: Binning):
-        self.graded, self.flags = np.flatnonzero(binning.widths > 2), np.flatnonzero(binning.widths <= 2)
-        self.graded_bins = bins[self.graded].astype(np.intp)
-        self.flag_bins = np.vstack([bins[self.flags], np.ones(bins.shape[1], np.uint8)]).astype(np.float32)
-
-    def __call__(self, place: np.ndarray, n_nodes: int, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        member = (place == np.arange(n_nodes)[:, None]).astype(np.float32)
-        raised = self.flag_bins @ np.vstack([member, member * residual.astype(np.float32)]).T
-        sides = np.stack([raised[-1] - raised[:-1], raised[:-1]])
-        found = [trees.best_cuts(sides[..., :n_nodes].reshape(2, -1), sides[..., n_nodes:].reshape(2, -1))]
-        if len(self.graded):
-            graded = [trees.histogram(place, n_nodes, bins, BINS, None, residual) for bins in self.graded_bins]
-            found.append(trees.best_cuts(*np.concatenate(graded, axis=2)))
-        gain, cut = (np.concatenate(parts).reshape(-1, n_nodes) for parts in zip(*found))
-        best, each = gain.argmax(axis=0), np.arange(n_nodes)
-        return np.append(self.flags, self.graded)[best], np.where(gain[best, each] > 0, cut[best, each], trees.NO_SPLIT)
-
-
-def _measure(block: Block, ensemble: Ensemble, splits: Splits, drafted: np.ndarray) -> tuple[np.ndarray, ...]:
+    return {key: _settled(drafts[key], *sums) for key, sums in blocks.reduce(measure, add_each).items()}
+
+
+def _draft(block: Block, totals: np.ndarray, ensemble: Ensemble, n_missing: int) -> Ensemble:
+    """The next trees, boosted on one block."""
+    binning, n_leaves = ensemble.binning, ensemble.values.shape[1]
+    n_trees = min(n_missing, max(1, LEAVES_PER_BATCH // max(8, n_leaves)))
+    splits, values = np.zeros((n_trees, n_leaves - 1), np.int32), np.zeros((n_trees, n_leaves))
+    for tree, leaves in zip(splits, values):
+        residual, curvature = ensemble.residuals(totals, block.y)
+        place, amounts = np.zeros(len(totals), np.intp), 1 + 1j * residual
+        for level in range(len(tree).bit_length()):
+            tree[trees.level_nodes(level)] = binning.best_splits(binning.histogram(block.x, place, 2**level, amounts))
+            place = binning.step(tree, level, block.x, place)
+        pull, stiffness = (np.bincount(place, amount, n_leaves) for amount in (residual, curvature))
+        leaves[:] = ensemble.rate * pull / np.maximum(stiffness, _LEAST_CURVATURE)
+        totals += leaves.take(place)
+    return replace(ensemble, splits=splits, values=values)
+
+
+def _measure(block: Block, totals: np.ndarray, draft: Ensemble) -> tuple[np.ndarray, ...]:
     """Each leaf's gradient and curvature after the drafted trees before it, and how the leaves overlap."""
-    n_trees, n_leaves = drafted.shape
-    margins = ensemble.margins(block.x)
+    n_trees, n_leaves = draft.values.shape
     pull, stiffness = np.zeros((2, n_trees, n_leaves))
-    in_leaf = np.empty((n_trees, n_leaves, len(margins)), np.float32)
+    in_leaf = np.empty((n_trees, n_leaves, len(totals)), np.float32)
     for tree in range(n_trees):
-        place = splits.descend(tree, block.x)
-        residual, curvature = ensemble.residuals(margins, block.y)
+        place = draft.binning.descend(draft.splits[tree], block.x)
+        residual, curvature = draft.residuals(totals, block.y)
         pull[tree], stiffness[tree] = (np.bincount(place, amount, n_leaves) for amount in (residual, curvature))
         is_member = place == np.arange(n_leaves, dtype=place.dtype)[:, None]
         np.multiply(is_member, np.sqrt(curvature, dtype=np.float32), out=in_leaf[tree])
-        margins += drafted[tree].take(place)
+        totals += draft.values[tree].take(place)
     in_leaf = in_leaf.reshape(n_trees * n_leaves, -1)
     return pull, stiffness, (in_leaf @ in_leaf.T).reshape(n_trees, n_leaves, -1)
 
 
-def _settle(rate: float, drafted: np.ndarray, pull: np.ndarray, stiffness: np.ndarray, overlap: np.ndarray) -> np.ndarray:
+def _settled(draft: Ensemble, pull: np.ndarray, stiffness: np.ndarray, overlap: np.ndarray) -> Ensemble:
     """Leaf values for all rows: each tree's gradient is corrected for how the earlier ones left their drafts."""
-    change = np.zeros_like(drafted)
-    for tree in range(len(drafted)):
+    change = np.zeros_like(draft.values)
+    for tree, drafted in enumerate(draft.values):
         corrected = pull[tree] - overlap[tree] @ change.ravel()
-        change[tree] = rate * corrected / np.maximum(stiffness[tree], _LEAST_CURVATURE) - drafted[tree]
-    return drafted + change
+        change[tree] = draft.rate * corrected / np.maximum(stiffness[tree], _LEAST_CURVATURE) - drafted
+    return replace(draft, values=draft.values + change)

@@ -1,77 +1,45 @@
 """The upper levels of a forest's trees, grown from histograms that are summed over all rows."""
 
-import math
-import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import numpy as np
 
 from tamiz.learning import trees
-from tamiz.learning.design import Design, Fold, Task
-from tamiz.learning.trees import Binning, Splits
+from tamiz.learning.bagging import Bagging
+from tamiz.learning.design import Design, Fold
 from tamiz.operators.blocks import Block
 
 # Binned rows are small, so one task sums the histograms of this many partitions before it shuffles them.
 _PARTITIONS_PER_TASK = 16
 
 
-@dataclass(frozen=True)
-class Bagging:
-    """How the trees of one fold are randomised.
-
-    Classifiers weigh both classes equally and try the square root of the features at each split;
-    regressions try all.
-    """
-
-    fold: Fold
-    binning: Binning
-    is_classifier: bool
-    seed: int
-
-    @classmethod
-    def of(cls, design: Design, binnings: list[Binning]) -> list["Bagging"]:
-        return [cls(*own, design.task is Task.CLASSIFICATION, design.seed) for own in zip(design.folds, binnings)]
-
-    def random(self, *identity: int) -> np.random.Generator:
-        return np.random.default_rng([int(part) % 2**64 for part in (self.seed, *identity)])
-
-    def weights(self, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The rows' weights in one bootstrap sample."""
-        draws = np.bincount(random.integers(len(labels), size=len(labels)), minlength=len(labels))
-        return draws * self.fold.balanced_weights(labels) if self.is_classifier else draws.astype(float)
-
-    def candidates(self, n_nodes: int, random: np.random.Generator) -> np.ndarray:
-        """The features that each node tries, in random order, with one column per node."""
-        width = self.fold.width
-        if not self.is_classifier:
-            return np.broadcast_to(random.permutation(width)[:, None], (width, n_nodes))
-        return random.random((n_nodes, width), np.float32).argsort()[:, : math.isqrt(width)].T.copy()
-
-
 @dataclass(frozen=True)
 class Crowns:
-    """One fold's trees. For each level, `weights` and `means` describe the labels in its nodes."""
+    """One fold's complete trees, one per row. For each level, `weights` and `means` describe its nodes' labels."""
 
-    splits: Splits
+    splits: np.ndarray
     weights: list[np.ndarray]
     means: list[np.ndarray]
 
     @classmethod
     def roots(cls, n_trees: int, fold: Fold) -> "Crowns":
         weights, means = (np.full((n_trees, 1), float(value)) for value in (fold.n_rows, fold.label.mean))
-        return cls(Splits.none(n_trees, 0), [weights], [means])
+        return cls(np.empty((n_trees, 0), np.int32), [weights], [means])
+
+    @property
+    def depth(self) -> int:
+        return len(self.means) - 1
 
-    def deepened(self, feature: np.ndarray, cut: np.ndarray, weights: np.ndarray, means: np.ndarray) -> "Crowns":
-        splits = Splits(np.hstack([self.splits.feature, feature]), np.hstack([self.splits.cut, cut]))
-        return Crowns(splits, [*self.weights, weights], [*self.means, means])
+    def deepened(self, splits: np.ndarray, weights: np.ndarray, means: np.ndarray) -> "Crowns":
+        return Crowns(np.hstack([self.splits, splits]), [*self.weights, weights], [*self.means, means])
 
     def splits_above(self, tree: int, leaf: int) -> int:
         """How many of a leaf's ancestors really split."""
-        depth = self.splits.depth
-        ancestors = [2**level - 1 + (leaf >> (depth - level)) for level in range(depth)]
-        return int((self.splits.cut[tree, ancestors] != trees.NO_SPLIT).sum())
+        ancestors = [2**level - 1 + (leaf >> (self.depth - level)) for level in range(self.depth)]
+        return int((self.splits[tree, ancestors] != trees.NO_SPLIT).sum())
 
 
 def grow_crowns(design: Design, baggings: list[Bagging], n_trees: int, depth: int, small_enough: float) -> list[Crowns]:
@@ -84,7 +52,8 @@ def grow_crowns(design: Design, baggings: list[Bagging], n_trees: int, depth: in
             if all(own.weights[-1].max() <= small_enough for own in crowns):
                 break
             level = _Level(baggings, crowns, small_enough)
-            summed = rdd.mapPartitions(level.histograms).reduceByKey(operator.add, min(cores, n_trees * len(crowns)))
+            histograms = rdd.mapPartitions(level.histograms)
+            summed = histograms.reduceByKey(partial(np.add, dtype=complex), min(cores, n_trees * len(crowns)))
             chosen = summed.map(level.choose).collectAsMap()
             crowns = [
                 own.deepened(*map(np.array, zip(*(chosen[fold, tree] for tree in range(n_trees)))))
@@ -101,43 +70,32 @@ class _Level:
     crowns: list[Crowns]
     small_enough: float
 
-    def _tried(self, fold: int, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nodes' candidate features, and the most bins in each row of them."""
-        bagging, depth = self.baggings[fold], self.crowns[fold].splits.depth
-        candidates = bagging.candidates(2**depth, bagging.random(tree, depth))
-        return candidates, bagging.binning.widths[candidates].max(axis=1)
-
     def histograms(self, partition: Iterator[Block]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
         for fold, blocks in groupby(partition, key=lambda block: block.fold):
             blocks = list(blocks)
-            for tree in range(len(self.crowns[fold].splits.cut)):
-                yield (fold, tree), sum(self._histogram(block, tree) for block in blocks).astype(np.float32)
+            for tree in range(len(self.crowns[fold].splits)):
+                yield (fold, tree), sum(self._histogram(block, tree) for block in blocks)
 
     def _histogram(self, block: Block, tree: int) -> np.ndarray:
-        bagging, splits = self.baggings[block.fold], self.crowns[block.fold].splits
+        bagging, crowns = self.baggings[block.fold], self.crowns[block.fold]
         weight = bagging.weights(block.y, bagging.random(tree, block.ids[0], 1))
-        drawn = np.flatnonzero(weight)
-        bins, weight = block.x.take(drawn, axis=1), weight[drawn]
-        moment = weight * (block.y[drawn] - bagging.fold.label.mean)
-        node = splits.descend(tree, bins).astype(np.intp)
-        parts = [
-            trees.histogram(node, len(features), trees.bins_of(bins, features, node), width, weight, moment)
-            for features, width in zip(*self._tried(block.fold, tree))
-        ]
-        return np.concatenate(parts, axis=1)
+        drawn = np.flatnonzero(weight > 0)
+        rows = block.x.take(drawn, axis=1)
+        node = bagging.binning.descend(crowns.splits[tree], rows)
+        amounts = weight[drawn] * (1 + 1j * (block.y[drawn] - bagging.fold.label.mean))
+        return bagging.binning.histogram(rows, node, 2**crowns.depth, amounts)
 
     def choose(self, summed: tuple[tuple[int, int], np.ndarray]) -> tuple[tuple[int, int], tuple]:
-        (fold, tree), histograms = summed
-        candidates, widths = self._tried(fold, tree)
-        parts = np.split(histograms.astype(float), np.cumsum(widths)[:-1], axis=1)
-        gain, cut = map(np.array, zip(*(trees.best_cuts(*part) for part in parts)))
-        best, each = gain.argmax(axis=0), np.arange(gain.shape[1])
-        running = [part.cumsum(axis=1) for part in parts]
-        whole = np.array([sums[:, -1] for sums in running])[best, :, each]
-        left = np.array([sums[:, at, each] for sums, at in zip(running, cut)])[best, :, each]
-        splitting = (gain[best, each] > 0) & (whole[:, 0] > self.small_enough)
-        left[~splitting] = whole[~splitting]
-        weights, moments = np.stack([left, whole - left], axis=1).reshape(-1, 2).T
-        means = self.baggings[fold].fold.label.mean + moments / np.maximum(weights, 1e-9)
-        cuts = np.where(splitting, cut[best, each], trees.NO_SPLIT).astype(np.uint8)
-        return (fold, tree), (candidates[best, each].astype(np.int32), cuts, weights, means)
+        """The level's splits, with the weights and means of their children."""
+        (fold, tree), histogram = summed
+        bagging, layout = self.baggings[fold], self.baggings[fold].binning.layout
+        randomize = partial(bagging.randomize, bagging.random(tree, self.crowns[fold].depth))
+        splits = bagging.binning.best_splits(histogram, randomize)
+        splits[histogram[layout.column == 0].real.sum(axis=0) <= self.small_enough] = trees.NO_SPLIT
+
+        column, low, span = (table[splits, None] for table in layout)
+        in_column, is_right = layout.column == column, layout.low + layout.span - low > span
+        sides = [histogram.T.sum(axis=1, dtype=complex, where=in_column & side) for side in (~is_right, is_right)]
+        children = np.column_stack(sides).ravel()
+        means = bagging.fold.label.mean + children.imag / np.maximum(children.real, 1e-9)
+        return (fold, tree), (splits, children.real, means)

@@ -11,6 +11,7 @@ Only the largest and deepest forest of a grid is grown. The others are its first
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +20,24 @@ from pyspark.sql.types import StructType
 
 from tamiz.functions import numeric, sql, vectors
 from tamiz.learning import subtrees, trees
-from tamiz.learning.crowns import Bagging, Crowns, grow_crowns
+from tamiz.learning.bagging import Bagging
+from tamiz.learning.crowns import Crowns, grow_crowns
 from tamiz.learning.design import Design, append_predictions
 from tamiz.learning.trees import Binning
-from tamiz.operators.cells import CELL_KEYS, VISITORS_PER_TASK, visit_cells
+from tamiz.operators.cells import apply_to_cells, visit_cells
 
 BINS = 64
 UNLIMITED_DEPTH = 30
 
-# The rows from which one task grows subtrees, and the most levels that histograms grow.
+# The rows from which one task grows subtrees, the most levels that histograms grow, and the trees under one crown.
 CELL_ROWS = 50_000
 CROWN_DEPTH = 10
 GROVE_TREES = 25
 
 # A task grows as many trees together as have this many rows, which suits the CPU cache.
-_ROWS_GROWN_TOGETHER = 40_000
+_ROWS_GROWN_TOGETHER = 50_000
+
+_SUBTREES = "fold int, cell bigint, first_tree int, n_trees int, nodes binary"
 
 
 @dataclass(frozen=True)
@@ -47,12 +51,12 @@ class ShallowForestFit:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         def predict_fold(fold: int, x: np.ndarray) -> np.ndarray:
-            bins, crowns = self.binnings[fold](x), self.crowns[fold]
-            means = [
-                sum(crowns.means[depth][tree].take(crowns.splits.descend(tree, bins, depth)) for tree in range(n)) / n
-                for depth, n in self.settings
-            ]
-            return np.column_stack(means).clip(*self.ranges[fold])
+            binning, crowns = self.binnings[fold], self.crowns[fold]
+            binned, means = binning(x), np.zeros((len(self.settings), len(x)))
+            for mean, (depth, n_trees) in zip(means, self.settings):
+                for tree, leaves in zip(crowns.splits[:n_trees], crowns.means[depth] / n_trees):
+                    mean += leaves.take(binning.descend(tree, binned, depth))
+            return means.T.clip(*self.ranges[fold])
 
         return append_predictions(rows, predict_fold)
 
@@ -69,43 +73,45 @@ class Groves:
     crowns: list[Crowns]
     cell_rows: int
 
-    def _parts(self, fold: int) -> np.ndarray:
-        return np.ceil(self.crowns[fold].weights[-1] / self.cell_rows)
+    @cached_property
+    def _parts(self) -> np.ndarray:
+        """The number of cells by fold, grove and leaf."""
+        return np.ceil([crowns.weights[-1] / self.cell_rows for crowns in self.crowns]).astype(np.int64)
 
     @property
     def n_cells(self) -> int:
-        return int(sum(self._parts(fold).sum() for fold in range(len(self.crowns))))
+        return int(self._parts.sum())
 
-    def locate(self, fold: int, cell: int) -> tuple[int, int]:
-        """A cell's grove and leaf."""
-        leaves = self.crowns[fold].weights[-1]
-        return divmod(cell % leaves.size, leaves.shape[1])
+    def locate(self, cell: int) -> tuple[int, int, int]:
+        """A cell's fold, grove and leaf."""
+        return tuple(map(int, np.unravel_index(self._parts.cumsum().searchsorted(cell, "right"), self._parts.shape)))
 
     def route(self, rows: DataFrame, deal_by: str) -> DataFrame:
-        """One copy of each row per grove, with its `cell`, and `bins` in place of `x`."""
-        kept = rows.drop("x").schema
+        """One copy of each row per grove, with its `cell`, and `binned` in place of `x`."""
+        first_cells = self._parts.cumsum().reshape(self._parts.shape) - self._parts
+
+        def route_fold(fold: int, own: pa.RecordBatch) -> pa.RecordBatch:
+            binned, cells = self.binnings[fold](vectors.to_matrix(own["x"])), []
+            for grove, crown in enumerate(self.crowns[fold].splits):
+                leaf = self.binnings[fold].descend(crown, binned)
+                part = vectors.scrambled(own["luck"].to_numpy(), grove) * self._parts[fold, grove, leaf]
+                cells.append(first_cells[fold, grove, leaf] + part.astype(np.int64))
+            own = own.drop_columns(["x", "luck"]).append_column("binned", vectors.to_column(binned.T).cast(pa.binary()))
+            return own.append_column("cells", vectors.to_column(np.column_stack(cells)))
 
         def route_batches(batches):
             for batch in batches:
                 for fold, at in vectors.positions_by_value(batch["fold"].to_numpy()):
-                    own, parts = batch.take(at), self._parts(fold)
-                    bins = self.binnings[fold](vectors.to_matrix(own["x"]))
-                    cells = np.empty((len(at), len(parts)), np.int64)
-                    for grove in range(len(parts)):
-                        leaf = self.crowns[fold].splits.descend(grove, bins).astype(np.int64)
-                        part = (vectors.scrambled(own["luck"].to_numpy(), grove) * parts[grove, leaf]).astype(np.int64)
-                        cells[:, grove] = part * parts.size + grove * parts.shape[1] + leaf
-                    routed = own.drop_columns(["x", "luck"]).append_column("bins", vectors.to_column(bins.T).cast(pa.binary()))
-                    yield routed.append_column("cells", vectors.to_column(cells))
-
-        schema = StructType([*kept, *StructType.fromDDL("bins binary, cells array<bigint>")])
+                    yield route_fold(fold, batch.take(at))
+
+        schema = vectors.extended(rows.drop("x"), "binned binary, cells array<bigint>")
         routed = vectors.map_batches(rows.selectExpr("*", f"xxhash64({deal_by}) AS luck"), route_batches, schema)
         return routed.selectExpr("*", "explode(cells) AS cell").drop("cells")
 
 
 @dataclass(frozen=True)
 class DeepForestFit:
-    """`subtrees` has, by `fold` and `cell`, the `nodes` of `n_trees` trees numbered from `first_tree`."""
+    """`subtrees` has, by `cell`, the `nodes` of `n_trees` trees that are numbered from `first_tree`."""
 
     groves: Groves
     subtrees: DataFrame
@@ -113,7 +119,7 @@ class DeepForestFit:
     ranges: list[tuple[float, float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        groves, settings, kept = self.groves, self.settings, rows.drop("x").schema
+        groves, settings, kept = self.groves, self.settings, rows.drop("x")
         names = [f"_sum_{at}" for at in range(len(settings))]
 
         def vote(own: pa.Table, visiting: pa.Table) -> pa.Table:
@@ -121,15 +127,12 @@ class DeepForestFit:
                 visiting = visiting.append_column(name, [sums])
             return visiting
 
-        n_rows = rows.count()
-        n_visits = n_rows * len(groves.crowns[0].splits.cut)
-        n_tasks = max(_task_count(rows, groves.n_cells), n_visits // VISITORS_PER_TASK)
-        schema = StructType([*kept, *StructType.fromDDL(", ".join(f"{name} double" for name in names))])
+        schema = vectors.extended(kept, ", ".join(f"{name} double" for name in names))
         # Dealing by the features sends equal rows to the same cells, so they get equal predictions.
-        votes = visit_cells(self.subtrees, groves.route(rows, deal_by="x"), vote, schema, n_tasks, n_rows)
+        votes = visit_cells(self.subtrees, groves.route(rows, deal_by="x"), vote, schema, groves.n_cells, rows.count())
         low, high = (sql.lookup("fold", dict(enumerate(ends))) for ends in zip(*self.ranges))
         means = (numeric.clipped(f"(sum({name}) / {n})", low, high) for name, (_, n) in zip(names, settings))
-        return votes.groupBy(*map(sql.name, kept.names)).agg(*sql.columns(predictions=sql.array(means)))
+        return votes.groupBy(*map(sql.name, kept.columns)).agg(*sql.columns(predictions=sql.array(means)))
 
 
 def fit_forest(design: Design, settings: Sequence[dict]) -> ShallowForestFit | DeepForestFit:
@@ -146,49 +149,37 @@ def fit_forest(design: Design, settings: Sequence[dict]) -> ShallowForestFit | D
     groves = Groves(binnings, crowns, CELL_ROWS)
 
     def grow_cell(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
-        fold, cell = rows["fold"][0].as_py(), rows["cell"][0].as_py()
-        grove, leaf = groves.locate(fold, cell)
-        bins, labels = vectors.to_matrix(rows["bins"]).T.copy(), rows["label"].to_numpy().astype(float)
+        rows, cell = rows.sort_by("id"), rows["cell"][0].as_py()
+        fold, grove, leaf = groves.locate(cell)
+        binned, labels = vectors.to_matrix(rows["binned"]).T.copy(), rows["label"].to_numpy().astype(float)
         levels_left, random = depth - crowns[fold].splits_above(grove, leaf), baggings[fold].random(cell, 0, 2)
         last, step = min(n_trees, (grove + 1) * GROVE_TREES), max(1, _ROWS_GROWN_TOGETHER // len(labels))
         grown = []
         for first in range(grove * GROVE_TREES, last, step):
-            nodes = subtrees.grow(bins, labels, min(step, last - first), levels_left, baggings[fold], random)
+            nodes = subtrees.grow(binned, labels, min(step, last - first), levels_left, baggings[fold], random)
             grown.append((fold, cell, first, min(step, last - first), nodes.tobytes()))
-        return pa.table(list(zip(*grown)), schema=_SUBTREES)
+        return pa.table(list(zip(*grown)), names=schema.names)
 
-    cells = groves.route(design.rows, deal_by="id").repartition(_task_count(design.rows, groves.n_cells), *CELL_KEYS)
-    table = cells.groupBy(*CELL_KEYS).applyInArrow(grow_cell, "fold int, cell bigint, first_tree int, n_trees int, nodes binary")
+    schema = StructType.fromDDL(_SUBTREES)
+    table = apply_to_cells(groves.route(design.rows, deal_by="id"), grow_cell, schema, groves.n_cells)
     return DeepForestFit(groves, table, picks, ranges)
 
 
-_SUBTREES = pa.schema(
-    {"fold": pa.int32(), "cell": pa.int64(), "first_tree": pa.int32(), "n_trees": pa.int32(), "nodes": pa.binary()}
-)
-
-
-def _task_count(rows: DataFrame, n_cells: int) -> int:
-    """Enough tasks that cells, which are hashed to them, seldom queue behind each other while cores idle."""
-    return max(4 * rows.sparkSession.sparkContext.defaultParallelism, n_cells // 4)
-
-
 def _votes(groves: Groves, settings: list[tuple[int, int]], own: pa.Table, visiting: pa.Table) -> np.ndarray:
     """For each setting, the sum of one grove's predictions for the rows that visit one of its cells."""
-    fold, bins = visiting["fold"][0].as_py(), vectors.to_matrix(visiting["bins"]).T.copy()
-    grove, leaf = groves.locate(fold, visiting["cell"][0].as_py())
-    crowns = groves.crowns[fold]
+    fold, grove, leaf = groves.locate(visiting["cell"][0].as_py())
+    binning, crowns, binned = groves.binnings[fold], groves.crowns[fold], vectors.to_matrix(visiting["binned"]).T.copy()
     above = crowns.splits_above(grove, leaf)
-    sums = np.zeros((len(settings), bins.shape[1]))
-    in_subtrees = {at: depth - above for at, (depth, _) in enumerate(settings) if depth >= above and own.num_rows}
+    sums = np.zeros((len(settings), len(visiting)))
+    in_subtrees = {at: depth - above for at, (depth, _) in enumerate(settings) if depth >= above and len(own)}
     for at, (depth, n_trees) in enumerate(settings):
         if at not in in_subtrees:
-            level = min(depth, crowns.splits.depth)
-            means = crowns.means[level][grove].astype(np.float32).take(crowns.splits.descend(grove, bins, level))
-            sums[at] = means.astype(float) * np.clip(n_trees - grove * GROVE_TREES, 0, GROVE_TREES)
+            level = min(depth, crowns.depth)
+            means = crowns.means[level][grove].take(binning.descend(crowns.splits[grove], binned, level))
+            sums[at] = means.astype(np.float32) * np.clip(n_trees - grove * GROVE_TREES, 0, GROVE_TREES)
     for batch in own.to_pylist() if in_subtrees else ():
         nodes = np.frombuffer(batch["nodes"], subtrees.NODE)
-        found = subtrees.predict(nodes, batch["n_trees"], bins, set(in_subtrees.values()))
+        found = subtrees.predict(nodes, batch["n_trees"], binning, binned, set(in_subtrees.values()))
         for at, depth in in_subtrees.items():
             sums[at] += found[depth][: max(0, settings[at][1] - batch["first_tree"])].sum(axis=0, dtype=float)
     return sums

@@ -110,7 +110,6 @@ _SAVED_TYPES = {
         forest.Groves,
         crowns.Crowns,
         trees.Binning,
-        trees.Splits,
         knn.NeighbourFit,
     )
 }

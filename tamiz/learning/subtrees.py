@@ -1,63 +1,70 @@
 """The lower levels of a forest's trees, grown by one task from the rows of one cell."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 
-from tamiz.learning import trees
-from tamiz.learning.crowns import Bagging
+from tamiz.learning.bagging import Bagging
+from tamiz.learning.trees import NO_SPLIT, Binning
 
 # Several trees share one array of nodes, roots first. A leaf's `left` is itself; the right child follows the left.
-NODE = np.dtype([("left", "<i4"), ("mean", "<f4"), ("feature", "<u2"), ("cut", "u1")])
+NODE = np.dtype([("left", "<i4"), ("mean", "<f4"), ("split", "<i4")])
+
+# Nodes are split in batches whose histogram has this many entries.
+_HISTOGRAM_ENTRIES = 1 << 16
 
-# A candidate split is ranked as one integer: its gain in single precision, its place among the tried, its cut.
-_TRIED_SHIFT, _GAIN_SHIFT = 8, 32
-_ROW_BITS = 24
+# Most nodes have only a few rows, and would spend their time on empty bins. They first try this many grades.
+_FEW_ROWS = 12
+_FEW_GRADES = 8
 
 
-def grow(bins: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, bagging: Bagging, random: np.random.Generator) -> np.ndarray:
-    """Bootstrap trees, all grown together one level at a time until their leaves are pure."""
+def grow(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, bagging: Bagging, random: np.random.Generator
+) -> np.ndarray:
+    """Bootstrap trees of binned rows, all grown together one level at a time until their leaves are pure."""
     weights = np.array([bagging.weights(labels, random) for _ in range(n_trees)])
     node, row = np.nonzero(weights)
-    weight, label = weights[node, row], labels[row]
-    levels, first, n_nodes = [], 0, n_trees
+    weight, levels, n_nodes = weights[node, row], [], n_trees
+    search = _SplitSearch(bagging.binning, rows, partial(bagging.randomize, random))
     while n_nodes:
-        totals = np.bincount(node, weight, n_nodes)
-        means = np.bincount(node, weight * label, n_nodes) / totals
-        level = np.zeros(n_nodes, NODE)
-        level["left"], level["mean"], level["cut"] = first + np.arange(n_nodes), means, trees.NO_SPLIT
+        label, first = labels.take(row), sum(map(len, levels))
+        means = np.bincount(node, weight * label) / np.bincount(node, weight)
+        level = np.empty(n_nodes, NODE)
+        level["left"], level["mean"], level["split"] = first + np.arange(n_nodes), means, NO_SPLIT
         levels.append(level)
-        first += n_nodes
 
-        example = np.empty(n_nodes)
-        example[node] = label
+        # Entries are ordered by node, so a node is mixed if two neighbouring ones differ in their label.
         is_mixed = np.zeros(n_nodes, bool)
-        is_mixed[node[label != example.take(node)]] = True
+        is_mixed[node.take(np.flatnonzero((node[1:] == node[:-1]) & (label[1:] != label[:-1])))] = True
         if len(levels) > depth or not is_mixed.any():
             break
         node, row, weight, label = _keep(is_mixed, node, row, weight, label)
-        moment = weight * (label - means[is_mixed].take(node))
-        feature, cut = _best_splits(bins, row, node, weight, moment, totals[is_mixed], bagging, random)
+        amounts = weight * (1 + 1j * (label - means[is_mixed].take(node)))
+        level["split"][is_mixed] = splits = search(node, row, amounts)
 
-        is_split = cut != trees.NO_SPLIT
-        feature, cut, parents = feature[is_split], cut[is_split], np.flatnonzero(is_mixed)[is_split]
-        level["feature"][parents], level["cut"][parents] = feature, cut
-        level["left"][parents] = first + 2 * np.arange(len(parents))
+        node, row, weight = _keep(splits != NO_SPLIT, node, row, weight)
+        parents = np.flatnonzero(level["split"] != NO_SPLIT)
+        level["left"][parents] = first + n_nodes + 2 * np.arange(len(parents))
         n_nodes = 2 * len(parents)
-        if n_nodes:
-            node, row, weight, label = _keep(is_split, node, row, weight, label)
-            node = 2 * node + (trees.bins_of(bins, feature, node, row) > cut.take(node))
+        node = 2 * node + bagging.binning.goes_right(level["split"][parents], rows, node, row)
+        order = node.astype(np.min_scalar_type(n_nodes)).argsort(kind="stable")
+        node, row, weight = node.take(order), row.take(order), weight.take(order)
     return np.concatenate(levels)
 
 
-def predict(nodes: np.ndarray, n_trees: int, bins: np.ndarray, depths: set[int]) -> dict[int, np.ndarray]:
+def predict(nodes: np.ndarray, n_trees: int, binning: Binning, rows: np.ndarray, depths: set[int]) -> dict[int, np.ndarray]:
     """For each depth, the predictions of the trees cut off there, with one row per tree."""
-    left, mean, feature, cut = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
-    starts = feature.astype(np.intp) * bins.shape[1]
-    node, row = np.divmod(np.arange(n_trees * bins.shape[1]), bins.shape[1])
+    left, mean, split = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
+    layout = binning.layout
+    starts, low, span = (table.take(split) for table in (layout.column * rows.shape[1], layout.low, layout.span))
+    node, row = np.divmod(np.arange(n_trees * rows.shape[1]), rows.shape[1])
     found = {}
     for depth in range(max(depths) + 1):
         if depth in depths:
             found[depth] = mean.take(node).reshape(n_trees, -1)
-        node = left.take(node) + (bins.take(starts.take(node) + row) > cut.take(node))
+        is_right = rows.take(starts.take(node) + row) - low.take(node) > span.take(node)
+        node = np.add(left.take(node), is_right, dtype=np.intp)
     return found
 
 
@@ -69,46 +76,29 @@ def _keep(wanted: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple[n
     return (np.cumsum(wanted) - 1).take(node.take(kept)), *(column.take(kept) for column in columns)
 
 
-def _ranked(gain: np.ndarray, tried: int, cut: np.ndarray) -> np.ndarray:
-    return gain.astype(np.float32).view(np.int32).astype(np.int64) << _GAIN_SHIFT | (cut + (tried << _TRIED_SHIFT))
-
-
-def _best_splits(
-    bins: np.ndarray,
-    row: np.ndarray,
-    node: np.ndarray,
-    weight: np.ndarray,
-    moment: np.ndarray,
-    totals: np.ndarray,
-    bagging: Bagging,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best feature and cut. `moment` is weight times the label's distance from its node's mean.
-
-    Histograms serve while nodes have more rows than bins. After that the rows are sorted by node and
-    bin, and running sums do the work; those of `moment` return to 0 at the end of every node.
-    """
-    n_nodes, widths = len(totals), bagging.binning.widths
-    candidates = bagging.candidates(n_nodes, random)
-    sizes = np.bincount(node, minlength=n_nodes)
-    before, whole = (np.cumsum(totals) - totals).repeat(sizes), totals.repeat(sizes)
-    sort_keys, amounts = node << (_ROW_BITS + 8) | np.arange(len(node)), weight + 1j * moment
-    best, best_after_row = np.zeros(n_nodes, np.int64), np.zeros(len(node), np.int64)
-    for tried, features in enumerate(candidates):
-        own = trees.bins_of(bins, features, node, row)
-        width = widths.take(features).max()
-        if width * n_nodes <= len(node):
-            gain, cut = trees.best_cuts(*trees.histogram(node, n_nodes, own, width, weight, moment))
-            np.maximum(best, _ranked(gain, tried, cut), out=best)
-            continue
-        keys = np.sort(own.astype(np.int64) << _ROW_BITS | sort_keys)
-        running = amounts.take(keys & (2**_ROW_BITS - 1)).cumsum()
-        own, left = (keys >> _ROW_BITS).astype(np.uint8), running.real - before
-        gain = (running.imag**2 * whole / np.maximum(left * (whole - left), 1e-9))[:-1] * (own[:-1] < own[1:])
-        midway = own[:-1] + (own[1:] - own[:-1]) // 2
-        np.maximum(best_after_row[:-1], _ranked(gain, tried, midway.astype(np.int64)), out=best_after_row[:-1])
-    ends = np.cumsum(sizes)
-    best_after_row[ends - 1] = 0
-    best = np.maximum(best, np.maximum.reduceat(best_after_row, ends - sizes))
-    feature = candidates[(best & (2**_GAIN_SHIFT - 1)) >> _TRIED_SHIFT, np.arange(n_nodes)]
-    return feature, np.where(best >> _GAIN_SHIFT > 0, best.astype(np.uint8), np.uint8(trees.NO_SPLIT))
+class _SplitSearch:
+    """Finds each node's split from entries of (node, row, amount) that are ordered by node."""
+
+    def __init__(self, binning: Binning, rows: np.ndarray, randomize: Callable):
+        coarse, divisors, self.refined = binning.coarsened(_FEW_GRADES)
+        self.fine, self.coarse = (binning, rows.T.copy()), (coarse, (rows // divisors).T.copy())
+        self.randomize = randomize
+
+    def __call__(self, *entries: np.ndarray) -> np.ndarray:
+        is_small = np.bincount(entries[0]) <= _FEW_ROWS
+        splits = np.full(len(is_small), NO_SPLIT)
+        splits[is_small] = self.refined[self._search(*self.coarse, *_keep(is_small, *entries))]
+        is_open = splits == NO_SPLIT
+        splits[is_open] = self._search(*self.fine, *_keep(is_open, *entries))
+        return splits
+
+    def _search(
+        self, binning: Binning, by_row: np.ndarray, node: np.ndarray, row: np.ndarray, amounts: np.ndarray
+    ) -> np.ndarray:
+        splits = np.empty(node[-1] + 1 if len(node) else 0, np.intp)
+        batch = max(1, _HISTOGRAM_ENTRIES // len(binning.layout.column))
+        for first in range(0, len(splits), batch):
+            own, found = slice(*node.searchsorted([first, first + batch])), splits[first : first + batch]
+            histogram = binning.histogram(by_row.take(row[own], axis=0).T, node[own] - first, len(found), amounts[own])
+            found[:] = binning.best_splits(histogram, self.randomize)
+        return splits

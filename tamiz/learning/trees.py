@@ -1,110 +1,169 @@
-"""What forests and boosting share: binned features, shallow trees and the choice of a split."""
+"""What forests and boosting share: binned features, histograms and the choice of a split.
 
+The bins of all columns are numbered in one sequence, and a split is simply the number of a bin:
+"up to this bin" for a numeric column and "this category" for another. A complete tree is an array
+of splits in which node i has the children 2i + 1 and 2i + 2. A histogram entry is a complex number,
+weight + i * weighted label, so that one addition sums both.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from tamiz.learning.design import Design
 from tamiz.operators.blocks import Blocks
 
-# Rows go right if their bin is above the cut, so with this cut all go left.
-NO_SPLIT = 255
+# Bin 0 holds no rows; as a split it sends all of them left.
+NO_SPLIT = 0
 
 _EDGE_SAMPLE = 10_000
+_LARGEST_BYTE = 255
+
+
+class Layout(NamedTuple):
+    """For each bin as a split: its column, and the values from `low` to `low + span` that go left."""
+
+    column: np.ndarray
+    low: np.ndarray
+    span: np.ndarray
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Each feature's bin edges: between its values if they are few, else at its quantiles."""
+    """Turns feature vectors into bytes: numbers by their `edges`, and each bundle of one-hot entries into one."""
 
     edges: list[np.ndarray]
+    bundles: list[int]
 
     @classmethod
-    def of(cls, sample: np.ndarray, n_bins: int) -> "Binning":
+    def of(cls, sample: np.ndarray, category_counts: list[int], n_bins: int) -> "Binning":
+        """Edges lie between a number's values if they are few, else at its quantiles."""
         edges = []
-        for values in np.sort(sample.T):
+        for values in np.sort(sample.T[: sample.shape[1] - sum(category_counts)]):
             distinct = np.unique(values)
             before = np.arange(len(distinct) - 1)
             if len(distinct) > n_bins:
                 quantiles = values[np.arange(1, n_bins) * len(values) // n_bins]
                 before = np.unique(np.minimum(np.searchsorted(distinct, quantiles), len(distinct) - 2))
             edges.append((distinct[before] + distinct[before + 1]) / 2 if len(before) else distinct + 0.5)
-        return cls(edges)
-
-    @property
-    def widths(self) -> np.ndarray:
-        return np.array([len(edges) + 1 for edges in self.edges])
+        bundles = [min(_LARGEST_BYTE, n - done) for n in category_counts for done in range(0, n, _LARGEST_BYTE)]
+        return cls(edges, bundles)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        """Bin numbers as bytes, with one row per feature."""
-        return np.array([np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T)], np.uint8)
-
-
-def fit_binnings(design: Design, n_bins: int) -> list[Binning]:
-    return [Binning.of(sample, n_bins) for sample in design.sample(_EDGE_SAMPLE)]
-
-
-def binned_blocks(design: Design, binnings: list[Binning]) -> Blocks:
-    return design.blocks.map(lambda block: block._replace(x=binnings[block.fold](block.x)))
-
-
-@dataclass(frozen=True)
-class Splits:
-    """Complete trees of one depth, one per row. Node i has the children 2i + 1 and 2i + 2."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-
-    @classmethod
-    def none(cls, n_trees: int, depth: int) -> "Splits":
-        shape = (n_trees, 2**depth - 1)
-        return cls(np.zeros(shape, np.int32), np.full(shape, NO_SPLIT, np.uint8))
-
-    @property
-    def depth(self) -> int:
-        return self.cut.shape[1].bit_length()
-
-    def step(self, tree: int, level: int, bins: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Move rows from their `place` within one level of a tree to that within the next."""
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        feature, cut = self.feature[tree, nodes], self.cut[tree, nodes]
-        if len(feature) <= 8:
-            # For a few nodes, comparing whole columns is several times faster than a lookup per row.
-            right = np.zeros(len(place), bool)
-            for node in range(len(feature)):
-                right |= (bins[feature[node]] > cut[node]) & (place == node)
-        else:
-            right = bins_of(bins, feature, place) > cut.take(place)
+        """The bytes, with one row per column."""
+        rows = [np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T)]
+        for size, end in zip(self.bundles, len(self.edges) + np.cumsum(self.bundles)):
+            rows.append(x[:, end - size : end] @ np.arange(1.0, size + 1))
+        return np.array(rows).astype(np.uint8)
+
+    @cached_property
+    def _n_grades(self) -> int:
+        return max(map(len, self.edges), default=0) + 1
+
+    @cached_property
+    def _bundle_starts(self) -> np.ndarray:
+        """Each bundle's first bin, which is for rows that have none of its categories, and the end of the last."""
+        return 1 + self._n_grades * len(self.edges) + np.cumsum([0, *(size + 1 for size in self.bundles)])
+
+    @cached_property
+    def layout(self) -> Layout:
+        """The numeric columns' bins are interleaved, so that one sweep accumulates all of them."""
+        bins = [(0, 0, _LARGEST_BYTE)]
+        bins += [(column, 0, grade) for grade in range(self._n_grades) for column in range(len(self.edges))]
+        for column, size in enumerate(self.bundles, start=len(self.edges)):
+            bins += [(column, value, 0) for value in range(size + 1)]
+        return Layout(*map(np.array, zip(*bins), (np.intp, np.uint8, np.uint8)))
+
+    def coarsened(self, n_grades: int) -> tuple["Binning", np.ndarray, np.ndarray]:
+        """A binning with fewer grades, what each column's bytes are divided by for it, and its splits in this one."""
+        steps = [len(edges) // n_grades + 1 for edges in self.edges] + [1] * len(self.bundles)
+        coarse = Binning([edges[step - 1 :: step] for edges, step in zip(self.edges, steps)], self.bundles)
+        numbers = np.arange(len(self.edges))
+        grades = np.outer(np.arange(1, coarse._n_grades + 1), np.take(steps, numbers)) - 1
+        graded = 1 + grades * len(numbers) + numbers
+        splits = np.concatenate([[NO_SPLIT], graded.ravel(), np.arange(*self._bundle_starts[[0, -1]])])
+        return coarse, np.array(steps, np.uint8)[:, None], splits
+
+    def histogram(self, rows: np.ndarray, node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
+        """The sums of the rows' complex amounts by bin and node."""
+        n_numbers, node, amounts = len(self.edges), node.astype(np.intp), amounts.astype(np.complex64)
+        sums = np.zeros((self._bundle_starts[-1], n_nodes), np.complex64)
+        for column, (first, values) in enumerate(zip([*range(1, n_numbers + 1), *self._bundle_starts], rows)):
+            stride = np.intp(n_nodes * n_numbers if column < n_numbers else n_nodes)
+            np.add.at(sums[first:].ravel(), values * stride + node, amounts)
+        return sums
+
+    def best_splits(self, histogram: np.ndarray, randomize: Callable | None = None) -> np.ndarray:
+        """Each node's split with the greatest drop in squared error, which for 0/1 labels is the Gini criterion.
+
+        `randomize` may alter the gains, which have one row per entry of the feature vector.
+        """
+        n_numbers, starts, each = len(self.edges), self._bundle_starts, np.arange(histogram.shape[1])
+        up_to = histogram[1 : starts[0]].reshape(self._n_grades, -1).copy()
+        for previous, grade in pairwise(up_to):
+            grade += previous
+        by_grade = _gains(up_to, up_to[-1])
+        indicators = np.flatnonzero(self.layout.low)
+        wholes = np.add.reduceat(histogram, starts[:-1]).repeat(self.bundles, axis=0)
+        gain = np.vstack([by_grade.max(axis=0).reshape(n_numbers, len(each)), _gains(histogram[indicators], wholes)])
+
+        feature = (randomize(gain) if randomize else gain).argmax(axis=0)
+        splits = np.append(np.arange(1, n_numbers + 1), indicators)[feature]
+        # Empty bins give equal gains; the cut goes in the middle of them.
+        graded = np.flatnonzero(feature < n_numbers)
+        is_best = by_grade.take(feature[graded] * len(each) + graded, axis=1) == gain[feature[graded], graded]
+        first = is_best.argmax(axis=0)
+        last = (~is_best & (np.arange(len(is_best))[:, None] > first)).argmax(axis=0) - 1
+        splits[graded] += n_numbers * ((first + last) // 2)
+        return np.where(gain[feature, each] > 0, splits, NO_SPLIT).astype(np.int32)
+
+    def goes_right(self, splits: np.ndarray, rows: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For each pair of a `node`, whose split is in `splits`, and a `row` of the binned `rows`."""
+        column, low, span = (table[splits] for table in self.layout)
+        return rows.take((column * rows.shape[1]).take(node) + row) - low.take(node) > span.take(node)
+
+    def step(self, tree: np.ndarray, level: int, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Move all rows from their `place` within one level of a complete tree to that within the next."""
+        splits, layout = tree[level_nodes(level)], self.layout
+        if len(splits) > 16:
+            return 2 * place + self.goes_right(splits, rows, place.astype(np.intp), np.arange(len(place)))
+        # For a few nodes, comparing whole columns is several times faster than a lookup per row.
+        right = np.zeros(len(place), bool)
+        for node, split in enumerate(splits):
+            right |= (rows[layout.column[split]] - layout.low[split] > layout.span[split]) & (place == node)
         return 2 * place + right
 
-    def descend(self, tree: int, bins: np.ndarray, levels: int | None = None) -> np.ndarray:
-        """Each row's place among a tree's leaves, or among its nodes after `levels` splits."""
-        place = np.zeros(bins.shape[1], np.uint8 if self.depth <= 8 else np.int32)
-        for level in range(self.depth if levels is None else levels):
-            place = self.step(tree, level, bins, place)
+    def descend(self, tree: np.ndarray, rows: np.ndarray, levels: int | None = None) -> np.ndarray:
+        """Each row's place among a complete tree's leaves, or among its nodes after `levels` splits."""
+        levels = len(tree).bit_length() if levels is None else levels
+        place = np.zeros(rows.shape[1], np.min_scalar_type(2**levels - 1))
+        for level in range(levels):
+            place = self.step(tree, level, rows, place)
         return place
 
 
-def bins_of(bins: np.ndarray, features: np.ndarray, node: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-    """Each row's bin of the feature that its node names. `rows` picks the rows, by default all."""
-    if features.strides == (0,):
-        return bins[features[0]] if rows is None else bins[features[0]].take(rows)
-    starts = features.astype(np.intp) * bins.shape[1]
-    return bins.take(starts.take(node) + (np.arange(len(node)) if rows is None else rows))
+def level_nodes(level: int) -> slice:
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
 
+def fit_binnings(design: Design, n_bins: int) -> list[Binning]:
+    counts = ([len(values) for _, values in fold.preprocessor.categories.values()] for fold in design.folds)
+    return [Binning.of(sample, own, n_bins) for sample, own in zip(design.sample(_EDGE_SAMPLE), counts)]
 
-def histogram(node: np.ndarray, n_nodes: int, bins: np.ndarray, width: int, *amounts: np.ndarray | None) -> np.ndarray:
-    """Sums of each amount by bin and node, in that order of axes. An amount of None counts the rows."""
-    codes = bins * np.intp(n_nodes) + node
-    return np.array([np.bincount(codes, amount, width * n_nodes) for amount in amounts]).reshape(-1, width, n_nodes)
 
+def binned_blocks(design: Design, binnings: list[Binning]) -> Blocks:
+    return design.blocks.map(lambda block: block._replace(x=binnings[block.fold](block.x)))
 
-def best_cuts(weights: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From a feature's histograms, each node's greatest drop in squared error and the cut that gives it.
 
-    For 0/1 labels this is the Gini criterion.
-    """
-    weight, total = np.cumsum(weights, axis=0, dtype=float), np.cumsum(sums, axis=0, dtype=float)
-    balance = weight[:-1] * (weight[-1] - weight[:-1]) * weight[-1]
-    gain = (total[:-1] * weight[-1] - total[-1] * weight[:-1]) ** 2 / np.where(balance > 0, balance, np.inf)
-    return gain.max(axis=0), gain.argmax(axis=0) if len(gain) > 1 else np.zeros(gain.shape[1], np.intp)
+def _gains(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The drop in squared error, per unit of the node's weight, from parting `left` from the rest of `whole`."""
+    weight, total = left.real.copy(), whole.real.copy()
+    excess = left.imag - weight * (whole.imag / np.maximum(total, 1e-9))
+    weight *= total - weight
+    excess *= excess
+    excess *= weight > 0
+    return excess / (weight + 1e-9)

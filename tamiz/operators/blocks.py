@@ -26,12 +26,13 @@ MERGE_WIDTH = 48
 
 
 class Block(NamedTuple):
-    """Some rows of one fold: their ids, their vectors and, where the table has one, their label."""
+    """Some rows of one fold: their ids and vectors, any labels, and what an algorithm keeps between passes."""
 
     fold: int
     ids: np.ndarray
     x: np.ndarray
     y: np.ndarray | None
+    state: dict | None = None
 
 
 class Blocks:
@@ -45,6 +46,9 @@ class Blocks:
         return self
 
     def __exit__(self, *_) -> None:
+        self.release()
+
+    def release(self) -> None:
         self.rdd.unpersist()
 
     @classmethod

@@ -1,18 +1,32 @@
-"""Bringing rows together with the cell, of bounded size, that they must be compared with."""
+"""Work on cells: numbered groups of rows, each small enough for one task."""
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tamiz.runtime import materialize, ship_package
-
-CELL_KEYS = ["fold", "cell"]
+from tamiz.operators import columns
+from tamiz.runtime import broadcast_if_small, materialize, ship_package
 
 # A cell with more visitors than this is copied, and its visitors are shared among the copies.
-VISITORS_PER_TASK = 100_000
+VISITORS_PER_TASK = 200_000
+
+# Beyond this many cells, a task takes several, one after another.
+MOST_TASKS = 100_000
+
+# A prime above the number of tasks, so that no two copies of a cell share one.
+_COPY_STRIDE = 1_000_003
+
+
+def apply_to_cells(
+    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType, n_cells: int
+) -> DataFrame:
+    """Call `work` with the rows of each `cell`, and keep the columns of `schema` from what it returns."""
+    ship_package(rows.sparkSession)
+    wanted = to_arrow_schema(schema)
+    return _grouped(rows, n_cells).applyInArrow(lambda own: _conformed(work(own), wanted), schema)
 
 
 def visit_cells(
@@ -20,32 +34,47 @@ def visit_cells(
     visitors: DataFrame,
     meet: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
-    n_tasks: int,
+    n_cells: int,
     most_visitors: int,
 ) -> DataFrame:
     """Call `meet(a cell's members, some of its visitors)` until every visitor has been served.
 
-    Both tables have `fold` and `cell`, and visitors have an `id`. The caller bounds the members of a
-    cell, which may be none. Visitors may crowd into any one; `most_visitors` is an upper bound on how many.
+    Both tables have `cell`, and visitors have an `id`. The caller bounds the members of a cell, which
+    may be none. Visitors may crowd into any one; `most_visitors` is an upper bound on how many.
     """
     ship_package(members.sparkSession)
-    keys = CELL_KEYS
+    n_extra = 0
     if most_visitors > VISITORS_PER_TASK:
-        visitors = materialize(visitors)
-        crowded = visitors.groupBy(*keys).count().where(f"count > {VISITORS_PER_TASK}")
-        copies = materialize(crowded.selectExpr(*keys, f"int(ceil(count / {VISITORS_PER_TASK})) AS _copies"))
-        members = members.join(copies, keys, "left").selectExpr("*", "explode(sequence(0, nvl(_copies, 1) - 1)) AS _copy")
-        visitors = visitors.join(copies, keys, "left").selectExpr("*", "pmod(hash(id, cell), nvl(_copies, 1)) AS _copy")
-        keys = [*keys, "_copy"]
-    result_schema = to_arrow_schema(schema)
+        members, visitors, n_extra = _copy_crowded_cells(members, materialize(visitors))
+    wanted = to_arrow_schema(schema)
 
     def serve(own: pa.Table, visiting: pa.Table) -> pa.Table:
-        if visiting.num_rows == 0:
-            return result_schema.empty_table()
-        return meet(own, visiting).select(result_schema.names).cast(result_schema)
-
-    # Fresh aliases keep Spark from confusing the two sides' columns when both come from one table.
-    visitors = visitors.toDF(*visitors.columns)
-    # The work is in the comparisons, not the bytes, so the task count isn't left to adaptive coalescing.
-    own_side, visiting_side = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (members, visitors))
+        return _conformed(meet(own, visiting), wanted) if len(visiting) else wanted.empty_table()
+
+    copy = "_copy" if n_extra else "0"
+    own_side, visiting_side = (_grouped(side, n_cells + n_extra, copy) for side in (members, visitors))
     return own_side.cogroup(visiting_side).applyInArrow(serve, schema)
+
+
+def _copy_crowded_cells(members: DataFrame, visitors: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Both sides with a `_copy` number if any cell is crowded, and how many copies were added."""
+    crowds = visitors.groupBy("cell").count().selectExpr("cell", f"count DIV {VISITORS_PER_TASK} AS _extra")
+    crowds = materialize(crowds.where("_extra > 0"))
+    (n_extra,) = columns.aggregate(crowds, ["coalesce(sum(_extra), 0)"])
+    if n_extra:
+        crowds, extra = broadcast_if_small(crowds, n_extra), "nvl(_extra, 0)"
+        members = members.join(crowds, "cell", "left").selectExpr("*", f"explode(sequence(0, {extra})) AS _copy")
+        visitors = visitors.join(crowds, "cell", "left").selectExpr("*", f"pmod(hash(id, cell), {extra} + 1) AS _copy")
+    return members, visitors, n_extra
+
+
+def _grouped(rows: DataFrame, n_groups: int, copy: str = "0") -> GroupedData:
+    """Cells dealt to tasks in turn: their work is in comparisons, not bytes, so hashing or coalescing would skew it."""
+    n_tasks = max(1, min(n_groups, MOST_TASKS))
+    dealt = columns.assign(rows, {"_copy": copy, "_task": f"int((cell + {copy} * {_COPY_STRIDE}) % {n_tasks})"})
+    # Fresh aliases keep Spark from confusing the columns of two sides that come from one table.
+    return dealt.toDF(*dealt.columns).repartitionById(n_tasks, "_task").groupBy("_task", "cell", "_copy")
+
+
+def _conformed(table: pa.Table, schema: pa.Schema) -> pa.Table:
+    return table.select(schema.names).cast(schema)

@@ -58,17 +58,6 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     return trim_text(drop_repeats(frame))
 
 
-def fingerprint(frame: DataFrame) -> str:
-    """SQL for a 128-bit digest in hex that is equal for equal rows, and serves as a key where none exists."""
-    values = []
-    for name, kind in frame.dtypes:
-        column = sql.name(name)
-        values.append({"double": f"{column} + 0D", "timestamp": f"unix_micros({column})"}.get(kind, column))
-    row = ", ".join(f"{value} AS `{index}`" for index, value in enumerate(values))
-    options = """map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
-    return f"left(sha2(to_json(struct({row}), {options}), 256), 32)"
-
-
 def numeric_text_columns(frame: DataFrame, ignore: Iterable[str] = ()) -> list[str]:
     """The trimmed string columns that have values, all of them numbers."""
     names = [name for name in columns.strings(frame) if name not in ignore]

@@ -50,6 +50,13 @@ def rewrite(frame: DataFrame, names: Iterable[str], function: Callable[[str], st
     return assign(frame, {name: function(sql.name(name)) for name in names})
 
 
+def digest(frame: DataFrame) -> list[str]:
+    """SQL for the two halves of a 128-bit hash of the whole row, which stands in for it in shuffles and state."""
+    # Hashing skips nulls, so where they are is hashed too.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(sql.name, frame.columns))
+    return [f"xxhash64({half}, {values})" for half in (1, 2)]
+
+
 def aggregate(frame: DataFrame, expressions: Sequence[str]) -> list:
     """The values of whole-table aggregates, from one scan."""
     if not expressions:

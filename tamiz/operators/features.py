@@ -1,6 +1,7 @@
 """Derived measurements and encodings of categories."""
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from tamiz.operators.ordering import SortedGroups
 # Columns with more distinct values than this are not expanded into indicators.
 FEW_VALUES = 20
 
-_INDICATOR = "indicator"
-
 
 def measurement(frame: DataFrame, *names: str) -> str | None:
     """SQL for the first of the named columns that exists as a number, also where it is stored as text."""
@@ -38,29 +37,30 @@ def expand_indicators(frame: DataFrame, categories: dict[str, list[str]]) -> Dat
     """Replace each column by one 0/1 column per category but the first. Null sets none.
 
     An indicator is called `column_value`. Spark can't tell `sexo_F` from `sexo_f`, so a column whose
-    name is taken gets a numbered suffix; its metadata always holds the indicator's own name.
+    name is taken gets a numbered suffix; its metadata always holds the `indicator`'s own name.
     """
     kept = [name for name in frame.columns if name not in categories]
     taken = {name.casefold() for name in kept}
-    indicators = []
+    indicators, codes = [], {}
     for column, values in categories.items():
-        for value in values[1:]:
-            indicator = stored_as = f"{column}_{value}"
-            copy = 1
-            while stored_as.casefold() in taken:
-                copy += 1
-                stored_as = f"{indicator}__{copy}"
+        codes[column] = f"nvl(array_position(array({sql.listed(values or [''])}), {sql.name(column)}), 0)"
+        for code, value in enumerate(values[1:], start=2):
+            indicator = f"{column}_{value}"
+            spellings = chain([indicator], (f"{indicator}__{copy}" for copy in count(2)))
+            stored_as = next(name for name in spellings if name.casefold() not in taken)
             taken.add(stored_as.casefold())
-            flag = F.expr(f"tinyint({sql.name(column)} <=> {sql.literal(value)})")
-            indicators.append(flag.alias(stored_as, metadata={_INDICATOR: indicator}))
-    return frame.select(*map(sql.name, kept), *indicators)
+            flag = F.expr(f"tinyint({sql.name(column)} = {code})")
+            indicators.append(flag.alias(stored_as, metadata={"indicator": indicator}))
+    return columns.assign(frame, codes).select(*map(sql.name, kept), *indicators)
 
 
-def active_indicators(frame: DataFrame) -> str:
-    """SQL for the ascending names of a row's indicators that are 1."""
-    indicators = {field.metadata[_INDICATOR]: field.name for field in frame.schema if _INDICATOR in field.metadata}
-    active = (f"IF({sql.name(column)} = 1, {sql.literal(name)}, NULL)" for name, column in sorted(indicators.items()))
-    return f"array_compact(CAST({sql.array(active)} AS ARRAY<STRING>))"
+def indicator_names(frame: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
+    """The narrow equivalent of `expand_indicators`: each column holds the name of its indicator that is 1, if any."""
+    names = {}
+    for column, values in categories.items():
+        unless_first = f"nullif({sql.name(column)}, {sql.literal(values[0] if values else None)})"
+        names[column] = f"concat({sql.literal(f'{column}_')}, {unless_first})"
+    return columns.assign(frame, names)
 
 
 def learn_categories(frame: DataFrame, names: Sequence[str]) -> DataFrame:

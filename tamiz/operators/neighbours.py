@@ -4,18 +4,15 @@ A query first meets the points of its own cell, which bounds how far its k-th ne
 then visits only the other cells within that bound. Inside a cell, a local tree prunes the same way.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from tamiz.functions import sql, vectors
 from tamiz.functions.kdtree import KDTree
-from tamiz.operators.cells import VISITORS_PER_TASK, visit_cells
+from tamiz.operators.cells import visit_cells
 from tamiz.operators.spatial import LOCAL_LEAF_SIZE, CellIndex
-from tamiz.runtime import materialize
+from tamiz.runtime import concurrently, materialize
 
 # Neighbours are ordered by distance at this many decimals, then by id, so rounding noise never decides.
 DECIMALS = 9
@@ -24,20 +21,18 @@ _TIE_WIDTH = 2 * 10.0**-DECIMALS
 NEIGHBOURS = "neighbours array<struct<rounded: double, id: bigint, distance: double, label: double>>"
 
 
-def first_copies(points: DataFrame, k: int) -> DataFrame:
+def _first_copies(points: DataFrame, k: int) -> DataFrame:
     """Of each set of equal points the k with the smallest ids; no other can be anyone's neighbour.
 
     Spark applies the limit before the shuffle as well, so a huge set of copies never meets in one task.
     """
-    place = "fold, x" if "fold" in points.columns else "x"
-    numbered = points.selectExpr("*", f"row_number() OVER (PARTITION BY {place} ORDER BY id) AS _copy")
+    # The hash lets the sort compare one number instead of whole vectors.
+    numbered = points.selectExpr("*", "row_number() OVER (PARTITION BY xxhash64(x), fold, x ORDER BY id) AS _copy")
     return numbered.where(f"_copy <= {k}").drop("_copy")
 
 
-def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, radius: float = math.inf, thoroughness: float = 1.0
-) -> DataFrame:
-    """Replace each query's `x` by `neighbours`: its k nearest points within `radius`, nearest first.
+def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
+    """Replace each query's `x` by `neighbours`: its k nearest points, nearest first.
 
     Both tables have a unique `id` and the vector `x`. Each neighbour has its `id`, `distance` and,
     if the points have one, `label`. If the tables have `fold`, each fold is searched by itself; queries
@@ -46,36 +41,36 @@ def nearest_neighbours(
     """
     if "fold" not in points.columns:
         single = (frame.selectExpr("*", "0 AS fold") for frame in (queries, points))
-        return nearest_neighbours(*single, k, radius, thoroughness).drop("fold")
+        return nearest_neighbours(*single, k, thoroughness).drop("fold")
     points = points.selectExpr("fold", "id", "x", f"double({'label' if 'label' in points.columns else 0}) AS label")
-    index = CellIndex.of(points)
-    members = index.with_home(first_copies(points, k))
-    n_queries = queries.count()
-    n_tasks = max(1, index.n_cells, n_queries // VISITORS_PER_TASK)
+    index, n_queries = concurrently(points.sparkSession, lambda: CellIndex.of(points), queries.count)
+    members = index.with_home(_first_copies(points, k))
     if index.is_cut:
         members = materialize(members)
 
     def at_home(own: pa.Table, visiting: pa.Table) -> pa.Table:
         x = vectors.to_matrix(visiting["x"])
-        found, bounds = search_cell(own, x, k, np.full(len(x), radius))
+        found, bounds = search_cell(own, x, k, np.full(len(x), np.inf))
         row, cell = index.cells_reached(visiting["fold"][0].as_py(), x, bounds * thoroughness + _TIE_WIDTH)
         is_other = cell != visiting["cell"][0].as_py()
         further = vectors.to_lists(cell[is_other], np.bincount(row[is_other], minlength=len(x)))
-        return visiting.append_column("neighbours", found).append_column("bound", [bounds]).append_column("further", further)
+        visiting = visiting.append_column("neighbours", found).append_column("bound", [bounds])
+        return visiting.append_column("further", further)
 
     def away(own: pa.Table, visiting: pa.Table) -> pa.Table:
         found, _ = search_cell(own, vectors.to_matrix(visiting["x"]), k, visiting["bound"].to_numpy())
         return visiting.append_column("neighbours", found).filter(found.value_lengths().to_numpy() > 0)
 
-    added = StructType.fromDDL(f"{NEIGHBOURS}, bound double, further array<bigint>")
-    first = visit_cells(members, index.with_home(queries), at_home, StructType([*queries.schema, *added]), n_tasks, n_queries)
+    schema = vectors.extended(queries, f"{NEIGHBOURS}, bound double, further array<bigint>")
+    first = visit_cells(members, index.with_home(queries), at_home, schema, index.n_cells, n_queries)
     kept = [sql.name(name) for name in queries.columns if name != "x"]
     if not index.is_cut:
         return first.select(*kept, "neighbours")
 
     first = materialize(first)
     visits = first.selectExpr("fold", "id", "x", "bound", "explode(further) AS cell")
-    second = visit_cells(members, visits, away, StructType.fromDDL(f"fold int, id bigint, {NEIGHBOURS}"), n_tasks, n_queries)
+    schema = vectors.extended(visits.select("fold", "id"), NEIGHBOURS)
+    second = visit_cells(members, visits, away, schema, index.n_cells, n_queries)
     closer = second.groupBy("fold", "id").agg(*sql.columns(closer="flatten(collect_list(neighbours))"))
     merged = f"nvl(slice(sort_array(concat(neighbours, closer)), 1, {k}), neighbours) AS neighbours"
     return first.join(closer, ["fold", "id"], "left").selectExpr(*kept, merged)
@@ -93,8 +88,10 @@ def search_cell(cell: pa.Table, queries: np.ndarray, k: int, radii: np.ndarray)
     ids, labels = cell["id"].to_numpy(), cell["label"].to_numpy()
     points = vectors.to_matrix(cell["x"]) if len(ids) else queries[:0]
     query, point = _candidates(points, queries, k, radii)
-    gaps = queries[query] - points[point]
-    distance = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
+    distance = np.empty(len(query))
+    for piece in vectors.pieces(len(query), queries.shape[1]):
+        gaps = queries.take(query[piece], axis=0) - points.take(point[piece], axis=0)
+        distance[piece] = np.sqrt(vectors.squared_norms(gaps))
     rounded = distance.round(DECIMALS)
 
     order = np.lexsort((ids[point], rounded, query))
@@ -103,8 +100,8 @@ def search_cell(cell: pa.Table, queries: np.ndarray, k: int, radii: np.ndarray)
     kept, last = order[rank < k], order[rank == k - 1]
     bounds = radii.copy()
     bounds[query[last]] = np.minimum(radii[query[last]], distance[last] + _TIE_WIDTH)
-    fields = {"rounded": rounded[kept], "id": ids[point[kept]], "distance": distance[kept], "label": labels[point[kept]]}
-    neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    fields = [rounded[kept], ids[point[kept]], distance[kept], labels[point[kept]]]
+    neighbours = pa.StructArray.from_arrays(fields, ["rounded", "id", "distance", "label"])
     return vectors.to_lists(neighbours, np.bincount(query[kept], minlength=len(queries))), bounds
 
 
@@ -115,7 +112,7 @@ def _candidates(points: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarr
         return found[0][:2]
     tree = KDTree.build(points, LOCAL_LEAF_SIZE)
     leaves = dict(vectors.positions_by_value(tree.home(points)))
-    noise = 1e-13 * np.einsum("ij,ij->i", queries, queries)
+    noise = 1e-13 * vectors.squared_norms(queries)
 
     def widened(squared: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
         return (np.sqrt(squared + noise[rows]) * (1 + 1e-12) + _TIE_WIDTH) ** 2 + noise[rows]
@@ -127,12 +124,12 @@ def _candidates(points: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarr
         own = leaves[leaf]
         for piece in vectors.pieces(len(visiting), len(own)):
             rows = visiting[piece]
-            squared = vectors.squared_distances(queries[rows], points[own])
+            squared = vectors.squared_distances(queries.take(rows, axis=0), points[own])
             hit = squared.min(axis=1) <= limits[rows]
             rows, squared = rows[hit], squared[hit]
             nearest[rows] = np.partition(np.hstack([nearest[rows], squared]), k - 1)[:, :k]
             limits[rows] = np.minimum(limits[rows], widened(nearest[rows, -1], rows))
-            row, column = np.nonzero(squared <= limits[rows, None])
+            row, column = np.divmod(np.flatnonzero(squared <= limits[rows, None]), len(own))
             found.append((rows[row], own[column], squared[row, column]))
 
     home = tree.home(queries)

@@ -12,7 +12,7 @@ from tamiz.functions import numeric, sql
 from tamiz.operators import columns
 from tamiz.operators.ordering import SortedGroups
 from tamiz.operators.quantiles import QUARTILES, long_values, summarize_columns
-from tamiz.runtime import concurrently, few_per_core, small_table
+from tamiz.runtime import concurrently, few_per_core, for_each, small_table
 
 HISTOGRAM_BINS = 20
 
@@ -58,12 +58,15 @@ def null_counts(frame: DataFrame) -> tuple[int, dict[str, int]]:
     return n_rows, {name: n_rows - n for name, n in zip(frame.columns, filled)}
 
 
+def count_distinct_rows(frame: DataFrame) -> int:
+    """Rows are told apart by their digests, so that only 16 bytes of each are shuffled."""
+    high, low = columns.digest(frame)
+    return frame.select(*sql.columns(high=high, low=low)).distinct().count()
+
+
 def overview(frame: DataFrame) -> Overview:
-    names = [sql.name(name) for name in frame.columns]
-    distinct = frame.groupBy(*names).agg(*sql.columns(_copies="count(*)"))
-    totals = ["count(*)", "sum(_copies)", *(f"sum(IF({name} IS NULL, _copies, 0))" for name in names)]
-    n_distinct, n_rows, *nulls = (total or 0 for total in columns.aggregate(distinct, totals))
-    return Overview(n_rows, n_rows - n_distinct, dict(zip(frame.columns, nulls)))
+    (n_rows, nulls), n_distinct = for_each(frame.sparkSession, lambda of: of(frame), (null_counts, count_distinct_rows))
+    return Overview(n_rows, n_rows - n_distinct, nulls)
 
 
 def examples(frame: DataFrame) -> dict[str, str | None]:
@@ -91,13 +94,11 @@ def distinct_counts(frame: DataFrame) -> dict[str, int]:
 
 def estimate_distinct(frame: DataFrame, names: Sequence[str]) -> dict[str, tuple[int, int]]:
     """Each column's exact number of values and a sketch's estimate of the distinct ones."""
-    if not names:
-        return {}
-    hashes = sql.array(f"IF({sql.name(name)} IS NULL, NULL, xxhash64({sql.name(name)}))" for name in names)
-    values = few_per_core(frame.selectExpr(f"posexplode({hashes}) AS (series, value)").dropna())
-    statistics = sql.columns(n="count(*)", estimate=f"hll_sketch_estimate(hll_sketch_agg(value, {_SKETCH_BITS}))")
-    found = {row.series: (row.n, row.estimate) for row in values.groupBy("series").agg(*statistics).collect()}
-    return {name: found.get(index, (0, 0)) for index, name in enumerate(names)}
+    statistics = []
+    for column in map(sql.name, names):
+        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
+        statistics.append(f"struct(count({column}), hll_sketch_estimate({sketch}))")
+    return dict(zip(names, map(tuple, columns.aggregate(few_per_core(frame), statistics))))
 
 
 def few_values(

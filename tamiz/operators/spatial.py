@@ -3,24 +3,24 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tamiz.functions import sql, vectors
 from tamiz.functions.kdtree import KDTree
 from tamiz.operators.splitting import uniform
 from tamiz.runtime import task_count
 
-# A cell holds about this many points at least and at most.
+# A cell holds about this many points at least, and as a rule at most.
 FEWEST_PER_CELL = 3000
 MOST_PER_CELL = 40_000
 
-# The tree over a whole table has at most this many leaves, placed by this many sampled points each.
-MOST_LEAVES = 16_384
+# The trees have at most this many leaves. A table that needs more first gets larger cells, up to this size.
+MOST_LEAVES = 32_768
+LARGEST_CELL = 1_000_000
+
 _SAMPLED_PER_LEAF = 32
 _FEWEST_SAMPLED = 2048
 
@@ -32,8 +32,8 @@ LOCAL_LEAF_SIZE = 192
 class CellIndex:
     """One k-d tree per fold, placed by a bounded sample in the manner of a range partitioner.
 
-    Only the cells' boundaries come from the sample. In a table too large for `MOST_LEAVES` cells,
-    each leaf's points are dealt by id into `parts` cells, and whoever visits one visits all.
+    Only the cells' boundaries come from the sample. Where even the largest cells don't suffice, each
+    leaf's points are dealt by id into `parts` cells, and whoever visits one visits all.
     """
 
     trees: dict[int, KDTree]
@@ -43,16 +43,15 @@ class CellIndex:
     @classmethod
     def of(cls, points: DataFrame) -> "CellIndex":
         """For a table with `fold`, `id` and `x`."""
-        sizes = points.groupBy("fold").agg(*sql.columns(n="count(*)", width="max(size(x))")).collect()
-        cells = {row.fold: task_count(points.sparkSession, row.n, FEWEST_PER_CELL, MOST_PER_CELL) for row in sizes}
-        parts = max(1, math.ceil(sum(cells.values()) / MOST_LEAVES))
-        leaves = {fold: math.ceil(n_cells / parts) for fold, n_cells in cells.items()}
-        trees = {row.fold: KDTree.build(np.zeros((1, row.width)), 1) for row in sizes}
-        shares = {
-            row.fold: max(_FEWEST_SAMPLED, _SAMPLED_PER_LEAF * leaves[row.fold]) / row.n
-            for row in sizes
-            if leaves[row.fold] > 1
-        }
+        folds = sorted(points.groupBy("fold").agg(*sql.columns(n="count(*)", width="max(size(x))")).collect())
+        n_points = sum(n for _, n, _ in folds)
+        trees = {fold: KDTree.build(np.zeros((1, width)), 1) for fold, _, width in folds}
+        leaves, shares = {}, {}
+        for fold, n, _ in folds:
+            wanted = task_count(points.sparkSession, n, FEWEST_PER_CELL * len(folds), MOST_PER_CELL)
+            leaves[fold] = min(wanted, math.ceil(MOST_LEAVES * n / n_points))
+            if leaves[fold] > 1:
+                shares[fold] = max(_FEWEST_SAMPLED, _SAMPLED_PER_LEAF * leaves[fold]) / n
         if shares:
             sample = points.where(f"{uniform('id', 0)} < {sql.lookup('fold', shares)}").select("fold", "id", "x")
             sample = sample.toArrow().sort_by("id")
@@ -60,11 +59,12 @@ class CellIndex:
                 # Halving stops up to twice below the leaf size, so that is set above the wanted mean.
                 leaf_size = math.ceil(1.4 * len(rows) / leaves[fold])
                 trees[fold] = KDTree.build(vectors.to_matrix(sample["x"].take(rows)), leaf_size)
-        return cls({fold: tree.covering_space() for fold, tree in trees.items()}, parts, sum(row.n for row in sizes))
+        parts = max(1, math.ceil(n_points / (MOST_LEAVES * LARGEST_CELL)))
+        return cls({fold: tree.covering_space() for fold, tree in trees.items()}, parts, n_points)
 
     @property
     def n_cells(self) -> int:
-        return self.parts * sum((len(tree) + 1) // 2 for tree in self.trees.values())
+        return self.parts * sum(len(tree.leaves) for tree in self.trees.values())
 
     @property
     def is_cut(self) -> bool:
@@ -75,12 +75,13 @@ class CellIndex:
         """Add the `cell` that each row lies in, leaving out the rows of folds without points."""
         frame = frame.where(f"fold IN ({sql.listed([None, *self.trees])})")
         if not self.is_cut:
-            return frame.selectExpr("*", "0L AS cell")
+            only_cells = {fold: cell for cell, fold in enumerate(self.trees)}
+            return frame.selectExpr("*", f"bigint({sql.lookup('fold', only_cells)}) AS cell")
 
         def home(batch: pa.RecordBatch) -> list[np.ndarray]:
             cell = (vectors.scrambled(batch["id"].to_numpy(), 0) * self.parts).astype(np.int64)
             for fold, rows in vectors.positions_by_value(batch["fold"].to_numpy()):
-                cell[rows] += self.parts * self.trees[fold].home(vectors.to_matrix(batch["x"].take(rows)))
+                cell[rows] += self._first_cells(fold, self.trees[fold].home(vectors.to_matrix(batch["x"])[rows]))
             return [cell]
 
         return vectors.append_columns(frame, home, "cell bigint")
@@ -93,16 +94,18 @@ class CellIndex:
         `wanted(node, *values of the columns in wanted_by)` can keep rows from a part of the tree.
         """
 
+        def copies(fold: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+            values = [rows[name].to_numpy() for name in wanted_by]
+            allowed = wanted and (lambda node, at: wanted(node, *(column[at] for column in values)))
+            row, cell = self.cells_reached(fold, vectors.to_matrix(rows["x"]), np.full(len(rows), radius), allowed)
+            return rows.take(row).append_column("cell", pa.array(cell))
+
         def visit(batches):
             for batch in batches:
                 for fold, rows in vectors.positions_by_value(batch["fold"].to_numpy()):
-                    own = batch.take(rows)
-                    values = [own[name].to_numpy() for name in wanted_by]
-                    allowed = wanted and partial(_ask_rows, wanted, values)
-                    row, cell = self.cells_reached(fold, vectors.to_matrix(own["x"]), np.full(len(own), radius), allowed)
-                    yield own.take(row).append_column("cell", pa.array(cell))
+                    yield copies(fold, batch.take(rows))
 
-        return vectors.map_batches(frame, visit, StructType([*frame.schema, StructField("cell", LongType())]))
+        return vectors.map_batches(frame, visit, vectors.extended(frame, "cell bigint"))
 
     def cells_reached(
         self, fold: int, x: np.ndarray, radii: np.ndarray, wanted: Callable | None = None
@@ -112,10 +115,11 @@ class CellIndex:
         for leaf, touching in self.trees[fold].reached(x, radii**2, wanted):
             rows.append(touching)
             leaves.append(np.full(len(touching), leaf))
-        row, leaf = np.concatenate(rows), np.concatenate(leaves)
+        row, first = np.concatenate(rows), self._first_cells(fold, np.concatenate(leaves))
         order = np.argsort(row, kind="stable")
-        return row[order].repeat(self.parts), (self.parts * leaf[order, None] + np.arange(self.parts)).ravel()
-
+        return row[order].repeat(self.parts), (first[order, None] + np.arange(self.parts)).ravel()
 
-def _ask_rows(wanted: Callable, values: list[np.ndarray], node: int, rows: np.ndarray) -> np.ndarray:
-    return wanted(node, *(column[rows] for column in values))
+    def _first_cells(self, fold: int, leaves: np.ndarray) -> np.ndarray:
+        """Cells are numbered from 0 by fold, leaf and part."""
+        before = sum(len(tree.leaves) for other, tree in self.trees.items() if other < fold)
+        return self.parts * (before + self.trees[fold].leaves.searchsorted(leaves))

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tamiz.functions import sql
 from tamiz.operators import cleaning
-from tamiz.runtime import concurrently
+from tamiz.runtime import concurrently, on_every_core
 from tamiz.sources import csv_text
 from tamiz.sources.keyed_table import KeyedTable
 from tamiz.sources.schemas import CSV_EXTRACT
@@ -18,6 +18,10 @@ __all__ = ["csv_ingest_job", "infer_csv_types", "merge_corrections", "normalize_
 _VERSION_COLUMNS = ("received_at", "ap_hi", "ap_lo", "weight")
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_every_core(read_table(spark, data_dir, "csv_files"))
+
+
 def csv_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the clinics' CSV extracts into one typed raw table, and set malformed lines aside.
 
@@ -26,7 +30,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     workspace = Workspace(spark, out_dir)
     schema = StructType.fromDDL(CSV_EXTRACT)
-    lines = csv_text.parse_lines(read_table(spark, data_dir, "csv_files"), schema)
+    lines = csv_text.parse_lines(_uploads(spark, data_dir), schema)
     rows = csv_text.typed_rows(lines, schema)
     # A folder name can't hold every text, so the dataset stays in the files as well.
     written, _ = concurrently(
@@ -39,12 +43,12 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every header of every uploaded file a safe column name, and flag those that can't be used."""
-    return csv_text.header_names(read_table(spark, data_dir, "csv_files"))
+    return csv_text.header_names(_uploads(spark, data_dir))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each uploaded file's column types. A column is numeric only if every value is a number."""
-    return csv_text.column_types(csv_text.parse_lines(read_table(spark, data_dir, "csv_files"), StructType()))
+    return csv_text.column_types(csv_text.parse_lines(_uploads(spark, data_dir), StructType()))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:

@@ -204,10 +204,11 @@ def three_dataset_screening(
     def screen(dataset: str) -> tuple:
         raw = cleaning.finite_doubles(read_table(spark, data_dir, f"{dataset}_raw"))
         # The digest stands in for the text columns, which tell rows apart but needn't be shuffled.
-        narrow = raw.selectExpr(f"{cleaning.fingerprint(raw)} AS digest", f"{DIAGNOSES[dataset]} AS label", *columns.doubles(raw))
-        records = materialize(narrow.where(_LABELLED).distinct()).selectExpr("xxhash64(digest) AS id", "*")
-        deal = splitting.train_test(records, "digest", settings.test_share, settings.seed, "label")
-        training, test = (records.where(f"{deal.part} {side} 0").drop("digest") for side in (">", "="))
+        high, low = columns.digest(raw)
+        narrow = raw.select(*sql.columns(id=high, rest=low, label=DIAGNOSES[dataset]), *columns.doubles(raw))
+        records = materialize(narrow.where(_LABELLED).distinct())
+        deal = splitting.train_test(records, "id, rest", settings.test_share, settings.seed, "label")
+        training, test = (records.where(f"{deal.part} {side} 0").drop("rest") for side in (">", "="))
 
         bounds = ClipBounds.fit(training, settings.iqr_factor, columns.doubles(raw))
         model = fit_model(bounds.apply(training), Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed)

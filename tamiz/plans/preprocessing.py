@@ -98,9 +98,10 @@ def yes_no_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hand-typed yes/no answers into 1/0 flags; `unmapped` keeps the answers that fit neither."""
     raw = read_table(spark, data_dir, "cardio_raw")
     answers = cleaning.trim_text(raw.select("record_id", "received_at", *YES_NO_COLUMNS))
-    flags = {name: text.yes_no(name) for name in YES_NO_COLUMNS}
-    leftovers = sql.array(f"IF({flag} IS NULL, concat('{name}=', {name}), NULL)" for name, flag in flags.items())
-    return columns.assign(answers, flags | {"unmapped": f"array_compact({leftovers})"})
+    flagged = columns.assign(answers, {f"{name}_flag": text.yes_no(name) for name in YES_NO_COLUMNS})
+    flags = [f"{name}_flag AS {name}" for name in YES_NO_COLUMNS]
+    leftovers = text.present(f"IF({name}_flag IS NULL, concat('{name}=', {name}), NULL)" for name in YES_NO_COLUMNS)
+    return flagged.selectExpr("record_id", "received_at", *flags, f"{leftovers} AS unmapped")
 
 
 def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,30 +1,31 @@
 -- Rows, nulls and distinct values of each column of the three clean tables.
+-- Values are compared as text, so adding 0 first turns -0.0 into 0.0.
 WITH diabetes AS (
     SELECT DISTINCT * REPLACE (
-        if(isfinite(edad), edad, NULL) AS edad,
-        if(isfinite(weight), weight, NULL) AS weight,
-        if(isfinite(height), height, NULL) AS height,
-        if(isfinite(glucosa), glucosa, NULL) AS glucosa)
+        if(isfinite(edad), edad + 0, NULL) AS edad,
+        if(isfinite(weight), weight + 0, NULL) AS weight,
+        if(isfinite(height), height + 0, NULL) AS height,
+        if(isfinite(glucosa), glucosa + 0, NULL) AS glucosa)
     FROM diabetes_raw
 ), cardio AS (
     SELECT DISTINCT * REPLACE (
-        if(isfinite(age), age, NULL) AS age,
-        if(isfinite(height), height, NULL) AS height,
-        if(isfinite(weight), weight, NULL) AS weight,
-        if(isfinite(ap_hi), ap_hi, NULL) AS ap_hi,
-        if(isfinite(ap_lo), ap_lo, NULL) AS ap_lo)
+        if(isfinite(age), age + 0, NULL) AS age,
+        if(isfinite(height), height + 0, NULL) AS height,
+        if(isfinite(weight), weight + 0, NULL) AS weight,
+        if(isfinite(ap_hi), ap_hi + 0, NULL) AS ap_hi,
+        if(isfinite(ap_lo), ap_lo + 0, NULL) AS ap_lo)
     FROM cardio_raw
 ), cardiabetes AS (
     SELECT DISTINCT * REPLACE (
-        if(isfinite(edad), edad, NULL) AS edad,
-        if(isfinite(cintura), cintura, NULL) AS cintura,
-        if(isfinite(pas), pas, NULL) AS pas,
-        if(isfinite(pad), pad, NULL) AS pad,
-        if(isfinite(hba1c), hba1c, NULL) AS hba1c,
-        if(isfinite(colesterol_total), colesterol_total, NULL) AS colesterol_total,
-        if(isfinite(trigliceridos), trigliceridos, NULL) AS trigliceridos,
-        if(isfinite(fumador), fumador, NULL) AS fumador,
-        if(isfinite(imc), imc, NULL) AS imc)
+        if(isfinite(edad), edad + 0, NULL) AS edad,
+        if(isfinite(cintura), cintura + 0, NULL) AS cintura,
+        if(isfinite(pas), pas + 0, NULL) AS pas,
+        if(isfinite(pad), pad + 0, NULL) AS pad,
+        if(isfinite(hba1c), hba1c + 0, NULL) AS hba1c,
+        if(isfinite(colesterol_total), colesterol_total + 0, NULL) AS colesterol_total,
+        if(isfinite(trigliceridos), trigliceridos + 0, NULL) AS trigliceridos,
+        if(isfinite(fumador), fumador + 0, NULL) AS fumador,
+        if(isfinite(imc), imc + 0, NULL) AS imc)
     FROM cardiabetes_raw
 ), cells AS (
     SELECT 'diabetes' AS dataset, *

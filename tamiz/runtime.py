@@ -125,6 +125,12 @@ def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
     return max(1, min(n_rows // fewest, cores), math.ceil(n_rows / most))
 
 
+def on_every_core(frame: DataFrame) -> DataFrame:
+    """A scanned table for heavy per-row work. It is shuffled only if it is too small to give each core a split."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, frame.columns[0]) if frame.rdd.getNumPartitions() <= cores else frame
+
+
 def few_per_core(frame: DataFrame) -> DataFrame:
     """The same rows in a few partitions per core, so that partial sketches don't multiply with the table."""
     spark = frame.sparkSession

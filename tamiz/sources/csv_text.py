@@ -11,14 +11,19 @@ from tamiz.functions import sql, text
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_LINE_END = r"\r?\n"
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _fields(line: str) -> str:
     """A line's fields, still quoted, or null unless it is one RFC 4180 record."""
+    is_plain = rf"""NOT contains({line}, '"') AND NOT contains({line}, '\r')"""
     found = f"regexp_extract_all(concat(',', {line}), {sql.literal(f',({_FIELD})')})"
-    return f"CASE WHEN {text.matches(line, _RECORD)} THEN {found} END"
+    return f"CASE WHEN {is_plain} THEN split({line}, ',') WHEN {text.matches(line, _RECORD)} THEN {found} END"
+
+
+def _once(expression: str) -> str:
+    """The same value from a generator, so that filters on it aren't pushed down to compute it again."""
+    return f"explode(array({expression}))"
 
 
 def _unquoted(field: str) -> str:
@@ -28,12 +33,12 @@ def _unquoted(field: str) -> str:
 
 def _with_headers(uploads: DataFrame) -> DataFrame:
     """Each file's `lines`, the `header_line` number (0 if none) and the `header` (null if malformed)."""
-    content = f"regexp_replace(coalesce(csv_text, ''), {sql.literal(_BYTE_ORDER_MARK)}, '')"
-    header = _fields("get(lines, header_line - 1)")
+    content = f"nvl(substr(csv_text, IF(startswith(csv_text, {sql.literal(_BYTE_ORDER_MARK)}), 2, 1)), '')"
+    header = f"transform({_fields('get(lines, header_line - 1)')}, field -> {_unquoted('field')})"
     return (
-        uploads.selectExpr("file_id", "dataset", f"split({content}, {sql.literal(_LINE_END)}) AS lines")
+        uploads.selectExpr("file_id", "dataset", rf"split(replace({content}, '\r\n', '\n'), '\n') AS lines")
         .selectExpr("*", "int(array_position(transform(lines, line -> line != ''), true)) AS header_line")
-        .selectExpr("*", f"transform({header}, field -> {_unquoted('field')}) AS header")
+        .selectExpr("*", f"{_once(header)} AS header")
     )
 
 
@@ -73,7 +78,7 @@ def parse_lines(uploads: DataFrame, schema: StructType) -> DataFrame:
         .selectExpr("*", "array_size(header) AS width", f"{places} AS places")
         .selectExpr(*per_file, "header_line", "posexplode(lines) AS (place, line)")
         .where("line != '' OR (header_line = 0 AND place = 0)")
-        .selectExpr("*", "line != '' AND place >= header_line AS is_data", f"{_fields('line')} AS fields")
+        .selectExpr("*", "line != '' AND place >= header_line AS is_data", f"{_once(_fields('line'))} AS fields")
         .selectExpr(*per_file, "place + 1 AS line_no", "is_data", "line", "fields", f"{reason} AS reason")
     )
 

@@ -13,7 +13,7 @@ from tamiz.operators.evaluation import DEFAULT_THRESHOLD
 from tamiz.operators.fitted import ClipBounds, FillValues
 from tamiz.operators.quantiles import QUARTILES, summarize_columns
 from tamiz.plans.inputs import DIABETES_MEASUREMENTS, diabetes_records
-from tamiz.runtime import for_each, materialize, small_table
+from tamiz.runtime import for_each, materialize, on_every_core, small_table
 from tamiz.settings import DEFAULTS, Settings
 from tamiz.sources import csv_text, files
 from tamiz.sources.schemas import CSV_EXTRACT
@@ -34,18 +34,18 @@ def stream_csv_ingest(
     """
     workspace = Workspace(spark, out_dir)
     schema = StructType.fromDDL(CSV_EXTRACT)
-    lines = csv_text.parse_lines(read_stream(spark, data_dir, "csv_files", settings.files_per_batch), schema)
+    uploads = read_stream(spark, data_dir, "csv_files", settings.files_per_batch)
     ledger_path = workspace.path(Layer.REPORTING, "extract_ledger.parquet")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch)
+        parsed = materialize(csv_text.parse_lines(on_every_core(batch), schema))
         outputs = {Layer.RAW: csv_text.typed_rows(parsed, schema), Layer.QUARANTINE: csv_text.rejected_lines(parsed)}
         partition = f"streamed_extracts.parquet/batch={batch_id}"
         for_each(spark, lambda layer: write_parquet(outputs[layer], workspace.path(layer, partition)), outputs)
         write_parquet(csv_text.file_ledger(parsed), f"{ledger_path}/batch={batch_id}")
 
-    for_each_batch(lines, workspace, "streamed_extracts", store)
-    empty = csv_text.file_ledger(small_table(spark, [], lines.schema))
+    for_each_batch(uploads, workspace, "streamed_extracts", store)
+    empty = csv_text.file_ledger(csv_text.parse_lines(small_table(spark, [], uploads.schema), schema))
     if not files.exists(spark, ledger_path):
         return empty
     return spark.read.schema(empty.schema).parquet(ledger_path).drop("batch")
@@ -59,7 +59,7 @@ def stream_clean_append(
     The stream remembers a 16-byte digest of each row, not the row with its free text.
     """
     rows = cleaning.finite_doubles(read_stream(spark, data_dir, "cardio_raw", settings.files_per_batch))
-    digested = columns.assign(rows, {"digest": f"unhex({cleaning.fingerprint(rows)})"})
+    digested = columns.assign(rows, {"digest": f"struct({', '.join(columns.digest(rows))})"})
     clean = cleaning.trim_text(digested.dropDuplicates(["digest"]).drop("digest"))
     return append_to_table(clean, Workspace(spark, out_dir), Layer.CLEAN, "cardio_streamed")
 

@@ -18,6 +18,7 @@ def low_limits(monkeypatch):
     monkeypatch.setattr(spatial, "FEWEST_PER_CELL", 20)
     monkeypatch.setattr(spatial, "MOST_PER_CELL", 60)
     monkeypatch.setattr(spatial, "MOST_LEAVES", 8)
+    monkeypatch.setattr(spatial, "LARGEST_CELL", 70)
     monkeypatch.setattr(cells, "VISITORS_PER_TASK", 150)
     monkeypatch.setattr(components, "LOCAL_EDGES", 40)
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 2)
