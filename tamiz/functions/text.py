@@ -24,6 +24,9 @@ INTEGER_PATTERN = r"[+-]?[0-9]{1,18}"
 NUMBER_PATTERN = r"[+-]?[0-9]+([.,][0-9]+)?"
 BOOLEAN_PATTERN = r"(?i:true|false)"
 
+# Numbers as programs print them, exponents and infinities included.
+PRINTED_NUMBER_PATTERN = r"[+-]?(([0-9]+[.,]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))"
+
 
 def stripped(text: str) -> str:
     """The text without outer Unicode white space."""
@@ -56,9 +59,9 @@ def number(text: str) -> str:
     return f"CASE WHEN {matches(text, NUMBER_PATTERN)} THEN try_cast(replace({text}, ',', '.') AS DOUBLE) END"
 
 
-def narrowest_type(text: str) -> str:
+def narrowest_type(text: str, number_pattern: str = NUMBER_PATTERN) -> str:
     """An aggregate: the first of empty, bigint, double, boolean and string that fits all values."""
-    patterns = {"bigint": INTEGER_PATTERN, "double": NUMBER_PATTERN, "boolean": BOOLEAN_PATTERN}
+    patterns = {"bigint": INTEGER_PATTERN, "double": number_pattern, "boolean": BOOLEAN_PATTERN}
     cases = " ".join(f"WHEN every({matches(text, pattern)}) THEN '{kind}'" for kind, pattern in patterns.items())
     return f"CASE WHEN count({text}) = 0 THEN 'empty' {cases} ELSE 'string' END"
 

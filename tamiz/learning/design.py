@@ -113,9 +113,10 @@ def fit_folds(records: DataFrame, n_folds: int = 1, zero_constants: bool = False
     if n_folds == 1:
         records = columns.assign(records, {"held_out_in": "-1"})
     series = [(fold, name) for fold in range(n_folds) for name in ("label", *numbers)]
+    training_values = [f"IF(held_out_in != {fold}, {sql.name(name)}, NULL)" for fold, name in series]
     summaries, categories = concurrently(
         records.sparkSession,
-        lambda: summarize(records, [f"IF(held_out_in != {fold}, {sql.name(name)}, NULL)" for fold, name in series], [0.5]),
+        lambda: summarize(records, training_values, [0.5]),
         lambda: _count_categories(records, others, n_folds),
     )
     found = dict(zip(series, summaries))
@@ -161,17 +162,24 @@ def _fold(label: Summary, numbers: dict[str, Summary], categories: dict[str, Cou
     return Fold(Preprocessor(scaling, coding), label, *np.array(moments or [(0.0, 0.0)]).T)
 
 
-def vectorize(records: DataFrame, preprocessor: Preprocessor, fold: int = 0, keep: Sequence[str] = ("label",)) -> DataFrame:
+def vectorize(
+    records: DataFrame, preprocessor: Preprocessor, fold: int = 0, keep: Sequence[str] = ("label",)
+) -> DataFrame:
     return records.selectExpr(f"{fold} AS fold", "id", *keep, f"{preprocessor.vector()} AS x")
 
 
-def held_out_rows(records: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """Every record once, prepared as the fold that holds it out would prepare it."""
+def _by_fold(records: DataFrame, folds: Sequence[Fold], held_out: bool) -> DataFrame:
     return union_all(
-        vectorize(records.where(f"held_out_in = {number}"), fold.preprocessor, number) for number, fold in enumerate(folds)
+        vectorize(records.where(f"(held_out_in = {number}) = {held_out}"), fold.preprocessor, number)
+        for number, fold in enumerate(folds)
     )
 
 
+def held_out_rows(records: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """Every record once, prepared as the fold that holds it out would prepare it."""
+    return _by_fold(records, folds, held_out=True)
+
+
 @contextmanager
 def training_design(records: DataFrame, folds: list[Fold], task: Task, seed: int) -> Iterator[Design]:
     """The folds' training rows, laid out by id alone so that no fit depends on the order of the input."""
@@ -184,11 +192,7 @@ def training_design(records: DataFrame, folds: list[Fold], task: Task, seed: int
     if len(folds) == 1:
         rows = vectorize(records, folds[0].preprocessor)
     else:
-        records = materialize(records)
-        rows = union_all(
-            vectorize(records.where(f"held_out_in != {number}"), fold.preprocessor, number)
-            for number, fold in enumerate(folds)
-        )
+        rows = _by_fold(materialize(records), folds, held_out=False)
     with Blocks.of(rows) as blocks:
         yield Design(task, seed, folds, rows, blocks)
 

@@ -64,7 +64,9 @@ class Model:
     bounds: ClipBounds = field(default_factory=lambda: ClipBounds({}))
     threshold: float | None = None
 
-    def predict(self, records: DataFrame, names: Sequence[str] = ("prediction",), keep: Sequence[str] = ()) -> DataFrame:
+    def predict(
+        self, records: DataFrame, names: Sequence[str] = ("prediction",), keep: Sequence[str] = ()
+    ) -> DataFrame:
         """The records' `id`, the columns in `keep`, and one column of predictions per setting.
 
         Linear, support vector and boosted models also take streams.
@@ -72,7 +74,8 @@ class Model:
         if self.bounds.bounds:
             records = self.bounds.apply(cleaning.finite_doubles(records))
         predicted = self.fit.predict(vectorize(records, self.preprocessor, keep=keep))
-        return predicted.selectExpr("id", *keep, *(f"predictions[{at}] AS {sql.name(name)}" for at, name in enumerate(names)))
+        outputs = [f"predictions[{at}] AS {sql.name(name)}" for at, name in enumerate(names)]
+        return predicted.selectExpr("id", *keep, *outputs)
 
     def save(self, spark: SparkSession, folder: str) -> "Model":
         """Write the model as JSON, with Parquet for parts that grow with the data, and return the saved copy."""

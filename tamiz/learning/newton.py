@@ -78,7 +78,9 @@ class _Descent:
         return self.expected_gain <= tolerance * abs(self.objective)
 
 
-def minimize(blocks: Blocks, problems: Sequence[Problem], tolerance: float, passes: int = MOST_PASSES) -> list[np.ndarray]:
+def minimize(
+    blocks: Blocks, problems: Sequence[Problem], tolerance: float, passes: int = MOST_PASSES
+) -> list[np.ndarray]:
     """Each problem's coefficients, once a step promises less than `tolerance` of the objective."""
     descents = [_Descent(problem) for problem in problems]
     unfinished = list(range(len(problems)))

@@ -53,7 +53,9 @@ def grow(
     return np.concatenate(levels)
 
 
-def predict(nodes: np.ndarray, n_trees: int, binning: Binning, rows: np.ndarray, depths: set[int]) -> dict[int, np.ndarray]:
+def predict(
+    nodes: np.ndarray, n_trees: int, binning: Binning, rows: np.ndarray, depths: set[int]
+) -> dict[int, np.ndarray]:
     """For each depth, the predictions of the trees cut off there, with one row per tree."""
     left, mean, split = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
     layout = binning.layout

@@ -150,10 +150,11 @@ def _platt_loss(fold: Fold, margin: np.ndarray, label: np.ndarray) -> tuple[np.n
 def _calibrated(design: Design, machines: list[Machines]) -> list[Machines]:
     """Fit a rising sigmoid from each classifier's margin to its training labels."""
     n_settings = len(machines[0].kernels)
+    picks, start = [partial(np.take, indices=[at], axis=1) for at in range(n_settings)], np.array([1.0, 0.0])
     problems = [
-        newton.Problem(number, partial(_platt_loss, fold), _CALIBRATION_COST, np.array([1.0, 0.0]), partial(np.take, indices=[at], axis=1))
+        newton.Problem(number, partial(_platt_loss, fold), _CALIBRATION_COST, start, pick)
         for number, fold in enumerate(design.folds)
-        for at in range(n_settings)
+        for pick in picks
     ]
     with design.blocks.map(lambda block: block._replace(x=machines[block.fold].margins(block.x))) as margins:
         sigmoids = np.reshape(newton.minimize(margins, problems, tolerance=1e-5), (len(machines), n_settings, 2))

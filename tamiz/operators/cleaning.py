@@ -5,10 +5,11 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tamiz.functions import numeric, sql, text
 from tamiz.operators import columns
+from tamiz.runtime import stage
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,13 @@ def drop_repeats(frame: DataFrame) -> DataFrame:
     return finite_doubles(frame).distinct()
 
 
+def per_distinct_row(frame: DataFrame, *selected: Column | str) -> DataFrame:
+    """The selected columns of each distinct row, and its number of `copies`. The other columns aren't shuffled."""
+    high, low = columns.digest(frame)
+    narrow = frame.select(*sql.columns(_high=high, _low=low), *selected)
+    return narrow.groupBy(*map(sql.name, narrow.columns)).agg(*sql.columns(copies="count(*)")).drop("_high", "_low")
+
+
 def trim_text(frame: DataFrame) -> DataFrame:
     """Strings lose their outer white space, and blanks become null."""
     return columns.rewrite(frame, columns.strings(frame), text.trimmed)
@@ -58,6 +66,13 @@ def clean_rows(frame: DataFrame) -> DataFrame:
     return trim_text(drop_repeats(frame))
 
 
+def with_key(frame: DataFrame, name: str) -> DataFrame:
+    """The table as it is if it has the key column, else with its rows numbered once and for all."""
+    if columns.find(frame, name):
+        return frame
+    return stage(frame.selectExpr(f"monotonically_increasing_id() AS {sql.name(name)}", "*"))
+
+
 def numeric_text_columns(frame: DataFrame, ignore: Iterable[str] = ()) -> list[str]:
     """The trimmed string columns that have values, all of them numbers."""
     names = [name for name in columns.strings(frame) if name not in ignore]
@@ -77,7 +92,8 @@ def infer_types(frame: DataFrame) -> DataFrame:
     """
     names = columns.strings(frame)
     values = {name: text.unless_missing(text.stripped(sql.name(name))) for name in names}
-    kinds = columns.aggregate(columns.assign(frame, values), [text.narrowest_type(sql.name(name)) for name in names])
+    fitting = [text.narrowest_type(sql.name(name), text.PRINTED_NUMBER_PATTERN) for name in names]
+    kinds = columns.aggregate(columns.assign(frame, values), fitting)
     typed = {}
     for (name, value), kind in zip(values.items(), kinds):
         if kind in ("empty", "string"):

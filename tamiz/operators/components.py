@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
         return broadcast_if_small(materialize(solved), 2 * n_edges)
 
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    merged = materialize(choices.groupBy("node").agg(*sql.columns(component=f"min_by(choice, xxhash64({depth}, choice))")))
+    least_hash = f"min_by(choice, xxhash64({depth}, choice))"
+    merged = materialize(choices.groupBy("node").agg(*sql.columns(component=least_hash)))
     contracted = relabel(relabel(edges, "a", merged), "b", merged)
     return materialize(relabel(merged, "component", connected_components(contracted, depth + 1)))
 

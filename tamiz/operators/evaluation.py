@@ -61,7 +61,9 @@ def ranking_quality(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _sweep(scores, keys).rows.groupBy(*keys).agg(*statistics)
 
 
-def classification_quality(scores: DataFrame, keys: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def classification_quality(
+    scores: DataFrame, keys: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """The exact `auc` beside the confusion counts and rates at a threshold, from one sweep."""
     referred = f"score >= {sql.literal(threshold)}"
     statistics = sql.columns(
@@ -94,7 +96,8 @@ def roc_points(scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ROC curve from (0, 0), without the points between two equal steps. Needs both classes."""
     step = "struct(pos, neg)"
     is_corner = f"tp + fp = pos + neg OR NOT next_step <=> {step}"
-    corners = _sweep(scores, keys).following("next_step", step).where(f"least(tp_total, fp_total) > 0 AND ({is_corner})")
+    steps = _sweep(scores, keys).following("next_step", step)
+    corners = steps.where(f"least(tp_total, fp_total) > 0 AND ({is_corner})")
     own = "struct(number AS point, score AS threshold, tp, fp)"
     origin = "struct(0L AS point, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
     points = corners.running(number="1").rows.selectExpr(

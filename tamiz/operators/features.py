@@ -77,7 +77,8 @@ def one_hot(frame: DataFrame, categories: DataFrame, names: Sequence[str]) -> Da
     """
     places = [f"_position_{index}" for index in range(len(names))]
     for name, place in zip(names, places):
-        own = categories.where(f"column_name = {sql.literal(name)}").selectExpr("value AS _value", f"position AS {place}")
+        own = categories.where(f"column_name = {sql.literal(name)}")
+        own = own.selectExpr("value AS _value", f"position AS {place}")
         frame = frame.join(own, F.expr(f"{sql.name(name)} <=> _value"), "left").drop("_value")
     encoded = f"transform(array_repeat(0, {categories.count()}), (zero, at) -> IF(at IN ({', '.join(places)}), 1, 0))"
     unknown = sql.count_true(f"{place} IS NULL" for place in places)

@@ -59,8 +59,6 @@ def train_test(
     """
 
     def plan(counts: Counts) -> Sizes:
-        if stratum and 1 in counts.values():
-            raise ValueError("A class with only one row can't be stratified.")
         test = apportion(counts, math.ceil(sum(counts.values()) * Fraction(str(test_share))))
         train = even_parts({group: n - test[group] for group, n in counts.items()}, folds)
         return {group: [test[group], *train[group]] for group in counts}

@@ -53,7 +53,8 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each record's current version, whole, beside the time at which its first one arrived."""
-    merged = sql.columns(first_received_at="min(first_received_at)", latest=f"max(struct({', '.join(_VERSION_COLUMNS)}))")
+    latest = f"max(struct({', '.join(_VERSION_COLUMNS)}))"
+    merged = sql.columns(first_received_at="min(first_received_at)", latest=latest)
     return versions.groupBy("record_id").agg(*merged).select("record_id", "first_received_at", "latest.*")
 
 
@@ -64,11 +65,10 @@ def merge_corrections(
 
     The merge keeps maxima and minima, so repeating a load or swapping two changes nothing.
     """
-    raw = read_table(spark, data_dir, "cardio_raw")
-    versions = cleaning.finite_doubles(raw.selectExpr("record_id", "received_at AS first_received_at", *_VERSION_COLUMNS))
-    # Ids grow with time, so a load of new and recently corrected records touches few runs of ids.
+    raw = cleaning.finite_doubles(read_table(spark, data_dir, "cardio_raw"))
+    versions = raw.selectExpr("record_id", "received_at AS first_received_at", *_VERSION_COLUMNS)
     path = Workspace(spark, out_dir).path(Layer.CLEAN, "cardio_current")
-    current = KeyedTable(spark, path, versions.schema, "shiftright(record_id, 24)", latest_versions)
+    current = KeyedTable(spark, path, versions.schema, latest_versions)
     is_late = f"received_at >= timestamp({sql.literal(second_load_from)})"
     current.upsert(versions.where(f"NOT {is_late}"))
     current.upsert(versions.where(is_late))

@@ -25,7 +25,8 @@ HAS_OUTCOME = "outcome IN (0, 1)"
 
 def diabetes_records(raw: DataFrame, features: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per `record_id`, with `label` 1 for diabetes, 0 for none and null if undiagnosed."""
-    return cleaning.clean_rows(raw.selectExpr("record_id", f"{clinical.has_diabetes('tipo_diabetes')} AS label", *features))
+    label = clinical.has_diabetes("tipo_diabetes")
+    return cleaning.clean_rows(raw.selectExpr("record_id", f"{label} AS label", *features))
 
 
 def metabolic_records(raw: DataFrame, features: Sequence[str] = ()) -> DataFrame:
@@ -35,7 +36,7 @@ def metabolic_records(raw: DataFrame, features: Sequence[str] = ()) -> DataFrame
 
 def patient_measurements(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """`patient_id`, the columns in `keep`, and every numeric measurement with non-finite values as null."""
-    patients = read_table(spark, data_dir, "model_input_table")
+    patients = cleaning.with_key(read_table(spark, data_dir, "model_input_table"), "patient_id")
     return cleaning.finite_doubles(patients.select("patient_id", *keep, *columns.measurements(patients)))
 
 
@@ -44,8 +45,7 @@ def patient_points(spark: SparkSession, data_dir: str, standardize: bool = True,
     return Points.of(patient_measurements(spark, data_dir, keep), "patient_id", standardize, keep)
 
 
-def judged_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each logged probability with a known outcome once, as `score` and `label`. Also for streams."""
+def usable_scores(scores: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The logged probabilities that have a known outcome, as `score` and `label`, repeats included."""
     usable = scores.where(f"{HAS_PROBABILITY} AND {HAS_OUTCOME}")
-    narrow = usable.selectExpr("score_id", *RISK_MODEL, "probability AS score", "outcome AS label", *keep)
-    return narrow.dropDuplicates(["score_id"]) if scores.isStreaming else narrow.distinct()
+    return usable.selectExpr("score_id", *RISK_MODEL, "probability AS score", "outcome AS label", *keep)

@@ -27,16 +27,15 @@ def cardio_proxy_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record is at risk if any of the measurements is high. A missing measurement isn't high.
     """
-    records = cleaning.drop_repeats(read_table(spark, data_dir, "cardio_raw"))
+    records = cleaning.finite_doubles(read_table(spark, data_dir, "cardio_raw"))
     limits = targets.risk_measurements(records)
     if not limits:
         raise ValueError("cardio_raw has no blood pressure, cholesterol or glucose column.")
-    counted = records.selectExpr(
-        "record_id",
-        "received_at",
-        f"{sql.count_true(f'{value} IS NOT NULL' for value in limits)} AS n_measured",
-        f"{sql.count_true(f'{value} >= {limit}' for value, limit in limits.items())} AS n_met",
+    counts = sql.columns(
+        n_measured=sql.count_true(f"{value} IS NOT NULL" for value in limits),
+        n_met=sql.count_true(f"{value} >= {limit}" for value, limit in limits.items()),
     )
+    counted = cleaning.per_distinct_row(records, "record_id", "received_at", *counts).drop("copies")
     return counted.selectExpr("*", "int(n_met > 0) AS cardio_proxy")
 
 

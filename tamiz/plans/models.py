@@ -14,7 +14,7 @@ from tamiz.learning.model import fit_model
 from tamiz.operators import cleaning, columns, evaluation, splitting
 from tamiz.operators.fitted import ClipBounds
 from tamiz.operators.neighbours import nearest_neighbours
-from tamiz.plans.inputs import DIABETES_MEASUREMENTS, LIFESTYLE, METABOLIC_MEASUREMENTS, diabetes_records, metabolic_records
+from tamiz.plans import inputs
 from tamiz.runtime import for_each, materialize, small_table
 from tamiz.settings import DATASETS, DEFAULTS, Settings
 from tamiz.sources.tables import read_table
@@ -52,14 +52,17 @@ DIAGNOSES = {
 }
 
 _LABELLED = "label IS NOT NULL"
+_TERMS = (*inputs.METABOLIC_MEASUREMENTS, "intercept")
 
 
 def _records(spark: SparkSession, data_dir: str, task: Task, more_features: Sequence[str] = ()) -> DataFrame:
     """The diabetes records to classify or the metabolic ones to regress, labelled or not, keyed by `id`."""
     if task is Task.CLASSIFICATION:
-        records = diabetes_records(read_table(spark, data_dir, "diabetes_raw"), [*DIABETES_MEASUREMENTS, *more_features])
+        raw = read_table(spark, data_dir, "diabetes_raw")
+        records = inputs.diabetes_records(raw, [*inputs.DIABETES_MEASUREMENTS, *more_features])
     else:
-        records = metabolic_records(read_table(spark, data_dir, "cardiabetes_raw"), [*METABOLIC_MEASUREMENTS, *more_features])
+        raw = read_table(spark, data_dir, "cardiabetes_raw")
+        records = inputs.metabolic_records(raw, [*inputs.METABOLIC_MEASUREMENTS, *more_features])
     return materialize(records.withColumnRenamed("record_id", "id"))
 
 
@@ -68,11 +71,12 @@ def _fit_and_predict(
 ) -> DataFrame:
     """Hold out test rows, fit and save one setting per output column, and predict all labelled records."""
     spark, is_classifier = workspace.spark, task is Task.CLASSIFICATION
-    records = _records(spark, data_dir, task, LIFESTYLE).where(_LABELLED)
+    records = _records(spark, data_dir, task, inputs.LIFESTYLE).where(_LABELLED)
     deal = splitting.train_test(records, "id", settings.test_share, settings.seed, "label" if is_classifier else None)
     model = fit_model(records.where(f"{deal.part} > 0"), task, family, list(outputs.values()), settings.seed)
     model = model.save(spark, workspace.path(Layer.MODELS, f"{task}_{family}"))
-    predicted = model.predict(records.selectExpr("*", f"{deal.part} = 0 AS is_test"), list(outputs), ["label", "is_test"])
+    marked = records.selectExpr("*", f"{deal.part} = 0 AS is_test")
+    predicted = model.predict(marked, list(outputs), ["label", "is_test"])
     return predicted.withColumnsRenamed({"id": "record_id", "label": "label" if is_classifier else "y_true"})
 
 
@@ -91,33 +95,49 @@ def logistic_scores(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return scored.withColumnRenamed("id", "record_id")
 
 
-def forest_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def forest_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save a class-balanced random forest for diabetes, and score training and held-out records."""
-    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.CLASSIFICATION, "rf", {"score": FOREST}, settings)
+    outputs = {"score": FOREST}
+    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.CLASSIFICATION, "rf", outputs, settings)
 
 
-def boosted_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def boosted_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save gradient-boosted trees for diabetes, and score training and held-out records."""
-    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.CLASSIFICATION, "gb", {"score": BOOSTING}, settings)
+    outputs = {"score": BOOSTING}
+    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.CLASSIFICATION, "gb", outputs, settings)
 
 
-def svm_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def svm_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save linear and radial support vector classifiers for diabetes, calibrated to probabilities."""
     outputs = {f"score_{kernel}": {"C": 1.0, "kernel": kernel} for kernel in KERNELS}
     return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.CLASSIFICATION, "svc", outputs, settings)
 
 
-def forest_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def forest_regressor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save a random forest for body mass index, and predict training and held-out records."""
-    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.REGRESSION, "rf", {"y_pred": FOREST}, settings)
+    outputs = {"y_pred": FOREST}
+    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.REGRESSION, "rf", outputs, settings)
 
 
-def boosted_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def boosted_regressor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save gradient-boosted trees for body mass index, and predict training and held-out records."""
-    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.REGRESSION, "gb", {"y_pred": BOOSTING}, settings)
+    outputs = {"y_pred": BOOSTING}
+    return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.REGRESSION, "gb", outputs, settings)
 
 
-def svm_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS) -> DataFrame:
+def svm_regressor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Train and save linear and radial support vector regressions for body mass index, and predict with both."""
     outputs = {f"pred_{kernel}": {"C": 1.0, "epsilon": 0.1, "kernel": kernel} for kernel in KERNELS}
     return _fit_and_predict(Workspace(spark, out_dir), data_dir, Task.REGRESSION, "svr", outputs, settings)
@@ -126,7 +146,8 @@ def svm_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def _neighbours_of_unlabelled(records: DataFrame, zero_constants: bool = False) -> DataFrame:
     (fold,) = fit_folds(records.where(_LABELLED), zero_constants=zero_constants)
     rows = vectorize(records, fold.preprocessor)
-    return nearest_neighbours(rows.where(f"NOT {_LABELLED}").drop("label"), rows.where(_LABELLED), max(NEIGHBOUR_COUNTS))
+    unlabelled = rows.where(f"NOT {_LABELLED}").drop("label")
+    return nearest_neighbours(unlabelled, rows.where(_LABELLED), max(NEIGHBOUR_COUNTS))
 
 
 def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +198,7 @@ def ridge_path(spark: SparkSession, data_dir: str, alphas: Sequence[float] = RID
     for alpha in alphas if moments else ():
         coefficients = moments.ridge(alpha)
         rmse = math.sqrt(moments.mean_squared_error(coefficients))
-        rows += [(alpha, *term, rmse) for term in zip((*METABOLIC_MEASUREMENTS, "intercept"), coefficients)]
+        rows += [(alpha, *term, rmse) for term in zip(_TERMS, coefficients)]
     return small_table(spark, rows, "alpha double, term string, coefficient double, train_rmse double")
 
 
@@ -187,10 +208,33 @@ def lasso_path(spark: SparkSession, data_dir: str, alphas: Sequence[float] = LAS
     for alpha in alphas if moments else ():
         coefficients = moments.lasso(alpha)
         objective = moments.mean_squared_error(coefficients) / 2 + alpha * abs(coefficients[:-1]).sum()
-        rows += [(alpha, *term, objective) for term in zip((*METABOLIC_MEASUREMENTS, "intercept"), coefficients)]
+        rows += [(alpha, *term, objective) for term in zip(_TERMS, coefficients)]
     return small_table(spark, rows, "alpha double, term string, coefficient double, objective double")
 
 
+def _screen(workspace: Workspace, raw: DataFrame, dataset: str, settings: Settings) -> tuple:
+    goals = settings.screening
+    # The digest stands in for the text columns, which tell rows apart but needn't be shuffled.
+    high, low = columns.digest(raw)
+    narrow = raw.select(*sql.columns(id=high, rest=low, label=DIAGNOSES[dataset]), *columns.doubles(raw))
+    records = materialize(narrow.where(_LABELLED).distinct())
+    deal = splitting.train_test(records, "id, rest", settings.test_share, settings.seed, "label")
+    training, test = (records.where(f"{deal.part} {side} 0").drop("rest") for side in (">", "="))
+
+    bounds = ClipBounds.fit(training, settings.iqr_factor, columns.doubles(raw))
+    model = fit_model(bounds.apply(training), Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed)
+    model = replace(model, bounds=bounds)
+    (cheapest,) = evaluation.cheapest_threshold(model.predict(training, ["score"], ["label"]), [], goals).collect()
+    model = replace(model, threshold=cheapest.threshold)
+    model = model.save(workspace.spark, workspace.path(Layer.MODELS, f"{dataset}_screening"))
+
+    scores = model.predict(test, ["score"], ["label"])
+    (found,) = evaluation.classification_quality(scores, threshold=model.threshold).collect()
+    meets_goal = found.recall >= goals.required_recall and found.precision >= goals.required_precision
+    measured = [found[name] for name in ("tp", "fp", "fn", "tn", "recall", "precision", "auc")]
+    return dataset, deal.size(1), deal.size(0), model.threshold, *measured, meets_goal
+
+
 def three_dataset_screening(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -199,30 +243,14 @@ def three_dataset_screening(
     Clipping, imputation, scaling, the balanced logistic regression and its threshold all come from
     the training rows alone, and are saved together.
     """
-    workspace, goals = Workspace(spark, out_dir), settings.screening
+    workspace = Workspace(spark, out_dir)
 
     def screen(dataset: str) -> tuple:
         raw = cleaning.finite_doubles(read_table(spark, data_dir, f"{dataset}_raw"))
-        # The digest stands in for the text columns, which tell rows apart but needn't be shuffled.
-        high, low = columns.digest(raw)
-        narrow = raw.select(*sql.columns(id=high, rest=low, label=DIAGNOSES[dataset]), *columns.doubles(raw))
-        records = materialize(narrow.where(_LABELLED).distinct())
-        deal = splitting.train_test(records, "id, rest", settings.test_share, settings.seed, "label")
-        training, test = (records.where(f"{deal.part} {side} 0").drop("rest") for side in (">", "="))
-
-        bounds = ClipBounds.fit(training, settings.iqr_factor, columns.doubles(raw))
-        model = fit_model(bounds.apply(training), Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed)
-        model = replace(model, bounds=bounds)
-        (cheapest,) = evaluation.cheapest_threshold(model.predict(training, ["score"], ["label"]), [], goals).collect()
-        model = replace(model, threshold=cheapest.threshold).save(spark, workspace.path(Layer.MODELS, f"{dataset}_screening"))
-
-        (found,) = evaluation.classification_quality(model.predict(test, ["score"], ["label"]), [], model.threshold).collect()
-        meets_goal = found.recall >= goals.required_recall and found.precision >= goals.required_precision
-        measured = [found[name] for name in ("tp", "fp", "fn", "tn", "recall", "precision", "auc")]
-        return dataset, deal.size(1), deal.size(0), model.threshold, *measured, meets_goal
+        return _screen(workspace, raw, dataset, settings)
 
     rows = for_each(spark, screen, DATASETS)
-    overall_pass = sum(row[-1] for row in rows) >= goals.required_datasets
+    overall_pass = sum(row[-1] for row in rows) >= settings.screening.required_datasets
     schema = """dataset string, n_train bigint, n_test bigint, threshold double, tp bigint, fp bigint, fn bigint,
                 tn bigint, recall double, precision double, auc double, meets_goal boolean, overall_pass boolean"""
     return small_table(spark, [(*row, overall_pass) for row in rows], schema)

@@ -87,7 +87,8 @@ def approx_quartile_bounds(spark: SparkSession, data_dir: str, settings: Setting
 
 def impute_missing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill the combined records' missing numbers with the median and missing text with the most frequent value."""
-    records = materialize(cleaning.clean_rows(read_table(spark, data_dir, "cardiabetes_raw").drop("clinic_id", "visit_date")))
+    raw = read_table(spark, data_dir, "cardiabetes_raw")
+    records = materialize(cleaning.clean_rows(raw.drop("clinic_id", "visit_date")))
     fills = FillValues.fit(records)
     fills.save(spark, Workspace(spark, out_dir).path(Layer.MODELS, "cardiabetes_fill_values.json"))
     n_imputed = sql.count_true(f"{sql.name(name)} IS NULL" for name in fills.values)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.functions import numeric, sql
 from tamiz.operators import columns, comparison, evaluation
 from tamiz.operators.ordering import SortedGroups
-from tamiz.plans.inputs import HAS_PROBABILITY, RISK_MODEL, judged_scores
-from tamiz.runtime import concurrently, materialize
-from tamiz.settings import DEFAULTS, Screening, Search, Settings
+from tamiz.plans.inputs import HAS_PROBABILITY, RISK_MODEL, usable_scores
+from tamiz.runtime import concurrently, materialize, sized
+from tamiz.settings import DEFAULTS, Search, Settings
 from tamiz.sources.tables import read_table, read_written_csv
 from tamiz.sources.workspace import Layer, Workspace
 
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_scores(read_table(spark, data_dir, "risk_scores"))
+    return usable_scores(read_table(spark, data_dir, "risk_scores")).distinct()
 
 
 def unified_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,8 @@ def unified_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compute each risk model's confusion counts, accuracy, precision, recall and F1 at threshold 0.5."""
     metrics = materialize(evaluation.confusion(_judged(spark, data_dir), RISK_MODEL))
-    report = metrics.selectExpr(*RISK_MODEL, *evaluation.RATES, "array(array(tn, fp), array(fn, tp)) AS confusion_matrix")
+    matrix = "array(array(tn, fp), array(fn, tp)) AS confusion_matrix"
+    report = metrics.selectExpr(*RISK_MODEL, *evaluation.RATES, matrix)
     Workspace(spark, out_dir).report_json("risk_model_metrics", report)
     return metrics
 
@@ -82,11 +83,6 @@ def cost_optimal_threshold(spark: SparkSession, data_dir: str, settings: Setting
     return evaluation.cheapest_threshold(_judged(spark, data_dir), RISK_MODEL, settings.screening).drop("auc")
 
 
-def meets_required(screening: Screening) -> str:
-    """SQL for whether the columns `recall` and `precision` reach the screening goals."""
-    return f"recall >= {sql.literal(screening.required_recall)} AND precision >= {sql.literal(screening.required_precision)}"
-
-
 def goal_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check each risk model against the screening goals at its cheapest threshold.
 
@@ -94,10 +90,11 @@ def goal_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """
     goals = settings.screening
     rated = columns.assign(evaluation.cheapest_threshold(_judged(spark, data_dir), RISK_MODEL, goals), evaluation.RATES)
-    desired = f"auc >= {sql.literal(goals.desired_auc)} AND f1 >= {sql.literal(goals.desired_f1)}"
+    required = f"recall >= {goals.required_recall}D AND precision >= {goals.required_precision}D"
+    desired = f"auc >= {goals.desired_auc}D AND f1 >= {goals.desired_f1}D"
     return (
         rated.select("model", "dataset", "threshold", "recall", "precision", "f1", "auc")
-        .selectExpr("*", f"{meets_required(goals)} AS meets_required", f"coalesce({desired}, false) AS meets_desired")
+        .selectExpr("*", f"{required} AS meets_required", f"coalesce({desired}, false) AS meets_desired")
         .selectExpr("*", "int(count_if(meets_required) OVER (PARTITION BY model)) AS datasets_met")
         .selectExpr("*", f"datasets_met >= {goals.required_datasets} AS model_passes")
     )
@@ -111,9 +108,10 @@ def referral_worklist(
     The lists are written with one folder per clinic, so each can be handed over alone.
     """
     scores = read_table(spark, data_dir, "risk_scores")
-    cheapest = evaluation.cheapest_threshold(judged_scores(scores), RISK_MODEL, settings.screening)
+    cheapest = evaluation.cheapest_threshold(usable_scores(scores).distinct(), RISK_MODEL, settings.screening)
     waiting = scores.where(f"{HAS_PROBABILITY} AND outcome IS NULL").dropna(subset=["clinic_id", "patient_id"])
-    referred = waiting.join(cheapest.select(*RISK_MODEL, "threshold"), list(RISK_MODEL)).where("probability >= threshold")
+    thresholds = sized(cheapest.select(*RISK_MODEL, "threshold"))
+    referred = waiting.join(thresholds, list(RISK_MODEL)).where("probability >= threshold")
     strongest = "min(struct(-probability AS calm, score_id, dataset, model, probability, threshold))"
     patients = referred.groupBy("clinic_id", "patient_id").agg(*sql.columns(shown=strongest))
     patients = patients.select("clinic_id", "patient_id", "shown.*")
@@ -123,10 +121,10 @@ def referral_worklist(
     worklist = materialize(named.select(*shown))
     # Ranges of (clinic, priority) give a clinic few files and still spread a large one over many tasks.
     writers = max(spark.sparkContext.defaultParallelism, worklist.rdd.getNumPartitions())
-    in_order = worklist.repartitionByRange(writers, "clinic_id", "priority").sortWithinPartitions("clinic_id", "priority")
-    in_order.write.parquet(
-        Workspace(spark, out_dir).path(Layer.MODEL_OUTPUT, "referral_worklist.parquet"), "overwrite", "clinic_id"
-    )
+    order = ["clinic_id", "priority"]
+    in_order = worklist.repartitionByRange(writers, *order).sortWithinPartitions(*order)
+    path = Workspace(spark, out_dir).path(Layer.MODEL_OUTPUT, "referral_worklist.parquet")
+    in_order.write.parquet(path, mode="overwrite", partitionBy="clinic_id")
     return worklist
 
 
@@ -149,7 +147,9 @@ def regression_residuals(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_written_csv(spark, path, residuals.schema).fillna({"model": ""})
 
 
-def _compare_logged(workspace: Workspace, data_dir: str, task: str, metrics: Sequence[str], search: Search) -> DataFrame:
+def _compare_logged(
+    workspace: Workspace, data_dir: str, task: str, metrics: Sequence[str], search: Search
+) -> DataFrame:
     spark = workspace.spark
     logged = read_table(spark, data_dir, "cv_folds").where(f"task = '{task}'")
     compared = materialize(comparison.compare_models(logged, metrics, list(search.grids), search.folds))

@@ -1,6 +1,7 @@
 -- Each risk model's confusion counts and rates at threshold 0.5.
 WITH usable AS (
-    SELECT DISTINCT * FROM risk_scores WHERE probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
+    SELECT DISTINCT * FROM risk_scores
+    WHERE isfinite(probability) AND probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
 )
 SELECT dataset, model, count(*) AS n,
        count(*) FILTER (outcome = 0 AND probability < 0.5) AS tn,

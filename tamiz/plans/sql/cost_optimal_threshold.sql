@@ -1,6 +1,7 @@
 -- Each risk model's cheapest referral threshold.
 WITH usable AS (
-    SELECT DISTINCT * FROM risk_scores WHERE probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
+    SELECT DISTINCT * FROM risk_scores
+    WHERE isfinite(probability) AND probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
 ), steps AS (
     SELECT dataset, model, probability AS threshold, sum(outcome) AS pos, sum(1 - outcome) AS neg
     FROM usable

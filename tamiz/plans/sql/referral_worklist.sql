@@ -1,6 +1,7 @@
 -- Each clinic's undiagnosed patients at or above the cheapest threshold, most urgent first.
 WITH usable AS (
-    SELECT DISTINCT * FROM risk_scores WHERE probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
+    SELECT DISTINCT * FROM risk_scores
+    WHERE isfinite(probability) AND probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
 ), steps AS (
     SELECT dataset, model, probability AS threshold, sum(outcome) AS pos, sum(1 - outcome) AS neg
     FROM usable
@@ -14,7 +15,8 @@ WITH usable AS (
     FROM sweep QUALIFY row_number() OVER (PARTITION BY dataset, model ORDER BY 10 * fn + 2 * fp, threshold) = 1
 ), referred AS (
     FROM risk_scores JOIN cheapest USING (dataset, model)
-    WHERE outcome IS NULL AND patient_id IS NOT NULL AND clinic_id IS NOT NULL AND probability BETWEEN threshold AND 1
+    WHERE outcome IS NULL AND patient_id IS NOT NULL AND clinic_id IS NOT NULL
+      AND isfinite(probability) AND probability BETWEEN threshold AND 1
     QUALIFY row_number() OVER (PARTITION BY clinic_id, patient_id ORDER BY probability DESC, score_id) = 1
 )
 SELECT clinic_id, patient_id, clinic_name,

@@ -1,6 +1,7 @@
 -- Each risk model's area under the ROC curve, from the rank sum of its ill patients.
 WITH usable AS (
-    SELECT DISTINCT * FROM risk_scores WHERE probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
+    SELECT DISTINCT * FROM risk_scores
+    WHERE isfinite(probability) AND probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
 ), ranked AS (
     SELECT *, (rank() OVER up + count(*) OVER up) / 2 AS mid_rank
     FROM usable

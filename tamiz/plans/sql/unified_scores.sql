@@ -1,7 +1,7 @@
 -- Probabilities, scaled margins and verdicts as one score.
 WITH outputs AS (
     SELECT DISTINCT score_id, dataset, model,
-           if(probability BETWEEN 0 AND 1, probability, NULL) AS probability,
+           if(isfinite(probability) AND probability BETWEEN 0 AND 1, probability, NULL) AS probability,
            if(isfinite(margin), margin, NULL) AS margin,
            if(verdict IN (0, 1), verdict, NULL) AS verdict
     FROM risk_scores

@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

@@ -1,71 +1,70 @@
 """A Parquet table that takes upserts without ever showing readers half of one."""
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tamiz.runtime import materialize, small_table
+from tamiz.runtime import small_table
 from tamiz.sources import files
 
-BUCKETS = 256
+# Stored rows are rewritten together with new ones unless they are over this many times as large.
+REWRITE_RATIO = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per key, kept in at most `BUCKETS` folders.
+    """One row per key. `combine` reduces any stored and new rows to that, in whatever order it meets them.
 
-    An upsert rewrites only the buckets that its rows fall in, into new folders, and then publishes
-    a numbered list of the current folders. Until then readers see the previous list, whose folders
-    are never touched. There is one writer at a time.
+    An upsert writes new folders and then publishes a numbered list of the current ones. Until then
+    readers see the previous list, whose folders are never touched. There is one writer at a time.
 
-    `bucket` is an integer SQL expression of the key; it should keep together keys that change
-    together. `combine` reduces any stored and new rows to one per key.
+    A batch that is tiny next to the table doesn't cause the table to be rewritten: it stays in a
+    folder of its own, combined on reading, until enough has piled up. The folders shrink
+    geometrically, so there are never more than about a dozen.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    bucket: str
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        return self._scan(self._current()["folders"].values())
+        return self._combined(list(self._current()["sizes"]))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows in. A numbered batch that is already in the table is not applied again."""
-        # Computed even for a repeated batch: a stream commits its state only once the batch is consumed.
-        changes = materialize(self.combine(changes))
+        """Insert new keys and update known ones. A numbered batch that is already in the table has no effect."""
+        # Written even for a repeated batch: a stream commits its state only once the batch is consumed.
+        merging = self._write(self.combine(changes))
         current = self._current()
         if batch_id is not None and batch_id <= current["batch_id"]:
             return
-        bucket = f"string(pmod({self.bucket}, {BUCKETS})) AS bucket"
-        touched = [row.bucket for row in changes.selectExpr(bucket).distinct().collect()]
-        if not touched:
-            return
-        stored = [current["folders"][name] for name in touched if name in current["folders"]]
-        merged = self.combine(self._scan(stored).unionByName(changes)) if stored else changes
-        folder = f"data/{uuid.uuid4().hex}"
-        merged.selectExpr("*", bucket).hint("rebalance", "bucket").write.parquet(
-            f"{self.path}/{folder}", partitionBy="bucket"
-        )
+        kept = list(current["sizes"].items())
+        while kept and kept[-1][1] <= REWRITE_RATIO * sum(merging.values()):
+            merging.update([kept.pop()])
         following = {
             "version": current["version"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
-            "folders": current["folders"] | {name: f"{folder}/bucket={name}" for name in touched},
+            "sizes": dict(kept) | (self._write(self._combined(list(merging))) if len(merging) > 1 else merging),
         }
         files.publish_json(self.spark, f"{self.path}/versions/{following['version']:012d}.json", following)
 
     def _current(self) -> dict:
+        """The latest list, with each folder's size in bytes, oldest first."""
         versions = [name for name in files.list_names(self.spark, f"{self.path}/versions") if name.endswith(".json")]
         if not versions:
-            return {"version": 0, "batch_id": -1, "folders": {}}
+            return {"version": 0, "batch_id": -1, "sizes": {}}
         return files.read_json(self.spark, f"{self.path}/versions/{versions[-1]}")
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {folder: files.total_size(self.spark, f"{self.path}/{folder}")}
+
+    def _combined(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return self.combine(rows) if len(folders) > 1 else rows

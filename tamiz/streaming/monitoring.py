@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions import sql
 from tamiz.operators import columns, evaluation
-from tamiz.plans.inputs import HAS_PROBABILITY, RISK_MODEL, judged_scores
+from tamiz.plans.inputs import HAS_PROBABILITY, RISK_MODEL, usable_scores
 from tamiz.settings import DEFAULTS, Settings
 from tamiz.sources.keyed_table import KeyedTable
 from tamiz.sources.workspace import Layer, Workspace
-from tamiz.streaming.runner import for_each_batch, read_stream
+from tamiz.streaming.runner import first_arrivals, for_each_batch, read_stream
 
 __all__ = ["stream_daily_confusion", "stream_monthly_auc", "stream_referral_register"]
 
@@ -22,9 +22,9 @@ _SCORE_DAY = f"date_from_unix_date(int(floor(unix_micros(scored_at) / {_MICROS_P
 
 
 def _upsert_stream(
-    changes: DataFrame, workspace: Workspace, name: str, bucket: str, combine: Callable[[DataFrame], DataFrame]
+    changes: DataFrame, workspace: Workspace, name: str, combine: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    table = KeyedTable(workspace.spark, workspace.path(Layer.MODEL_OUTPUT, name), changes.schema, bucket, combine)
+    table = KeyedTable(workspace.spark, workspace.path(Layer.MODEL_OUTPUT, name), changes.schema, combine)
     for_each_batch(changes, workspace, name, table.upsert)
     return table.read()
 
@@ -47,14 +47,20 @@ def stream_referral_register(
         return merged.select(*keys, "newest.*", "max_probability")
 
     changes = entries.select(*keys, *shown, "max_probability")
-    return _upsert_stream(changes, Workspace(spark, out_dir), "referral_register", "shiftright(patient_id, 24)", latest)
+    return _upsert_stream(changes, Workspace(spark, out_dir), "referral_register", latest)
+
+
+def _judged_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    stream = read_stream(spark, data_dir, "risk_scores", settings.files_per_batch)
+    return first_arrivals(usable_scores(stream, ["scored_at", "received_at"]), ["score_id"])
 
 
 def _summing(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     """Combines rows by adding up all columns but the keys."""
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sql.columns(**{name: f"sum({name})" for name in rows.columns if name not in keys}))
+        sums = {name: f"sum({name})" for name in rows.columns if name not in keys}
+        return rows.groupBy(*keys).agg(*sql.columns(**sums))
 
     return add_up
 
@@ -66,14 +72,14 @@ def stream_daily_confusion(
 
     A late score updates the stored row of its own day; `n_late` counts those over 24 hours late.
     """
-    stream = read_stream(spark, data_dir, "risk_scores", settings.files_per_batch)
+    scores = _judged_stream(spark, data_dir, settings)
     cells = evaluation.confusion_cells()
     conditions = {name: cells[name] for name in ("tp", "fp", "fn", "tn")}
     conditions["n_late"] = f"unix_micros(received_at) - unix_micros(scored_at) > {_MICROS_PER_DAY}"
     counts = {name: f"bigint({condition})" for name, condition in conditions.items()}
-    changes = judged_scores(stream, ["scored_at", "received_at"]).select(*RISK_MODEL, *sql.columns(score_day=_SCORE_DAY, **counts))
+    changes = scores.select(*RISK_MODEL, *sql.columns(score_day=_SCORE_DAY, **counts))
     combine = _summing([*RISK_MODEL, "score_day"])
-    days = _upsert_stream(changes, Workspace(spark, out_dir), "daily_confusion", "year(score_day)", combine)
+    days = _upsert_stream(changes, Workspace(spark, out_dir), "daily_confusion", combine)
     rates = {name: evaluation.RATES[name] for name in ("recall", "precision")}
     return columns.assign(days, rates | {"cost": evaluation.error_cost(settings.screening)})
 
@@ -86,9 +92,9 @@ def stream_monthly_auc(
     A month is stored as a histogram of each class's probabilities, so its size is fixed and late
     scores are simply added to it.
     """
-    stream = read_stream(spark, data_dir, "risk_scores", settings.files_per_batch)
+    scores = _judged_stream(spark, data_dir, settings)
     month = [*RISK_MODEL, "score_month"]
-    changes = judged_scores(stream, ["scored_at"]).selectExpr(
+    changes = scores.selectExpr(
         *RISK_MODEL,
         f"trunc({_SCORE_DAY}, 'month') AS score_month",
         f"int(score * {AUC_BINS}) AS bin",
@@ -96,7 +102,7 @@ def stream_monthly_auc(
         "bigint(1 - label) AS neg",
     )
     workspace = Workspace(spark, out_dir)
-    bins = _upsert_stream(changes, workspace, "monthly_histograms", "year(score_month)", _summing([*month, "bin"]))
+    bins = _upsert_stream(changes, workspace, "monthly_histograms", _summing([*month, "bin"]))
     swept = bins.selectExpr("*", f"sum(pos) OVER (PARTITION BY {', '.join(month)} ORDER BY bin DESC) AS tp")
     months = swept.groupBy(*month).agg(*sql.columns(n_pos="sum(pos)", n_neg="sum(neg)", auc=evaluation.AREA))
     return months.selectExpr("*", f"coalesce(auc < {sql.literal(settings.screening.desired_auc)}, false) AS below_goal")

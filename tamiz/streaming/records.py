@@ -19,7 +19,7 @@ from tamiz.sources import csv_text, files
 from tamiz.sources.schemas import CSV_EXTRACT
 from tamiz.sources.tables import read_table, write_parquet
 from tamiz.sources.workspace import Layer, Workspace
-from tamiz.streaming.runner import append_to_table, for_each_batch, read_stream
+from tamiz.streaming.runner import append_to_table, first_arrivals, for_each_batch, read_stream
 
 __all__ = ["stream_clean_append", "stream_csv_ingest", "stream_fitted_features", "stream_model_scoring"]
 
@@ -59,8 +59,8 @@ def stream_clean_append(
     The stream remembers a 16-byte digest of each row, not the row with its free text.
     """
     rows = cleaning.finite_doubles(read_stream(spark, data_dir, "cardio_raw", settings.files_per_batch))
-    digested = columns.assign(rows, {"digest": f"struct({', '.join(columns.digest(rows))})"})
-    clean = cleaning.trim_text(digested.dropDuplicates(["digest"]).drop("digest"))
+    digest = dict(zip(("digest_high", "digest_low"), columns.digest(rows)))
+    clean = cleaning.trim_text(first_arrivals(columns.assign(rows, digest), list(digest)).drop(*digest))
     return append_to_table(clean, Workspace(spark, out_dir), Layer.CLEAN, "cardio_streamed")
 
 
@@ -111,12 +111,13 @@ def stream_model_scoring(
 
     def fit(folder: str) -> None:
         past = read_table(spark, data_dir, "diabetes_raw").where(f"visit_date < date({sql.literal(train_before)})")
-        records = diabetes_records(past, DIABETES_MEASUREMENTS).dropna(subset="label").withColumnRenamed("record_id", "id")
-        fit_model(materialize(records), Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed).save(spark, folder)
+        records = diabetes_records(past, DIABETES_MEASUREMENTS).withColumnRenamed("record_id", "id")
+        diagnosed = materialize(records.dropna(subset="label"))
+        fit_model(diagnosed, Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed).save(spark, folder)
 
     model = Model.load(spark, _fit_once(workspace, "diabetes_stream_model", fit))
     stream = read_stream(spark, data_dir, "diabetes_raw", settings.files_per_batch)
     scored = model.predict(stream.withColumnRenamed("record_id", "id")).selectExpr(
         "id AS record_id", "prediction AS probability", f"int(prediction >= {DEFAULT_THRESHOLD}) AS predicted"
     )
-    return append_to_table(scored.dropDuplicates(["record_id"]), workspace, Layer.MODEL_OUTPUT, "diabetes_scores")
+    return append_to_table(first_arrivals(scored, ["record_id"]), workspace, Layer.MODEL_OUTPUT, "diabetes_scores")

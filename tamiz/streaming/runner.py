@@ -14,6 +14,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _start_lock = threading.Lock()
@@ -30,6 +31,20 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch:
     return spark.readStream.schema(STREAMED_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each key, however late its repeats come.
+
+    Streaming deduplication has no partial step, so each Arrow batch first drops its own repeats. A
+    flood of copies then doesn't all reach the one task that holds their key.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+
+
 def append_to_table(rows: DataFrame, workspace: Workspace, layer: Layer, name: str) -> DataFrame:
     """Append the stream's rows exactly once to a Parquet table, and return that table."""
     path = workspace.path(layer, f"{name}.parquet")

@@ -1,6 +1,7 @@
 -- Each risk model's confusion counts, rates and error cost by UTC day.
 WITH usable AS (
-    SELECT DISTINCT * FROM risk_scores WHERE probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
+    SELECT DISTINCT * FROM risk_scores
+    WHERE isfinite(probability) AND probability BETWEEN 0 AND 1 AND outcome IN (0, 1)
 )
 SELECT dataset, model, make_timestamp(epoch_us(scored_at))::DATE AS score_day,
        count(*) FILTER (outcome = 1 AND probability >= 0.5) AS tp,

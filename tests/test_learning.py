@@ -83,4 +83,5 @@ def test_unknown_families_are_refused(planted):
 
 def test_a_grid_varies_its_last_parameter_fastest():
     assert grid_settings({}) == [{}]
-    assert [tuple(entry.values()) for entry in grid_settings({"b": [1, 2], "a": [3, 4]})] == [(3, 1), (3, 2), (4, 1), (4, 2)]
+    settings = grid_settings({"b": [1, 2], "a": [3, 4]})
+    assert [tuple(setting.values()) for setting in settings] == [(3, 1), (3, 2), (4, 1), (4, 2)]

@@ -119,7 +119,11 @@ def test_neighbour_regression_in_both_weightings(spark, any_dir):
 
 @pytest.mark.parametrize(
     ("job", "family", "least_auc"),
-    [(models.forest_classifier, "rf", 0.85), (models.boosted_classifier, "gb", 0.86), (models.svm_classifier, "svc", 0.8)],
+    [
+        (models.forest_classifier, "rf", 0.85),
+        (models.boosted_classifier, "gb", 0.86),
+        (models.svm_classifier, "svc", 0.8),
+    ],
 )
 def test_classifiers_generalise_and_score_raw_rows_once_loaded(spark, data_dir, tmp_path, job, family, least_auc):
     found = keyed(job(spark, data_dir, tmp_path))
@@ -134,7 +138,8 @@ def test_classifiers_generalise_and_score_raw_rows_once_loaded(spark, data_dir,
 
 
 @pytest.mark.parametrize(
-    ("job", "least_r2"), [(models.forest_regressor, 0.68), (models.boosted_regressor, 0.75), (models.svm_regressor, 0.55)]
+    ("job", "least_r2"),
+    [(models.forest_regressor, 0.68), (models.boosted_regressor, 0.75), (models.svm_regressor, 0.55)],
 )
 def test_regressors_generalise_whatever_the_row_order(spark, data_dir, tmp_path, job, least_r2):
     found = keyed(job(spark, data_dir))
