@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tamiz.runtime import ship_package
+from tamiz.runtime import ship_package, tune_worker
 
 # Distance matrices are worked through in pieces of this many entries, which stay in the CPU cache.
 _PIECE_ENTRIES = 1 << 16
 
-# Freeing one large buffer makes glibc keep smaller ones instead of returning each to the kernel (see
-# mallopt(3)). Page faults would otherwise cost several times the arithmetic on numpy's temporaries.
-np.empty(30 << 20, np.uint8)
-
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays, or byte strings, as a matrix with one row each."""
@@ -51,7 +47,12 @@ def extended(frame: DataFrame, added: str) -> StructType:
 def map_batches(frame: DataFrame, task: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
     """`mapInArrow` for tasks that use this package and want no empty batches."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: task(batch for batch in batches if batch.num_rows), schema)
+
+    def run(batches: Iterator) -> Iterator:
+        tune_worker()
+        return task(batch for batch in batches if batch.num_rows)
+
+    return frame.mapInArrow(run, schema)
 
 
 def append_columns(
@@ -81,10 +82,15 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", rows, rows)
 
 
+def distance_factors(rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sets of points, lifted so that the dot product of one of each is their squared distance."""
+    left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows), rows.dtype)])
+    return left, np.column_stack([-2 * others, np.ones(len(others), others.dtype), squared_norms(others)])
+
+
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All squared distances between two sets of points, by one matrix product."""
-    left = np.column_stack([rows, squared_norms(rows), np.ones(len(rows), rows.dtype)])
-    right = np.column_stack([-2 * others, np.ones(len(others), others.dtype), squared_norms(others)])
+    left, right = distance_factors(rows, others)
     product = left @ right.T
     return np.maximum(product, 0, out=product)
 

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions import sql
 from tamiz.learning.design import Design
-from tamiz.operators.neighbours import nearest_neighbours
+from tamiz.operators.neighbours import DECIMALS, nearest_neighbours
+
+# Distances below this are 0 at the precision that neighbours are ordered by.
+_ZERO = sql.literal(10.0**-DECIMALS / 2)
 
 
 def neighbour_mean(k: int | str, weights: str = "uniform") -> str:
@@ -23,7 +26,7 @@ def neighbour_mean(k: int | str, weights: str = "uniform") -> str:
     if weights == "uniform":
         return weighted("1")
     if weights == "distance":
-        return weighted("IF(neighbours[0].rounded = 0, double(other.rounded = 0), 1 / other.distance)")
+        return weighted(f"IF(neighbours[0].distance < {_ZERO}, double(other.distance < {_ZERO}), 1 / other.distance)")
     raise ValueError(f"Unknown neighbour weights {weights}.")
 
 

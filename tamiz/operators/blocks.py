@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions import vectors
 from tamiz.operators.splitting import contending_share
+from tamiz.runtime import tune_worker
 
 BLOCK_ROWS = 30_000
 
@@ -69,7 +70,11 @@ class Blocks:
                 total[key] = merge(total[key], value) if key in total else value
             return total
 
-        parts = self.rdd.mapPartitions(lambda blocks: [reduce(merge_dicts, map(compute, blocks), {})])
+        def compute_partition(blocks: Iterator[Block]) -> list[dict]:
+            tune_worker()
+            return [reduce(merge_dicts, map(compute, blocks), {})]
+
+        parts = self.rdd.mapPartitions(compute_partition)
         n_parts = self.rdd.getNumPartitions()
         if n_parts <= MERGE_WIDTH:
             return reduce(merge_dicts, parts.collect(), {})

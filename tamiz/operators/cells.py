@@ -8,7 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tamiz.operators import columns
-from tamiz.runtime import broadcast_if_small, materialize, ship_package
+from tamiz.runtime import broadcast_if_small, materialize, ship_package, tune_worker
 
 # A cell with more visitors than this is copied, and its visitors are shared among the copies.
 VISITORS_PER_TASK = 200_000
@@ -26,7 +26,12 @@ def apply_to_cells(
     """Call `work` with the rows of each `cell`, and keep the columns of `schema` from what it returns."""
     ship_package(rows.sparkSession)
     wanted = to_arrow_schema(schema)
-    return _grouped(rows, n_cells).applyInArrow(lambda own: _conformed(work(own), wanted), schema)
+
+    def serve(own: pa.Table) -> pa.Table:
+        tune_worker()
+        return _conformed(work(own), wanted)
+
+    return _grouped(rows, n_cells).applyInArrow(serve, schema)
 
 
 def visit_cells(
@@ -49,6 +54,7 @@ def visit_cells(
     wanted = to_arrow_schema(schema)
 
     def serve(own: pa.Table, visiting: pa.Table) -> pa.Table:
+        tune_worker()
         return _conformed(meet(own, visiting), wanted) if len(visiting) else wanted.empty_table()
 
     copy = "_copy" if n_extra else "0"

@@ -4,31 +4,23 @@ A query first meets the points of its own cell, which bounds how far its k-th ne
 then visits only the other cells within that bound. Inside a cell, a local tree prunes the same way.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import sql, vectors
 from tamiz.functions.kdtree import KDTree
-from tamiz.operators.cells import visit_cells
-from tamiz.operators.spatial import LOCAL_LEAF_SIZE, CellIndex
-from tamiz.runtime import concurrently, materialize
+from tamiz.operators import spatial
+from tamiz.operators.cells import apply_to_cells, visit_cells
+from tamiz.runtime import concurrently, materialize, task_count
 
 # Neighbours are ordered by distance at this many decimals, then by id, so rounding noise never decides.
 DECIMALS = 9
 _TIE_WIDTH = 2 * 10.0**-DECIMALS
 
-NEIGHBOURS = "neighbours array<struct<rounded: double, id: bigint, distance: double, label: double>>"
-
-
-def _first_copies(points: DataFrame, k: int) -> DataFrame:
-    """Of each set of equal points the k with the smallest ids; no other can be anyone's neighbour.
-
-    Spark applies the limit before the shuffle as well, so a huge set of copies never meets in one task.
-    """
-    # The hash lets the sort compare one number instead of whole vectors.
-    numbered = points.selectExpr("*", "row_number() OVER (PARTITION BY xxhash64(x), fold, x ORDER BY id) AS _copy")
-    return numbered.where(f"_copy <= {k}").drop("_copy")
+NEIGHBOURS = "neighbours array<struct<id: bigint, distance: double, label: double>>"
 
 
 def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
@@ -42,8 +34,9 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, thoroughne
     if "fold" not in points.columns:
         single = (frame.selectExpr("*", "0 AS fold") for frame in (queries, points))
         return nearest_neighbours(*single, k, thoroughness).drop("fold")
+    spark = points.sparkSession
     points = points.selectExpr("fold", "id", "x", f"double({'label' if 'label' in points.columns else 0}) AS label")
-    index, n_queries = concurrently(points.sparkSession, lambda: CellIndex.of(points), queries.count)
+    index, n_queries = concurrently(spark, lambda: spatial.CellIndex.of(points), queries.count)
     members = index.with_home(_first_copies(points, k))
     if index.is_cut:
         members = materialize(members)
@@ -63,46 +56,78 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, thoroughne
 
     schema = vectors.extended(queries, f"{NEIGHBOURS}, bound double, further array<bigint>")
     first = visit_cells(members, index.with_home(queries), at_home, schema, index.n_cells, n_queries)
-    kept = [sql.name(name) for name in queries.columns if name != "x"]
+    result = vectors.extended(queries.drop("x"), NEIGHBOURS)
     if not index.is_cut:
-        return first.select(*kept, "neighbours")
+        return first.select(*map(sql.name, result.names))
 
     first = materialize(first)
     visits = first.selectExpr("fold", "id", "x", "bound", "explode(further) AS cell")
     schema = vectors.extended(visits.select("fold", "id"), NEIGHBOURS)
     second = visit_cells(members, visits, away, schema, index.n_cells, n_queries)
-    closer = second.groupBy("fold", "id").agg(*sql.columns(closer="flatten(collect_list(neighbours))"))
-    merged = f"nvl(slice(sort_array(concat(neighbours, closer)), 1, {k}), neighbours) AS neighbours"
-    return first.join(closer, ["fold", "id"], "left").selectExpr(*kept, merged)
+
+    n_buckets = task_count(spark, n_queries, spatial.FEWEST_PER_CELL, spatial.MOST_PER_CELL)
+    findings = first.drop("x", "further").unionByName(second, allowMissingColumns=True)
+    findings = findings.selectExpr("*", f"fold * {n_buckets}L + pmod(hash(id), {n_buckets}) AS cell")
+    return apply_to_cells(findings, partial(_merge_findings, k=k), result, n_buckets)
 
 
 def nearest_others(points: DataFrame, k: int, thoroughness: float = 1.0) -> DataFrame:
     """Each point's k nearest other points. Its copies count, at distance 0."""
-    found = nearest_neighbours(points, points, k + 1, thoroughness=thoroughness)
+    found = nearest_neighbours(points, points, k + 1, thoroughness)
     others = f"slice(filter(neighbours, other -> other.id != id), 1, {k}) AS neighbours"
     return found.selectExpr(*(sql.name(name) for name in found.columns if name != "neighbours"), others)
 
 
+def _first_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of each set of equal points the k with the smallest ids; no other can be anyone's neighbour.
+
+    Spark applies the limit before the shuffle as well, so a huge set of copies never meets in one task.
+    """
+    # The hash lets the sort compare one number instead of whole vectors.
+    numbered = points.selectExpr("*", "row_number() OVER (PARTITION BY xxhash64(x), fold, x ORDER BY id) AS _copy")
+    return numbered.where(f"_copy <= {k}").drop("_copy")
+
+
+def _merge_findings(findings: pa.Table, k: int) -> pa.Table:
+    """One row per query, from that of its own cell, which has a `bound`, and those of the cells that it visited."""
+    queries = findings.filter(findings["bound"].is_valid()).drop_columns("neighbours").sort_by("id")
+    lists = findings["neighbours"].combine_chunks()
+    query = queries["id"].to_numpy().searchsorted(findings["id"].to_numpy()).repeat(lists.value_lengths().to_numpy())
+    return queries.append_column("neighbours", _nearest_first(query, lists.flatten(), len(queries), k))
+
+
+def _nearest_first(query: np.ndarray, candidates: pa.StructArray, n_queries: int, k: int) -> pa.ListArray:
+    """The first k of each query's candidates."""
+    # Complex numbers sort by their real part, then by their imaginary part.
+    keys = query + 1j * candidates.field("distance").to_numpy().round(DECIMALS)
+    order = query.argsort(kind="stable")
+    order = order[keys[order].argsort(kind="stable")]
+    is_tied = np.diff(keys[order]) == 0
+    tied = np.flatnonzero(np.append(is_tied, False) | np.append(False, is_tied))
+    order[tied] = order[tied][np.lexsort((candidates.field("id").to_numpy()[order[tied]], keys[order[tied]]))]
+
+    counts = np.bincount(query, minlength=n_queries)
+    rank = np.arange(len(order)) - (counts.cumsum() - counts).repeat(counts)
+    return vectors.to_lists(candidates.take(order[rank < k]), np.minimum(counts, k))
+
+
 def search_cell(cell: pa.Table, queries: np.ndarray, k: int, radii: np.ndarray) -> tuple[pa.ListArray, np.ndarray]:
     """Each query's k nearest points of a cell within its radius, and how far a better one could be."""
-    ids, labels = cell["id"].to_numpy(), cell["label"].to_numpy()
-    points = vectors.to_matrix(cell["x"]) if len(ids) else queries[:0]
+    points = vectors.to_matrix(cell["x"]) if len(cell) else queries[:0]
     query, point = _candidates(points, queries, k, radii)
     distance = np.empty(len(query))
     for piece in vectors.pieces(len(query), queries.shape[1]):
         gaps = queries.take(query[piece], axis=0) - points.take(point[piece], axis=0)
         distance[piece] = np.sqrt(vectors.squared_norms(gaps))
-    rounded = distance.round(DECIMALS)
+    within = distance <= radii[query]
+    fields = [cell["id"].to_numpy()[point], distance, cell["label"].to_numpy()[point]]
+    candidates = pa.StructArray.from_arrays(fields, ["id", "distance", "label"]).filter(within)
+    neighbours = _nearest_first(query[within], candidates, len(queries), k)
 
-    order = np.lexsort((ids[point], rounded, query))
-    order = order[(distance <= radii[query])[order]]
-    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-    kept, last = order[rank < k], order[rank == k - 1]
-    bounds = radii.copy()
-    bounds[query[last]] = np.minimum(radii[query[last]], distance[last] + _TIE_WIDTH)
-    fields = [rounded[kept], ids[point[kept]], distance[kept], labels[point[kept]]]
-    neighbours = pa.StructArray.from_arrays(fields, ["rounded", "id", "distance", "label"])
-    return vectors.to_lists(neighbours, np.bincount(query[kept], minlength=len(queries))), bounds
+    bounds, full = radii.copy(), neighbours.value_lengths().to_numpy() == k
+    last = neighbours.values.field("distance").to_numpy()[neighbours.offsets.to_numpy()[1:][full] - 1]
+    bounds[full] = np.minimum(radii[full], last + _TIE_WIDTH)
+    return neighbours, bounds
 
 
 def _candidates(points: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,27 +135,30 @@ def _candidates(points: np.ndarray, queries: np.ndarray, k: int, radii: np.ndarr
     found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
     if len(points) == 0:
         return found[0][:2]
-    tree = KDTree.build(points, LOCAL_LEAF_SIZE)
+    tree = KDTree.build(points, spatial.LOCAL_LEAF_SIZE)
     leaves = dict(vectors.positions_by_value(tree.home(points)))
+    left, right = vectors.distance_factors(queries, points)
     noise = 1e-13 * vectors.squared_norms(queries)
 
     def widened(squared: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        return (np.sqrt(squared + noise[rows]) * (1 + 1e-12) + _TIE_WIDTH) ** 2 + noise[rows]
+        return (np.sqrt(np.abs(squared) + noise[rows]) * (1 + 1e-12) + _TIE_WIDTH) ** 2 + noise[rows]
 
     limits = widened(radii**2, slice(None))
     nearest = np.full((len(queries), k), np.inf)
 
     def scan(leaf: int, visiting: np.ndarray) -> None:
         own = leaves[leaf]
+        factor = right[own].T
         for piece in vectors.pieces(len(visiting), len(own)):
             rows = visiting[piece]
-            squared = vectors.squared_distances(queries.take(rows, axis=0), points[own])
-            hit = squared.min(axis=1) <= limits[rows]
+            squared = left.take(rows, axis=0) @ factor
+            hit = (squared <= limits[rows, None]).any(axis=1)
             rows, squared = rows[hit], squared[hit]
             nearest[rows] = np.partition(np.hstack([nearest[rows], squared]), k - 1)[:, :k]
             limits[rows] = np.minimum(limits[rows], widened(nearest[rows, -1], rows))
-            row, column = np.divmod(np.flatnonzero(squared <= limits[rows, None]), len(own))
-            found.append((rows[row], own[column], squared[row, column]))
+            close = np.flatnonzero(squared <= limits[rows, None])
+            row = close // len(own)
+            found.append((rows[row], own[close - row * len(own)], squared.take(close)))
 
     home = tree.home(queries)
     for leaf, visiting in vectors.positions_by_value(home):

@@ -1,7 +1,9 @@
 """The session, the cluster's shared folder, and helpers for running Spark work."""
 
+import gc
 import io
 import math
+import sys
 import tempfile
 import threading
 import uuid
@@ -9,9 +11,10 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cache, reduce
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -97,6 +101,20 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+def tune_worker() -> None:
+    """Call at the start of a Python task, to spare its process two costs that dwarf short tasks."""
+    _tune_once_per_import(len(sys.modules))
+
+
+@cache
+def _tune_once_per_import(_n_modules: int) -> None:
+    # A worker collects garbage after every task. Frozen, the imported modules aren't traversed again.
+    gc.freeze()
+    # Freeing one large buffer makes glibc keep smaller ones instead of returning each to the kernel (see
+    # mallopt(3)). Page faults would otherwise cost several times the arithmetic on numpy's temporaries.
+    np.empty(30 << 20, np.uint8)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few local rows. Going through Arrow lets the optimizer see its size."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
