@@ -106,12 +106,10 @@ def _boost(blocks: Blocks, ensembles: dict[Key, Ensemble], sizes: dict[Key, int]
     """Grow all ensembles to their sizes. A block's `state` holds what each has added to its margins so far."""
     with ExitStack() as cached:
         generations = [cached.enter_context(blocks)]
-        largest = blocks.reduce(
-            lambda block: {block.fold: [(-len(block.ids), int(block.ids[0]))]}, lambda a, b: sorted(a + b)[:_DRAFTERS]
-        )
+        drafters = _drafters(blocks)
         while missing := {key: size - len(ensembles[key]) for key, size in sizes.items() if size > len(ensembles[key])}:
             turn = len(generations)
-            on_duty = {(fold, which): largest[fold][(turn + which) % len(largest[fold])][1] for fold, which in missing}
+            on_duty = {(fold, which): drafters[fold].take(turn + which, mode="wrap") for fold, which in missing}
             batches = _next_batches(generations[-1], ensembles, missing, on_duty)
             ensembles = ensembles | {key: ensembles[key].extended(batch) for key, batch in batches.items()}
             if turn > 1:
@@ -120,6 +118,16 @@ def _boost(blocks: Blocks, ensembles: dict[Key, Ensemble], sizes: dict[Key, int]
     return ensembles
 
 
+def _drafters(blocks: Blocks) -> dict[int, np.ndarray]:
+    """The first ids of each fold's largest blocks. The few rows left at a partition's end would draft poor trees."""
+
+    def describe(block: Block) -> dict:
+        return {block.fold: [(len(block.ids), block.ids[0])]}
+
+    largest = blocks.reduce(describe, lambda some, more: sorted(some + more, reverse=True)[:_DRAFTERS])
+    return {fold: np.array([first for n, first in own if 2 * n > own[0][0]]) for fold, own in largest.items()}
+
+
 def _totals(block: Block, key: Key) -> np.ndarray:
     return block.state[key].copy() if block.state else np.zeros(len(block.ids))
 

@@ -9,7 +9,7 @@ Only the largest and deepest forest of a grid is grown. The others are its first
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,7 +37,7 @@ GROVE_TREES = 25
 # A task grows as many trees together as have this many rows, which suits the CPU cache.
 _ROWS_GROWN_TOGETHER = 50_000
 
-_SUBTREES = "fold int, cell bigint, first_tree int, n_trees int, nodes binary"
+_SUBTREES = "cell bigint, first_tree int, n_trees int, nodes binary"
 
 
 @dataclass(frozen=True)
@@ -111,25 +111,31 @@ class Groves:
 
 @dataclass(frozen=True)
 class DeepForestFit:
-    """`subtrees` has, by `cell`, the `nodes` of `n_trees` trees that are numbered from `first_tree`."""
+    """`cells` has, by `cell`, the `nodes` of `n_trees` subtrees that are numbered from `first_tree`.
+
+    A forest that predicts only once, as in cross-validation, is never stored or shuffled. Its `cells`
+    are the training rows instead, and `grow` makes the subtrees in the task where they vote.
+    """
 
     groves: Groves
-    subtrees: DataFrame
+    cells: DataFrame
     settings: list[tuple[int, int]]
     ranges: list[tuple[float, float]]
+    grow: Callable[[pa.Table], pa.Table] | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        groves, settings, kept = self.groves, self.settings, rows.drop("x")
+        groves, settings, grow, kept = self.groves, self.settings, self.grow, rows.drop("x")
         names = [f"_sum_{at}" for at in range(len(settings))]
 
         def vote(own: pa.Table, visiting: pa.Table) -> pa.Table:
+            own = grow(own) if grow and len(own) else own
             for name, sums in zip(names, _votes(groves, settings, own, visiting)):
                 visiting = visiting.append_column(name, [sums])
             return visiting
 
         schema = vectors.extended(kept, ", ".join(f"{name} double" for name in names))
         # Dealing by the features sends equal rows to the same cells, so they get equal predictions.
-        votes = visit_cells(self.subtrees, groves.route(rows, deal_by="x"), vote, schema, groves.n_cells, rows.count())
+        votes = visit_cells(self.cells, groves.route(rows, deal_by="x"), vote, schema, groves.n_cells, rows.count())
         low, high = (sql.lookup("fold", dict(enumerate(ends))) for ends in zip(*self.ranges))
         means = (numeric.clipped(f"(sum({name}) / {n})", low, high) for name, (_, n) in zip(names, settings))
         return votes.groupBy(*map(sql.name, kept.columns)).agg(*sql.columns(predictions=sql.array(means)))
@@ -157,12 +163,13 @@ def fit_forest(design: Design, settings: Sequence[dict]) -> ShallowForestFit | D
         grown = []
         for first in range(grove * GROVE_TREES, last, step):
             nodes = subtrees.grow(binned, labels, min(step, last - first), levels_left, baggings[fold], random)
-            grown.append((fold, cell, first, min(step, last - first), nodes.tobytes()))
+            grown.append((cell, first, min(step, last - first), nodes.tobytes()))
         return pa.table(list(zip(*grown)), names=schema.names)
 
-    schema = StructType.fromDDL(_SUBTREES)
-    table = apply_to_cells(groves.route(design.rows, deal_by="id"), grow_cell, schema, groves.n_cells)
-    return DeepForestFit(groves, table, picks, ranges)
+    schema, routed = StructType.fromDDL(_SUBTREES), groves.route(design.rows, deal_by="id")
+    if len(design.folds) > 1:
+        return DeepForestFit(groves, routed, picks, ranges, grow_cell)
+    return DeepForestFit(groves, apply_to_cells(routed, grow_cell, schema, groves.n_cells), picks, ranges)
 
 
 def _votes(groves: Groves, settings: list[tuple[int, int]], own: pa.Table, visiting: pa.Table) -> np.ndarray:

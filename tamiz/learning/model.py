@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -43,10 +44,27 @@ FAMILIES: dict[Task, dict[str, Callable[[Design, Sequence[dict]], Fit]]] = {
 }
 
 
-def family(task: Task, name: str) -> Callable[[Design, Sequence[dict]], Fit]:
+# The parameters that a setting of each family may have.
+PARAMETERS = {
+    "logreg": {"C"},
+    "linreg": set(),
+    "ridge": {"alpha"},
+    "lasso": {"alpha"},
+    "rf": {"trees", "depth"},
+    "gb": {"trees", "depth", "rate"},
+    "svc": {"C", "kernel"},
+    "svr": {"C", "kernel", "epsilon"},
+    "knn": {"k", "weights"},
+}
+
+
+def fitter(task: Task, name: str, settings: Sequence[dict]) -> Callable[[Design], Fit]:
+    """What fits a family's settings. A misspelt name or parameter fails here, before any work is done."""
     if name not in FAMILIES[task]:
         raise ValueError(f"Unknown {task} model {name}; choose from {', '.join(FAMILIES[task])}.")
-    return FAMILIES[task][name]
+    if unknown := set().union(*settings) - PARAMETERS[name]:
+        raise ValueError(f"Unknown parameters of {name}: {', '.join(sorted(unknown))}")
+    return partial(FAMILIES[task][name], settings=settings)
 
 
 @dataclass(frozen=True)
@@ -89,10 +107,10 @@ class Model:
 
 def fit_model(records: DataFrame, task: Task, name: str, settings: Sequence[dict], seed: int) -> Model:
     """Fit preprocessing and model on records with `id`, `label` and features. They are scanned several times."""
-    fit = family(task, name)
+    fit = fitter(task, name, settings)
     folds = fit_folds(records)
     with training_design(records, folds, task, seed) as design:
-        return Model(name, list(settings), folds[0].preprocessor, fit(design, settings))
+        return Model(name, list(settings), folds[0].preprocessor, fit(design))
 
 
 # Loading builds only these types, so a model file can't run code.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions import sql
-from tamiz.runtime import materialize
+from tamiz.runtime import materialize, sized
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class SortedGroups:
     def _corrected(self, per_slice: DataFrame, corrections: dict[str, str], results: dict[str, str]) -> "SortedGroups":
         places = {f"_of_{key}": key for key in (*self.keys, "_slice")}
         same_place = F.expr(" AND ".join(f"{key} <=> {alias}" for alias, key in places.items()))
-        joined = self.sliced.join(per_slice.select(*sql.columns(**places, **corrections)), same_place)
+        joined = self.sliced.join(sized(per_slice.select(*sql.columns(**places, **corrections))), same_place)
         helpers = [name for name in (*places, *corrections) if name.startswith("_")]
         return replace(self, sliced=joined.select("*", *sql.columns(**results)).drop(*helpers))
 

@@ -9,7 +9,10 @@ from tamiz.learning import design, forest
 from tamiz.learning.design import Task, fit_folds, vectorize
 from tamiz.learning.model import fit_model
 from tamiz.learning.search import grid_settings
+from tamiz.learning.trees import Binning
+from tamiz.operators.blocks import Blocks
 from tamiz.runtime import materialize, small_table
+from tests.brute_force import within_squares
 from tests.support import area_under_curve, keyed, r_squared
 
 
@@ -76,9 +79,43 @@ def test_each_fold_is_preprocessed_without_its_held_out_rows(spark):
     assert vectors[4].tolist() == approx([98 / (2 / 3) ** 0.5, 0, 0]) and vectors[5].tolist() == [0, 0, 1]
 
 
-def test_unknown_families_are_refused(planted):
-    with pytest.raises(ValueError, match="Unknown regression model"):
-        fit_model(planted, Task.REGRESSION, "logreg", [{}], seed=1)
+@pytest.mark.parametrize(("family", "setting"), [("logreg", {"C": 1.0}), ("ridge", {"alpah": 1.0})])
+def test_unknown_families_and_parameters_are_refused(planted, family, setting):
+    with pytest.raises(ValueError, match="Unknown"):
+        fit_model(planted, Task.REGRESSION, family, [setting], seed=1)
+
+
+@pytest.mark.parametrize(
+    ("family", "setting"), [("rf", {"trees": 5, "depth": 3}), ("gb", {"trees": 60, "depth": 2, "rate": 0.1})]
+)
+def test_losing_the_cached_blocks_after_every_pass_changes_nothing(
+    planted, small_tasks, tmp_path, monkeypatch, family, setting
+):
+    cached = _held_out(planted, Task.REGRESSION, family, setting, tmp_path)
+    monkeypatch.setattr(Blocks, "__enter__", lambda blocks: blocks)
+    assert _held_out(planted, Task.REGRESSION, family, setting, tmp_path).equals(cached)
+
+
+def test_boosted_leaves_are_the_mean_residuals_of_all_rows(planted, small_tasks):
+    model = fit_model(planted, Task.REGRESSION, "gb", [{"trees": 40, "depth": 2, "rate": 0.3}], seed=1)
+    rows, ((ensemble,),) = keyed(vectorize(planted, model.preprocessor), "id"), model.fit.ensembles
+    binned, residual = ensemble.binning(np.vstack(rows.x)), rows.label - rows.label.mean()
+    for tree, values in zip(ensemble.splits, ensemble.values):
+        leaf = ensemble.binning.descend(tree, binned)
+        assert values[leaf] == approx(0.3 * residual.groupby(leaf).transform("mean").to_numpy(), abs=1e-6)
+        residual -= values[leaf]
+
+
+def test_a_split_is_the_best_of_all_thresholds_and_categories():
+    random = np.random.default_rng(4)
+    x = np.column_stack([random.integers(20, size=(600, 2)), np.eye(3)[random.integers(3, size=600)]])
+    labels, node = random.normal(size=600), random.integers(25, size=600)
+    binning = Binning.of(x, [3], 64)
+    splits = binning.best_splits(binning.histogram(binning(x), node, 25, 1 + 1j * labels))
+    chosen = binning.goes_right(splits, binning(x), node, np.arange(600))
+    for own in (node == number for number in range(25)):
+        errors = [within_squares(labels[own, None], values > cut) for values in x[own].T for cut in values]
+        assert within_squares(labels[own, None], chosen[own]) == approx(min(errors))
 
 
 def test_a_grid_varies_its_last_parameter_fastest():

@@ -6,6 +6,7 @@ import pytest
 from pytest import approx
 
 from tamiz.functions.text import WHITE_SPACE
+from tamiz.learning import design
 from tamiz.learning.model import Model
 from tamiz.plans import models
 from tamiz.plans.inputs import DIABETES_MEASUREMENTS, METABOLIC_MEASUREMENTS
@@ -151,6 +152,29 @@ def test_regressors_generalise_whatever_the_row_order(spark, data_dir, tmp_path,
     pd.testing.assert_frame_equal(keyed(job(spark, reversed_dir)), found, rtol=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("job", "floors"),
+    [
+        (models.forest_classifier, {"score": 0.9}),
+        (models.boosted_classifier, {"score": 0.91}),
+        (models.svm_classifier, {"score_linear": 0.8, "score_rbf": 0.89}),
+        (models.forest_regressor, {"y_pred": 0.76}),
+        (models.boosted_regressor, {"y_pred": 0.82}),
+        (models.svm_regressor, {"pred_linear": 0.66, "pred_rbf": 0.75}),
+    ],
+)
+def test_models_improve_with_ten_times_the_rows(spark, large_dir, job, floors):
+    test = keyed(job(spark, large_dir).where("is_test"))
+    measure = area_under_curve if "label" in test else r_squared
+    assert all(measure(test.iloc[:, 0], test[column]) >= floor for column, floor in floors.items())
+
+
+def test_a_tiny_last_block_does_not_spoil_boosting(spark, large_dir, monkeypatch):
+    monkeypatch.setattr(design, "FEWEST_PER_TASK", 100_000)
+    test = keyed(models.boosted_regressor(spark, large_dir).where("is_test"))
+    assert r_squared(test.y_true, test.y_pred) >= 0.862
+
+
 def test_screening_meets_its_floor_and_saves_each_threshold(spark, data_dir, tmp_path):
     found = keyed(models.three_dataset_screening(spark, data_dir, tmp_path))
     assert (found[["tp", "fp", "fn", "tn"]].sum(axis=1) == found.n_test).all()

@@ -112,7 +112,11 @@ def test_no_target_can_be_made_from_nothing(spark, tiny_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("classes", "expected"),
-    [(["Tipo 1", "No diabetes", "Gestacional"], [1, 0, 1]), (["NO", "Claro", None], [0, 1, None]), (["b", "a"], [1, 0])],
+    [
+        (["Tipo 1", "No diabetes", "Gestacional"], [1, 0, 1]),
+        (["NO", "Claro", None], [0, 1, None]),
+        (["b", "a"], [1, 0]),
+    ],
 )
 def test_classes_become_binary(spark, classes, expected):
     frame = small_table(spark, zip(classes), "y string")
