@@ -102,20 +102,21 @@ def fit_boosting(design: Design, settings: Sequence[dict]) -> BoostedFit:
     return BoostedFit([[grown[fold, which] for which in range(len(shapes))] for fold in range(len(binnings))], picks)
 
 
-def _boost(blocks: Blocks, ensembles: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
+def _boost(blocks: Blocks, empty: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
     """Grow all ensembles to their sizes. A block's `state` holds what each has added to its margins so far."""
+    grown = dict(empty)
     with ExitStack() as cached:
         generations = [cached.enter_context(blocks)]
         drafters = _drafters(blocks)
-        while missing := {key: size - len(ensembles[key]) for key, size in sizes.items() if size > len(ensembles[key])}:
+        while missing := {key: size - len(grown[key]) for key, size in sizes.items() if size > len(grown[key])}:
             turn = len(generations)
             on_duty = {(fold, which): drafters[fold].take(turn + which, mode="wrap") for fold, which in missing}
-            batches = _next_batches(generations[-1], ensembles, missing, on_duty)
-            ensembles = ensembles | {key: ensembles[key].extended(batch) for key, batch in batches.items()}
+            batches = _next_batches(generations[-1], empty, missing, on_duty)
+            grown |= {key: grown[key].extended(batch) for key, batch in batches.items()}
             if turn > 1:
                 generations[-2].release()
             generations.append(cached.enter_context(generations[-1].map(partial(_advanced, batches))))
-    return ensembles
+    return grown
 
 
 def _drafters(blocks: Blocks) -> dict[int, np.ndarray]:

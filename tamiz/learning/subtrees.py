@@ -2,14 +2,15 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
 from tamiz.learning.bagging import Bagging
 from tamiz.learning.trees import NO_SPLIT, Binning
 
-# Several trees share one array of nodes, roots first. A leaf's `left` is itself; the right child follows the left.
-NODE = np.dtype([("left", "<i4"), ("mean", "<f4"), ("split", "<i4")])
+# Several trees share one array of nodes, roots first. A leaf is its own left and right child.
+NODE = np.dtype([("children", "<i4", 2), ("mean", "<f4"), ("split", "<i4")])
 
 # Nodes are split in batches whose histogram has this many entries.
 _HISTOGRAM_ENTRIES = 1 << 16
@@ -19,37 +20,51 @@ _FEW_ROWS = 12
 _FEW_GRADES = 8
 
 
+class _Frontier(NamedTuple):
+    """The nodes of one level: each has the next `sizes` entries of `row`, with their histogram `amounts`."""
+
+    sizes: np.ndarray
+    row: np.ndarray
+    amounts: np.ndarray
+
+    def only(self, wanted: np.ndarray) -> "_Frontier":
+        kept = np.flatnonzero(wanted.repeat(self.sizes))
+        return _Frontier(self.sizes[wanted], self.row.take(kept), self.amounts.take(kept))
+
+    def by_node(self, merge: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return merge.reduceat(values, self.sizes.cumsum() - self.sizes)
+
+    def children(self, splits: np.ndarray, binning: Binning, rows: np.ndarray) -> "_Frontier":
+        """The left children of all nodes that split, then the right ones."""
+        column, low, span = (table[splits] for table in binning.layout)
+        values = rows.take((column * rows.shape[1]).repeat(self.sizes) + self.row)
+        is_right, is_split = values - low.repeat(self.sizes) > span.repeat(self.sizes), splits != NO_SPLIT
+        order = np.append(np.flatnonzero(is_split.repeat(self.sizes) & ~is_right), np.flatnonzero(is_right))
+        n_right = self.by_node(np.add, is_right)[is_split]
+        sizes = np.append(self.sizes[is_split] - n_right, n_right)
+        return _Frontier(sizes, self.row.take(order), self.amounts.take(order))
+
+
 def grow(
     rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, bagging: Bagging, random: np.random.Generator
 ) -> np.ndarray:
     """Bootstrap trees of binned rows, all grown together one level at a time until their leaves are pure."""
-    weights = np.array([bagging.weights(labels, random) for _ in range(n_trees)])
-    node, row = np.nonzero(weights)
-    weight, levels, n_nodes = weights[node, row], [], n_trees
+    weights, origin = np.array([bagging.weights(labels, random) for _ in range(n_trees)]), np.median(labels)
+    tree, row = np.nonzero(weights)
+    amounts = weights[tree, row] * (1 + 1j * (labels[row] - origin))
+    frontier, levels = _Frontier(np.bincount(tree), row, amounts.astype(np.complex64)), []
     search = _SplitSearch(bagging.binning, rows, partial(bagging.randomize, random))
-    while n_nodes:
-        label, first = labels.take(row), sum(map(len, levels))
-        means = np.bincount(node, weight * label) / np.bincount(node, weight)
-        level = np.empty(n_nodes, NODE)
-        level["left"], level["mean"], level["split"] = first + np.arange(n_nodes), means, NO_SPLIT
+    while n_nodes := len(frontier.sizes):
+        label, sums = labels.take(frontier.row), frontier.by_node(np.add, frontier.amounts)
+        lowest, highest = frontier.by_node(np.minimum, label), frontier.by_node(np.maximum, label)
+        splits = search(frontier, (lowest < highest) & (len(levels) < depth))
+
+        level, first, parents = np.empty(n_nodes, NODE), sum(map(len, levels)), np.flatnonzero(splits != NO_SPLIT)
+        level["mean"], level["split"] = np.clip(origin + sums.imag / sums.real, lowest, highest), splits
+        level["children"] = first + np.arange(n_nodes)[:, None]
+        level["children"][parents] = first + n_nodes + np.arange(2 * len(parents)).reshape(2, -1).T
         levels.append(level)
-
-        # Entries are ordered by node, so a node is mixed if two neighbouring ones differ in their label.
-        is_mixed = np.zeros(n_nodes, bool)
-        is_mixed[node.take(np.flatnonzero((node[1:] == node[:-1]) & (label[1:] != label[:-1])))] = True
-        if len(levels) > depth or not is_mixed.any():
-            break
-        node, row, weight, label = _keep(is_mixed, node, row, weight, label)
-        amounts = weight * (1 + 1j * (label - means[is_mixed].take(node)))
-        level["split"][is_mixed] = splits = search(node, row, amounts)
-
-        node, row, weight = _keep(splits != NO_SPLIT, node, row, weight)
-        parents = np.flatnonzero(level["split"] != NO_SPLIT)
-        level["left"][parents] = first + n_nodes + 2 * np.arange(len(parents))
-        n_nodes = 2 * len(parents)
-        node = 2 * node + bagging.binning.goes_right(level["split"][parents], rows, node, row)
-        order = node.astype(np.min_scalar_type(n_nodes)).argsort(kind="stable")
-        node, row, weight = node.take(order), row.take(order), weight.take(order)
+        frontier = frontier.children(splits, bagging.binning, rows)
     return np.concatenate(levels)
 
 
@@ -57,50 +72,41 @@ def predict(
     nodes: np.ndarray, n_trees: int, binning: Binning, rows: np.ndarray, depths: set[int]
 ) -> dict[int, np.ndarray]:
     """For each depth, the predictions of the trees cut off there, with one row per tree."""
-    left, mean, split = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
-    layout = binning.layout
-    starts, low, span = (table.take(split) for table in (layout.column * rows.shape[1], layout.low, layout.span))
+    children, mean, split = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
+    column, low, span = (table.take(split) for table in binning.layout)
+    children, starts = children.astype(np.intp), column * rows.shape[1]
     node, row = np.divmod(np.arange(n_trees * rows.shape[1]), rows.shape[1])
     found = {}
     for depth in range(max(depths) + 1):
         if depth in depths:
             found[depth] = mean.take(node).reshape(n_trees, -1)
         is_right = rows.take(starts.take(node) + row) - low.take(node) > span.take(node)
-        node = np.add(left.take(node), is_right, dtype=np.intp)
+        node = children.take(2 * node + is_right)
     return found
 
 
-def _keep(wanted: np.ndarray, node: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The entries of the wanted nodes, which are numbered anew."""
-    if wanted.all():
-        return node, *columns
-    kept = np.flatnonzero(wanted.take(node))
-    return (np.cumsum(wanted) - 1).take(node.take(kept)), *(column.take(kept) for column in columns)
-
-
 class _SplitSearch:
-    """Finds each node's split from entries of (node, row, amount) that are ordered by node."""
+    """Finds the splits of a frontier's open nodes."""
 
     def __init__(self, binning: Binning, rows: np.ndarray, randomize: Callable):
         coarse, divisors, self.refined = binning.coarsened(_FEW_GRADES)
         self.fine, self.coarse = (binning, rows.T.copy()), (coarse, (rows // divisors).T.copy())
         self.randomize = randomize
 
-    def __call__(self, *entries: np.ndarray) -> np.ndarray:
-        is_small = np.bincount(entries[0]) <= _FEW_ROWS
-        splits = np.full(len(is_small), NO_SPLIT)
-        splits[is_small] = self.refined[self._search(*self.coarse, *_keep(is_small, *entries))]
-        is_open = splits == NO_SPLIT
-        splits[is_open] = self._search(*self.fine, *_keep(is_open, *entries))
+    def __call__(self, frontier: _Frontier, is_open: np.ndarray) -> np.ndarray:
+        splits, is_small = np.full(len(is_open), NO_SPLIT), is_open & (frontier.sizes <= _FEW_ROWS)
+        splits[is_small] = self.refined[self._search(*self.coarse, frontier.only(is_small))]
+        is_unsplit = is_open & (splits == NO_SPLIT)
+        splits[is_unsplit] = self._search(*self.fine, frontier.only(is_unsplit))
         return splits
 
-    def _search(
-        self, binning: Binning, by_row: np.ndarray, node: np.ndarray, row: np.ndarray, amounts: np.ndarray
-    ) -> np.ndarray:
-        splits = np.empty(node[-1] + 1 if len(node) else 0, np.intp)
+    def _search(self, binning: Binning, by_row: np.ndarray, frontier: _Frontier) -> np.ndarray:
+        splits, start = np.empty(len(frontier.sizes), np.intp), 0
         batch = max(1, _HISTOGRAM_ENTRIES // len(binning.layout.column))
         for first in range(0, len(splits), batch):
-            own, found = slice(*node.searchsorted([first, first + batch])), splits[first : first + batch]
-            histogram = binning.histogram(by_row.take(row[own], axis=0).T, node[own] - first, len(found), amounts[own])
-            found[:] = binning.best_splits(histogram, self.randomize)
+            sizes = frontier.sizes[first : first + batch]
+            own, node = slice(start, start + sizes.sum()), np.arange(len(sizes)).repeat(sizes)
+            rows, start = by_row.take(frontier.row[own], axis=0).T, own.stop
+            histogram = binning.histogram(rows, node, len(sizes), frontier.amounts[own])
+            splits[first : first + batch] = binning.best_splits(histogram, self.randomize)
         return splits

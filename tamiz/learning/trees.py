@@ -90,7 +90,7 @@ class Binning:
 
     def histogram(self, rows: np.ndarray, node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
         """The sums of the rows' complex amounts by bin and node."""
-        n_numbers, node, amounts = len(self.edges), node.astype(np.intp), amounts.astype(np.complex64)
+        n_numbers, node, amounts = len(self.edges), np.asarray(node, np.intp), np.asarray(amounts, np.complex64)
         sums = np.zeros((self._bundle_starts[-1], n_nodes), np.complex64)
         for column, (first, values) in enumerate(zip([*range(1, n_numbers + 1), *self._bundle_starts], rows)):
             stride = np.intp(n_nodes * n_numbers if column < n_numbers else n_nodes)
@@ -121,16 +121,17 @@ class Binning:
         splits[graded] += n_numbers * ((first + last) // 2)
         return np.where(gain[feature, each] > 0, splits, NO_SPLIT).astype(np.int32)
 
-    def goes_right(self, splits: np.ndarray, rows: np.ndarray, node: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """For each pair of a `node`, whose split is in `splits`, and a `row` of the binned `rows`."""
+    def goes_right(self, splits: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """For each of the binned rows, whether the split of its node sends it right."""
         column, low, span = (table[splits] for table in self.layout)
-        return rows.take((column * rows.shape[1]).take(node) + row) - low.take(node) > span.take(node)
+        values = rows.take((column * len(node)).take(node) + np.arange(len(node)))
+        return values - low.take(node) > span.take(node)
 
     def step(self, tree: np.ndarray, level: int, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Move all rows from their `place` within one level of a complete tree to that within the next."""
         splits, layout = tree[level_nodes(level)], self.layout
         if len(splits) > 16:
-            return 2 * place + self.goes_right(splits, rows, place.astype(np.intp), np.arange(len(place)))
+            return 2 * place + self.goes_right(splits, rows, place.astype(np.intp))
         # For a few nodes, comparing whole columns is several times faster than a lookup per row.
         right = np.zeros(len(place), bool)
         for node, split in enumerate(splits):

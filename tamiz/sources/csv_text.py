@@ -97,7 +97,8 @@ def typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    return lines.where("is_data AND reason IS NOT NULL").select("file_id", "line_no", "dataset", "reason", "line")
+    """Each rejected line with its reason. A malformed header is listed along with its file's data lines."""
+    return lines.where("reason IS NOT NULL").select("file_id", "line_no", "dataset", "reason", "line")
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:

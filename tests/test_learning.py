@@ -112,7 +112,7 @@ def test_a_split_is_the_best_of_all_thresholds_and_categories():
     labels, node = random.normal(size=600), random.integers(25, size=600)
     binning = Binning.of(x, [3], 64)
     splits = binning.best_splits(binning.histogram(binning(x), node, 25, 1 + 1j * labels))
-    chosen = binning.goes_right(splits, binning(x), node, np.arange(600))
+    chosen = binning.goes_right(splits, binning(x), node)
     for own in (node == number for number in range(25)):
         errors = [within_squares(labels[own, None], values > cut) for values in x[own].T for cut in values]
         assert within_squares(labels[own, None], chosen[own]) == approx(min(errors))
