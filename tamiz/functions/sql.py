@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterable
+from datetime import date
 from numbers import Integral
 
 from pyspark.sql import Column
@@ -16,7 +17,7 @@ def name(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
-def literal(value: str | float | bool | None) -> str:
+def literal(value: str | float | bool | date | None) -> str:
     """A constant. Doubles keep every digit; unusual text is spelled in bytes and needs no escapes."""
     if value is None:
         return "NULL"
@@ -24,11 +25,18 @@ def literal(value: str | float | bool | None) -> str:
         return str(value).upper()
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, date):
+        return f"DATE '{value}'"
     if isinstance(value, Integral):
         return f"({value})"
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def midnight(day: date) -> str:
+    """The instant at which a UTC day begins, whatever the session's time zone."""
+    return f"timestamp({literal(f'{day} 00:00:00Z')})"
+
+
 def listed(values: Iterable) -> str:
     """Constants separated by commas, for `IN (...)` and `array(...)`."""
     return ", ".join(map(literal, values))

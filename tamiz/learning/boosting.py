@@ -21,8 +21,6 @@ from tamiz.learning.design import Design, Task, append_predictions
 from tamiz.learning.trees import Binning
 from tamiz.operators.blocks import Block, Blocks, add_each
 
-BINS = 255
-
 # A batch has as many trees as make this many leaves; a pass costs their square per row.
 LEAVES_PER_BATCH = 200
 
@@ -88,7 +86,7 @@ class BoostedFit:
 
 def fit_boosting(design: Design, settings: Sequence[dict]) -> BoostedFit:
     """Boosted trees by `trees`, `depth` and `rate`, for log loss or squared error."""
-    is_classifier, binnings = design.task is Task.CLASSIFICATION, trees.fit_binnings(design, BINS)
+    is_classifier, binnings = design.task is Task.CLASSIFICATION, trees.fit_binnings(design)
     shapes = sorted({(setting["depth"], setting["rate"]) for setting in settings})
     picks = [(shapes.index((setting["depth"], setting["rate"])), setting["trees"]) for setting in settings]
     ensembles, sizes = {}, {}

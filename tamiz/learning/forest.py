@@ -26,16 +26,18 @@ from tamiz.learning.design import Design, append_predictions
 from tamiz.learning.trees import Binning
 from tamiz.operators.cells import apply_to_cells, visit_cells
 
-BINS = 64
 UNLIMITED_DEPTH = 30
 
+# A shallow forest shuffles the histograms of all its nodes, so it makes do with fewer bins.
+SHALLOW_BINS = 64
+
 # The rows from which one task grows subtrees, the most levels that histograms grow, and the trees under one crown.
 CELL_ROWS = 50_000
 CROWN_DEPTH = 10
 GROVE_TREES = 25
 
 # A task grows as many trees together as have this many rows, which suits the CPU cache.
-_ROWS_GROWN_TOGETHER = 50_000
+_ROWS_GROWN_TOGETHER = 125_000
 
 _SUBTREES = "cell bigint, first_tree int, n_trees int, nodes binary"
 
@@ -146,9 +148,10 @@ def fit_forest(design: Design, settings: Sequence[dict]) -> ShallowForestFit | D
     picks = [(setting["depth"] or UNLIMITED_DEPTH, setting["trees"]) for setting in settings]
     depth, n_trees = map(max, zip(*picks))
     ranges = [(fold.label.low, fold.label.high) for fold in design.folds]
-    binnings = trees.fit_binnings(design, BINS)
+    is_shallow = depth <= CROWN_DEPTH and design.folds[0].n_rows > CELL_ROWS
+    binnings = trees.fit_binnings(design, SHALLOW_BINS if is_shallow else trees.MOST_BINS)
     baggings = Bagging.of(design, binnings)
-    if depth <= CROWN_DEPTH and design.folds[0].n_rows > CELL_ROWS:
+    if is_shallow:
         return ShallowForestFit(binnings, grow_crowns(design, baggings, n_trees, depth, 0), picks, ranges)
 
     crowns = grow_crowns(design, baggings, math.ceil(n_trees / GROVE_TREES), CROWN_DEPTH, CELL_ROWS)

@@ -1,5 +1,6 @@
 """The lower levels of a forest's trees, grown by one task from the rows of one cell."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -7,17 +8,17 @@ from typing import NamedTuple
 import numpy as np
 
 from tamiz.learning.bagging import Bagging
-from tamiz.learning.trees import NO_SPLIT, Binning
+from tamiz.learning.trees import MOST_BINS, NO_SPLIT, Binning
 
 # Several trees share one array of nodes, roots first. A leaf is its own left and right child.
 NODE = np.dtype([("children", "<i4", 2), ("mean", "<f4"), ("split", "<i4")])
 
 # Nodes are split in batches whose histogram has this many entries.
-_HISTOGRAM_ENTRIES = 1 << 16
+_HISTOGRAM_ENTRIES = 1 << 18
 
-# Most nodes have only a few rows, and would spend their time on empty bins. They first try this many grades.
-_FEW_ROWS = 12
-_FEW_GRADES = 8
+# Most nodes have only a few rows, and would spend their time on empty bins. So a node of at most so
+# many rows first tries so many grades, and finer ones only if those can't split it.
+_GRADES_BY_ROWS = {20: 8, 100: 32, math.inf: MOST_BINS}
 
 
 class _Frontier(NamedTuple):
@@ -89,15 +90,17 @@ class _SplitSearch:
     """Finds the splits of a frontier's open nodes."""
 
     def __init__(self, binning: Binning, rows: np.ndarray, randomize: Callable):
-        coarse, divisors, self.refined = binning.coarsened(_FEW_GRADES)
-        self.fine, self.coarse = (binning, rows.T.copy()), (coarse, (rows // divisors).T.copy())
-        self.randomize = randomize
+        self.resolutions, self.randomize = [], randomize
+        for most_rows, n_grades in _GRADES_BY_ROWS.items():
+            coarse, divisors, refined = binning.coarsened(n_grades)
+            self.resolutions.append((most_rows, coarse, (rows // divisors).T.copy(), refined))
 
     def __call__(self, frontier: _Frontier, is_open: np.ndarray) -> np.ndarray:
-        splits, is_small = np.full(len(is_open), NO_SPLIT), is_open & (frontier.sizes <= _FEW_ROWS)
-        splits[is_small] = self.refined[self._search(*self.coarse, frontier.only(is_small))]
-        is_unsplit = is_open & (splits == NO_SPLIT)
-        splits[is_unsplit] = self._search(*self.fine, frontier.only(is_unsplit))
+        splits = np.full(len(is_open), NO_SPLIT)
+        for most_rows, binning, by_row, refined in self.resolutions:
+            is_due = is_open & (splits == NO_SPLIT) & (frontier.sizes <= most_rows)
+            if is_due.any():
+                splits[is_due] = refined[self._search(binning, by_row, frontier.only(is_due))]
         return splits
 
     def _search(self, binning: Binning, by_row: np.ndarray, frontier: _Frontier) -> np.ndarray:

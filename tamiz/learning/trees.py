@@ -3,7 +3,8 @@
 The bins of all columns are numbered in one sequence, and a split is simply the number of a bin:
 "up to this bin" for a numeric column and "this category" for another. A complete tree is an array
 of splits in which node i has the children 2i + 1 and 2i + 2. A histogram entry is a complex number,
-weight + i * weighted label, so that one addition sums both.
+weight + i * weighted label, so that one addition sums both. A numeric column's bins, counted within
+that column, are its grades.
 """
 
 from collections.abc import Callable
@@ -20,8 +21,10 @@ from tamiz.operators.blocks import Blocks
 # Bin 0 holds no rows; as a split it sends all of them left.
 NO_SPLIT = 0
 
+# A column's bin is stored as one byte.
+MOST_BINS = 255
+
 _EDGE_SAMPLE = 10_000
-_LARGEST_BYTE = 255
 
 
 class Layout(NamedTuple):
@@ -50,7 +53,7 @@ class Binning:
                 quantiles = values[np.arange(1, n_bins) * len(values) // n_bins]
                 before = np.unique(np.minimum(np.searchsorted(distinct, quantiles), len(distinct) - 2))
             edges.append((distinct[before] + distinct[before + 1]) / 2 if len(before) else distinct + 0.5)
-        bundles = [min(_LARGEST_BYTE, n - done) for n in category_counts for done in range(0, n, _LARGEST_BYTE)]
+        bundles = [min(MOST_BINS, n - done) for n in category_counts for done in range(0, n, MOST_BINS)]
         return cls(edges, bundles)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
@@ -72,7 +75,7 @@ class Binning:
     @cached_property
     def layout(self) -> Layout:
         """The numeric columns' bins are interleaved, so that one sweep accumulates all of them."""
-        bins = [(0, 0, _LARGEST_BYTE)]
+        bins = [(0, 0, MOST_BINS)]
         bins += [(column, 0, grade) for grade in range(self._n_grades) for column in range(len(self.edges))]
         for column, size in enumerate(self.bundles, start=len(self.edges)):
             bins += [(column, value, 0) for value in range(size + 1)]
@@ -151,7 +154,7 @@ def level_nodes(level: int) -> slice:
     return slice(2**level - 1, 2 ** (level + 1) - 1)
 
 
-def fit_binnings(design: Design, n_bins: int) -> list[Binning]:
+def fit_binnings(design: Design, n_bins: int = MOST_BINS) -> list[Binning]:
     counts = ([len(values) for _, values in fold.preprocessor.categories.values()] for fold in design.folds)
     return [Binning.of(sample, own, n_bins) for sample, own in zip(design.sample(_EDGE_SAMPLE), counts)]
 

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 from tamiz.functions import sql
 from tamiz.operators import cleaning
 from tamiz.runtime import concurrently, on_every_core
+from tamiz.settings import DEFAULTS, Settings
 from tamiz.sources import csv_text
 from tamiz.sources.keyed_table import KeyedTable
 from tamiz.sources.schemas import CSV_EXTRACT
@@ -59,7 +60,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def merge_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, second_load_from: str = "2025-07-01 00:00:00Z"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep one current row per cardiovascular record by merging the loads into a stored table.
 
@@ -69,7 +70,7 @@ def merge_corrections(
     versions = raw.selectExpr("record_id", "received_at AS first_received_at", *_VERSION_COLUMNS)
     path = Workspace(spark, out_dir).path(Layer.CLEAN, "cardio_current")
     current = KeyedTable(spark, path, versions.schema, latest_versions)
-    is_late = f"received_at >= timestamp({sql.literal(second_load_from)})"
+    is_late = f"received_at >= {sql.midnight(settings.second_load_from)}"
     current.upsert(versions.where(f"NOT {is_late}"))
     current.upsert(versions.where(is_late))
     return current.read()

@@ -114,12 +114,12 @@ def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def one_hot_encode(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, learn_before: str = "2025-01-01"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Learn categories from past diabetes records and one-hot encode all records, unseen categories as zeros."""
     raw = read_table(spark, data_dir, "diabetes_raw")
-    past = cleaning.trim_text(raw.where(f"visit_date < date({sql.literal(learn_before)})").select(*ENCODED_COLUMNS))
-    learnt = features.learn_categories(past, ENCODED_COLUMNS)
+    past = raw.where(f"visit_date < {sql.literal(settings.history_end)}")
+    learnt = features.learn_categories(cleaning.trim_text(past), ENCODED_COLUMNS)
     categories = Workspace(spark, out_dir).write(Layer.MODELS, "diabetes_categories", learnt)
     records = cleaning.clean_rows(raw.select("record_id", *ENCODED_COLUMNS))
     return features.one_hot(records, categories, ENCODED_COLUMNS).drop(*ENCODED_COLUMNS)

@@ -2,6 +2,7 @@
 
 import tomllib
 from dataclasses import dataclass, field, fields, is_dataclass, replace
+from datetime import date
 from pathlib import Path
 
 DATASETS = ("diabetes", "cardio", "cardiabetes")
@@ -75,7 +76,11 @@ class Similarity:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that a run can be configured with."""
+    """Everything that a run can be configured with.
+
+    Encodings, bounds and models for arriving records are fitted on those before `history_end`.
+    Dates are UTC days.
+    """
 
     data_dir: str | None = None
     out_dir: str | None = None
@@ -83,6 +88,8 @@ class Settings:
     test_share: float = 0.2
     iqr_factor: float = 3.0
     files_per_batch: int = 1000
+    history_end: date = date(2025, 1, 1)
+    second_load_from: date = date(2025, 7, 1)
     report_targets: dict[str, str] = field(default_factory=lambda: {name: name for name in DATASETS})
     split_targets: dict[str, str] = field(
         default_factory=lambda: {"diabetes": "tipo_diabetes", "cardio": "cardio", "cardiabetes": "diabetes"}

@@ -74,18 +74,14 @@ def _fit_once(workspace: Workspace, name: str, fit_and_save: Callable[[str], Non
 
 
 def stream_fitted_features(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    history_before: str = "2025-01-01 00:00:00Z",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clip and fill arriving cardiovascular records by values fitted on history, and derive their features."""
     workspace = Workspace(spark, out_dir)
 
     def fit(folder: str) -> None:
         raw = read_table(spark, data_dir, "cardio_raw")
-        history = raw.where(f"received_at < timestamp({sql.literal(history_before)})")
+        history = raw.where(f"received_at < {sql.midnight(settings.history_end)}")
         summaries = summarize_columns(history, columns.doubles(raw), QUARTILES)
         medians = {name: summary.quantiles[1] for name, summary in summaries.items() if summary.n}
         ClipBounds.of(summaries, settings.iqr_factor).save(spark, f"{folder}/bounds.json")
@@ -100,17 +96,13 @@ def stream_fitted_features(
 
 
 def stream_model_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    train_before: str = "2025-01-01",
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Score each arriving diabetes record once, with a logistic regression saved from past diagnoses."""
     workspace = Workspace(spark, out_dir)
 
     def fit(folder: str) -> None:
-        past = read_table(spark, data_dir, "diabetes_raw").where(f"visit_date < date({sql.literal(train_before)})")
+        past = read_table(spark, data_dir, "diabetes_raw").where(f"visit_date < {sql.literal(settings.history_end)}")
         records = diabetes_records(past, DIABETES_MEASUREMENTS).withColumnRenamed("record_id", "id")
         diagnosed = materialize(records.dropna(subset="label"))
         fit_model(diagnosed, Task.CLASSIFICATION, "logreg", [{"C": 1.0}], settings.seed).save(spark, folder)
