@@ -49,18 +49,21 @@ class Preprocessor:
 
     def vector(self) -> str:
         """SQL for the feature vector of a raw row."""
-        entries = []
-        for name, fitted in self.numbers.items():
-            if fitted is None:
-                entries.append("0D")
-                continue
-            median, mean, deviation = fitted
-            filled = f"coalesce({numeric.finite(f'double({sql.name(name)})')}, {sql.literal(median)})"
-            entries.append(numeric.standardized(filled, mean, deviation))
-        for name, (mode, values) in self.categories.items():
-            value = f"coalesce({text.stripped(f'string({sql.name(name)})')}, '')"
-            entries += [f"double({value} IN ({sql.listed([own, ''] if own == mode else [own])}))" for own in values]
-        return sql.array(entries or ["0D"])
+        numbers = [_scaled(name, *fitted) if fitted else "0D" for name, fitted in self.numbers.items()]
+        indicators = [_one_hot(name, *fitted) for name, fitted in self.categories.items()]
+        return f"concat({sql.array(numbers)}, {', '.join(indicators)})" if indicators else sql.array(numbers or ["0D"])
+
+
+def _scaled(column: str, median: float, mean: float, deviation: float) -> str:
+    filled = f"coalesce({numeric.finite(f'double({sql.name(column)})')}, {sql.literal(median)})"
+    return numeric.standardized(filled, mean, deviation)
+
+
+def _one_hot(column: str, mode: str, values: list[str]) -> str:
+    """A window on a constant row of zeros with a 1 in the middle, so that the code doesn't grow with the categories."""
+    filled = f"coalesce({text.trimmed(f'string({sql.name(column)})')}, {sql.literal(mode)})"
+    place, zeros = f"int(array_position(array({sql.listed(values)}), {filled}))", f"array_repeat(0D, {len(values)})"
+    return f"slice(concat({zeros}, array(1D), {zeros}), {len(values) + 2} - {place}, {len(values)})"
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Logistic, least-squares, ridge and lasso regression. Their predictions are plain SQL."""
+"""Logistic, least-squares, ridge and lasso regression."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,13 +7,16 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tamiz.functions import numeric, sql
+from tamiz.functions import numeric, sql, vectors
 from tamiz.learning import newton
-from tamiz.learning.design import Design, Fold
+from tamiz.learning.design import Design, Fold, append_predictions
 from tamiz.operators.blocks import Block
 
 _LASSO_SWEEPS = 10_000
 
+# Small models predict in plain SQL. With more terms the generated method is too long for the JVM to compile.
+_MOST_SQL_TERMS = 32
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -23,12 +26,16 @@ class LinearFit:
     is_logistic: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        models, *other_folds = self.coefficients
+        if other_folds or models.size > _MOST_SQL_TERMS:
+            return append_predictions(rows, self._predict_fold)
         link = "1 / (1 + exp(-({})))" if self.is_logistic else "{}"
-        cases = []
-        for fold, models in enumerate(self.coefficients):
-            margins = (f"{numeric.dot('x', model[:-1])} + {sql.literal(model[-1])}" for model in models)
-            cases.append(f"WHEN {fold} THEN {sql.array(map(link.format, margins))}")
-        return rows.selectExpr("*", f"CASE fold {' '.join(cases)} END AS predictions").drop("x")
+        margins = (f"{numeric.dot('x', model[:-1])} + {sql.literal(model[-1])}" for model in models)
+        return rows.selectExpr("*", f"{sql.array(map(link.format, margins))} AS predictions").drop("x")
+
+    def _predict_fold(self, fold: int, x: np.ndarray) -> np.ndarray:
+        margins = x @ self.coefficients[fold][:, :-1].T + self.coefficients[fold][:, -1]
+        return vectors.sigmoid(margins) if self.is_logistic else margins
 
 
 def _balanced_log_loss(fold: Fold, margin: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, ...]:
