@@ -1,11 +1,15 @@
 """CSV files, the upserted table and the shared folder."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tamiz import runtime
 from tamiz.functions import sql
+from tamiz.plans.ingest import csv_ingest_job
 from tamiz.sources import files, tables
 from tamiz.sources.keyed_table import KeyedTable
+from tests.support import altered, with_values
 
 
 def test_csv_columns_are_typed_by_all_their_values(spark, tmp_path):
@@ -15,6 +19,24 @@ def test_csv_columns_are_typed_by_all_their_values(spark, tmp_path):
     assert visits.collect() == [(1, 70.5, True, " a "), (2, None, False, "3"), (3, 80.0, None, None)]
 
 
+def test_rejected_lines_are_quarantined_with_their_number_and_reason(spark, tiny_dir, tmp_path):
+    # Broken uploads, made up for this test.
+    texts = ['Edad,imc\n\n1,2,3\n"4\n"5,5"', '"Edad\n1']
+
+    def two_uploads(table):
+        return with_values(with_values(table[:2], "file_id", [1, 2]), "csv_text", texts)
+
+    accepted = csv_ingest_job(spark, altered(tiny_dir, tmp_path / "in", csv_files=two_uploads), tmp_path)
+    assert accepted.select("file_id", "line_no", "edad", "imc").collect() == [(1, 5, 5.5, None)]
+    rejected = tables.read_table(spark, f"{tmp_path}/quarantine", "extracts").select("file_id", "line_no", "reason")
+    assert sorted(rejected.collect()) == [
+        (1, 3, "too_many_fields"),
+        (1, 4, "malformed"),
+        (2, 1, "bad_header"),
+        (2, 2, "bad_header"),
+    ]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     assert tables.find_table(spark, str(tmp_path), "absent") is None
     with pytest.raises(FileNotFoundError, match="absent"):
@@ -56,3 +78,9 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(runtime.CHECKPOINT_SETTING, str(tmp_path))
     assert all(str(tmp_path) in path for path in runtime.stage(session.range(3)).inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=runtime.CHECKPOINT_SETTING):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

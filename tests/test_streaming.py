@@ -59,6 +59,13 @@ def test_a_batch_that_fails_at_its_last_step_counts_once(spark, tiny_dir, tmp_pa
     assert_same_rows(result.toArrow(), run_duckdb(restatements()["stream_daily_confusion"], tiny_dir))
 
 
+def test_days_are_utc_days_in_any_session_time_zone(spark, tiny_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    result = monitoring.stream_daily_confusion(session, tiny_dir)
+    assert_same_rows(result.toArrow(), run_duckdb(restatements()["stream_daily_confusion"], tiny_dir))
+
+
 def test_fitted_values_do_not_change_when_more_history_arrives(spark, tiny_dir, tmp_path):
     fitted = []
     for parts in ([0], [1, 2]):
