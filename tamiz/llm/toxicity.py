@@ -1,12 +1,15 @@
 """Toxic passages as maximal-scoring segments of token log-odds, and a calibrated score per document.
 
-A token's log-odds compares how often toxic and clean documents hold it. Its Dirichlet prior is centred on the
-odds of its prefix, and the prefix's on the corpus, so rare forms of a word inherit from its stem and rare
-neutral words stay near 0. Every maximal segment is found in linear time (Ruzzo and Tompa, 1999). In clean text
-the best segment's score follows an extreme-value law (Karlin and Altschul, 1990), which is fitted on clean
-documents and says how many segments as strong a text of that length should hold by chance.
+A token's log-odds compares how often toxic and clean documents hold it, under a mixture of two Dirichlet priors:
+a narrow one at the corpus's rate, for the neutral words that nearly all are, and a wide one for the few toxic
+ones. A word is likelier toxic if others with its stem are, so that rare and unseen forms are caught too.
+
+Every maximal segment is found in linear time (Ruzzo and Tompa, 1999). In clean text the best segment's score
+follows an extreme-value law (Karlin and Altschul, 1990), which is fitted on clean documents and says how many
+segments as strong a text of that length should hold by chance.
 """
 
+import math
 import string
 from dataclasses import dataclass, replace
 
@@ -21,14 +24,21 @@ from tamiz.llm.labelled import ROWS_PER_CLASS, minimize_logistic_loss, sample_la
 from tamiz.llm.texts import TEXT, Words, map_texts, offsets_of, slices
 from tamiz.runtime import stage
 
-# A token is judged by these prefixes of itself and a closing space, each the prior of the next.
-PREFIX_LENGTHS = (4, 6, 32)
+# A word's possible stems are its prefixes of these lengths. Longer words than `WORD_LENGTH` count by their start.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
+WORD_LENGTH = 32
+
+# Pseudo-counts of (clean, toxic) documents for a toxic word and a toxic stem, and their total for a neutral one.
+TOXIC_WORD_PRIOR = (0.3, 3.0)
+TOXIC_STEM_PRIOR = (1.0, 3.0)
+NEUTRAL_STRENGTH = 200
 
-# The weight of the prior, in documents.
-PRIOR_STRENGTH = 20
+# The prior chance of being toxic, for any word or stem, and for a word with a toxic stem.
+TOXIC_CHANCE = 1e-4
+INHERITED_CHANCE = 0.4
 
-# Every token costs this much, so that neutral text ends a passage.
-GAP_COST = 0.1
+# Every token costs this much, so that enough neutral text ends a passage.
+GAP_COST = 0.02
 
 # A passage is significant if clean text as long would hold fewer than this many as strong.
 SIGNIFICANCE = 0.01
@@ -54,15 +64,22 @@ class Lexicon:
 
     def token_scores(self, words: Words) -> np.ndarray:
         """Each word's log-odds less the gap cost, in `_UNIT`."""
-        closed = pc.binary_join_element_wise(words.vocabulary, " ", "")
-        levels = pa.concat_arrays([pc.utf8_slice_codeunits(closed, 0, length) for length in PREFIX_LENGTHS])
-        places = pc.index_in(levels, self.prefixes).fill_null(-1).to_numpy().reshape(len(PREFIX_LENGTHS), -1)
-        rate, lengths = np.full(len(closed), self.base_rate), pc.utf8_length(closed).to_numpy()
-        for shorter, place in zip((0, *PREFIX_LENGTHS), places):
-            known = (place >= 0) & (lengths > shorter)
-            clean, toxic = self.counts[place[known]].T
-            rate[known] = (toxic + PRIOR_STRENGTH * rate[known]) / (clean + toxic + PRIOR_STRENGTH)
-        log_odds = _logit(np.clip(rate, 1e-4, 1 - 1e-4)) - _logit(self.base_rate)
+        prefixes, of_word = _prefixes(words)
+        places = pc.index_in(prefixes, self.prefixes).fill_null(-1).to_numpy()
+        own, *stems = np.vstack([self.counts, [0, 0]]).take(places[of_word], axis=0)
+        neutral = NEUTRAL_STRENGTH * np.array([1 - self.base_rate, self.base_rate])
+
+        def chance_of_toxic(counts: np.ndarray, prior: tuple[float, float], chance) -> np.ndarray:
+            return vectors.sigmoid(_log_marginal(counts, prior) - _log_marginal(counts, neutral) + _logit(chance))
+
+        inherited = np.zeros(len(own))
+        for siblings in (stem - own for stem in stems):
+            suspect = np.flatnonzero(siblings[:, 1] * (1 - self.base_rate) > 2 * siblings[:, 0] * self.base_rate)
+            of_stem = chance_of_toxic(siblings[suspect], TOXIC_STEM_PRIOR, TOXIC_CHANCE)
+            inherited[suspect] = np.maximum(inherited[suspect], of_stem * _toxic_share(siblings[suspect] + TOXIC_STEM_PRIOR))
+        chance = chance_of_toxic(own, TOXIC_WORD_PRIOR, TOXIC_CHANCE + INHERITED_CHANCE * inherited)
+        rate = chance * _toxic_share(own + TOXIC_WORD_PRIOR) + (1 - chance) * self.base_rate
+        log_odds = _logit(rate) - _logit(self.base_rate)
         return np.rint((log_odds - GAP_COST) / _UNIT).astype(np.int64)[words.codes]
 
 
@@ -111,7 +128,12 @@ class ToxicityModel:
         label, evidence = out_of_fold(lambda others, texts: {"evidence": cls(others, *law).search(texts)[0]}, "evidence double")
         signed = np.column_stack([np.arcsinh(evidence), np.ones(len(label))]) * (2 * label[:, None] - 1)
         slope, intercept = minimize_logistic_loss(signed, 0.01)
-        return cls(lexicon, *law, max(slope, 0.0), intercept) if label.any() else cls(lexicon, *law)
+        if not label.any():
+            return cls(lexicon, *law)
+        # The sample holds a smaller share of the larger class, which the odds must make up for.
+        totals = labels.selectExpr("count_if(int(label) = 0)", "count_if(int(label) = 1)").first()
+        n_clean, n_toxic = np.maximum(totals, rows_per_class)
+        return cls(lexicon, *law, max(slope, 0.0), intercept + math.log(n_toxic / n_clean))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `score` from 0 to 1, `evidence`, and significant `passages` in the order of the text.
@@ -172,8 +194,8 @@ def best_scores(scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fit_extreme_values(best: np.ndarray, n_words: np.ndarray) -> tuple[float, float]:
-    """The decay and log rate of the Gumbel law of best scores, by maximum likelihood on their upper half."""
-    floor = np.median(best) if len(best) else 0
+    """The decay and log rate of the Gumbel law of best scores, by maximum likelihood on their top tenth."""
+    floor = np.quantile(best, 0.9, method="lower") if len(best) else 0
     if not (above := best > floor).any():
         return 1.0, 0.0
     decays, excess = np.geomspace(0.05, 50, 400), np.maximum(best - floor, 0)
@@ -203,18 +225,18 @@ def _count_prefixes(sample: DataFrame) -> tuple[Lexicon, np.ndarray]:
     """The lexicon of the sample, and its counts by prefix, fold and label."""
     cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
 
-    def count_words(batches):
+    def count_holders(batches):
         for batch in slices(batches):
             words, cell = _tokens(batch["text"]), 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-            rows, codes, _ = words.tally()
-            width = len(words.vocabulary)
-            counts = np.bincount(cell[rows] * width + codes, minlength=len(cells) * width).reshape(len(cells), width)
-            yield pa.record_batch([words.vocabulary, *counts], ["word", *cells])
-
-    words = vectors.map_batches(sample, count_words, ", ".join(["word string", *(f"{n} bigint" for n in cells)]))
-    prefixes = sql.array(f"left(word || ' ', {length})" for length in PREFIX_LENGTHS)
-    counts = words.selectExpr(f"explode(array_distinct({prefixes})) AS prefix", *cells).groupBy("prefix")
-    counts = counts.agg(*sql.columns(**{n: f"int(sum({n}))" for n in cells})).withColumn("n", F.expr(" + ".join(cells)))
+            (rows, codes, _), (prefixes, of_word) = words.tally(), _prefixes(words)
+            held, _ = np.unique(of_word[:, codes] * len(batch) + rows, return_counts=True)
+            prefix, rows = np.divmod(held, len(batch))
+            counts = np.bincount(prefix * len(cells) + cell[rows], minlength=len(prefixes) * len(cells))
+            yield pa.record_batch([prefixes, *counts.reshape(-1, len(cells)).T], ["prefix", *cells])
+
+    counts = vectors.map_batches(sample, count_holders, ", ".join(["prefix string", *(f"{n} bigint" for n in cells)]))
+    totals = {n: f"int(sum({n}))" for n in cells}
+    counts = counts.groupBy("prefix").agg(*sql.columns(**totals, n=" + ".join(totals.values())))
     table = counts.where("n > 1").orderBy(F.desc("n"), "prefix").limit(LEXICON_SIZE).toArrow()
     by_fold = np.column_stack([table[n].to_numpy() for n in cells]).reshape(len(table), _FOLDS, 2)
     clean, toxic = by_fold.sum(axis=(0, 1)) + 1
@@ -225,5 +247,29 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.of(texts).folded(_PUNCTUATION)
 
 
+def _prefixes(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The vocabulary's distinct words and stems, and a row of places among them for the words and each stem length."""
+    # The closing space tells a whole word from the same letters as a stem.
+    closed = pc.binary_join_element_wise(words.vocabulary, " ", "")
+    levels = [pc.utf8_slice_codeunits(closed, 0, length) for length in (WORD_LENGTH, *STEM_LENGTHS)]
+    encoded = pa.concat_arrays(levels).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64).reshape(len(levels), len(closed))
+
+
+def _log_marginal(counts: np.ndarray, prior) -> np.ndarray:
+    """The log chance of each row's sequence of clean and toxic documents under a Dirichlet prior."""
+
+    def log_rising(start: float, n: np.ndarray) -> np.ndarray:
+        distinct = np.unique(n)
+        return np.array([math.lgamma(start + k) for k in distinct.tolist()])[distinct.searchsorted(n)] - math.lgamma(start)
+
+    clean, toxic = counts.T
+    return log_rising(prior[0], clean) + log_rising(prior[1], toxic) - log_rising(sum(prior), clean + toxic)
+
+
+def _toxic_share(counts: np.ndarray) -> np.ndarray:
+    return counts[:, 1] / (counts[:, 0] + counts[:, 1])
+
+
 def _logit(share):
     return np.log(share / (1 - share))
