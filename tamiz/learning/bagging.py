@@ -1,47 +1,189 @@
-"""How the trees of a forest are made to differ."""
+"""What defines a forest's trees: their bootstrap samples, and the choice of a node's split.
+
+A row's weight in a tree is a hash of both, and a node's random order of the features is a hash of its path. So
+a node's split depends only on its rows, wherever they are added up.
+"""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
-from tamiz.learning.design import Design, Fold, Task
-from tamiz.learning.trees import Binning
+from tamiz.functions import vectors
+from tamiz.learning.design import Design, Task
+from tamiz.learning.trees import NO_SPLIT, Binning, fit_binnings, split_gains
+
+# Labels are whole numbers of at most this many bits, and bootstrap weights are below 16.
+_LABEL_BITS = 28
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(15)])
+
+
+class Nodes(NamedTuple):
+    """Some nodes: their tree, a hash of their path, the rows drawn into each, and the sum of those rows' labels."""
+
+    tree: np.ndarray
+    path: np.ndarray
+    rows: np.ndarray
+    labels: np.ndarray
+
+    def only(self, which: np.ndarray | slice) -> "Nodes":
+        return Nodes(*(values[which] for values in self))
+
+
+class Tally(NamedTuple):
+    """One column's occupied pairs of node and grade in ascending order, with running sums of rows and of labels."""
+
+    node: np.ndarray
+    grade: np.ndarray
+    rows: np.ndarray
+    labels: np.ndarray
+
+    @classmethod
+    def of(cls, places: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> "Tally":
+        """From amounts in the order of their `places`, 256 * node + grade."""
+        ends = np.flatnonzero(np.append(places[1:] != places[:-1], True))
+        places = places.take(ends)
+        return cls(places >> 8, places.astype(np.uint8), rows.cumsum().take(ends), labels.cumsum().take(ends))
+
+    def merged(self, other: "Tally") -> "Tally":
+        places = np.concatenate([tally.node << 8 | tally.grade for tally in (self, other)])
+        order = places.argsort(kind="stable")
+        return Tally.of(places[order], *(np.concatenate(both)[order] for both in zip(self.amounts(), other.amounts())))
+
+    def amounts(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.diff(self.rows, prepend=0), np.diff(self.labels, prepend=0)
 
 
 @dataclass(frozen=True)
 class Bagging:
-    """The randomness of one fold's trees.
+    """One fold's trees. Labels from `low` to `high` are counted in `steps` steps.
 
-    Classifiers weigh both classes equally and try the square root of the features at each split;
-    regressions try all.
+    Classifiers weigh label 1 by `balance`, which gives both classes the same weight, and try the square root of
+    the features at each split. Regressions have no balance and try all.
     """
 
-    fold: Fold
     binning: Binning
-    is_classifier: bool
     seed: int
+    low: float
+    high: float
+    steps: int
+    balance: float | None
 
     @classmethod
-    def of(cls, design: Design, binnings: list[Binning]) -> list["Bagging"]:
-        return [cls(*own, design.task is Task.CLASSIFICATION, design.seed) for own in zip(design.folds, binnings)]
+    def of(cls, design: Design) -> list["Bagging"]:
+        baggings = []
+        for fold, binning in zip(design.folds, fit_binnings(design)):
+            steps, balance = 2 ** min(_LABEL_BITS, 61 - fold.n_rows.bit_length()) - 1, None
+            if design.task is Task.CLASSIFICATION:
+                n_ones = round(fold.label.mean * fold.n_rows)
+                steps, balance = 1, (fold.n_rows - n_ones) / n_ones
+            baggings.append(cls(binning, design.seed, fold.label.low, fold.label.high, steps, balance))
+        return baggings
+
+    def whole_labels(self, labels: np.ndarray) -> np.ndarray:
+        return np.rint((labels - self.low) / (self.high - self.low or 1) * self.steps).astype(np.int64)
+
+    def draws(self, tree: int, ids: np.ndarray) -> np.ndarray:
+        """How often a tree's bootstrap sample holds each row."""
+        return _POISSON_STEPS.searchsorted(vectors.scrambled(ids, self.seed * 2**32 + int(tree)))
+
+    def roots(self, trees: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> Nodes:
+        return Nodes(trees, _next_path(trees, self.seed), rows, labels)
+
+    def votes(self, nodes: Nodes) -> np.ndarray:
+        """Each node's mean label as a whole number, which `prediction` reads. A root without rows votes halfway."""
+        weight = np.maximum(self._weight(nodes.rows, nodes.labels), 1e-300)
+        share = np.where(nodes.rows > 0, (self.balance or 1) * nodes.labels / weight / self.steps, 0.5)
+        return np.rint(share * 2**_LABEL_BITS)
+
+    def prediction(self, total_votes: np.ndarray, n_trees: np.ndarray) -> np.ndarray:
+        share = total_votes / n_trees / 2**_LABEL_BITS
+        return np.clip(self.low + (self.high - self.low) * share, self.low, self.high)
 
-    def random(self, *identity: int) -> np.random.Generator:
-        """The same draws for the same identity, so that a repeated task repeats its result."""
-        return np.random.default_rng([int(part) % 2**64 for part in (self.seed, *identity)])
+    def tallies(
+        self, binned: np.ndarray, row: np.ndarray, node: np.ndarray, draws: np.ndarray, labels: np.ndarray
+    ) -> Iterator[Tally]:
+        """Each column's tally of some rows: by a table where nodes are full, and by sorting where they are sparse."""
+        n_nodes, totals = node.max() + 1, draws * labels
+        packed, amounts = node << 40 | draws << _LABEL_BITS | labels, draws + 1j * totals
+        for grades, n_grades in zip(binned, self.binning.n_grades):
+            grades, bits = grades.take(row).astype(np.int64), (n_grades - 1).bit_length()
+            if n_nodes << bits <= 2 * len(row):
+                table = np.zeros(n_nodes << bits, complex)
+                np.add.at(table, node << bits | grades, amounts)
+                places = np.flatnonzero(table.real > 0)
+                sums = table.take(places)
+                running = sums.real.astype(np.int64).cumsum(), sums.imag.astype(np.int64).cumsum()
+                yield Tally(places >> bits, (places & (2**bits - 1)).astype(np.uint8), *running)
+            else:
+                grades <<= 32
+                grades |= packed
+                grades.sort()
+                drawn = grades >> _LABEL_BITS & 15
+                yield Tally.of(grades >> 32, drawn, drawn * (grades & (2**_LABEL_BITS - 1)))
 
-    def weights(self, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """The rows' weights in one bootstrap sample."""
-        draws = np.bincount(random.integers(len(labels), size=len(labels)), minlength=len(labels))
-        return draws * self.fold.balanced_weights(labels) if self.is_classifier else draws.astype(float)
+    def split(self, nodes: Nodes, tallies: Iterable[Tally]) -> tuple[np.ndarray, Nodes]:
+        """Each node's best split, and the left and right child of each that has one."""
+        weight = self._weight(nodes.rows, nodes.labels)
+        mean, n_nodes, n_numbers = nodes.labels / weight, len(weight), len(self.binning.edges)
+        rows_before, labels_before = nodes.rows.cumsum() - nodes.rows, nodes.labels.cumsum() - nodes.labels
+        best, candidates = np.zeros(self._first_features[-1] * n_nodes), []
+        for column, tally in enumerate(tallies):
+            slot = tally.node + self._first_features[column] * n_nodes
+            if column < n_numbers:
+                rows, labels = tally.rows - rows_before.take(tally.node), tally.labels - labels_before.take(tally.node)
+            else:
+                rows, labels = tally.amounts()
+                slot += (np.maximum(tally.grade, 1) - 1) * np.int64(n_nodes)
+            gain = split_gains(self._weight(rows, labels), labels, weight.take(tally.node), mean.take(tally.node))
+            if column >= n_numbers:
+                gain *= tally.grade > 0
+            np.maximum.at(best, slot, gain)
+            candidates.append((tally, slot, gain, rows, labels))
 
-    def randomize(self, random: np.random.Generator, gain: np.ndarray) -> np.ndarray:
+        winners = self._choose_features(best.reshape(-1, n_nodes), nodes.path) * n_nodes + np.arange(n_nodes)
+        winners = winners[(best[winners] > 0) & (nodes.labels < nodes.rows * self.steps)]
+        winning = np.full(len(best), -1.0)
+        winning[winners] = best[winners]
+        splits, left_rows, left_labels = np.full((3, n_nodes), NO_SPLIT)
+        for column, (tally, slot, gain, rows, labels) in enumerate(candidates):
+            at = np.flatnonzero(gain == winning.take(slot))
+            at = at[np.diff(tally.node[at], prepend=-1) > 0]
+            node, grade = tally.node[at], tally.grade[at].astype(np.int64)
+            # A number is cut in the middle of the empty grades that follow.
+            grade = (grade + tally.grade[at + 1] - 1) // 2 if column < n_numbers else grade
+            splits[node], left_rows[node], left_labels[node] = self.binning.first_splits[column] + grade, rows[at], labels[at]
+
+        is_split = splits != NO_SPLIT
+        parents, left_rows, left_labels = nodes.only(is_split), left_rows[is_split], left_labels[is_split]
+        left = Nodes(parents.tree, _next_path(parents.path, 0), left_rows, left_labels)
+        right = Nodes(parents.tree, _next_path(parents.path, 1), parents.rows - left_rows, parents.labels - left_labels)
+        return splits, Nodes(*(np.column_stack(sides).ravel() for sides in zip(left, right)))
+
+    def _weight(self, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return rows + (self.balance - 1) * labels if self.balance else rows.astype(float)
+
+    @cached_property
+    def _first_features(self) -> np.ndarray:
+        """Each column's first entry of the feature vector, and then the vector's length."""
+        return np.cumsum([0, *[1] * len(self.binning.edges), *self.binning.bundles])
+
+    def _choose_features(self, gains: np.ndarray, path: np.ndarray) -> np.ndarray:
         """Each node takes the features in a random order, which breaks ties.
 
         A classifier tries only the first few, or more if none of those can split.
         """
-        turns = random.random(gain.shape, np.float32)
-        if self.is_classifier:
+        factors = (_next_path(np.arange(len(gains)), 2) | 1).astype(np.uint32)
+        turns = factors[:, None] * (path | 1).astype(np.uint32)
+        if self.balance:
             last_tried = np.sort(turns, axis=0)[math.isqrt(len(turns)) - 1]
-            gain = gain * (turns <= np.maximum(last_tried, (turns + (gain == 0)).min(axis=0)))
-        return gain * (1 - 1e-4 * turns)
+            first_useful = turns.min(axis=0, where=gains > 0, initial=2**32 - 1)
+            gains = gains * (turns <= np.maximum(last_tried, first_useful))
+        return (turns * (gains >= gains.max(axis=0) * (1 - 1e-6))).argmax(axis=0)
+
+
+def _next_path(path: np.ndarray, turn: int) -> np.ndarray:
+    return (vectors.scrambled(path, turn) * 2**53).astype(np.int64)

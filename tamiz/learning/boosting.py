@@ -1,30 +1,34 @@
-"""Gradient-boosted trees, many trees per pass over the data.
+"""Gradient-boosted trees (Friedman, 2001), each split the best over all rows.
 
-Boosting level by level would take a pass for every level of every tree: 1,200 for 400 trees of
-depth 3. Here, as in stochastic gradient boosting (Friedman, 2002), splits are searched on a random
-subset: one block of rows, a different one each time, drafts the next batch of trees. One pass over
-all rows then sets every leaf of the batch to its Newton step, in boosting order.
+A level of a tree is chosen from a histogram of the residuals, which one pass sums over all blocks for all folds
+and settings. A tree is a complete array of splits, in which node i has the children 2i + 1 and 2i + 2. A histogram
+entry is a complex number, rows + i * residuals, so that one addition sums both.
+
+Starting a pass costs more than summing `ONE_TASK_ROWS` rows. So up to that size the ensembles, not the rows, are
+spread over the tasks. The sums are exact, and both layouts give the same trees bit for bit.
 """
 
 import math
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tamiz.functions import vectors
 from tamiz.learning import trees
-from tamiz.learning.design import Design, Task, append_predictions
-from tamiz.learning.trees import Binning
-from tamiz.operators.blocks import Block, Blocks, add_each
+from tamiz.learning.design import Design, Fold, Task, append_predictions
+from tamiz.learning.trees import NO_SPLIT, Binning
+from tamiz.operators.blocks import Block, Blocks
+from tamiz.runtime import tune_worker
+
+ONE_TASK_ROWS = 250_000
 
-# A batch has as many trees as make this many leaves; a pass costs their square per row.
-LEAVES_PER_BATCH = 200
+# The rows' margins are cached anew after this many passes, from the binned rows, so that no lineage grows.
+_PASSES_PER_CACHE = 48
 
-_DRAFTERS = 64
 _LEAST_CURVATURE = 1e-3
 
 # An ensemble is known by its fold and by the number of its depth and rate in the grid.
@@ -33,39 +37,83 @@ Key = tuple[int, int]
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A base margin and complete trees, one per row, whose leaf `values` already include the learning rate."""
+    """A base margin and complete trees, one per row, whose leaf `values` already include the learning rate.
+
+    Residuals are summed as whole multiples of `unit`. `sprout` holds the levels of the next tree so far.
+    """
 
     is_classifier: bool
     binning: Binning
     rate: float
     base: float
+    unit: float
     splits: np.ndarray
     values: np.ndarray
+    sprout: np.ndarray
+
+    @classmethod
+    def empty(cls, fold: Fold, is_classifier: bool, binning: Binning, depth: int, rate: float) -> "Ensemble":
+        # The finest power of two at which all residuals, at 16 times the labels' range, still add up exactly.
+        scale = 2.0 ** math.frexp(fold.label.high - fold.label.low)[1]
+        unit = scale * 2.0 ** (fold.n_rows.bit_length() - 49)
+        # The mean's last digits depend on the order of the rows, and are rounded away.
+        mean = round(fold.label.mean / scale * 2**30) * scale / 2**30
+        base = math.log(max(mean, 1e-9) / max(1 - mean, 1e-9)) if is_classifier else mean
+        no_trees = np.empty((0, 2**depth - 1), np.int32), np.empty((0, 2**depth)), np.empty(0, np.int32)
+        return cls(is_classifier, binning, rate, base, unit, *no_trees)
 
     def __len__(self) -> int:
         return len(self.values)
 
-    def total(self, binned: np.ndarray, n_trees: int | None = None) -> np.ndarray:
-        """What the first trees add to each row's margin."""
-        total = np.zeros(binned.shape[1])
-        for tree, values in zip(self.splits[:n_trees], self.values):
-            total += values.take(self.binning.descend(tree, binned))
-        return total
+    def margins(self, binned: np.ndarray, which: slice = slice(None), before: np.ndarray | None = None) -> np.ndarray:
+        """Each row's margin after some of the trees, which follow the base or the margins `before`."""
+        margins = np.full(binned.shape[1], self.base) if before is None else before.copy()
+        for tree, values in zip(self.splits[which], self.values[which]):
+            margins += values.take(descend(self.binning, tree, binned))
+        return margins
 
     def predict(self, binned: np.ndarray, n_trees: int) -> np.ndarray:
-        margins = self.base + self.total(binned, n_trees)
+        margins = self.margins(binned, slice(n_trees))
         return vectors.sigmoid(margins) if self.is_classifier else margins
 
-    def residuals(self, totals: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's negative gradient and curvature of the loss."""
-        if not self.is_classifier:
-            return labels - self.base - totals, np.ones(len(labels))
-        probability = vectors.sigmoid(self.base + totals)
-        return labels - probability, probability * (1 - probability)
-
-    def extended(self, batch: "Ensemble") -> "Ensemble":
-        splits, values = np.vstack([self.splits, batch.splits]), np.vstack([self.values, batch.values])
-        return replace(self, splits=splits, values=values)
+    def amounts(self, margins: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """What each row adds to the histograms: itself with its residual, and for log loss also its curvature."""
+        predicted = vectors.sigmoid(margins) if self.is_classifier else margins
+        counted = np.ones(len(labels), complex)
+        counted.imag = np.rint((labels - predicted) / self.unit)
+        return [counted, np.rint(predicted * (1 - predicted) / self.unit) + 0j] if self.is_classifier else [counted]
+
+    def histograms(self, binned: np.ndarray, amounts: list[np.ndarray]) -> np.ndarray:
+        """The amounts summed by the sprout's leaves and by grade. Only a tree's last level needs the curvature."""
+        firsts, amounts = self.binning.first_splits, amounts if self._at_last_level else amounts[:1]
+        sums = np.zeros((len(amounts), len(self.sprout) + 1, firsts[-1]), complex)
+        starts = descend(self.binning, self.sprout, binned) * firsts[-1]
+        for first, grades in zip(firsts, binned):
+            places = starts + grades
+            for total, amount in zip(sums, amounts):
+                np.add.at(total.ravel()[first:], places, amount)
+        return sums
+
+    def deepened(self, histograms: np.ndarray) -> "Ensemble":
+        """With one more level, chosen from the histograms of all rows. A finished tree's leaves are Newton steps."""
+        left = histograms.copy()
+        for first, end in pairwise(self.binning.first_splits[: len(self.binning.edges) + 1]):
+            np.cumsum(left[..., first:end], axis=-1, out=left[..., first:end])
+        left[..., NO_SPLIT] = histograms[..., slice(*self.binning.first_splits[:2])].sum(axis=-1)
+        level = _best_splits(left[0], self.binning)
+        if not self._at_last_level:
+            return replace(self, sprout=np.append(self.sprout, level))
+
+        chosen = left[:, np.arange(len(level)), level]
+        leaves = np.stack([chosen, left[..., NO_SPLIT] - chosen], axis=-1).reshape(len(left), -1)
+        curvature = leaves[1].real * self.unit if self.is_classifier else leaves[0].real
+        values = self.rate * leaves[0].imag * self.unit / np.maximum(curvature, _LEAST_CURVATURE)
+        splits = np.vstack([self.splits, np.append(self.sprout, level)])
+        return replace(self, splits=splits, values=np.vstack([self.values, values]), sprout=level[:0])
+
+    @property
+    def _at_last_level(self) -> bool:
+        return 2 * len(self.sprout) + 1 == self.splits.shape[1]
 
 
 @dataclass(frozen=True)
@@ -87,108 +135,92 @@ class BoostedFit:
 def fit_boosting(design: Design, settings: Sequence[dict]) -> BoostedFit:
     """Boosted trees by `trees`, `depth` and `rate`, for log loss or squared error."""
     is_classifier, binnings = design.task is Task.CLASSIFICATION, trees.fit_binnings(design)
-    shapes = sorted({(setting["depth"], setting["rate"]) for setting in settings})
+    shapes = sorted({(setting["depth"], setting["rate"]) for setting in settings}, reverse=True)
     picks = [(shapes.index((setting["depth"], setting["rate"])), setting["trees"]) for setting in settings]
     ensembles, sizes = {}, {}
-    for number, fold in enumerate(design.folds):
-        base = math.log(fold.label.mean / (1 - fold.label.mean)) if is_classifier else fold.label.mean
-        for which, (depth, rate) in enumerate(shapes):
-            no_trees = np.empty((0, 2**depth - 1), np.int32), np.empty((0, 2**depth))
-            ensembles[number, which] = Ensemble(is_classifier, binnings[number], rate, base, *no_trees)
-            sizes[number, which] = max(n_trees for shape, n_trees in picks if shape == which)
-    grown = _boost(trees.binned_blocks(design, binnings), ensembles, sizes)
+    for which, shape in enumerate(shapes):
+        for number, fold in enumerate(design.folds):
+            ensembles[number, which] = Ensemble.empty(fold, is_classifier, binnings[number], *shape)
+            sizes[number, which] = max(n_trees for picked, n_trees in picks if picked == which)
+    boost = _boost_by_ensemble if design.folds[0].n_rows <= ONE_TASK_ROWS else _boost_by_block
+    grown = boost(trees.binned_blocks(design, binnings), ensembles, sizes)
     return BoostedFit([[grown[fold, which] for which in range(len(shapes))] for fold in range(len(binnings))], picks)
 
 
-def _boost(blocks: Blocks, empty: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
-    """Grow all ensembles to their sizes. A block's `state` holds what each has added to its margins so far."""
-    grown = dict(empty)
-    with ExitStack() as cached:
-        generations = [cached.enter_context(blocks)]
-        drafters = _drafters(blocks)
-        while missing := {key: size - len(grown[key]) for key, size in sizes.items() if size > len(grown[key])}:
-            turn = len(generations)
-            on_duty = {(fold, which): drafters[fold].take(turn + which, mode="wrap") for fold, which in missing}
-            batches = _next_batches(generations[-1], empty, missing, on_duty)
-            grown |= {key: grown[key].extended(batch) for key, batch in batches.items()}
-            if turn > 1:
-                generations[-2].release()
-            generations.append(cached.enter_context(generations[-1].map(partial(_advanced, batches))))
+def descend(binning: Binning, tree: np.ndarray, binned: np.ndarray) -> np.ndarray:
+    """Each row's place among a complete tree's leaves."""
+    (column, low, span), place = binning.layout, np.zeros(binned.shape[1], np.min_scalar_type(len(tree)))
+    for level in range(len(tree).bit_length()):
+        splits = tree[2**level - 1 : 2 ** (level + 1) - 1]
+        if len(splits) > 16:
+            right = binning.goes_right(splits.take(place), binned, np.arange(len(place)))
+        else:
+            # For a few nodes, comparing whole columns is several times faster than a lookup per row.
+            right = np.zeros(len(place), bool)
+            for node, split in enumerate(splits):
+                right |= (binned[column[split]] - low[split] > span[split]) & (place == node)
+        place = 2 * place + right
+    return place
+
+
+def _best_splits(left: np.ndarray, binning: Binning) -> np.ndarray:
+    """Each node's split with the greatest drop in squared error, from the sums on the left of every split."""
+    whole = left[:, [NO_SPLIT]]
+    mean = whole.imag / np.maximum(whole.real, 1)
+    gain = trees.split_gains(np.maximum(left.real, 1), left.imag, whole.real, mean) * (left.real > 0)
+    nodes, first = np.arange(len(left)), gain.argmax(axis=1)
+    # Empty grades of a number give the same split; the cut goes in the middle of them.
+    column = binning.layout.column
+    n_same = ((left == left[nodes, first, None]) & (column == column[first, None])).sum(axis=1)
+    middle = first + (n_same - 1) // 2 * (column[first] < len(binning.edges))
+    return np.where(gain[nodes, first] > 0, middle, NO_SPLIT).astype(np.int32)
+
+
+def _boost_by_block(blocks: Blocks, grown: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
+    """A pass over all blocks per level. A block's `state` has each ensemble's size when cached, and its margins."""
+
+    def unfinished() -> dict[Key, Ensemble]:
+        return {key: ensemble for key, ensemble in grown.items() if len(ensemble) < sizes[key]}
+
+    with blocks:
+        while growing := unfinished():
+            with blocks.map(partial(_with_margins, growing)) as cached:
+                for _ in range(_PASSES_PER_CACHE):
+                    if growing := unfinished():
+                        summed = cached.reduce(partial(_block_histograms, growing))
+                        grown = grown | {key: grown[key].deepened(sums) for key, sums in summed.items()}
     return grown
 
 
-def _drafters(blocks: Blocks) -> dict[int, np.ndarray]:
-    """The first ids of each fold's largest blocks. The few rows left at a partition's end would draft poor trees."""
-
-    def describe(block: Block) -> dict:
-        return {block.fold: [(len(block.ids), block.ids[0])]}
-
-    largest = blocks.reduce(describe, lambda some, more: sorted(some + more, reverse=True)[:_DRAFTERS])
-    return {fold: np.array([first for n, first in own if 2 * n > own[0][0]]) for fold, own in largest.items()}
-
-
-def _totals(block: Block, key: Key) -> np.ndarray:
-    return block.state[key].copy() if block.state else np.zeros(len(block.ids))
-
-
-def _advanced(batches: dict[Key, Ensemble], block: Block) -> Block:
-    own = (key for key in batches if key[0] == block.fold)
-    return block._replace(state={key: _totals(block, key) + batches[key].total(block.x) for key in own})
-
-
-def _next_batches(
-    blocks: Blocks, ensembles: dict[Key, Ensemble], missing: dict[Key, int], on_duty: dict[Key, int]
-) -> dict[Key, Ensemble]:
-    """Some of each ensemble's `missing` trees, drafted by the block whose first id is `on_duty`."""
-
-    def draft(block: Block) -> dict:
-        own = (key for key in missing if key[0] == block.fold and on_duty[key] == block.ids[0])
-        return {key: _draft(block, _totals(block, key), ensembles[key], missing[key]) for key in own}
-
-    def measure(block: Block) -> dict:
-        return {key: _measure(block, _totals(block, key), drafts[key]) for key in missing if key[0] == block.fold}
-
-    drafts = blocks.reduce(draft)
-    return {key: _settled(drafts[key], *sums) for key, sums in blocks.reduce(measure, add_each).items()}
+def _with_margins(ensembles: dict[Key, Ensemble], block: Block) -> Block:
+    own = {key: ensemble for key, ensemble in ensembles.items() if key[0] == block.fold}
+    return block._replace(state={key: (len(ensemble), ensemble.margins(block.x)) for key, ensemble in own.items()})
 
 
-def _draft(block: Block, totals: np.ndarray, ensemble: Ensemble, n_missing: int) -> Ensemble:
-    """The next trees, boosted on one block."""
-    binning, n_leaves = ensemble.binning, ensemble.values.shape[1]
-    n_trees = min(n_missing, max(1, LEAVES_PER_BATCH // max(8, n_leaves)))
-    splits, values = np.zeros((n_trees, n_leaves - 1), np.int32), np.zeros((n_trees, n_leaves))
-    for tree, leaves in zip(splits, values):
-        residual, curvature = ensemble.residuals(totals, block.y)
-        place, amounts = np.zeros(len(totals), np.intp), 1 + 1j * residual
-        for level in range(len(tree).bit_length()):
-            tree[trees.level_nodes(level)] = binning.best_splits(binning.histogram(block.x, place, 2**level, amounts))
-            place = binning.step(tree, level, block.x, place)
-        pull, stiffness = (np.bincount(place, amount, n_leaves) for amount in (residual, curvature))
-        leaves[:] = ensemble.rate * pull / np.maximum(stiffness, _LEAST_CURVATURE)
-        totals += leaves.take(place)
-    return replace(ensemble, splits=splits, values=values)
+def _block_histograms(ensembles: dict[Key, Ensemble], block: Block) -> dict[Key, np.ndarray]:
+    sums = {}
+    for key in ensembles.keys() & block.state.keys():
+        ensemble, (n_cached, cached) = ensembles[key], block.state[key]
+        margins = ensemble.margins(block.x, slice(n_cached, None), cached)
+        sums[key] = ensemble.histograms(block.x, ensemble.amounts(margins, block.y))
+    return sums
 
 
-def _measure(block: Block, totals: np.ndarray, draft: Ensemble) -> tuple[np.ndarray, ...]:
-    """Each leaf's gradient and curvature after the drafted trees before it, and how the leaves overlap."""
-    n_trees, n_leaves = draft.values.shape
-    pull, stiffness = np.zeros((2, n_trees, n_leaves))
-    in_leaf = np.empty((n_trees, n_leaves, len(totals)), np.float32)
-    for tree in range(n_trees):
-        place = draft.binning.descend(draft.splits[tree], block.x)
-        residual, curvature = draft.residuals(totals, block.y)
-        pull[tree], stiffness[tree] = (np.bincount(place, amount, n_leaves) for amount in (residual, curvature))
-        is_member = place == np.arange(n_leaves, dtype=place.dtype)[:, None]
-        np.multiply(is_member, np.sqrt(curvature, dtype=np.float32), out=in_leaf[tree])
-        totals += draft.values[tree].take(place)
-    in_leaf = in_leaf.reshape(n_trees * n_leaves, -1)
-    return pull, stiffness, (in_leaf @ in_leaf.T).reshape(n_trees, n_leaves, -1)
+def _boost_by_ensemble(blocks: Blocks, empty: dict[Key, Ensemble], sizes: dict[Key, int]) -> dict[Key, Ensemble]:
+    """A task per ensemble, which is sent its fold's blocks."""
+    keys = list(empty)
 
+    def boost(received: Iterator[tuple[int, Block]]) -> Iterator[tuple[Key, Ensemble]]:
+        tune_worker()
+        (task, *_), own = zip(*received)
+        rows, ensemble = trees.joined_blocks(own), empty[keys[task]]
+        margins = ensemble.margins(rows.x)
+        for n_trees in range(sizes[keys[task]]):
+            amounts = ensemble.amounts(margins, rows.y)
+            while len(ensemble) == n_trees:
+                ensemble = ensemble.deepened(ensemble.histograms(rows.x, amounts))
+            margins = ensemble.margins(rows.x, slice(n_trees, None), margins)
+        yield keys[task], ensemble
 
-def _settled(draft: Ensemble, pull: np.ndarray, stiffness: np.ndarray, overlap: np.ndarray) -> Ensemble:
-    """Leaf values for all rows: each tree's gradient is corrected for how the earlier ones left their drafts."""
-    change = np.zeros_like(draft.values)
-    for tree, drafted in enumerate(draft.values):
-        corrected = pull[tree] - overlap[tree] @ change.ravel()
-        change[tree] = draft.rate * corrected / np.maximum(stiffness[tree], _LEAST_CURVATURE) - drafted
-    return replace(draft, values=draft.values + change)
+    copies = blocks.rdd.flatMap(lambda block: [(task, block) for task, key in enumerate(keys) if key[0] == block.fold])
+    return copies.partitionBy(len(keys), int).mapPartitions(boost).collectAsMap()

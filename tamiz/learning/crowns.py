@@ -1,101 +1,133 @@
-"""The upper levels of a forest's trees, grown from histograms that are summed over all rows."""
+"""The upper levels of a forest's trees, grown from tallies that are summed over all rows. No row is shuffled."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 
-from tamiz.learning import trees
-from tamiz.learning.bagging import Bagging
-from tamiz.learning.design import Design, Fold
-from tamiz.operators.blocks import Block
+from tamiz.functions import vectors
+from tamiz.learning import subtrees, trees
+from tamiz.learning.bagging import Bagging, Nodes, Tally
+from tamiz.learning.subtrees import NODE
+from tamiz.operators.blocks import Block, Blocks
+from tamiz.runtime import tune_worker
 
-# Binned rows are small, so one task sums the histograms of this many partitions before it shuffles them.
+# Binned rows are small, so a task reads this many partitions, and tallies this many blocks at once.
 _PARTITIONS_PER_TASK = 16
+_BLOCKS_PER_TALLY = 32
+
+# A tree's nodes are tallied and split in groups of this many.
+_GROUP_NODES = 256
 
 
 @dataclass(frozen=True)
 class Crowns:
-    """One fold's complete trees, one per row. For each level, `weights` and `means` describe its nodes' labels."""
+    """Some trees of one fold, as `packed` nodes whose first are the roots of `trees`, to be grown to `depth`.
 
-    splits: np.ndarray
-    weights: list[np.ndarray]
-    means: list[np.ndarray]
+    A bud is a node whose subtree grows in a cell. `buds` has a row for each: its node, tree, path, depth and rows.
+    Its vote is 0, since the cell votes for it.
+    """
 
-    @classmethod
-    def roots(cls, n_trees: int, fold: Fold) -> "Crowns":
-        weights, means = (np.full((n_trees, 1), float(value)) for value in (fold.n_rows, fold.label.mean))
-        return cls(np.empty((n_trees, 0), np.int32), [weights], [means])
+    trees: np.ndarray
+    depth: int
+    packed: np.ndarray
+    buds: np.ndarray
 
     @property
-    def depth(self) -> int:
-        return len(self.means) - 1
-
-    def deepened(self, splits: np.ndarray, weights: np.ndarray, means: np.ndarray) -> "Crowns":
-        return Crowns(np.hstack([self.splits, splits]), [*self.weights, weights], [*self.means, means])
-
-    def splits_above(self, tree: int, leaf: int) -> int:
-        """How many of a leaf's ancestors really split."""
-        ancestors = [2**level - 1 + (leaf >> (self.depth - level)) for level in range(self.depth)]
-        return int((self.splits[tree, ancestors] != trees.NO_SPLIT).sum())
-
-
-def grow_crowns(design: Design, baggings: list[Bagging], n_trees: int, depth: int, small_enough: float) -> list[Crowns]:
-    """Split every node that weighs more than `small_enough`, one pass per level for all trees and folds."""
-    crowns = [Crowns.roots(n_trees, fold) for fold in design.folds]
-    with trees.binned_blocks(design, [bagging.binning for bagging in baggings]) as blocks:
-        cores = blocks.rdd.context.defaultParallelism
-        rdd = blocks.rdd.coalesce(max(cores, blocks.rdd.getNumPartitions() // _PARTITIONS_PER_TASK))
-        for _ in range(depth):
-            if all(own.weights[-1].max() <= small_enough for own in crowns):
-                break
-            level = _Level(baggings, crowns, small_enough)
-            histograms = rdd.mapPartitions(level.histograms)
-            summed = histograms.reduceByKey(partial(np.add, dtype=complex), min(cores, n_trees * len(crowns)))
-            chosen = summed.map(level.choose).collectAsMap()
-            crowns = [
-                own.deepened(*map(np.array, zip(*(chosen[fold, tree] for tree in range(n_trees)))))
-                for fold, own in enumerate(crowns)
-            ]
+    def nodes(self) -> np.ndarray:
+        return self.packed.view(NODE)
+
+    def leaves(self, root: int, bagging: Bagging, binned: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches under a root."""
+        is_leaf = self.nodes["split"] == trees.NO_SPLIT
+        levels = subtrees.walk(self.nodes, np.array([root]), bagging.binning, binned)
+        return next(reached[0] for reached in levels if is_leaf.take(reached).all())
+
+
+def grow_crowns(blocks: Blocks, baggings: list[Bagging], numbers: np.ndarray, depth: int, bud_rows: float) -> list[Crowns]:
+    """Grow the numbered trees of all folds, a pass per level, down to nodes of at most `bud_rows` rows."""
+
+    def sample_totals(block: Block) -> dict:
+        bagging = baggings[block.fold]
+        amounts = np.stack([np.ones(len(block.ids), np.int64), bagging.whole_labels(block.y)])
+        return {block.fold: np.array([amounts @ bagging.draws(tree, block.ids) for tree in numbers])}
+
+    totals = blocks.reduce(sample_totals)
+    frontiers = [bagging.roots(numbers, *totals[fold].T) for fold, bagging in enumerate(baggings)]
+    levels, buds = [np.empty(0, NODE) for _ in baggings], [[] for _ in baggings]
+    for level in range(depth + 1):
+        growing = []
+        for fold, (bagging, nodes) in enumerate(zip(baggings, frontiers)):
+            may_split = (nodes.rows > 1) & (level < depth)
+            is_bud, places = may_split & (nodes.rows <= bud_rows), len(levels[fold]) + np.arange(len(nodes.rows))
+            buds[fold].append(np.column_stack([places, nodes.tree, nodes.path, 0 * places + level, nodes.rows])[is_bud])
+            leaves = subtrees.level_of(nodes, np.full(len(places), trees.NO_SPLIT), len(levels[fold]), bagging)
+            so_far = Crowns(numbers, depth, np.append(levels[fold], leaves).view(np.int32), np.empty((0, 5), np.int64))
+            growing.append(_Growing(bagging, so_far, places[may_split & ~is_bud], nodes.only(may_split & ~is_bud)))
+
+        chosen = _split_level(blocks, growing)
+        for fold, (own, nodes) in enumerate(zip(growing, frontiers)):
+            splits, children = np.full(len(nodes.rows), trees.NO_SPLIT), [nodes.only(slice(0))]
+            for group, part in enumerate(own.groups()):
+                splits[own.places[part] - len(levels[fold])] = chosen[fold, group][0]
+                children.append(chosen[fold, group][1])
+            levels[fold] = np.append(levels[fold], subtrees.level_of(nodes, splits, len(levels[fold]), own.bagging))
+            frontiers[fold] = Nodes(*map(np.concatenate, zip(*children)))
+
+    crowns = [Crowns(numbers, depth, nodes.view(np.int32), np.vstack(own)) for nodes, own in zip(levels, buds)]
+    for own in crowns:
+        own.nodes["vote"][own.buds[:, 0]] = 0
     return crowns
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The two sides of the shuffle that splits one level, keyed by fold and tree."""
-
-    baggings: list[Bagging]
-    crowns: list[Crowns]
-    small_enough: float
-
-    def histograms(self, partition: Iterator[Block]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-        for fold, blocks in groupby(partition, key=lambda block: block.fold):
-            blocks = list(blocks)
-            for tree in range(len(self.crowns[fold].splits)):
-                yield (fold, tree), sum(self._histogram(block, tree) for block in blocks)
-
-    def _histogram(self, block: Block, tree: int) -> np.ndarray:
-        bagging, crowns = self.baggings[block.fold], self.crowns[block.fold]
-        weight = bagging.weights(block.y, bagging.random(tree, block.ids[0], 1))
-        drawn = np.flatnonzero(weight > 0)
-        rows = block.x.take(drawn, axis=1)
-        node = bagging.binning.descend(crowns.splits[tree], rows)
-        amounts = weight[drawn] * (1 + 1j * (block.y[drawn] - bagging.fold.label.mean))
-        return bagging.binning.histogram(rows, node, 2**crowns.depth, amounts)
-
-    def choose(self, summed: tuple[tuple[int, int], np.ndarray]) -> tuple[tuple[int, int], tuple]:
-        """The level's splits, with the weights and means of their children."""
-        (fold, tree), histogram = summed
-        bagging, layout = self.baggings[fold], self.baggings[fold].binning.layout
-        randomize = partial(bagging.randomize, bagging.random(tree, self.crowns[fold].depth))
-        splits = bagging.binning.best_splits(histogram, randomize)
-        splits[histogram[layout.column == 0].real.sum(axis=0) <= self.small_enough] = trees.NO_SPLIT
-
-        column, low, span = (table[splits, None] for table in layout)
-        in_column, is_right = layout.column == column, layout.low + layout.span - low > span
-        sides = [histogram.T.sum(axis=1, dtype=complex, where=in_column & side) for side in (~is_right, is_right)]
-        children = np.column_stack(sides).ravel()
-        means = bagging.fold.label.mean + children.imag / np.maximum(children.real, 1e-9)
-        return (fold, tree), (splits, children.real, means)
+class _Growing:
+    """One fold's crowns so far, and the leaves that are to be split: their `places` and totals, tree by tree."""
+
+    bagging: Bagging
+    crowns: Crowns
+    places: np.ndarray
+    nodes: Nodes
+
+    def groups(self) -> list[slice]:
+        within_tree = np.arange(len(self.places)) - self.nodes.tree.searchsorted(self.nodes.tree)
+        starts = np.flatnonzero(within_tree % _GROUP_NODES == 0).tolist()
+        return list(map(slice, starts, [*starts[1:], len(self.places)]))
+
+    def tallies(self, block: Block) -> Iterator[tuple[int, list[Tally]]]:
+        """The tallies of each group that holds some of the block's rows."""
+        starts, labels = np.array([part.start for part in self.groups()]), self.bagging.whole_labels(block.y)
+        number = np.full(len(self.crowns.nodes), -1)
+        number[self.places] = np.arange(len(self.places))
+        for root in np.flatnonzero(np.isin(self.crowns.trees, self.nodes.tree)):
+            draws = self.bagging.draws(self.crowns.trees[root], block.ids)
+            node = number.take(self.crowns.leaves(root, self.bagging, block.x))
+            drawn = np.flatnonzero((draws > 0) & (node >= 0))
+            for group, at in vectors.positions_by_value(starts.searchsorted(node[drawn], "right") - 1):
+                row = drawn[at]
+                yield group, list(self.bagging.tallies(block.x, row, node[row] - starts[group], draws[row], labels[row]))
+
+
+def _split_level(blocks: Blocks, growing: list[_Growing]) -> dict[tuple[int, int], tuple[np.ndarray, Nodes]]:
+    """The splits and children of every group of nodes, by fold and group."""
+    groups = [own.groups() for own in growing]
+    if not any(groups):
+        return {}
+
+    def tally(partition: Iterator[Block]) -> Iterator[tuple]:
+        tune_worker()
+        by_fold = sorted(partition, key=lambda block: block.fold)
+        for fold, own in groupby(by_fold, key=lambda block: block.fold):
+            for some in batched(own, _BLOCKS_PER_TALLY):
+                for group, tallies in growing[fold].tallies(trees.joined_blocks(some)):
+                    yield (fold, group), tallies
+
+    def split(summed: tuple) -> tuple:
+        (fold, group), tallies = summed
+        return (fold, group), growing[fold].bagging.split(growing[fold].nodes.only(groups[fold][group]), tallies)
+
+    cores = blocks.rdd.context.defaultParallelism
+    parts = blocks.rdd.coalesce(max(cores, blocks.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)).mapPartitions(tally)
+    summed = parts.reduceByKey(lambda some, more: list(map(Tally.merged, some, more)), min(cores, sum(map(len, groups))))
+    return summed.map(split).collectAsMap()

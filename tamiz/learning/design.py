@@ -4,6 +4,7 @@ Records have a unique bigint `id`, a `label`, and any other columns as features.
 and standardised; everything else is imputed and one-hot encoded.
 """
 
+import logging
 import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -23,8 +24,15 @@ from tamiz.operators.blocks import Blocks
 from tamiz.operators.quantiles import Summary, summarize
 from tamiz.runtime import concurrently, materialize, task_count, union_all
 
-# Vectors are dense, so a column with more categories than this is refused; it is free text or an id.
+log = logging.getLogger(__name__)
+
+# Vectors are dense. In a column with more categories than the first number, only as many of the most frequent
+# as the second get an indicator, and the others share the encoding of an unseen value.
 MOST_CATEGORIES = 2048
+FREQUENT_CATEGORIES = 255
+
+# The columns of records that aren't features.
+_ROLES = ("id", "label", "held_out_in")
 
 # The rows of one fold that a task holds at least and at most.
 FEWEST_PER_TASK = 6000
@@ -53,6 +61,11 @@ class Preprocessor:
         indicators = [_one_hot(name, *fitted) for name, fitted in self.categories.items()]
         return f"concat({sql.array(numbers)}, {', '.join(indicators)})" if indicators else sql.array(numbers or ["0D"])
 
+    def scaled_medians(self) -> list[float]:
+        """The median of each entry of the vector that isn't an indicator."""
+        medians = [(fitted[0] - fitted[1]) / (fitted[2] or 1) if fitted else 0.0 for fitted in self.numbers.values()]
+        return medians if medians or self.categories else [0.0]
+
 
 def _scaled(column: str, median: float, mean: float, deviation: float) -> str:
     filled = f"coalesce({numeric.finite(f'double({sql.name(column)})')}, {sql.literal(median)})"
@@ -83,6 +96,14 @@ class Fold:
     def width(self) -> int:
         return len(self.means)
 
+    def objection(self, task: Task) -> str | None:
+        """Why no model can be fitted on this fold, if none can."""
+        if not self.n_rows:
+            return "There are no labelled rows to train on."
+        if task is Task.CLASSIFICATION and self.label.low == self.label.high:
+            return "Both labels must occur in the training rows."
+        return None
+
     def balanced_weights(self, labels: np.ndarray) -> np.ndarray:
         """n / (2 * rows of the same label), which gives both classes the same total weight."""
         return 0.5 / np.where(labels == 1, self.label.mean, 1 - self.label.mean)
@@ -104,13 +125,30 @@ class Design:
         return [drawn[fold] for fold in range(len(self.folds))]
 
 
+def feature_aliases(names: Sequence[str]) -> dict[str, str]:
+    """Unused names for those features that are called like another column of records."""
+    taken, aliases = {name.lower() for name in (*names, *_ROLES)}, {}
+    for name in (name for name in names if name.lower() in _ROLES):
+        aliases[name] = f"{name}_feature"
+        while aliases[name].lower() in taken:
+            aliases[name] += "_"
+    return aliases
+
+
+def as_records(table: DataFrame, key: str, label: str, features: Sequence[str], *more: str) -> DataFrame:
+    """Records from SQL for their key and label, and from feature columns of any name."""
+    aliases = feature_aliases(features)
+    renamed = (f"{sql.name(name)} AS {sql.name(aliases.get(name, name))}" for name in features)
+    return table.selectExpr(f"{key} AS id", f"{label} AS label", *renamed, *more)
+
+
 def fit_folds(records: DataFrame, n_folds: int = 1, zero_constants: bool = False) -> list[Fold]:
     """Fit each fold's preprocessing on its training rows alone; all folds share the same scans.
 
     With several folds, the column `held_out_in` names the one that a record doesn't train.
     `zero_constants` makes a column that is constant in training 0 for other rows too.
     """
-    features = records.drop("id", "label", "held_out_in")
+    features = records.drop(*_ROLES)
     numbers = columns.of_type(features, NumericType)
     others = [name for name in features.columns if name not in numbers]
     if n_folds == 1:
@@ -134,15 +172,16 @@ def _count_categories(records: DataFrame, names: Sequence[str], n_folds: int) ->
     if not names:
         return counts
     trimmed = columns.rewrite(records, names, lambda column: text.trimmed(f"string({column})"))
-    most_rows = MOST_CATEGORIES * len(names) * n_folds
-    rows = profiling.text_counts(trimmed, names, ["held_out_in"]).dropna().take(most_rows + 1)
-    for held_out_in, series, value, n in sorted(rows, key=lambda row: row.series):
-        for fold in range(n_folds):
-            if fold != held_out_in:
-                counts[fold][names[series]][value] += n
-    for series, n_values in Counter(series for series, _ in {(row.series, row.value) for row in rows}).items():
-        if n_values > MOST_CATEGORIES:
-            raise ValueError(f"Column {names[series]} has over {MOST_CATEGORIES} values, too many to one-hot encode.")
+    by_holder = profiling.text_counts(trimmed, names, ["held_out_in"]).dropna()
+    by_fold = by_holder.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds - 1}), held_out_in)) AS fold")
+    rank = "row_number() OVER (PARTITION BY fold, series ORDER BY n DESC, value) AS rank"
+    ranked = by_fold.groupBy("fold", "series", "value").agg(*sql.columns(n="sum(n)")).selectExpr("*", rank)
+    for fold, series, value, n, _ in sorted(ranked.where(f"rank <= {MOST_CATEGORIES + 1}").collect()):
+        counts[fold][names[series]][value] = n
+    for own in counts:
+        for name in (name for name, values in own.items() if len(values) > MOST_CATEGORIES):
+            log.warning("%s has over %d values; the %d most frequent are used", name, MOST_CATEGORIES, FREQUENT_CATEGORIES)
+            own[name] = Counter(dict(own[name].most_common(FREQUENT_CATEGORIES)))
     return counts
 
 
@@ -186,10 +225,9 @@ def held_out_rows(records: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 @contextmanager
 def training_design(records: DataFrame, folds: list[Fold], task: Task, seed: int) -> Iterator[Design]:
     """The folds' training rows, laid out by id alone so that no fit depends on the order of the input."""
-    if not all(fold.n_rows for fold in folds):
-        raise ValueError("There are no labelled rows to train on.")
-    if task is Task.CLASSIFICATION and any(fold.label.low == fold.label.high for fold in folds):
-        raise ValueError("Both labels must occur in the training rows.")
+    for fold in folds:
+        if reason := fold.objection(task):
+            raise ValueError(reason)
     n_tasks = task_count(records.sparkSession, folds[0].n_rows, FEWEST_PER_TASK, MOST_PER_TASK)
     records = records.repartition(n_tasks, "id").sortWithinPartitions(F.xxhash64("id"))
     if len(folds) == 1:

@@ -1,9 +1,9 @@
-"""Random forests.
+"""Random forests (Breiman, 2001) of independent trees, each split the best over all of its node's rows.
 
-A shallow forest over many rows is small, and is grown entirely from histograms. A deep forest is
-larger than its data and can't be held in one place, so it is a table (Gieseke and Igel, 2018):
-groves of trees share a crown that cuts the rows into cells of bounded size, tasks grow the subtrees
-of each cell, and rows to be predicted are sent to their cells.
+A deep forest is larger than its data and can't be held in one place, so it is a table (Gieseke and Igel, 2018).
+Each tree's own crown cuts the rows into cells of bounded size, tasks grow the subtrees of the cells, and rows to
+be predicted are sent to their cells. Where a node is split, in a crown or in a cell, is only a matter of cost:
+`bagging` gives it the same split in both.
 
 Only the largest and deepest forest of a grid is grown. The others are its first trees, cut short.
 """
@@ -18,88 +18,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tamiz.functions import numeric, sql, vectors
+from tamiz.functions import sql, vectors
 from tamiz.learning import subtrees, trees
 from tamiz.learning.bagging import Bagging
 from tamiz.learning.crowns import Crowns, grow_crowns
 from tamiz.learning.design import Design, append_predictions
-from tamiz.learning.trees import Binning
+from tamiz.learning.subtrees import Setting
 from tamiz.operators.cells import apply_to_cells, visit_cells
+from tamiz.runtime import materialize, stage, union_all
 
 UNLIMITED_DEPTH = 30
 
-# A shallow forest shuffles the histograms of all its nodes, so it makes do with fewer bins.
-SHALLOW_BINS = 64
-
-# The rows from which one task grows subtrees, the most levels that histograms grow, and the trees under one crown.
+# The most rows from which one task grows subtrees.
 CELL_ROWS = 50_000
-CROWN_DEPTH = 10
-GROVE_TREES = 25
-
-# A task grows as many trees together as have this many rows, which suits the CPU cache.
-_ROWS_GROWN_TOGETHER = 125_000
-
-_SUBTREES = "cell bigint, first_tree int, n_trees int, nodes binary"
 
+# Trees of up to this depth are small enough to be all crown, which spares sending the rows to cells.
+CROWN_DEPTH = 10
 
-@dataclass(frozen=True)
-class ShallowForestFit:
-    """`settings` are pairs of depth and number of trees; `ranges` hold each fold's least and greatest label."""
+# Trees are grown in waves that send each row to at most this many cells, which bounds a shuffle.
+WAVE_CELLS = 32
 
-    binnings: list[Binning]
-    crowns: list[Crowns]
-    settings: list[tuple[int, int]]
-    ranges: list[tuple[float, float]]
+# Roots hold the same rows. So where they are small enough to be cells, this many share one copy of them.
+_ROOTS_PER_CELL = 25
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        def predict_fold(fold: int, x: np.ndarray) -> np.ndarray:
-            binning, crowns = self.binnings[fold], self.crowns[fold]
-            binned, means = binning(x), np.zeros((len(self.settings), len(x)))
-            for mean, (depth, n_trees) in zip(means, self.settings):
-                for tree, leaves in zip(crowns.splits[:n_trees], crowns.means[depth] / n_trees):
-                    mean += leaves.take(binning.descend(tree, binned, depth))
-            return means.T.clip(*self.ranges[fold])
+# A task handles as many trees together as have this many rows, which suits the CPU cache.
+_ROWS_TOGETHER = 100_000
 
-        return append_predictions(rows, predict_fold)
+_SUBTREES = "cell bigint, buds array<bigint>, nodes binary"
 
 
 @dataclass(frozen=True)
-class Groves:
-    """Sends rows to their cell in every grove.
-
-    A cell is a leaf of the grove's crown. A leaf that is still too large, such as a mass of equal
-    rows, is dealt at random into several cells.
-    """
+class Wave:
+    """Some trees of every fold, and the cells of their buds, which are numbered through all folds."""
 
-    binnings: list[Binning]
+    baggings: list[Bagging]
     crowns: list[Crowns]
-    cell_rows: int
+    buds_per_cell: int
 
     @cached_property
-    def _parts(self) -> np.ndarray:
-        """The number of cells by fold, grove and leaf."""
-        return np.ceil([crowns.weights[-1] / self.cell_rows for crowns in self.crowns]).astype(np.int64)
+    def _first_cells(self) -> np.ndarray:
+        return np.cumsum([0, *(math.ceil(len(own.buds) / self.buds_per_cell) for own in self.crowns)])
 
     @property
-    def n_cells(self) -> int:
-        return int(self._parts.sum())
-
-    def locate(self, cell: int) -> tuple[int, int, int]:
-        """A cell's fold, grove and leaf."""
-        return tuple(map(int, np.unravel_index(self._parts.cumsum().searchsorted(cell, "right"), self._parts.shape)))
+    def n_tasks(self) -> int:
+        """Small cells share a task."""
+        n_rows = sum(int(own.buds[:, 4].sum()) for own in self.crowns)
+        return min(int(self._first_cells[-1]), math.ceil(n_rows / _ROWS_TOGETHER))
 
-    def route(self, rows: DataFrame, deal_by: str) -> DataFrame:
-        """One copy of each row per grove, with its `cell`, and `binned` in place of `x`."""
-        first_cells = self._parts.cumsum().reshape(self._parts.shape) - self._parts
+    def route(self, rows: DataFrame, drawn_only: bool = False) -> DataFrame:
+        """A copy of each row for every `cell` that it reaches, with `binned` in place of `x`."""
 
         def route_fold(fold: int, own: pa.RecordBatch) -> pa.RecordBatch:
-            binned, cells = self.binnings[fold](vectors.to_matrix(own["x"])), []
-            for grove, crown in enumerate(self.crowns[fold].splits):
-                leaf = self.binnings[fold].descend(crown, binned)
-                part = vectors.scrambled(own["luck"].to_numpy(), grove) * self._parts[fold, grove, leaf]
-                cells.append(first_cells[fold, grove, leaf] + part.astype(np.int64))
-            own = own.drop_columns(["x", "luck"]).append_column("binned", vectors.to_column(binned.T).cast(pa.binary()))
-            return own.append_column("cells", vectors.to_column(np.column_stack(cells)))
+            bagging, crowns = self.baggings[fold], self.crowns[fold]
+            binned, cell_at = bagging.binning(vectors.to_matrix(own["x"])), np.full(len(crowns.nodes), -1)
+            cell_at[crowns.buds[:: self.buds_per_cell, 0]] = np.arange(*self._first_cells[fold : fold + 2])
+            roots = np.flatnonzero(np.isin(crowns.trees, crowns.buds[:: self.buds_per_cell, 1]))
+            cells = np.empty((len(own), len(roots)), np.int64)
+            for reached, root in zip(cells.T, roots):
+                reached[:] = cell_at.take(crowns.leaves(root, bagging, binned))
+                if drawn_only and self.buds_per_cell == 1:
+                    reached[bagging.draws(crowns.trees[root], own["id"].to_numpy()) == 0] = -1
+            own = own.drop_columns("x").append_column("binned", vectors.to_column(binned.T).cast(pa.binary()))
+            return own.append_column("cells", vectors.to_lists(cells[cells >= 0], (cells >= 0).sum(axis=1)))
 
         def route_batches(batches):
             for batch in batches:
@@ -107,89 +87,119 @@ class Groves:
                     yield route_fold(fold, batch.take(at))
 
         schema = vectors.extended(rows.drop("x"), "binned binary, cells array<bigint>")
-        routed = vectors.map_batches(rows.selectExpr("*", f"xxhash64({deal_by}) AS luck"), route_batches, schema)
-        return routed.selectExpr("*", "explode(cells) AS cell").drop("cells")
+        return vectors.map_batches(rows, route_batches, schema).selectExpr("*", "explode(cells) AS cell").drop("cells")
+
+    def grow(self, rows: pa.Table) -> pa.Table:
+        """The subtrees of a cell's buds, from the training rows that were routed to it."""
+        fold, cell = rows["fold"][0].as_py(), rows["cell"][0].as_py()
+        crowns, first = self.crowns[fold], (cell - self._first_cells[fold]) * self.buds_per_cell
+        own = np.arange(first, min(first + self.buds_per_cell, len(crowns.buds)))
+        sample = rows["id"].to_numpy(), vectors.to_matrix(rows["binned"]).T.copy(), rows["label"].to_numpy()
+        grown = []
+        for buds in np.array_split(own, min(len(own), math.ceil(len(own) * len(rows) / _ROWS_TOGETHER))):
+            _, numbers, paths, depths, _ = crowns.buds[buds].T
+            nodes = subtrees.grow(self.baggings[fold], numbers, paths, crowns.depth - depths[0], *sample)
+            grown.append((cell, buds, nodes.tobytes()))
+        return pa.table(list(zip(*grown)), names=["cell", "buds", "nodes"])
+
+    def crown_votes(self, settings: Sequence[Setting], fold: int, binned: np.ndarray) -> np.ndarray:
+        """For each setting and row, the votes of the trees in which the row doesn't reach a bud."""
+        crowns, binning = self.crowns[fold], self.baggings[fold].binning
+        n_parts = min(len(crowns.trees), math.ceil(len(crowns.trees) * binned.shape[1] / _ROWS_TOGETHER))
+        return sum(
+            subtrees.total_votes(crowns.nodes, roots, crowns.trees[roots], settings, binning, binned)
+            for roots in np.array_split(np.arange(len(crowns.trees)), n_parts)
+        )
+
+    def cell_votes(self, settings: Sequence[Setting], grown: pa.Table, visiting: pa.Table) -> np.ndarray:
+        """For each setting and visiting row, the votes of a cell's subtrees."""
+        fold, binned = visiting["fold"][0].as_py(), vectors.to_matrix(visiting["binned"]).T.copy()
+        votes = np.zeros((len(settings), len(visiting)), np.int64)
+        for buds, packed in zip(grown["buds"].to_pylist(), grown["nodes"]):
+            _, numbers, _, depths, _ = self.crowns[fold].buds[buds].T
+            below = [setting._replace(depth=setting.depth - depths[0]) for setting in settings]
+            nodes = np.frombuffer(packed.as_buffer(), subtrees.NODE)
+            votes += subtrees.total_votes(nodes, np.arange(len(buds)), numbers, below, self.baggings[fold].binning, binned)
+        return votes
 
 
 @dataclass(frozen=True)
-class DeepForestFit:
-    """`cells` has, by `cell`, the `nodes` of `n_trees` subtrees that are numbered from `first_tree`.
+class ForestFit:
+    """`cells` has, by `wave` and `cell`, the `nodes` of the subtrees of some `buds`.
 
-    A forest that predicts only once, as in cross-validation, is never stored or shuffled. Its `cells`
-    are the training rows instead, and `grow` makes the subtrees in the task where they vote.
+    A forest that predicts only once, as in cross-validation, is never stored or shuffled. It has the
+    `training` rows instead, and its subtrees are grown in the task where they vote.
     """
 
-    groves: Groves
-    cells: DataFrame
-    settings: list[tuple[int, int]]
-    ranges: list[tuple[float, float]]
-    grow: Callable[[pa.Table], pa.Table] | None = None
+    waves: list[Wave]
+    settings: list[tuple[int, int, int]]
+    cells: DataFrame | None = None
+    training: DataFrame | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        groves, settings, grow, kept = self.groves, self.settings, self.grow, rows.drop("x")
-        names = [f"_sum_{at}" for at in range(len(settings))]
+        waves, settings = self.waves, [Setting(*setting) for setting in self.settings]
+        baggings, n_trees = waves[0].baggings, np.array([setting.trees for setting in settings])
+
+        def crown_votes(fold: int, x: np.ndarray) -> np.ndarray:
+            binned = baggings[fold].binning(x)
+            return sum(wave.crown_votes(settings, fold, binned) for wave in waves).T
+
+        def mean(votes_of: Callable[[int, np.ndarray], np.ndarray]) -> Callable:
+            return lambda fold, x: baggings[fold].prediction(votes_of(fold, x), n_trees)
+
+        if not any(wave.n_tasks for wave in waves):
+            return append_predictions(rows, mean(crown_votes))
+
+        n_rows, keys = rows.count(), rows.select("fold", "id", "x")
+        summed = sql.columns(predictions=sql.array(f"sum(predictions[{at}])" for at in range(len(settings))))
+        votes = append_predictions(keys, crown_votes)
+        for number, wave in enumerate(waves):
+            if wave.n_tasks:
+                more = self._ask_cells(number, settings, keys, n_rows)
+                votes = materialize(votes.unionByName(more).groupBy("fold", "id").agg(*summed))
+        counted = rows.drop("x").join(votes.withColumnRenamed("predictions", "x"), ["fold", "id"])
+        return append_predictions(counted, mean(lambda _, totals: totals))
+
+    def _ask_cells(self, number: int, settings: list[Setting], rows: DataFrame, n_rows: int) -> DataFrame:
+        wave, is_stored = self.waves[number], self.training is None
+        members = self.cells.where(f"wave = {number}") if is_stored else wave.route(self.training, drawn_only=True)
 
         def vote(own: pa.Table, visiting: pa.Table) -> pa.Table:
-            own = grow(own) if grow and len(own) else own
-            for name, sums in zip(names, _votes(groves, settings, own, visiting)):
-                visiting = visiting.append_column(name, [sums])
-            return visiting
-
-        schema = vectors.extended(kept, ", ".join(f"{name} double" for name in names))
-        # Dealing by the features sends equal rows to the same cells, so they get equal predictions.
-        votes = visit_cells(self.cells, groves.route(rows, deal_by="x"), vote, schema, groves.n_cells, rows.count())
-        low, high = (sql.lookup("fold", dict(enumerate(ends))) for ends in zip(*self.ranges))
-        means = (numeric.clipped(f"(sum({name}) / {n})", low, high) for name, (_, n) in zip(names, settings))
-        return votes.groupBy(*map(sql.name, kept.columns)).agg(*sql.columns(predictions=sql.array(means)))
-
-
-def fit_forest(design: Design, settings: Sequence[dict]) -> ShallowForestFit | DeepForestFit:
-    """Forests by `trees` and `depth`. A depth of None or 0 stands for `UNLIMITED_DEPTH`."""
-    picks = [(setting["depth"] or UNLIMITED_DEPTH, setting["trees"]) for setting in settings]
-    depth, n_trees = map(max, zip(*picks))
-    ranges = [(fold.label.low, fold.label.high) for fold in design.folds]
-    is_shallow = depth <= CROWN_DEPTH and design.folds[0].n_rows > CELL_ROWS
-    binnings = trees.fit_binnings(design, SHALLOW_BINS if is_shallow else trees.MOST_BINS)
-    baggings = Bagging.of(design, binnings)
-    if is_shallow:
-        return ShallowForestFit(binnings, grow_crowns(design, baggings, n_trees, depth, 0), picks, ranges)
-
-    crowns = grow_crowns(design, baggings, math.ceil(n_trees / GROVE_TREES), CROWN_DEPTH, CELL_ROWS)
-    groves = Groves(binnings, crowns, CELL_ROWS)
-
-    def grow_cell(rows: pa.Table) -> pa.Table:
-        rows, cell = rows.sort_by("id"), rows["cell"][0].as_py()
-        fold, grove, leaf = groves.locate(cell)
-        binned, labels = vectors.to_matrix(rows["binned"]).T.copy(), rows["label"].to_numpy().astype(float)
-        levels_left, random = depth - crowns[fold].splits_above(grove, leaf), baggings[fold].random(cell, 0, 2)
-        last, step = min(n_trees, (grove + 1) * GROVE_TREES), max(1, _ROWS_GROWN_TOGETHER // len(labels))
-        grown = []
-        for first in range(grove * GROVE_TREES, last, step):
-            nodes = subtrees.grow(binned, labels, min(step, last - first), levels_left, baggings[fold], random)
-            grown.append((cell, first, min(step, last - first), nodes.tobytes()))
-        return pa.table(list(zip(*grown)), names=schema.names)
+            votes = wave.cell_votes(settings, own if is_stored else wave.grow(own), visiting)
+            return visiting.append_column("predictions", vectors.to_column(votes.T))
 
-    schema, routed = StructType.fromDDL(_SUBTREES), groves.route(design.rows, deal_by="id")
+        schema = vectors.extended(rows.drop("x"), "predictions array<double>")
+        return visit_cells(members, wave.route(rows), vote, schema, wave.n_tasks, n_rows)
+
+
+def fit_forest(design: Design, settings: Sequence[dict]) -> ForestFit:
+    """Forests by `trees`, `depth` and `min_rows`, the fewest drawn rows that a node is split with.
+
+    A depth of None or 0 stands for `UNLIMITED_DEPTH`.
+    """
+    picks = [Setting(own["trees"], own["depth"] or UNLIMITED_DEPTH, own.get("min_rows", 2)) for own in settings]
+    n_trees, depth, min_rows = map(max, zip(*picks))
+    if max(fold.n_rows for fold in design.folds) <= CELL_ROWS:
+        bud_rows, buds_per_cell, wave_trees = math.inf, _ROOTS_PER_CELL, WAVE_CELLS * _ROOTS_PER_CELL
+    elif depth <= CROWN_DEPTH:
+        bud_rows, buds_per_cell, wave_trees = 0, 1, n_trees
+    else:
+        bud_rows, buds_per_cell, wave_trees = max(CELL_ROWS, min_rows), 1, WAVE_CELLS
+
+    baggings = Bagging.of(design)
+    with trees.binned_blocks(design, [bagging.binning for bagging in baggings]) as blocks:
+        waves = [
+            Wave(baggings, grow_crowns(blocks, baggings, numbers, depth, bud_rows), buds_per_cell)
+            for numbers in np.split(np.arange(n_trees), range(wave_trees, n_trees, wave_trees))
+        ]
+    if not any(wave.n_tasks for wave in waves):
+        return ForestFit(waves, picks)
     if len(design.folds) > 1:
-        return DeepForestFit(groves, routed, picks, ranges, grow_cell)
-    return DeepForestFit(groves, apply_to_cells(routed, grow_cell, schema, groves.n_cells), picks, ranges)
-
-
-def _votes(groves: Groves, settings: list[tuple[int, int]], own: pa.Table, visiting: pa.Table) -> np.ndarray:
-    """For each setting, the sum of one grove's predictions for the rows that visit one of its cells."""
-    fold, grove, leaf = groves.locate(visiting["cell"][0].as_py())
-    binning, crowns, binned = groves.binnings[fold], groves.crowns[fold], vectors.to_matrix(visiting["binned"]).T.copy()
-    above = crowns.splits_above(grove, leaf)
-    sums = np.zeros((len(settings), len(visiting)))
-    in_subtrees = {at: depth - above for at, (depth, _) in enumerate(settings) if depth >= above and len(own)}
-    for at, (depth, n_trees) in enumerate(settings):
-        if at not in in_subtrees:
-            level = min(depth, crowns.depth)
-            means = crowns.means[level][grove].take(binning.descend(crowns.splits[grove], binned, level))
-            sums[at] = means.astype(np.float32) * np.clip(n_trees - grove * GROVE_TREES, 0, GROVE_TREES)
-    for batch in own.to_pylist() if in_subtrees else ():
-        nodes = np.frombuffer(batch["nodes"], subtrees.NODE)
-        found = subtrees.predict(nodes, batch["n_trees"], binning, binned, set(in_subtrees.values()))
-        for at, depth in in_subtrees.items():
-            sums[at] += found[depth][: max(0, settings[at][1] - batch["first_tree"])].sum(axis=0, dtype=float)
-    return sums
+        return ForestFit(waves, picks, training=design.rows)
+
+    def grown(number: int, wave: Wave) -> DataFrame:
+        routed = wave.route(design.rows, drawn_only=True)
+        cells = apply_to_cells(routed, wave.grow, StructType.fromDDL(_SUBTREES), wave.n_tasks)
+        return stage(cells).selectExpr(f"{number} AS wave", "*")
+
+    return ForestFit(waves, picks, cells=union_all(grown(*entry) for entry in enumerate(waves)))

@@ -7,11 +7,12 @@ from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tamiz.functions import sql
-from tamiz.learning import boosting, crowns, forest, knn, linear, svm, trees
+from tamiz.learning import bagging, boosting, crowns, forest, knn, linear, svm, trees
 from tamiz.learning.design import Design, Preprocessor, Task, fit_folds, training_design, vectorize
-from tamiz.operators import cleaning
+from tamiz.operators import cleaning, columns
 from tamiz.operators.fitted import ClipBounds
 from tamiz.sources import files
 from tamiz.sources.tables import write_parquet
@@ -38,6 +39,7 @@ FAMILIES: dict[Task, dict[str, Callable[[Design, Sequence[dict]], Fit]]] = {
         "lasso": linear.fit_lasso,
         "rf": forest.fit_forest,
         "gb": boosting.fit_boosting,
+        "gbr": boosting.fit_boosting,
         "knn": knn.fit_neighbours,
         "svr": svm.fit_support_vectors,
     },
@@ -50,14 +52,33 @@ PARAMETERS = {
     "linreg": set(),
     "ridge": {"alpha"},
     "lasso": {"alpha"},
-    "rf": {"trees", "depth"},
+    "rf": {"trees", "depth", "min_rows"},
     "gb": {"trees", "depth", "rate"},
+    "gbr": {"trees", "depth", "rate"},
     "svc": {"C", "kernel"},
     "svr": {"C", "kernel", "epsilon"},
     "knn": {"k", "weights"},
 }
 
 
+def objection(name: str, setting: dict, n_rows: int) -> str | None:
+    """Why a family can't be fitted with a setting on that many rows, if it can't."""
+    allowed = {
+        "C": lambda cost: cost > 0,
+        "alpha": lambda alpha: alpha >= 0,
+        "epsilon": lambda epsilon: epsilon >= 0,
+        "rate": lambda rate: rate > 0,
+        "trees": lambda trees: trees >= 1,
+        "depth": lambda depth: (depth or 0) >= (name != "rf"),
+        "min_rows": lambda min_rows: min_rows >= 2,
+        "k": lambda k: 1 <= k <= n_rows,
+        "kernel": lambda kernel: kernel in ("rbf", "linear"),
+        "weights": lambda weights: weights in ("uniform", "distance"),
+    }
+    refused = [f"{parameter} = {value!r}" for parameter, value in setting.items() if not allowed[parameter](value)]
+    return f"{' and '.join(refused)} can't be used on {n_rows} rows" if refused else None
+
+
 def fitter(task: Task, name: str, settings: Sequence[dict]) -> Callable[[Design], Fit]:
     """What fits a family's settings. A misspelt name or parameter fails here, before any work is done."""
     if name not in FAMILIES[task]:
@@ -72,7 +93,8 @@ class Model:
     """One or several settings of a family, fitted on the same rows, with all that scoring raw rows takes.
 
     Classifiers predict the probability of label 1. `bounds` clip the raw values first, and
-    `threshold` is the probability from which a row is referred, where one was chosen.
+    `threshold` is the probability from which a row is referred, where one was chosen. `aliases`
+    are the names under which features called `id` or `label` were fitted.
     """
 
     family: str
@@ -81,14 +103,17 @@ class Model:
     fit: Fit
     bounds: ClipBounds = field(default_factory=lambda: ClipBounds({}))
     threshold: float | None = None
+    aliases: dict[str, str] = field(default_factory=dict)
 
     def predict(
-        self, records: DataFrame, names: Sequence[str] = ("prediction",), keep: Sequence[str] = ()
+        self, records: DataFrame, names: Sequence[str] = ("prediction",), keep: Sequence[str] = (), key: str = "id"
     ) -> DataFrame:
-        """The records' `id`, the columns in `keep`, and one column of predictions per setting.
+        """The records' unique `key` as `id`, the columns in `keep`, and one column of predictions per setting.
 
         Linear, support vector and boosted models also take streams.
         """
+        renamed = {alias: sql.name(name) for name, alias in self.aliases.items() if alias not in records.columns}
+        records = columns.assign(records, renamed).withColumn("id", F.col(sql.name(key)))
         if self.bounds.bounds:
             records = self.bounds.apply(cleaning.finite_doubles(records))
         predicted = self.fit.predict(vectorize(records, self.preprocessor, keep=keep))
@@ -110,6 +135,9 @@ def fit_model(records: DataFrame, task: Task, name: str, settings: Sequence[dict
     fit = fitter(task, name, settings)
     folds = fit_folds(records)
     with training_design(records, folds, task, seed) as design:
+        for setting in settings:
+            if reason := objection(name, setting, folds[0].n_rows):
+                raise ValueError(f"Can't fit {name}: {reason}.")
         return Model(name, list(settings), folds[0].preprocessor, fit(design))
 
 
@@ -126,9 +154,9 @@ _SAVED_TYPES = {
         svm.RadialFeatures,
         boosting.BoostedFit,
         boosting.Ensemble,
-        forest.ShallowForestFit,
-        forest.DeepForestFit,
-        forest.Groves,
+        forest.ForestFit,
+        forest.Wave,
+        bagging.Bagging,
         crowns.Crowns,
         trees.Binning,
         knn.NeighbourFit,

@@ -1,115 +1,84 @@
-"""The lower levels of a forest's trees, grown by one task from the rows of one cell."""
+"""Trees as arrays of nodes, and the subtrees that one task grows from the rows of one cell."""
 
-import math
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from tamiz.learning.bagging import Bagging
-from tamiz.learning.trees import MOST_BINS, NO_SPLIT, Binning
+from tamiz.learning.bagging import Bagging, Nodes
+from tamiz.learning.trees import NO_SPLIT, Binning
 
-# Several trees share one array of nodes, roots first. A leaf is its own left and right child.
-NODE = np.dtype([("children", "<i4", 2), ("mean", "<f4"), ("split", "<i4")])
+# Several trees share one array, level by level. The right child follows the left; a leaf is its own left child.
+NODE = np.dtype([("left", "<i4"), ("split", "<i4"), ("vote", "<i4"), ("rows", "<i4")])
 
-# Nodes are split in batches whose histogram has this many entries.
-_HISTOGRAM_ENTRIES = 1 << 18
 
-# Most nodes have only a few rows, and would spend their time on empty bins. So a node of at most so
-# many rows first tries so many grades, and finer ones only if those can't split it.
-_GRADES_BY_ROWS = {20: 8, 100: 32, math.inf: MOST_BINS}
+class Setting(NamedTuple):
+    """A forest of the first `trees` trees, cut at `depth` and at nodes of fewer than `min_rows` rows."""
 
+    trees: int
+    depth: int
+    min_rows: int
 
-class _Frontier(NamedTuple):
-    """The nodes of one level: each has the next `sizes` entries of `row`, with their histogram `amounts`."""
 
-    sizes: np.ndarray
-    row: np.ndarray
-    amounts: np.ndarray
-
-    def only(self, wanted: np.ndarray) -> "_Frontier":
-        kept = np.flatnonzero(wanted.repeat(self.sizes))
-        return _Frontier(self.sizes[wanted], self.row.take(kept), self.amounts.take(kept))
-
-    def by_node(self, merge: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return merge.reduceat(values, self.sizes.cumsum() - self.sizes)
-
-    def children(self, splits: np.ndarray, binning: Binning, rows: np.ndarray) -> "_Frontier":
-        """The left children of all nodes that split, then the right ones."""
-        column, low, span = (table[splits] for table in binning.layout)
-        values = rows.take((column * rows.shape[1]).repeat(self.sizes) + self.row)
-        is_right, is_split = values - low.repeat(self.sizes) > span.repeat(self.sizes), splits != NO_SPLIT
-        order = np.append(np.flatnonzero(is_split.repeat(self.sizes) & ~is_right), np.flatnonzero(is_right))
-        n_right = self.by_node(np.add, is_right)[is_split]
-        sizes = np.append(self.sizes[is_split] - n_right, n_right)
-        return _Frontier(sizes, self.row.take(order), self.amounts.take(order))
+def level_of(nodes: Nodes, splits: np.ndarray, n_before: int, bagging: Bagging) -> np.ndarray:
+    """One level's nodes, which come after `n_before` others and are followed by their children."""
+    level, parents = np.empty(len(splits), NODE), np.flatnonzero(splits != NO_SPLIT)
+    level["split"], level["vote"], level["rows"] = splits, bagging.votes(nodes), np.minimum(nodes.rows, 2**31 - 1)
+    level["left"] = n_before + np.arange(len(splits))
+    level["left"][parents] = n_before + len(splits) + 2 * np.arange(len(parents))
+    return level
 
 
 def grow(
-    rows: np.ndarray, labels: np.ndarray, n_trees: int, depth: int, bagging: Bagging, random: np.random.Generator
+    bagging: Bagging, trees: np.ndarray, paths: np.ndarray, depth: int, ids: np.ndarray, binned: np.ndarray, y: np.ndarray
 ) -> np.ndarray:
-    """Bootstrap trees of binned rows, all grown together one level at a time until their leaves are pure."""
-    weights, origin = np.array([bagging.weights(labels, random) for _ in range(n_trees)]), np.median(labels)
-    tree, row = np.nonzero(weights)
-    amounts = weights[tree, row] * (1 + 1j * (labels[row] - origin))
-    frontier, levels = _Frontier(np.bincount(tree), row, amounts.astype(np.complex64)), []
-    search = _SplitSearch(bagging.binning, rows, partial(bagging.randomize, random))
-    while n_nodes := len(frontier.sizes):
-        label, sums = labels.take(frontier.row), frontier.by_node(np.add, frontier.amounts)
-        lowest, highest = frontier.by_node(np.minimum, label), frontier.by_node(np.maximum, label)
-        splits = search(frontier, (lowest < highest) & (len(levels) < depth))
-
-        level, first, parents = np.empty(n_nodes, NODE), sum(map(len, levels)), np.flatnonzero(splits != NO_SPLIT)
-        level["mean"], level["split"] = np.clip(origin + sums.imag / sums.real, lowest, highest), splits
-        level["children"] = first + np.arange(n_nodes)[:, None]
-        level["children"][parents] = first + n_nodes + np.arange(2 * len(parents)).reshape(2, -1).T
-        levels.append(level)
-        frontier = frontier.children(splits, bagging.binning, rows)
+    """The subtrees under some nodes that all hold the given rows, grown together until their leaves are pure."""
+    labels, samples = bagging.whole_labels(y), np.array([bagging.draws(tree, ids) for tree in trees])
+    nodes, levels = Nodes(trees, paths, samples.sum(axis=1), samples @ labels), []
+    node, row = np.nonzero(samples)
+    draws = samples[node, row]
+    while n_nodes := len(nodes.rows):
+        label, any_label = labels.take(row), np.zeros(n_nodes, np.int64)
+        any_label[node] = label
+        is_open = np.zeros(n_nodes, bool)
+        is_open[node[label != any_label.take(node)]] = len(levels) < depth
+        kept = np.flatnonzero(is_open.take(node))
+        node, row, draws = (is_open.cumsum() - 1).take(node.take(kept)), row.take(kept), draws.take(kept)
+
+        splits, children = np.full(n_nodes, NO_SPLIT), nodes.only(slice(0))
+        if len(kept):
+            tallies = bagging.tallies(binned, row, node, draws, label.take(kept))
+            chosen, children = bagging.split(nodes.only(is_open), tallies)
+            splits[is_open], split = chosen, chosen.take(node)
+            node = (2 * (chosen != NO_SPLIT).cumsum() - 2).take(node) + bagging.binning.goes_right(split, binned, row)
+            if len(children.rows) < 2 * len(chosen):
+                node, row, draws = (values[split != NO_SPLIT] for values in (node, row, draws))
+        levels.append(level_of(nodes, splits, sum(map(len, levels)), bagging))
+        nodes = children
     return np.concatenate(levels)
 
 
-def predict(
-    nodes: np.ndarray, n_trees: int, binning: Binning, rows: np.ndarray, depths: set[int]
-) -> dict[int, np.ndarray]:
-    """For each depth, the predictions of the trees cut off there, with one row per tree."""
-    children, mean, split = (np.ascontiguousarray(nodes[field]) for field in NODE.names)
-    column, low, span = (table.take(split) for table in binning.layout)
-    children, starts = children.astype(np.intp), column * rows.shape[1]
-    node, row = np.divmod(np.arange(n_trees * rows.shape[1]), rows.shape[1])
-    found = {}
-    for depth in range(max(depths) + 1):
-        if depth in depths:
-            found[depth] = mean.take(node).reshape(n_trees, -1)
-        is_right = rows.take(starts.take(node) + row) - low.take(node) > span.take(node)
-        node = children.take(2 * node + is_right)
-    return found
-
-
-class _SplitSearch:
-    """Finds the splits of a frontier's open nodes."""
-
-    def __init__(self, binning: Binning, rows: np.ndarray, randomize: Callable):
-        self.resolutions, self.randomize = [], randomize
-        for most_rows, n_grades in _GRADES_BY_ROWS.items():
-            coarse, divisors, refined = binning.coarsened(n_grades)
-            self.resolutions.append((most_rows, coarse, (rows // divisors).T.copy(), refined))
-
-    def __call__(self, frontier: _Frontier, is_open: np.ndarray) -> np.ndarray:
-        splits = np.full(len(is_open), NO_SPLIT)
-        for most_rows, binning, by_row, refined in self.resolutions:
-            is_due = is_open & (splits == NO_SPLIT) & (frontier.sizes <= most_rows)
-            if is_due.any():
-                splits[is_due] = refined[self._search(binning, by_row, frontier.only(is_due))]
-        return splits
-
-    def _search(self, binning: Binning, by_row: np.ndarray, frontier: _Frontier) -> np.ndarray:
-        splits, start = np.empty(len(frontier.sizes), np.intp), 0
-        batch = max(1, _HISTOGRAM_ENTRIES // len(binning.layout.column))
-        for first in range(0, len(splits), batch):
-            sizes = frontier.sizes[first : first + batch]
-            own, node = slice(start, start + sizes.sum()), np.arange(len(sizes)).repeat(sizes)
-            rows, start = by_row.take(frontier.row[own], axis=0).T, own.stop
-            histogram = binning.histogram(rows, node, len(sizes), frontier.amounts[own])
-            splits[first : first + batch] = binning.best_splits(histogram, self.randomize)
-        return splits
+def walk(nodes: np.ndarray, roots: np.ndarray, binning: Binning, binned: np.ndarray, min_rows: int = 0):
+    """Level after level without end: the node that each row has reached, with one row of them per root."""
+    is_cut = nodes["rows"] < min_rows
+    left, splits = np.where(is_cut, np.arange(len(nodes)), nodes["left"]), np.where(is_cut, NO_SPLIT, nodes["split"])
+    node, row = np.repeat(roots, binned.shape[1]), np.tile(np.arange(binned.shape[1]), len(roots))
+    splits, moving = splits.astype(np.intp), True
+    while True:
+        yield node.reshape(len(roots), -1)
+        if moving := moving and (split := splits.take(node)).any():
+            node = left.take(node) + binning.goes_right(split, binned, row)
+
+
+def total_votes(
+    nodes: np.ndarray, roots: np.ndarray, trees: np.ndarray, settings: Sequence[Setting], binning: Binning, binned: np.ndarray
+) -> np.ndarray:
+    """For each setting and row, the sum of the votes under some roots. A negative depth doesn't reach them."""
+    totals, votes = np.zeros((len(settings), binned.shape[1]), np.int64), nodes["vote"].astype(np.int64)
+    for min_rows in {setting.min_rows for setting in settings}:
+        depths = range(max(setting.depth for setting in settings) + 1)
+        for depth, reached in zip(depths, walk(nodes, roots, binning, binned, min_rows)):
+            for total, setting in zip(totals, settings):
+                if (setting.depth, setting.min_rows) == (depth, min_rows):
+                    total += votes.take(reached[trees < setting.trees]).sum(axis=0)
+    return totals

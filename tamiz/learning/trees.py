@@ -1,40 +1,76 @@
-"""What forests and boosting share: binned features, histograms and the choice of a split.
+"""What forests and boosting share: features cut into bins, and splits.
 
-The bins of all columns are numbered in one sequence, and a split is simply the number of a bin:
-"up to this bin" for a numeric column and "this category" for another. A complete tree is an array
-of splits in which node i has the children 2i + 1 and 2i + 2. A histogram entry is a complex number,
-weight + i * weighted label, so that one addition sums both. A numeric column's bins, counted within
-that column, are its grades.
+A binned column is a byte per row, its grade. A number's grade counts the edges below it; a bundle of one-hot
+entries has the grade of its category, from 1. All possible splits are numbered in one sequence: "up to this
+grade" for a number and "this category" for a bundle.
+
+Both learners add up only whole numbers, which is exact in any order. So the trees don't depend on how the rows
+are divided among tasks.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tamiz.learning.design import Design
-from tamiz.operators.blocks import Blocks
+from tamiz.operators.blocks import Block, Blocks
 
-# Bin 0 holds no rows; as a split it sends all of them left.
+# As a split, it sends all rows left.
 NO_SPLIT = 0
 
-# A column's bin is stored as one byte.
+# A column's grade is stored as one byte.
 MOST_BINS = 255
 
-_EDGE_SAMPLE = 10_000
+# Edges are placed from counts of all values, rounded to this many leading bits of their distance from the median.
+_COUNTED_BITS = 10
+
+# An edge lies just off the middle of two values, so that a value between them isn't left to rounding.
+_EDGE_PLACE = 0.500001
 
 
 class Layout(NamedTuple):
-    """For each bin as a split: its column, and the values from `low` to `low + span` that go left."""
+    """For each split: its column, and the grades from `low` to `low + span` that go left."""
 
     column: np.ndarray
     low: np.ndarray
     span: np.ndarray
 
 
+class Buckets(NamedTuple):
+    """Narrow ranges of one number in ascending order: how many values each holds, its least and its greatest."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, values: np.ndarray, median: float) -> "Buckets":
+        values = np.sort(values)
+        bits = np.abs(values - median).view(np.int64) >> (52 - _COUNTED_BITS)
+        return cls(np.where(values < median, -bits, bits), np.ones(len(values), np.int64), values, values)._pooled()
+
+    def merged(self, other: "Buckets") -> "Buckets":
+        order = np.append(self.keys, other.keys).argsort(kind="stable")
+        return Buckets(*(np.append(mine, theirs)[order] for mine, theirs in zip(self, other)))._pooled()
+
+    def edges(self, n_bins: int) -> np.ndarray:
+        """Between all buckets if they are few, else at the quantiles."""
+        before, seen = np.arange(len(self.keys) - 1), self.counts.cumsum()
+        if len(self.keys) > n_bins:
+            quantiles = seen.searchsorted(np.arange(1, n_bins) * seen[-1] // n_bins, "right")
+            before = np.unique(np.minimum(quantiles, len(self.keys) - 2))
+        gaps = self.lows[before + 1] - self.highs[before]
+        return self.highs[before] + _EDGE_PLACE * gaps
+
+    def _pooled(self) -> "Buckets":
+        starts = np.flatnonzero(np.append(True, self.keys[1:] != self.keys[:-1]))
+        merges = (np.minimum, np.add, np.minimum, np.maximum)
+        return Buckets(*(merge.reduceat(values, starts) for merge, values in zip(merges, self)))
+
+
 @dataclass(frozen=True)
 class Binning:
     """Turns feature vectors into bytes: numbers by their `edges`, and each bundle of one-hot entries into one."""
@@ -43,131 +79,77 @@ class Binning:
     bundles: list[int]
 
     @classmethod
-    def of(cls, sample: np.ndarray, category_counts: list[int], n_bins: int) -> "Binning":
-        """Edges lie between a number's values if they are few, else at its quantiles."""
-        edges = []
-        for values in np.sort(sample.T[: sample.shape[1] - sum(category_counts)]):
-            distinct = np.unique(values)
-            before = np.arange(len(distinct) - 1)
-            if len(distinct) > n_bins:
-                quantiles = values[np.arange(1, n_bins) * len(values) // n_bins]
-                before = np.unique(np.minimum(np.searchsorted(distinct, quantiles), len(distinct) - 2))
-            edges.append((distinct[before] + distinct[before + 1]) / 2 if len(before) else distinct + 0.5)
+    def of(cls, numbers: list[Buckets], category_counts: list[int]) -> "Binning":
         bundles = [min(MOST_BINS, n - done) for n in category_counts for done in range(0, n, MOST_BINS)]
-        return cls(edges, bundles)
+        return cls([buckets.edges(MOST_BINS) for buckets in numbers], bundles)
 
     def __call__(self, x: np.ndarray) -> np.ndarray:
-        """The bytes, with one row per column."""
+        """The grades, with one row per column."""
         rows = [np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T)]
         for size, end in zip(self.bundles, len(self.edges) + np.cumsum(self.bundles)):
             rows.append(x[:, end - size : end] @ np.arange(1.0, size + 1))
         return np.array(rows).astype(np.uint8)
 
     @cached_property
-    def _n_grades(self) -> int:
-        return max(map(len, self.edges), default=0) + 1
+    def n_grades(self) -> list[int]:
+        return [len(edges) + 1 for edges in self.edges] + [size + 1 for size in self.bundles]
 
     @cached_property
-    def _bundle_starts(self) -> np.ndarray:
-        """Each bundle's first bin, which is for rows that have none of its categories, and the end of the last."""
-        return 1 + self._n_grades * len(self.edges) + np.cumsum([0, *(size + 1 for size in self.bundles)])
+    def first_splits(self) -> np.ndarray:
+        """The split at grade 0 of each column, and then the number of all splits."""
+        return np.cumsum([NO_SPLIT + 1, *self.n_grades])
 
     @cached_property
     def layout(self) -> Layout:
-        """The numeric columns' bins are interleaved, so that one sweep accumulates all of them."""
-        bins = [(0, 0, MOST_BINS)]
-        bins += [(column, 0, grade) for grade in range(self._n_grades) for column in range(len(self.edges))]
-        for column, size in enumerate(self.bundles, start=len(self.edges)):
-            bins += [(column, value, 0) for value in range(size + 1)]
-        return Layout(*map(np.array, zip(*bins), (np.intp, np.uint8, np.uint8)))
-
-    def coarsened(self, n_grades: int) -> tuple["Binning", np.ndarray, np.ndarray]:
-        """A binning with fewer grades, what each column's bytes are divided by for it, and its splits in this one."""
-        steps = [len(edges) // n_grades + 1 for edges in self.edges] + [1] * len(self.bundles)
-        coarse = Binning([edges[step - 1 :: step] for edges, step in zip(self.edges, steps)], self.bundles)
-        numbers = np.arange(len(self.edges))
-        grades = np.outer(np.arange(1, coarse._n_grades + 1), np.take(steps, numbers)) - 1
-        graded = 1 + grades * len(numbers) + numbers
-        splits = np.concatenate([[NO_SPLIT], graded.ravel(), np.arange(*self._bundle_starts[[0, -1]])])
-        return coarse, np.array(steps, np.uint8)[:, None], splits
-
-    def histogram(self, rows: np.ndarray, node: np.ndarray, n_nodes: int, amounts: np.ndarray) -> np.ndarray:
-        """The sums of the rows' complex amounts by bin and node."""
-        n_numbers, node, amounts = len(self.edges), np.asarray(node, np.intp), np.asarray(amounts, np.complex64)
-        sums = np.zeros((self._bundle_starts[-1], n_nodes), np.complex64)
-        for column, (first, values) in enumerate(zip([*range(1, n_numbers + 1), *self._bundle_starts], rows)):
-            stride = np.intp(n_nodes * n_numbers if column < n_numbers else n_nodes)
-            np.add.at(sums[first:].ravel(), values * stride + node, amounts)
-        return sums
-
-    def best_splits(self, histogram: np.ndarray, randomize: Callable | None = None) -> np.ndarray:
-        """Each node's split with the greatest drop in squared error, which for 0/1 labels is the Gini criterion.
-
-        `randomize` may alter the gains, which have one row per entry of the feature vector.
-        """
-        n_numbers, starts, each = len(self.edges), self._bundle_starts, np.arange(histogram.shape[1])
-        up_to = histogram[1 : starts[0]].reshape(self._n_grades, -1).copy()
-        for previous, grade in pairwise(up_to):
-            grade += previous
-        by_grade = _gains(up_to, up_to[-1])
-        indicators = np.flatnonzero(self.layout.low)
-        wholes = np.add.reduceat(histogram, starts[:-1]).repeat(self.bundles, axis=0)
-        gain = np.vstack([by_grade.max(axis=0).reshape(n_numbers, len(each)), _gains(histogram[indicators], wholes)])
-
-        feature = (randomize(gain) if randomize else gain).argmax(axis=0)
-        splits = np.append(np.arange(1, n_numbers + 1), indicators)[feature]
-        # Empty bins give equal gains; the cut goes in the middle of them.
-        graded = np.flatnonzero(feature < n_numbers)
-        is_best = by_grade.take(feature[graded] * len(each) + graded, axis=1) == gain[feature[graded], graded]
-        first = is_best.argmax(axis=0)
-        last = (~is_best & (np.arange(len(is_best))[:, None] > first)).argmax(axis=0) - 1
-        splits[graded] += n_numbers * ((first + last) // 2)
-        return np.where(gain[feature, each] > 0, splits, NO_SPLIT).astype(np.int32)
-
-    def goes_right(self, splits: np.ndarray, rows: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """For each of the binned rows, whether the split of its node sends it right."""
-        column, low, span = (table[splits] for table in self.layout)
-        values = rows.take((column * len(node)).take(node) + np.arange(len(node)))
-        return values - low.take(node) > span.take(node)
-
-    def step(self, tree: np.ndarray, level: int, rows: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Move all rows from their `place` within one level of a complete tree to that within the next."""
-        splits, layout = tree[level_nodes(level)], self.layout
-        if len(splits) > 16:
-            return 2 * place + self.goes_right(splits, rows, place.astype(np.intp))
-        # For a few nodes, comparing whole columns is several times faster than a lookup per row.
-        right = np.zeros(len(place), bool)
-        for node, split in enumerate(splits):
-            right |= (rows[layout.column[split]] - layout.low[split] > layout.span[split]) & (place == node)
-        return 2 * place + right
-
-    def descend(self, tree: np.ndarray, rows: np.ndarray, levels: int | None = None) -> np.ndarray:
-        """Each row's place among a complete tree's leaves, or among its nodes after `levels` splits."""
-        levels = len(tree).bit_length() if levels is None else levels
-        place = np.zeros(rows.shape[1], np.min_scalar_type(2**levels - 1))
-        for level in range(levels):
-            place = self.step(tree, level, rows, place)
-        return place
-
-
-def level_nodes(level: int) -> slice:
-    return slice(2**level - 1, 2 ** (level + 1) - 1)
-
-
-def fit_binnings(design: Design, n_bins: int = MOST_BINS) -> list[Binning]:
-    counts = ([len(values) for _, values in fold.preprocessor.categories.values()] for fold in design.folds)
-    return [Binning.of(sample, own, n_bins) for sample, own in zip(design.sample(_EDGE_SAMPLE), counts)]
+        splits = [(0, 0, MOST_BINS)]
+        for column, n_grades in enumerate(self.n_grades):
+            is_number = column < len(self.edges)
+            splits += [(column, 0, grade) if is_number else (column, grade, 0) for grade in range(n_grades)]
+        return Layout(*map(np.array, zip(*splits), (np.intp, np.uint8, np.uint8)))
+
+    def goes_right(self, splits: np.ndarray, binned: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Whether each of the splits sends its row to the right."""
+        column, low, span = self.layout
+        grades = binned.take((column * binned.shape[1]).take(splits) + row)
+        return grades - low.take(splits) > span.take(splits)
+
+
+def fit_binnings(design: Design) -> list[Binning]:
+    """Each fold's binning, from one pass over all its rows."""
+    medians = [fold.preprocessor.scaled_medians() for fold in design.folds]
+
+    def count(block: Block) -> dict:
+        numbers = enumerate(zip(block.x.T, medians[block.fold]))
+        return {(block.fold, column): Buckets.of(values, median) for column, (values, median) in numbers}
+
+    counted = design.blocks.reduce(count, Buckets.merged)
+    return [
+        Binning.of(
+            [counted[number, column] for column in range(len(medians[number]))],
+            [len(values) for _, values in fold.preprocessor.categories.values()],
+        )
+        for number, fold in enumerate(design.folds)
+    ]
 
 
 def binned_blocks(design: Design, binnings: list[Binning]) -> Blocks:
     return design.blocks.map(lambda block: block._replace(x=binnings[block.fold](block.x)))
 
 
-def _gains(left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """The drop in squared error, per unit of the node's weight, from parting `left` from the rest of `whole`."""
-    weight, total = left.real.copy(), whole.real.copy()
-    excess = left.imag - weight * (whole.imag / np.maximum(total, 1e-9))
-    weight *= total - weight
-    excess *= excess
-    excess *= weight > 0
-    return excess / (weight + 1e-9)
+def joined_blocks(blocks: list[Block]) -> Block:
+    """Binned blocks of one fold as one."""
+    _, ids, binned, labels, _ = zip(*blocks)
+    return Block(blocks[0].fold, np.concatenate(ids), np.hstack(binned), np.concatenate(labels))
+
+
+def split_gains(left_weight: np.ndarray, left_total: np.ndarray, weight: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """The drop in squared error, per unit of a node's weight, from parting a non-empty left side from the rest.
+
+    For 0/1 labels it is the Gini criterion. It is exactly 0 if the left side is the whole node.
+    """
+    gain = left_total / left_weight
+    gain -= mean
+    gain *= gain
+    gain *= left_weight
+    gain /= weight - left_weight + 1e-9
+    return gain

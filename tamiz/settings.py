@@ -39,12 +39,13 @@ class Screening:
 
 @dataclass(frozen=True)
 class Search:
-    """A cross-validated model search."""
+    """A cross-validated model search. Settings are numbered by their parameters in alphabetical or listed order."""
 
     target: str
     grids: dict[str, dict[str, list]]
     folds: int = 5
     ignored_columns: tuple[str, ...] = ("record_id", "clinic_id", "visit_date", "notas")
+    as_listed: bool = False
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,17 @@
 """The learners on planted data, including the layouts that only large tables get by default."""
 
+from itertools import islice, pairwise
+
 import numpy as np
 import pandas as pd
 import pytest
 from pytest import approx
 
-from tamiz.learning import design, forest
-from tamiz.learning.design import Task, fit_folds, vectorize
+from tamiz.learning import boosting, design, forest, subtrees
+from tamiz.learning.design import Task, fit_folds, held_out_rows, training_design, vectorize
 from tamiz.learning.model import fit_model
 from tamiz.learning.search import grid_settings
-from tamiz.learning.trees import Binning
+from tamiz.learning.trees import NO_SPLIT, Binning, Buckets
 from tamiz.operators.blocks import Blocks
 from tamiz.runtime import materialize, small_table
 from tests.brute_force import within_squares
@@ -91,6 +93,7 @@ def test_unknown_families_and_parameters_are_refused(planted, family, setting):
 def test_losing_the_cached_blocks_after_every_pass_changes_nothing(
     planted, small_tasks, tmp_path, monkeypatch, family, setting
 ):
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 500)
     cached = _held_out(planted, Task.REGRESSION, family, setting, tmp_path)
     monkeypatch.setattr(Blocks, "__enter__", lambda blocks: blocks)
     assert _held_out(planted, Task.REGRESSION, family, setting, tmp_path).equals(cached)
@@ -101,23 +104,105 @@ def test_boosted_leaves_are_the_mean_residuals_of_all_rows(planted, small_tasks)
     rows, ((ensemble,),) = keyed(vectorize(planted, model.preprocessor), "id"), model.fit.ensembles
     binned, residual = ensemble.binning(np.vstack(rows.x)), rows.label - rows.label.mean()
     for tree, values in zip(ensemble.splits, ensemble.values):
-        leaf = ensemble.binning.descend(tree, binned)
+        leaf = boosting.descend(ensemble.binning, tree, binned)
         assert values[leaf] == approx(0.3 * residual.groupby(leaf).transform("mean").to_numpy(), abs=1e-6)
         residual -= values[leaf]
 
 
+def _least_error(binning: Binning, binned: np.ndarray, labels: np.ndarray) -> float:
+    """The squared error left by the best of all thresholds and categories."""
+    best = 0.0
+    for column, grades in enumerate(binned):
+        sums = pd.Series(labels - labels.mean()).groupby(grades).agg(["size", "sum"])
+        n, total = (sums.cumsum() if column < len(binning.edges) else sums).to_numpy().T
+        best = max([best, *(total**2 / n + total**2 / np.maximum(len(labels) - n, 1))])
+    return ((labels - labels.mean()) ** 2).sum() - best
+
+
 def test_a_split_is_the_best_of_all_thresholds_and_categories():
     random = np.random.default_rng(4)
     x = np.column_stack([random.integers(20, size=(600, 2)), np.eye(3)[random.integers(3, size=600)]])
-    labels, node = random.normal(size=600), random.integers(25, size=600)
-    binning = Binning.of(x, [3], 64)
-    splits = binning.best_splits(binning.histogram(binning(x), node, 25, 1 + 1j * labels))
-    chosen = binning.goes_right(splits, binning(x), node)
+    labels, node = random.integers(1000, size=600), random.integers(25, size=600)
+    binning = Binning.of([Buckets.of(values, 10) for values in x.T[:2]], [3])
+    bagging, rows = forest.Bagging(binning, 1, 0, 1000, 1000, None), np.arange(600)
+    nodes = bagging.roots(np.arange(25), np.bincount(node), np.bincount(node, labels).astype(int))
+    splits, _ = bagging.split(nodes, bagging.tallies(binning(x), rows, node, np.ones(600, int), labels))
+    chosen = binning.goes_right(splits[node], binning(x), rows)
     for own in (node == number for number in range(25)):
         errors = [within_squares(labels[own, None], values > cut) for values in x[own].T for cut in values]
         assert within_squares(labels[own, None], chosen[own]) == approx(min(errors))
 
 
+def test_each_boosted_split_is_the_best_over_all_blocks(planted, small_tasks, monkeypatch):
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 500)
+    model = fit_model(planted, Task.REGRESSION, "gb", [{"trees": 6, "depth": 3, "rate": 0.5}], seed=1)
+    rows, ((ensemble,),) = keyed(vectorize(planted, model.preprocessor), "id"), model.fit.ensembles
+    binning, binned = ensemble.binning, ensemble.binning(np.vstack(rows.x))
+    for number, tree in enumerate(ensemble.splits):
+        residual = rows.label.to_numpy() - ensemble.predict(binned, number)
+        for level in range(3):
+            child = boosting.descend(binning, tree[: 2 ** (level + 1) - 1], binned)
+            for own in (child // 2 == node for node in np.unique(child // 2)):
+                least = _least_error(binning, binned[:, own], residual[own])
+                assert within_squares(residual[own, None], child[own]) == approx(least)
+
+
+@pytest.mark.parametrize("task", Task)
+@pytest.mark.parametrize(
+    ("family", "setting"),
+    [
+        ("gb", {"trees": 9, "depth": 2, "rate": 0.3}),
+        ("rf", {"trees": 6, "depth": 6}),
+        ("rf", {"trees": 6, "depth": None, "min_rows": 5}),
+    ],
+)
+def test_the_layout_of_the_work_does_not_change_the_trees(planted, tmp_path, monkeypatch, task, family, setting):
+    records = planted.withColumn("label", (planted.label > 2).cast("int")) if task is Task.CLASSIFICATION else planted
+    together = _held_out(records, task, family, setting, tmp_path)
+    monkeypatch.setattr(design, "MOST_PER_TASK", 1300)
+    monkeypatch.setattr(forest, "CELL_ROWS", 900)
+    monkeypatch.setattr(forest, "WAVE_CELLS", 4)
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 900)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CACHE", 7)
+    assert _held_out(records, task, family, setting, tmp_path).equals(together)
+
+
+def test_a_searched_forest_has_distinct_trees_and_is_the_forest_that_is_refitted(planted, monkeypatch):
+    monkeypatch.setattr(forest, "CELL_ROWS", 1500)
+    records = planted.selectExpr("*", "int(id % 2) AS held_out_in")
+    folds, settings = fit_folds(records, 2), [{"trees": 30, "depth": 8}, {"trees": 30, "depth": None}]
+    with training_design(records, folds, Task.REGRESSION, 1) as both:
+        searched = forest.fit_forest(both, settings)
+        found = keyed(searched.predict(held_out_rows(records, folds)).where("fold = 0"), "id")
+    refitted = fit_model(records.where("id % 2 = 1"), Task.REGRESSION, "rf", settings[:1], seed=1)
+    assert keyed(refitted.predict(records.where("id % 2 = 0"))).prediction.tolist() == [p[0] for p in found.predictions]
+
+    (bagging,), (crowns,) = refitted.fit.waves[0].baggings, refitted.fit.waves[0].crowns
+    binned = bagging.binning(np.vstack(keyed(vectorize(planted, refitted.preprocessor), "id").x))
+    partitions = {pd.factorize(crowns.leaves(root, bagging, binned))[0].tobytes() for root in range(30)}
+    assert len(partitions) == 30
+
+
+def test_small_nodes_get_the_best_split_too():
+    random = np.random.default_rng(2)
+    x, labels, ids = random.normal(size=(400, 3)), random.random(400), np.arange(400)
+    binning = Binning.of([Buckets.of(values, 0) for values in x.T], [])
+    bagging, binned = forest.Bagging(binning, 1, 0, 1, 2**28 - 1, None), binning(x)
+    nodes = subtrees.grow(bagging, np.array([0]), np.array([7]), 30, ids, binned, labels)
+    sample = ids.repeat(bagging.draws(0, ids))
+    binned, labels = binned[:, sample].copy(), labels[sample]
+    for (parent,), (child,) in pairwise(islice(subtrees.walk(nodes, np.array([0]), binning, binned), 9)):
+        for own in (parent == node for node in np.unique(parent) if nodes["split"][node] != NO_SPLIT):
+            least = _least_error(binning, binned[:, own], labels[own])
+            assert within_squares(labels[own, None], child[own]) == approx(least, abs=1e-6)
+
+
+def test_a_value_of_one_row_in_thousands_gets_its_own_bin(spark):
+    records = spark.range(40_000).selectExpr("id", "double(id = 7) AS label", "IF(id = 7, 0.5D, id % 2) AS dose")
+    model = fit_model(records, Task.REGRESSION, "gb", [{"trees": 3, "depth": 2, "rate": 1.0}], seed=1)
+    assert keyed(model.predict(records.where("id IN (6, 7, 9)"))).prediction.tolist() == approx([0, 1, 0], abs=1e-6)
+
+
 def test_a_grid_varies_its_last_parameter_fastest():
     assert grid_settings({}) == [{}]
     settings = grid_settings({"b": [1, 2], "a": [3, 4]})
