@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tamiz.functions import sql, vectors
 from tamiz.llm import texts
-from tamiz.llm.joins import boxed, salted_join, unboxed
+from tamiz.llm.joins import aside, restored, salted_join, set_aside
 from tamiz.llm.texts import TEXT, byte_strings, cut_bytes, flat_bytes, flat_values, map_texts
 from tamiz.llm.tokenizer import Encoder, Vocabulary, word_boundaries
 from tamiz.runtime import stage
@@ -73,15 +73,15 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     a character give U+FFFD.
     """
     vocabulary = Vocabulary.broadcast(encoded.sparkSession, tokenizer_file)
+    rows, ids = set_aside(encoded), aside(encoded, "ids")
 
     def spell(batches):
         for batch in batches:
-            lists = batch["original"].field("ids")
+            lists = batch[ids]
             for start, end in texts.bounded_runs(lists.offsets.to_numpy(), texts.SLICE_BYTES // 4):
                 yield batch[start:end].append_column("text", vocabulary.value.decode(lists[start:end]))
 
-    rows = boxed(encoded)
-    return unboxed(vectors.map_batches(rows, spell, vectors.extended(rows, "text string")), text="text")
+    return restored(vectors.map_batches(rows, spell, vectors.extended(rows, "text string")), encoded, text="text")
 
 
 def split_chunks(column: pa.Array, chunk_bytes: int) -> tuple[pa.Array, np.ndarray]:

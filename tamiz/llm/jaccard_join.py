@@ -52,7 +52,7 @@ class JaccardJoin:
         n_bands, n_rows = choose_bands(threshold, recall, max_hashes)
         rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL").selectExpr(ROW, TEXT)
         sketched = map_texts(
-            rows, lambda texts: _sketch(texts, n, n_bands, n_rows), "digest binary, size bigint, buckets array<bigint>"
+            rows, lambda texts: sketch(texts, n, n_bands, n_rows), "digest binary, size bigint, buckets array<bigint>"
         )
         chosen = sql.columns(sketch="min_by(struct(row, digest, size, buckets), row.content)")
         sketches = stage(sketched.groupBy("row.doc_id").agg(*chosen).select("doc_id", "sketch.*"))
@@ -141,7 +141,7 @@ def _packed_sets(texts: pa.Array, n: int) -> pa.Array:
     return pa.array([ngrams.tobytes() for ngrams in _ngram_sets(texts, n)], pa.binary())
 
 
-def _sketch(texts: pa.Array, n: int, n_bands: int, n_rows: int) -> list:
+def sketch(texts: pa.Array, n: int, n_bands: int, n_rows: int) -> list:
     """A digest of each text's n-gram set, the set's size, and a hash of each band of its signature."""
     sets = _ngram_sets(texts, n)
     sizes = np.array([len(ngrams) for ngrams in sets])

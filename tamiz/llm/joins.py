@@ -28,18 +28,22 @@ def salted_join(
     return dealt.join(copied.hint("merge"), [key, "_salt"]).drop("_salt", "_salts")
 
 
-def boxed(docs: DataFrame, *expressions: str) -> DataFrame:
-    """Each row as one struct, `original`, beside some expressions, so that no working name can clash with it."""
-    return docs.selectExpr("struct(*) AS original", *expressions)
+def set_aside(docs: DataFrame, *expressions: str) -> DataFrame:
+    """Some expressions beside all columns, which go by their position so that no working name can clash with them."""
+    return docs.selectExpr(*(f"{sql.name(name)} AS {aside(docs, name)}" for name in docs.columns), *expressions)
 
 
-def unboxed(frame: DataFrame, **results: str) -> DataFrame:
-    """The columns in `original` and then `results`, which take the place of columns of the same name."""
-    originals = {name: f"original.{sql.name(name)}" for name in frame.schema["original"].dataType.names}
-    columns = {name.lower() if name.lower() in results else name: value for name, value in originals.items()}
-    return frame.select(*sql.columns(**(columns | results)))
+def aside(docs: DataFrame, name: str) -> str:
+    """What `set_aside` calls a column."""
+    return f"_{[column.lower() for column in docs.columns].index(name.lower())}"
+
+
+def restored(frame: DataFrame, docs: DataFrame, **results: str) -> DataFrame:
+    """The columns of `docs` that were set aside and then `results`, which replace columns of the same name."""
+    originals = {name.lower() if name.lower() in results else name: aside(docs, name) for name in docs.columns}
+    return frame.select(*sql.columns(**(originals | results)))
 
 
 def without(docs: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """The rows whose `key`, a named expression, isn't in the one column of `unwanted`."""
-    return unboxed(boxed(docs, key).join(sized(unwanted.distinct()), unwanted.columns, "anti"))
+    return restored(set_aside(docs, key).join(sized(unwanted.distinct()), unwanted.columns, "anti"), docs)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.functions import sql, vectors
 from tamiz.llm.cuckoo import CuckooFilter
-from tamiz.llm.joins import boxed, salted_join, unboxed
+from tamiz.llm.joins import aside, restored, salted_join, set_aside
 from tamiz.llm.texts import ROW, TEXT, byte_strings, slices
 from tamiz.runtime import ship_package, sized, small_table, stage
 from tamiz.sources import files
@@ -145,12 +145,13 @@ class LineIndex:
         repeats = salted_join(self._probe(lines), self.counts.where("n_docs > 1"), "key", "n_docs", "row")
         losses = repeats.where("row.doc_id != owner").dropDuplicates(["row", "key"]).groupBy("row")
         losses = losses.agg(*sql.columns(dropped="flatten(collect_list(line_numbers))"))
-        rows = boxed(docs, ROW).join(losses.hint("merge"), "row", "left")
-        split = rows.selectExpr("original", "dropped", "split(nvl(original.text, ''), '\\n') AS lines")
+        rows, text = set_aside(docs, ROW).join(losses.hint("merge"), "row", "left"), aside(docs, "text")
+        split = rows.selectExpr("*", f"split(nvl({text}, ''), '\\n') AS lines")
         kept = "array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i]), '\\n')"
-        return unboxed(
+        return restored(
             split,
-            text=f"IF(dropped IS NULL, original.text, {kept})",
+            docs,
+            text=f"IF(dropped IS NULL, {text}, {kept})",
             n_lines="bigint(size(lines))",
             n_dropped="bigint(nvl(array_size(dropped), 0))",
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tamiz import runtime
 from tamiz.functions import sql
-from tamiz.llm.joins import boxed, salted_join, unboxed
+from tamiz.llm.joins import restored, salted_join, set_aside
 
 # A document's copies are listed in lots of this many, so that no array grows with a rate.
 _LOT = 4096
@@ -31,7 +31,7 @@ def mix_sources(
     """
     rates = runtime.materialize(repetition_rates(docs, weights, temperature, epochs, size))
     rates = rates.selectExpr("struct(source) AS origin", "n_docs", "rate")
-    rows = boxed(docs, "struct(source) AS origin", f"xxhash64({seed}L, doc_id, text) AS draw")
+    rows = set_aside(docs, "struct(source) AS origin", f"xxhash64({seed}L, doc_id, text) AS draw")
     if rates.count() <= runtime.BROADCAST_ROWS:
         rated = rows.join(rates.hint("broadcast"), "origin")
     else:
@@ -39,11 +39,11 @@ def mix_sources(
 
     uniform = f"(shiftrightunsigned(draw, 12) + 0.5D) / {2**52}"
     copies = (
-        rated.selectExpr("original", "draw", f"{poisson_quantile('rate', uniform)} AS n")
+        rated.selectExpr("*", f"{poisson_quantile('rate', uniform)} AS n")
         .selectExpr("*", f"explode(IF(n > 0, sequence(0, n - 1, {_LOT}), NULL)) AS lot")
-        .selectExpr("original", "draw", f"explode(sequence(lot, least(lot + {_LOT}, n) - 1)) AS copy")
+        .selectExpr("*", f"explode(sequence(lot, least(lot + {_LOT}, n) - 1)) AS copy")
     )
-    return unboxed(copies, copy="copy", shuffle_key="xxhash64(draw, copy)").orderBy("shuffle_key", "doc_id", "copy")
+    return restored(copies, docs, copy="copy", shuffle_key="xxhash64(draw, copy)").orderBy("shuffle_key", "doc_id", "copy")
 
 
 def repetition_rates(

@@ -37,8 +37,8 @@ class Limits:
     """The distances that long texts may reach, the multiple of chance added to them, and the least lengths judged."""
 
     char_distance: float = 0.2
-    word_distance: float = 0.27
-    chance_factor: float = 2.0
+    word_distance: float = 0.22
+    chance_factor: float = 1.8
     min_chars: int = 150
     min_words: int = 60
 
