@@ -5,6 +5,14 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+# Cutting a 0/1 axis leaves a whole unit between the sides, where a measurement leaves none. So its variance
+# counts this many times, and points are parted by their categories before their measurements.
+_INDICATOR_WEIGHT = 16
+
+
+def indicator_axes(points: np.ndarray) -> np.ndarray:
+    return ((points == 0) | (points == 1)).all(axis=0)
+
 
 @dataclass(frozen=True)
 class KDTree:
@@ -19,13 +27,13 @@ class KDTree:
     @classmethod
     def build(cls, points: np.ndarray, leaf_size: int) -> "KDTree":
         """Halve along the axis of greatest spread. Equal points always share a leaf."""
-        nodes, members = [], [points]
+        nodes, members, weights = [], [points], np.where(indicator_axes(points), _INDICATOR_WEIGHT, 1)
         for node, own in enumerate(members):
             low, high = own.min(axis=0), own.max(axis=0)
             if len(own) <= leaf_size or (low == high).all():
                 nodes.append((0, np.inf, node, low, high))
                 continue
-            axis = np.where(low < high, own.var(axis=0), -1).argmax()
+            axis = np.where(low < high, weights * own.var(axis=0), -1).argmax()
             values = np.sort(own[:, axis])
             steps = np.flatnonzero(values[:-1] < values[1:])
             step = steps[np.abs(2 * (steps + 1) - len(own)).argmin()]
@@ -54,6 +62,15 @@ class KDTree:
             high[left, self.axis[node]] = low[left + 1, self.axis[node]] = self.cut[node]
         return replace(self, low=low, high=high)
 
+    def around(self, low: np.ndarray, high: np.ndarray) -> "KDTree":
+        """The same tree with the given boxes for its leaves, and the least that hold them for the other nodes."""
+        lows, highs = np.empty_like(self.low), np.empty_like(self.high)
+        lows[self.leaves], highs[self.leaves] = low, high
+        for node in self._inner_nodes()[::-1]:
+            children = slice(self.left[node], self.left[node] + 2)
+            lows[node], highs[node] = lows[children].min(axis=0), highs[children].max(axis=0)
+        return replace(self, low=lows, high=highs)
+
     def home(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
         node, each = np.zeros(len(rows), np.intp), np.arange(len(rows))

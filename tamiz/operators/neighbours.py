@@ -40,6 +40,7 @@ def nearest_neighbours(queries: DataFrame, points: DataFrame, k: int, thoroughne
     members = index.with_home(_first_copies(points, k))
     if index.is_cut:
         members = materialize(members)
+        index = index.tightened(members) if index.has_categories else index
 
     def at_home(own: pa.Table, visiting: pa.Table) -> pa.Table:
         x = vectors.to_matrix(visiting["x"])

@@ -2,14 +2,14 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import sql, vectors
-from tamiz.functions.kdtree import KDTree
+from tamiz.functions.kdtree import KDTree, indicator_axes
 from tamiz.operators.splitting import uniform
 from tamiz.runtime import task_count
 
@@ -39,6 +39,7 @@ class CellIndex:
     trees: dict[int, KDTree]
     parts: int
     n_points: int
+    has_categories: bool
 
     @classmethod
     def of(cls, points: DataFrame) -> "CellIndex":
@@ -46,7 +47,7 @@ class CellIndex:
         folds = sorted(points.groupBy("fold").agg(*sql.columns(n="count(*)", width="max(size(x))")).collect())
         n_points = sum(n for _, n, _ in folds)
         trees = {fold: KDTree.build(np.zeros((1, width)), 1) for fold, _, width in folds}
-        leaves, shares = {}, {}
+        leaves, shares, has_categories = {}, {}, False
         for fold, n, _ in folds:
             wanted = task_count(points.sparkSession, n, FEWEST_PER_CELL * len(folds), MOST_PER_CELL)
             leaves[fold] = min(wanted, math.ceil(MOST_LEAVES * n / n_points))
@@ -55,12 +56,25 @@ class CellIndex:
         if shares:
             sample = points.where(f"{uniform('id', 0)} < {sql.lookup('fold', shares)}").select("fold", "id", "x")
             sample = sample.toArrow().sort_by("id")
+            has_categories = bool(indicator_axes(vectors.to_matrix(sample["x"])).any())
             for fold, rows in vectors.positions_by_value(sample["fold"].to_numpy()):
                 # Halving stops up to twice below the leaf size, so that is set above the wanted mean.
                 leaf_size = math.ceil(1.4 * len(rows) / leaves[fold])
                 trees[fold] = KDTree.build(vectors.to_matrix(sample["x"].take(rows)), leaf_size)
         parts = max(1, math.ceil(n_points / (MOST_LEAVES * LARGEST_CELL)))
-        return cls({fold: tree.covering_space() for fold, tree in trees.items()}, parts, n_points)
+        return cls({fold: tree.covering_space() for fold, tree in trees.items()}, parts, n_points, has_categories)
+
+    def tightened(self, members: DataFrame) -> "CellIndex":
+        """With each cell's box shrunk to its `members`, so that a category which a cell lacks adds to its distance."""
+        values = members.selectExpr("fold", f"cell DIV {self.parts} AS leaf", "posexplode(x) AS (axis, value)")
+        ends = values.groupBy("fold", "leaf", "axis").agg(*sql.columns(low="min(value)", high="max(value)")).toArrow()
+        trees = {}
+        for fold, rows in vectors.positions_by_value(ends["fold"].to_numpy()):
+            tree, (_, leaf, axis, *found) = self.trees[fold], (column.to_numpy() for column in ends.take(rows))
+            boxes = np.array([tree.low[tree.leaves], tree.high[tree.leaves]])
+            boxes[:, leaf - self._first_cells(fold, tree.leaves[0]) // self.parts, axis] = found
+            trees[fold] = tree.around(*boxes)
+        return replace(self, trees=trees)
 
     @property
     def n_cells(self) -> int:

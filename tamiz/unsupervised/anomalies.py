@@ -11,6 +11,7 @@ from tamiz.functions import sql, vectors
 from tamiz.learning import newton
 from tamiz.learning.svm import LANDMARKS, RadialFeatures
 from tamiz.operators.blocks import Blocks
+from tamiz.operators.joins import look_up
 from tamiz.operators.neighbours import nearest_others
 from tamiz.operators.quantiles import summarize
 from tamiz.runtime import materialize
@@ -93,10 +94,10 @@ def outlier_factors(points: DataFrame, k: int) -> DataFrame:
     settled = found.where(among_copies).selectExpr("id", "k_distance", f"1 / {sql.literal(_LEAST_REACH)} AS density")
     edges = found.where(f"NOT {among_copies}").selectExpr("id", "k_distance", "inline(arrays_zip(other, distance))")
 
-    reached = edges.join(found.selectExpr("id AS other", "k_distance AS other_k_distance"), "other")
+    reached = look_up(edges, found.selectExpr("id AS other", "k_distance AS other_k_distance"), "other", "id")
     density = f"1 / (avg(greatest(distance, other_k_distance)) + {sql.literal(_LEAST_REACH)})"
     densities = materialize(reached.groupBy("id", "k_distance").agg(*sql.columns(density=density)).union(settled))
-    around = edges.join(densities.selectExpr("id AS other", "density"), "other")
+    around = look_up(edges, densities.selectExpr("id AS other", "density"), "other", "id")
     around = around.groupBy("id").agg(*sql.columns(around="avg(density)"))
     return densities.join(around, "id", "left").selectExpr("id", "k_distance", "coalesce(around / density, 1D) AS lof")
 

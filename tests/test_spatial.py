@@ -45,6 +45,28 @@ def test_neighbours_are_exact_across_cells(spark, low_limits, shape):
     assert np.array_equal(np.vstack(found.others), brute_force.nearest_others(x, 7)[0])
 
 
+def _with_categories(n_points: int) -> np.ndarray:
+    random = np.random.default_rng(n_points)
+    return np.hstack([random.normal(size=(n_points, 3)), *np.eye(4)[random.integers(4, size=(3, n_points))]])
+
+
+def test_neighbours_are_exact_across_cells_of_categories(spark, low_limits):
+    x = _with_categories(700)
+    found = keyed(neighbours.nearest_others(point_table(spark, x), 7).selectExpr("id", "neighbours.id AS others"))
+    assert np.array_equal(np.vstack(found.others), brute_force.nearest_others(x, 7)[0])
+
+
+def test_a_query_visits_no_more_cells_in_ten_times_the_points(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "MOST_PER_CELL", 200)
+    visited = []
+    for x in (_with_categories(3000), _with_categories(30_000)):
+        points = point_table(spark, x, fold=np.zeros(len(x), np.int32))
+        index = spatial.CellIndex.of(points)
+        radii = np.sort(distances(x[:200], x))[:, 7]
+        visited.append(len(index.tightened(index.with_home(points)).cells_reached(0, x[:200], radii)[0]) / 200)
+    assert visited[1] <= 1.25 * visited[0] and max(visited) <= 4
+
+
 def test_folds_are_searched_apart(spark, low_limits):
     x, fold = np.random.default_rng(0).normal(size=(400, 4)), np.arange(400, dtype=np.int32) % 2
     points, queries = point_table(spark, x, fold=fold), point_table(spark, -x, fold=fold)
