@@ -39,7 +39,7 @@ def trimmed(text: str) -> str:
 
 
 def unless_missing(text: str) -> str:
-    """Already stripped text, or null if it is blank or a word for "missing"."""
+    """The text, or null if it is empty or exactly a word for "missing"."""
     return f"CASE WHEN {text} NOT IN ('', {sql.listed(MISSING_WORDS)}) THEN {text} END"
 
 

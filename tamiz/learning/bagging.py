@@ -155,7 +155,8 @@ class Bagging:
             node, grade = tally.node[at], tally.grade[at].astype(np.int64)
             # A number is cut in the middle of the empty grades that follow.
             grade = (grade + tally.grade[at + 1] - 1) // 2 if column < n_numbers else grade
-            splits[node], left_rows[node], left_labels[node] = self.binning.first_splits[column] + grade, rows[at], labels[at]
+            splits[node] = self.binning.first_splits[column] + grade
+            left_rows[node], left_labels[node] = rows[at], labels[at]
 
         is_split = splits != NO_SPLIT
         parents, left_rows, left_labels = nodes.only(is_split), left_rows[is_split], left_labels[is_split]

@@ -45,7 +45,9 @@ class Crowns:
         return next(reached[0] for reached in levels if is_leaf.take(reached).all())
 
 
-def grow_crowns(blocks: Blocks, baggings: list[Bagging], numbers: np.ndarray, depth: int, bud_rows: float) -> list[Crowns]:
+def grow_crowns(
+    blocks: Blocks, baggings: list[Bagging], numbers: np.ndarray, depth: int, bud_rows: float
+) -> list[Crowns]:
     """Grow the numbered trees of all folds, a pass per level, down to nodes of at most `bud_rows` rows."""
 
     def sample_totals(block: Block) -> dict:
@@ -105,8 +107,8 @@ class _Growing:
             node = number.take(self.crowns.leaves(root, self.bagging, block.x))
             drawn = np.flatnonzero((draws > 0) & (node >= 0))
             for group, at in vectors.positions_by_value(starts.searchsorted(node[drawn], "right") - 1):
-                row = drawn[at]
-                yield group, list(self.bagging.tallies(block.x, row, node[row] - starts[group], draws[row], labels[row]))
+                row, within = drawn[at], node[drawn[at]] - starts[group]
+                yield group, list(self.bagging.tallies(block.x, row, within, draws[row], labels[row]))
 
 
 def _split_level(blocks: Blocks, growing: list[_Growing]) -> dict[tuple[int, int], tuple[np.ndarray, Nodes]]:
@@ -129,5 +131,7 @@ def _split_level(blocks: Blocks, growing: list[_Growing]) -> dict[tuple[int, int
 
     cores = blocks.rdd.context.defaultParallelism
     parts = blocks.rdd.coalesce(max(cores, blocks.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)).mapPartitions(tally)
-    summed = parts.reduceByKey(lambda some, more: list(map(Tally.merged, some, more)), min(cores, sum(map(len, groups))))
+    summed = parts.reduceByKey(
+        lambda some, more: list(map(Tally.merged, some, more)), min(cores, sum(map(len, groups)))
+    )
     return summed.map(split).collectAsMap()

@@ -6,11 +6,12 @@ and standardised; everything else is imputed and one-hot encoded.
 
 import logging
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -168,20 +169,24 @@ def fit_folds(records: DataFrame, n_folds: int = 1, zero_constants: bool = False
 
 
 def _count_categories(records: DataFrame, names: Sequence[str], n_folds: int) -> list[dict[str, Counter]]:
-    counts = [defaultdict(Counter) for _ in range(n_folds)]
+    """By fold and column, the training rows of each category, the most frequent one including the missing."""
+    counts = [{} for _ in range(n_folds)]
     if not names:
         return counts
     trimmed = columns.rewrite(records, names, lambda column: text.trimmed(f"string({column})"))
-    by_holder = profiling.text_counts(trimmed, names, ["held_out_in"]).dropna()
-    by_fold = by_holder.selectExpr("*", f"explode(array_remove(sequence(0, {n_folds - 1}), held_out_in)) AS fold")
-    rank = "row_number() OVER (PARTITION BY fold, series ORDER BY n DESC, value) AS rank"
+    folds = f"explode(array_remove(sequence(0, {n_folds - 1}), held_out_in)) AS fold"
+    by_fold = profiling.text_counts(trimmed, names, ["held_out_in"]).selectExpr("*", folds)
+    rank = "row_number() OVER (PARTITION BY fold, series ORDER BY value IS NOT NULL, n DESC, value) AS rank"
     ranked = by_fold.groupBy("fold", "series", "value").agg(*sql.columns(n="sum(n)")).selectExpr("*", rank)
-    for fold, series, value, n, _ in sorted(ranked.where(f"rank <= {MOST_CATEGORIES + 1}").collect()):
-        counts[fold][names[series]][value] = n
-    for own in counts:
-        for name in (name for name, values in own.items() if len(values) > MOST_CATEGORIES):
-            log.warning("%s has over %d values; the %d most frequent are used", name, MOST_CATEGORIES, FREQUENT_CATEGORIES)
-            own[name] = Counter(dict(own[name].most_common(FREQUENT_CATEGORIES)))
+    leading = ranked.where(f"rank <= {MOST_CATEGORIES + 2}").select("fold", "series", "rank", "value", "n").collect()
+    for (fold, series), rows in groupby(sorted(leading), key=lambda row: row[:2]):
+        values = Counter({row.value: row.n for row in rows})
+        n_missing = values.pop(None, 0)
+        if len(values) > MOST_CATEGORIES:
+            log.warning("Only the %d most frequent values of %s get an indicator", FREQUENT_CATEGORIES, names[series])
+            values = Counter(dict(values.most_common(FREQUENT_CATEGORIES)))
+        if values:
+            counts[fold][names[series]] = values + Counter({next(iter(values)): n_missing})
     return counts
 
 
@@ -199,7 +204,7 @@ def _fold(label: Summary, numbers: dict[str, Summary], categories: dict[str, Cou
         values = sorted(counts)
         mode = max(values, key=counts.get)
         coding[name] = (mode, values)
-        shares = [(counts[value] + (value == mode) * (label.n - counts.total())) / label.n for value in values]
+        shares = [counts[value] / label.n for value in values]
         moments += [(share, share * (1 - share)) for share in shares]
     return Fold(Preprocessor(scaling, coding), label, *np.array(moments or [(0.0, 0.0)]).T)
 

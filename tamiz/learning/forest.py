@@ -119,7 +119,9 @@ class Wave:
             _, numbers, _, depths, _ = self.crowns[fold].buds[buds].T
             below = [setting._replace(depth=setting.depth - depths[0]) for setting in settings]
             nodes = np.frombuffer(packed.as_buffer(), subtrees.NODE)
-            votes += subtrees.total_votes(nodes, np.arange(len(buds)), numbers, below, self.baggings[fold].binning, binned)
+            votes += subtrees.total_votes(
+                nodes, np.arange(len(buds)), numbers, below, self.baggings[fold].binning, binned
+            )
         return votes
 
 

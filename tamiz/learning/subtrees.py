@@ -30,7 +30,13 @@ def level_of(nodes: Nodes, splits: np.ndarray, n_before: int, bagging: Bagging)
 
 
 def grow(
-    bagging: Bagging, trees: np.ndarray, paths: np.ndarray, depth: int, ids: np.ndarray, binned: np.ndarray, y: np.ndarray
+    bagging: Bagging,
+    trees: np.ndarray,
+    paths: np.ndarray,
+    depth: int,
+    ids: np.ndarray,
+    binned: np.ndarray,
+    y: np.ndarray,
 ) -> np.ndarray:
     """The subtrees under some nodes that all hold the given rows, grown together until their leaves are pure."""
     labels, samples = bagging.whole_labels(y), np.array([bagging.draws(tree, ids) for tree in trees])
@@ -71,7 +77,12 @@ def walk(nodes: np.ndarray, roots: np.ndarray, binning: Binning, binned: np.ndar
 
 
 def total_votes(
-    nodes: np.ndarray, roots: np.ndarray, trees: np.ndarray, settings: Sequence[Setting], binning: Binning, binned: np.ndarray
+    nodes: np.ndarray,
+    roots: np.ndarray,
+    trees: np.ndarray,
+    settings: Sequence[Setting],
+    binning: Binning,
+    binned: np.ndarray,
 ) -> np.ndarray:
     """For each setting and row, the sum of the votes under some roots. A negative depth doesn't reach them."""
     totals, votes = np.zeros((len(settings), binned.shape[1]), np.int64), nodes["vote"].astype(np.int64)

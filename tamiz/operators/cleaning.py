@@ -4,6 +4,7 @@ import logging
 import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 
@@ -85,6 +86,13 @@ def parse_numbers(frame: DataFrame, names: Iterable[str]) -> DataFrame:
     return columns.rewrite(frame, names, text.number)
 
 
+def widen_integers(frame: DataFrame, ignore: Iterable[str] = ()) -> DataFrame:
+    """Turn whole-numbered measurements into doubles. Identifiers and codes such as 0/1 or 1/2 stay as they are."""
+    names = [name for name in columns.measurements(frame.drop(*ignore)) if name not in columns.doubles(frame)]
+    varied = columns.aggregate(frame, [f"max({sql.name(name)}) > min({sql.name(name)}) + 1D" for name in names])
+    return columns.rewrite(frame, compress(names, varied), "double({})".format)
+
+
 def infer_types(frame: DataFrame) -> DataFrame:
     """Give each string column the narrowest type that fits all its values, words for "missing" being null.
 
@@ -97,7 +105,7 @@ def infer_types(frame: DataFrame) -> DataFrame:
     typed = {}
     for (name, value), kind in zip(values.items(), kinds):
         if kind in ("empty", "string"):
-            typed[name] = f"IF({value} IS NULL, NULL, {sql.name(name)})"
+            typed[name] = text.unless_missing(sql.name(name))
         else:
             typed[name] = f"CAST(replace({value}, ',', '.') AS {kind})"
     frame = columns.assign(frame, typed)

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from tamiz.functions import sql
 from tamiz.operators import cleaning
-from tamiz.runtime import concurrently, on_every_core
+from tamiz.runtime import concurrently, materialize, on_every_core
 from tamiz.settings import DEFAULTS, Settings
 from tamiz.sources import csv_text
 from tamiz.sources.keyed_table import KeyedTable
@@ -31,7 +31,7 @@ def csv_ingest_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     workspace = Workspace(spark, out_dir)
     schema = StructType.fromDDL(CSV_EXTRACT)
-    lines = csv_text.parse_lines(_uploads(spark, data_dir), schema)
+    lines = materialize(csv_text.parse_lines(_uploads(spark, data_dir), schema))
     rows = csv_text.typed_rows(lines, schema)
     # A folder name can't hold every text, so the dataset stays in the files as well.
     written, _ = concurrently(

@@ -42,7 +42,8 @@ def cardio_proxy_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def binarize_targets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Map each candidate target's classes to 0/1 labels with balanced class weights.
 
-    A target that can't be mapped safely keeps null labels, and is reported with its classes.
+    A target that can't be mapped safely keeps null labels, and is reported with its first
+    classes as JSON and with all of them as CSV.
     """
     refused = {}
 
@@ -61,5 +62,7 @@ def binarize_targets(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return labelled.selectExpr("*", f"double({sql.lookup('label', weights)}) AS class_weight")
 
     mapped = union_all(for_each(spark, binarize, CANDIDATE_TARGETS))
-    Workspace(spark, out_dir).report_json("refused_targets", refused)
+    workspace = Workspace(spark, out_dir)
+    workspace.report_json("refused_targets", refused)
+    workspace.report_csv("refused_classes", mapped.where("label IS NULL").select("target", "value", "n"))
     return mapped

@@ -50,7 +50,7 @@ def unified_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranges = outputs.groupBy(*RISK_MODEL).agg(*sql.columns(low="min(margin)", high="max(margin)"))
     sources = " ".join(f"WHEN {name} IS NOT NULL THEN '{name}'" for name in ("probability", "margin", "verdict"))
-    scores = outputs.distinct().join(ranges, list(RISK_MODEL)).selectExpr(
+    scores = outputs.distinct().join(sized(ranges), list(RISK_MODEL)).selectExpr(
         "score_id",
         *RISK_MODEL,
         f"CASE {sources} ELSE 'none' END AS source",

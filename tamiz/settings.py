@@ -22,6 +22,15 @@ REGRESSOR_GRIDS = {
     "knn": {"k": [3, 5, 11], "weights": ["uniform", "distance"]},
     "svr": {"C": [0.5, 1.0, 5.0], "epsilon": [0.1, 0.2], "kernel": ["rbf", "linear"]},
 }
+TUNING_GRIDS = {
+    "linreg": {},
+    "ridge": {"alpha": [0.1, 1.0, 10.0]},
+    "lasso": {"alpha": [0.001, 0.01, 0.1, 1.0]},
+    "rf": {"trees": [200, 400], "depth": [None, 5, 10], "min_rows": [2, 5]},
+    "gbr": {"trees": [200, 400], "rate": [0.05, 0.1], "depth": [2, 3, 4]},
+    "svr": {"kernel": ["rbf"], "C": [0.1, 1.0, 10.0], "epsilon": [0.01, 0.1]},
+    "knn": {"k": [3, 5, 7], "weights": ["uniform", "distance"]},
+}
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,14 @@ class Search:
     as_listed: bool = False
 
 
+@dataclass(frozen=True)
+class Tuning(Search):
+    """A search of regressors on any table. The remainder of the whole number in `key` is a row's fold."""
+
+    table: str = "cardiabetes_raw"
+    key: str = "record_id"
+
+
 @dataclass(frozen=True)
 class Clustering:
     """The four clusterings, the ways to choose a cluster count, and the layouts."""
@@ -80,7 +97,7 @@ class Settings:
     """Everything that a run can be configured with.
 
     Encodings, bounds and models for arriving records are fitted on those before `history_end`.
-    Dates are UTC days.
+    Dates are UTC days. With `clip_integers`, whole-numbered measurements become doubles and are clipped too.
     """
 
     data_dir: str | None = None
@@ -88,9 +105,11 @@ class Settings:
     seed: int = 42
     test_share: float = 0.2
     iqr_factor: float = 3.0
+    clip_integers: bool = False
     files_per_batch: int = 1000
     history_end: date = date(2025, 1, 1)
     second_load_from: date = date(2025, 7, 1)
+    version_cutoffs: tuple[date, ...] = (date(2024, 7, 1), date(2025, 1, 1), date(2025, 7, 1))
     report_targets: dict[str, str] = field(default_factory=lambda: {name: name for name in DATASETS})
     split_targets: dict[str, str] = field(
         default_factory=lambda: {"diabetes": "tipo_diabetes", "cardio": "cardio", "cardiabetes": "diabetes"}
@@ -98,6 +117,7 @@ class Settings:
     screening: Screening = Screening()
     classification: Search = Search("tipo_diabetes", CLASSIFIER_GRIDS)
     regression: Search = Search("imc", REGRESSOR_GRIDS)
+    tuning: Tuning = Tuning("imc", TUNING_GRIDS, as_listed=True)
     clustering: Clustering = Clustering()
     similarity: Similarity = Similarity()
 

@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach: parameters, metrics and markers."""
 
+import hashlib
 import json
 import uuid
 from dataclasses import asdict
@@ -43,6 +44,17 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files under a path, which may be missing."""
+    system, location = _locate(spark, path)
+    total, listing = 0, system.listFiles(location, True) if system.exists(location) else None
+    while listing and listing.hasNext():
+        status = listing.next()
+        described = f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+        total ^= int.from_bytes(hashlib.sha256(described.encode()).digest())
+    return f"{total:064x}"
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)

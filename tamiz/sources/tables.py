@@ -5,11 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tamiz.operators import columns
 from tamiz.operators.cleaning import infer_types
+from tamiz.runtime import stage
 from tamiz.sources import files
 
 log = logging.getLogger(__name__)
 
+SPLIT_CSV_SETTING = "spark.tamiz.csv.splittable"
+
 # RFC 4180 in UTF-8 with a header, and every value kept exactly as it is.
 _CSV_DIALECT = {
     "header": True,
@@ -20,20 +24,25 @@ _CSV_DIALECT = {
 }
 
 
-def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The table `name.parquet`, else `name.csv`, else None. Either may be a file or a folder."""
-    if files.exists(spark, f"{folder}/{name}.parquet"):
-        return spark.read.parquet(f"{folder}/{name}.parquet")
-    if files.exists(spark, f"{folder}/{name}.csv"):
-        return read_csv(spark, f"{folder}/{name}.csv")
-    return None
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the table is: `name.parquet`, else `name.csv`. Either may be a file or a folder."""
+    for path in (f"{folder}/{name}.parquet", f"{folder}/{name}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"No table {name} in {folder}.")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    table = find_table(spark, folder, name)
-    if table is None:
-        raise FileNotFoundError(f"No table {name} in {folder}.")
-    return table
+    path = table_path(spark, folder, name)
+    return spark.read.parquet(path) if path.endswith(".parquet") else infer_types(read_csv_text(spark, path))
+
+
+def find_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The table, or None if there is none."""
+    try:
+        return read_table(spark, folder, name)
+    except FileNotFoundError:
+        return None
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -43,9 +52,28 @@ def write_parquet(frame: DataFrame, path: str, partition_by: str | None = None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """CSV files with a header, typed by all their values. `multiline` files can't be split over tasks."""
-    return infer_types(spark.read.options(**_CSV_DIALECT).csv(path, multiLine=multiline))
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with the same header, as strings that are stored, so that the files are parsed only once.
+
+    Lines may end in LF or CRLF, and quoted line breaks stay as they are. A record with too few or too many
+    fields, or with a stray or unclosed quote, fails. Each file is read by one task, unless `SPLIT_CSV_SETTING`
+    promises that no field holds a line break.
+    """
+    splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
+    lines, n_quotes = spark.read.text(path, lineSep="\n"), "octet_length(value) - octet_length(replace(value, '\"'))"
+    quotes = lines.selectExpr("_metadata.file_path AS file", f"{n_quotes} AS n").where("n % 2 = 1")
+    for unpaired in (quotes if splittable else quotes.groupBy("file").count().where("count % 2 = 1")).take(1):
+        raise ValueError(f"{unpaired.file} has a malformed record: a quote isn't closed.")
+
+    strict = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
+    # Left to detect CRLF, the parser would also rewrite the line breaks inside quotes.
+    reader = spark.read.options(**_CSV_DIALECT, **strict, multiLine=not splittable)
+    table = (reader if splittable else reader.option("lineSep", "\n")).csv(path)
+    names = table.columns
+    table = table.toDF(*(f"_{position}" for position in range(len(names))))
+    if names and not splittable and (names[-1].endswith("\r") or lines.first().value.endswith("\r")):
+        table = columns.rewrite(table, table.columns[-1:], r"nullif(regexp_replace({}, r'\r\z', ''), '')".format)
+    return stage(table).toDF(*(name.removesuffix("\r") for name in names)) if names else table
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -26,25 +26,34 @@ class Layer(StrEnum):
 
 
 class Workspace:
-    """A base folder with one subfolder per layer. Without a folder, a new shared one is taken."""
+    """A base folder with one subfolder per layer. Without a folder, a new shared one is taken.
+
+    `written` lists the outputs that were made through this object.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "run")
+        self.written: set[str] = set()
 
     def path(self, layer: Layer, name: str) -> str:
         return f"{self.folder}/{layer}/{name}"
 
+    def output(self, layer: Layer, name: str) -> str:
+        """The path of something that is about to be written."""
+        self.written.add(f"{layer}/{name}")
+        return self.path(layer, name)
+
     def write(self, layer: Layer, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a Parquet table and return it as written."""
-        return tables.write_parquet(frame, self.path(layer, f"{name}.parquet"), partition_by)
+        return tables.write_parquet(frame, self.output(layer, f"{name}.parquet"), partition_by)
 
     def read(self, layer: Layer, name: str) -> DataFrame:
         return tables.read_table(self.spark, f"{self.folder}/{layer}", name)
 
     def report_csv(self, name: str, frame: DataFrame) -> str:
         """Replace a CSV report of any size, a folder of files, and return its path."""
-        path = self.path(Layer.REPORTING, f"{name}.csv")
+        path = self.output(Layer.REPORTING, f"{name}.csv")
         tables.write_csv(frame, path)
         return path
 
@@ -52,11 +61,11 @@ class Workspace:
         """Replace a CSV report of a few local rows: a single file that keeps their order."""
         content = io.StringIO()
         csv.writer(content).writerows([header, *rows])
-        files.write_bytes(self.spark, self.path(Layer.REPORTING, f"{name}.csv"), content.getvalue().encode())
+        files.write_bytes(self.spark, self.output(Layer.REPORTING, f"{name}.csv"), content.getvalue().encode())
 
     def report_json(self, name: str, content: DataFrame | dict | list, layer: Layer = Layer.REPORTING) -> None:
         """Replace a JSON report: one document, or for a table a folder of JSON lines."""
-        path = self.path(layer, f"{name}.json")
+        path = self.output(layer, f"{name}.json")
         if isinstance(content, DataFrame):
             content.write.json(path, mode="overwrite", ignoreNullFields=False)
         else:

@@ -8,17 +8,19 @@ import pyarrow.parquet as pq
 
 from tests.support import TABLES
 
-TEXTS = ["", " ", "　a ", "it's", 'say "x",y', "back\\slash", "two\r\nlines", "`{0}`$", "\U0001f600", "￿", "Sİ"]
+TEXTS = [
+    "", " ", "\u3000a\u2028", "it's", 'say "x",y', "back\\slash", "two\r\nlines", "`{0}`$", "\U0001f600", "\uffff", "Sİ"
+]
 NUMBERS = [None, np.nan, np.inf, -np.inf, -0.0, 0.0, -1.5]
 
 CSV_TEXTS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
-    "﻿\r\n Edad ,edad,I.M.C.\r\n1,2,3\r\n\r\n\"4,5\"\r\n1,2,3,4\r\n \r\n6\r",
+    "\ufeff\r\n Edad ,edad,I.M.C.\r\n1,2,3\r\n\r\n\"4,5\"\r\n1,2,3,4\r\n \r\n6\r",
     '"edad,imc\n1,2',
-    'Tipo  Diabetes,#,\n"a ""b""",TRUE,1234567890123456789\na"b\n"a"b\nNA,false,+1\n"\U0001f600 x\r"',
+    'Tipo\u00a0 Diabetes,#,\n"a ""b""",TRUE,1234567890123456789\na"b\n"a"b\nNA,false,+1\n"\U0001f600\u2028x\r"',
 ]
 
 # Columns that identify a row or may not be null, and tables in which no row may be repeated.

@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pytest import approx
 
 TABLES = (
     "clinics",
@@ -76,6 +77,23 @@ def keyed(frame: DataFrame, *keys: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().set_index(list(keys or frame.columns[:1]), verify_integrity=True).sort_index()
 
 
+def assert_close(found: pd.DataFrame, expected: pd.DataFrame) -> None:
+    """The same index in any order, and nearly the same values in the expected columns."""
+    assert sorted(found.index) == sorted(expected.index)
+    for name, values in expected.items():
+        actual = found[name].loc[expected.index]
+        if pd.api.types.is_float_dtype(values):
+            assert actual.to_numpy(float) == approx(values.to_numpy(), rel=1e-7, abs=1e-7, nan_ok=True), name
+        else:
+            assert actual.tolist() == values.tolist(), name
+
+
+def read_report(folder: Path) -> pd.DataFrame:
+    """A report that was written as a folder of CSV files or of JSON lines."""
+    parts = sorted(folder.glob("part-*"))
+    return pd.concat(pd.read_csv(part) if folder.suffix == ".csv" else pd.read_json(part, lines=True) for part in parts)
+
+
 def altered(source_dir: str, folder: Path, **changes: Callable[[pa.Table], pa.Table]) -> str:
     """A folder with all source tables, the named ones changed."""
     folder.mkdir(exist_ok=True)

@@ -167,6 +167,8 @@ def test_models_improve_with_ten_times_the_rows(spark, large_dir, job, floors):
     test = keyed(job(spark, large_dir).where("is_test"))
     measure = area_under_curve if "label" in test else r_squared
     assert all(measure(test.iloc[:, 0], test[column]) >= floor for column, floor in floors.items())
+    if job in (models.boosted_classifier, models.svm_classifier):
+        assert all(abs(test[column].mean() - test.label.mean()) <= 0.03 for column in floors)
 
 
 def test_a_tiny_last_block_does_not_spoil_boosting(spark, large_dir, monkeypatch):

@@ -11,7 +11,7 @@ from tamiz.operators import cleaning, columns, features, profiling, targets
 from tamiz.operators.fitted import ClipBounds, FillValues, Scaling
 from tamiz.plans import labels, preparation
 from tamiz.runtime import small_table
-from tests.support import altered, keyed
+from tests.support import altered, keyed, read_report, with_values
 
 
 def _values(frame, expression: str) -> list:
@@ -90,6 +90,10 @@ def test_indicators_skip_the_first_category_and_keep_case_apart(spark):
     [
         ("diabetes", {"Outcome": [1, 0, 1], "hba1c": [5.0, 7.0, 5.0]}, "Outcome", [1, 0, 1]),
         ("diabetes", {"diabetes": ["a", "b", "c"], "HbA1c": ["6,5", "6.4", None]}, "diabetes_proxy", [1, 0, 0]),
+        ("diabetes", {"diabetes": ["Positivo", "Negativo", None]}, "diabetes", [1, 0, None]),
+        ("diabetes", {"outcome": [2, 1, 2]}, "outcome", [1, 0, 1]),
+        ("cardio", {"diabetes": ["1", "2", "2"]}, "diabetes", [0, 1, 1]),
+        ("cardiabetes", {"diabetes": ["Sí", "quizá", None]}, "diabetes", [1, None, None]),
         ("cardio", {"diabetes": ["SÍ", "no", None]}, "diabetes", [1, 0, None]),
         ("cardio", {"PAS": [150, 120, 90], "chol": [None, "200", "240"]}, "cardio_proxy", [1, 0, 1]),
         ("cardiabetes", {"riesgo_cardiovascular": ["ALTO", "Bajo", None]}, "riesgo_alto", [1, 0, 0]),
@@ -129,6 +133,15 @@ def test_a_target_of_unknown_classes_is_reported(spark, tiny_dir, tmp_path):
     assert list(refused) == ["cardiabetes_raw.riesgo_cardiovascular"] and "Alto" in refused.popitem()[1]
 
 
+def test_all_classes_of_a_refused_target_are_listed(spark, tiny_dir, tmp_path):
+    classes = [f"nivel {number}" for number in range(50)]
+    folder = altered(
+        tiny_dir, tmp_path, cardiabetes_raw=lambda rows: with_values(rows, "riesgo_cardiovascular", classes)
+    )
+    labels.binarize_targets(spark, folder, tmp_path)
+    assert sorted(read_report(tmp_path / "reporting/refused_classes.csv").value) == sorted(classes)
+
+
 def test_an_empty_raw_table_stops_data_engineering_before_it_writes(spark, tiny_dir, tmp_path):
     folder = altered(tiny_dir, tmp_path / "in", cardio_raw=lambda table: table[:0])
     with pytest.raises(ValueError, match="cardio_raw has no rows"):

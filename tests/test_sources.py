@@ -1,15 +1,19 @@
 """CSV files, the upserted table and the shared folder."""
 
+import csv
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from tamiz import runtime
 from tamiz.functions import sql
 from tamiz.plans.ingest import csv_ingest_job
+from tamiz.plans.preparation import clean_csv_files, data_engineering_job
+from tamiz.settings import DATASETS
 from tamiz.sources import files, tables
 from tamiz.sources.keyed_table import KeyedTable
-from tests.support import altered, with_values
+from tests.support import altered, keyed, with_values
 
 
 def test_csv_columns_are_typed_by_all_their_values(spark, tmp_path):
@@ -19,6 +23,66 @@ def test_csv_columns_are_typed_by_all_their_values(spark, tmp_path):
     assert visits.collect() == [(1, 70.5, True, " a "), (2, None, False, "3"), (3, 80.0, None, None)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_NOTNULL])
+def test_quoted_line_breaks_survive_unchanged(spark, tmp_path, line_end, quoting):
+    notes = ["a\nb", "a\r\nb", "a\rb", '"a", \\"b', "a\r\n", "\n\n#a", " a ", None]
+    rows = [(note, str(number), note) for number, note in enumerate(notes)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator="\r\n", quoting=quoting).writerows([("a.a", "n", "z"), *rows])
+    if line_end == "\n":
+        parts = (tmp_path / "notes.csv").read_bytes().split(b'"')
+        parts[::2] = [unquoted.replace(b"\r\n", b"\n") for unquoted in parts[::2]]
+        (tmp_path / "notes.csv").write_bytes(b'"'.join(parts))
+    table = tables.read_csv_text(spark, f"{tmp_path}/notes.csv")
+    assert table.columns == ["a.a", "n", "z"] and table.collect() == rows
+
+
+# Broken records, made up for this test.
+@pytest.mark.parametrize("record", ["1", "1,2,3", '1,"open', '1,"a"b"c"'])
+def test_a_malformed_record_fails(spark, tmp_path, record):
+    (tmp_path / "visits.csv").write_text(f"a,b\n0,0\n{record}\n9,9\n")
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        tables.read_table(spark, str(tmp_path), "visits")
+
+
+def test_files_that_are_split_over_tasks_may_not_hold_line_breaks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(tables.SPLIT_CSV_SETTING, "true")
+    (tmp_path / "plain.csv").write_bytes(b'a,b\r\n1,"x,y"\r\n2,z\r\n')
+    (tmp_path / "broken.csv").write_bytes(b'a,b\n1,"x\ny,z"\n')
+    assert tables.read_table(session, str(tmp_path), "plain").collect() == [(1, "x,y"), (2, "z")]
+    with pytest.raises(ValueError, match="malformed"):
+        tables.read_table(session, str(tmp_path), "broken")
+
+
+def test_csv_copies_of_the_raw_tables_are_cleaned_like_the_originals(spark, data_dir, tmp_path):
+    for dataset in DATASETS:
+        raw = pd.read_parquet(f"{data_dir}/{dataset}_raw.parquet", dtype_backend="pyarrow")
+        raw.to_csv(tmp_path / f"{dataset}_raw.csv", index=False, lineterminator="\r\n")
+    original, copied = (
+        keyed(data_engineering_job(spark, source, tmp_path / "out"), "dataset", "column_name")
+        for source in (data_dir, tmp_path)
+    )
+    assert copied[["rows_in", "rows_out"]].equals(original[["rows_in", "rows_out"]])
+    kinds = dict(spark.read.parquet(f"{tmp_path}/out/clean/diabetes_clean.parquet").dtypes)
+    assert [
+        kinds[name] for name in ("record_id", "edad", "weight", "notas")
+    ] == ["bigint", "double", "double", "string"]
+
+
+def test_csv_files_are_typed_and_clipped_from_their_values_alone(spark, tmp_path):
+    for dataset in DATASETS:
+        (tmp_path / f"{dataset}_raw.csv").write_text(
+            'AP HI,Peso,Nota\n1,"1,5", a\n2,NA,"b\nc"\n2,,"b\nc"\n3,2,\n4,2,\n999,2,\n'
+        )
+    found = keyed(clean_csv_files(spark, tmp_path, tmp_path), "dataset", "column_name").loc["cardio"]
+    assert found.inferred_type.to_dict() == {"AP_HI": "bigint", "Nota": "string", "Peso": "double"}
+    assert found.loc["AP_HI"].dropna().tolist() == ["bigint", 6, 5, 0, 1, 10, 4]
+    assert found.loc["Nota"].dropna().tolist() == ["string", 6, 5, 3, 4]
+    assert sorted(pd.read_parquet(tmp_path / "clean/cardio_clean.parquet").AP_HI) == [1, 2, 3, 4, 10]
+
+
 def test_rejected_lines_are_quarantined_with_their_number_and_reason(spark, tiny_dir, tmp_path):
     # Broken uploads, made up for this test.
     texts = ['Edad,imc\n\n1,2,3\n"4\n"5,5"', '"Edad\n1']

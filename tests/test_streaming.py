@@ -75,6 +75,27 @@ def test_fitted_values_do_not_change_when_more_history_arrives(spark, tiny_dir,
     assert fitted[0] == fitted[1] and result.count() == pq.read_metadata(f"{tiny_dir}/cardio_raw.parquet").num_rows
 
 
+def test_monthly_auc_is_the_same_after_restarts(spark, tiny_dir, tmp_path):
+    for parts in ([0], [1, 2], []):
+        result = monitoring.stream_monthly_auc(
+            spark, _deliver(tiny_dir, "risk_scores", tmp_path / "in", *parts), tmp_path / "out"
+        )
+    assert_same_rows(result.toArrow(), monitoring.stream_monthly_auc(spark, tiny_dir).toArrow())
+
+
+def test_a_restart_scores_each_record_once_with_the_first_model(spark, tiny_dir, tmp_path):
+    first, second, third = (
+        keyed(
+            all_jobs()["stream_model_scoring"](
+                spark, _deliver(tiny_dir, "diabetes_raw", tmp_path / "in", *parts), tmp_path / "out"
+            )
+        )
+        for parts in ([0], [1, 2], [])
+    )
+    assert second.index.equals(load(tiny_dir, "diabetes_raw").index)
+    assert second.loc[first.index].equals(first) and third.equals(second)
+
+
 def test_monthly_auc_errs_only_on_nearly_equal_scores(spark, data_dir, tmp_path):
     arrived = _deliver(data_dir, "risk_scores", tmp_path, 0, 1, 2)
     keys = ["dataset", "model", "score_month"]
