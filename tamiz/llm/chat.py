@@ -22,15 +22,17 @@ TURNS_PER_PART = 512
 def format_chats(turns: DataFrame, learned_role: str = "assistant", turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Format rows of (conv_id, turn, role, text) as `conv_id`, `part`, `formatted` and `loss_spans`.
 
-    A conversation is its parts in ascending order; most have only part 0. The spans (`start` from 0, `length`,
-    in code points) cover the escaped texts of `learned_role` and nothing else. Null roles and texts are empty,
-    a null turn comes first in part 0, and null ids form one conversation. Rows of the same turn all stay, ordered
-    by role and text. An empty table gives no rows.
+    A conversation is its parts in ascending order. With turns counted from 0, most have only part 0. The spans
+    (`start` from 0 and `length`, in code points) cover the escaped texts of `learned_role` and nothing else.
+    Null roles and texts are empty, and no text is too long. A null turn comes first in part 0, and null ids form
+    one conversation. Rows of the same turn all stay, ordered by role and text. An empty table gives no rows.
     """
     turn = "struct(turn, nvl(role, '') AS role, make_valid_utf8(nvl(text, '')) AS text)"
     rows = turns.selectExpr("conv_id", f"{part_number(turns_per_part)} AS part", f"{turn} AS turn")
-    escaped = f"t -> struct(url_encode(t.role) AS role, t.role = {sql.literal(learned_role)} AS learned, {_escape('t.text')} AS text)"
-    parts = rows.groupBy("conv_id", "part").agg(*sql.columns(turns=f"transform(sort_array(collect_list(turn)), {escaped})"))
+    is_learned = f"t.role = {sql.literal(learned_role)} AS learned"
+    escaped = f"t -> struct(url_encode(t.role) AS role, {is_learned}, {_escape('t.text')} AS text)"
+    in_order = sql.columns(turns=f"transform(sort_array(collect_list(turn)), {escaped})")
+    parts = rows.groupBy("conv_id", "part").agg(*in_order)
 
     # One fold finds the runs of a role, as first turn and number of turns, and where each text will stand.
     nothing = """named_struct(
@@ -62,7 +64,9 @@ def read_chats(formatted: DataFrame) -> DataFrame:
     turns = f"flatten(transform({blocks}, block -> transform(split({body}, {_pattern(SEPARATOR)}), {turn})))"
     masked = _unescape("substring(formatted, span.start + 1, span.length)")
     learned = f"array_join(transform(loss_spans, span -> {masked}), '')"
-    return formatted.select("conv_id", "part", "formatted", "loss_spans", *sql.columns(turns=turns, learned_text=learned))
+    return formatted.select(
+        "conv_id", "part", "formatted", "loss_spans", *sql.columns(turns=turns, learned_text=learned)
+    )
 
 
 def part_number(turns_per_part: int = TURNS_PER_PART) -> str:

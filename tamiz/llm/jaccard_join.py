@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tamiz.functions import sql, vectors
+from tamiz.functions import sql
 from tamiz.llm.joins import salted_join, without
 from tamiz.llm.texts import ROW, TEXT, Words, flat_bytes, map_texts, offsets_of
 from tamiz.operators.components import connected_components, local_components
@@ -87,7 +87,10 @@ class JaccardJoin:
         named = salted_join(linked, names, "component", "n_sets", "node").withColumnRenamed("node", "representative")
         sets = self.members.where("doc_id = representative").drop("doc_id")
         results = sets.join(named, "representative", "left").selectExpr(
-            "representative", "copies", "nvl(class_id, representative) AS class_id", "nvl(n_links, 0) + copies - 1 AS n_links"
+            "representative",
+            "copies",
+            "nvl(class_id, representative) AS class_id",
+            "nvl(n_links, 0) + copies - 1 AS n_links",
         )
         each = salted_join(self.members.drop("copies"), results, "representative", "copies", "doc_id", weights=sets)
         return each.select("doc_id", "class_id", "n_links", "representative")

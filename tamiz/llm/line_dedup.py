@@ -124,7 +124,8 @@ class LineIndex:
 
         moves = moves.selectExpr("*", self._shard())
         touched = self.filters.join(moves.select("shard").distinct(), "shard", "semi")
-        updated = stage(moves.groupBy("shard").cogroup(touched.groupBy("shard")).applyInArrow(update, _TABLES["filters"]))
+        by_shard = moves.groupBy("shard").cogroup(touched.groupBy("shard"))
+        updated = stage(by_shard.applyInArrow(update, _TABLES["filters"]))
         return replace(self, filters=self.filters.join(updated, "shard", "anti").unionByName(updated))
 
     def _probe(self, lines: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ class LineIndex:
         columns, lines = lines.schema, lines.selectExpr("*", self._shard())
         loads = sized(lines.groupBy("shard").agg(*sql.columns(copies=f"ceil(count(*) / {PROBE_ROWS})")))
         dealt = lines.join(loads, "shard").selectExpr("*", "pmod(xxhash64(row), copies) AS copy").drop("copies")
-        copied = self.filters.join(loads, "shard").selectExpr("shard", "filter", "explode(sequence(0, copies - 1)) AS copy")
+        copied = self.filters.join(loads, "shard").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
 
         def probe(keys: pa.Table, stored: pa.Table) -> pa.Table:
             passed = keys.filter(_read_filter(stored).contains(_filter_hashes(keys))) if len(keys) else keys
@@ -185,7 +186,9 @@ def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
             numbers = (long - lists.offsets.to_numpy()[owners]).astype(np.int32)
             table = pa.table({"owner": owners, "key": pa.array(keys, pa.binary()), "line": numbers})
             table = table.group_by(["owner", "key"], use_threads=False).aggregate([("line", "list")])
-            columns = {"row": batch["row"].take(table["owner"]), "key": table["key"], "line_numbers": table["line_list"]}
+            columns = {
+                "row": batch["row"].take(table["owner"]), "key": table["key"], "line_numbers": table["line_list"]
+            }
             yield from pa.table(columns).to_batches()
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL").selectExpr(ROW, TEXT)

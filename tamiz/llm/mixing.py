@@ -29,7 +29,7 @@ def mix_sources(
     replace columns of those names. Null and empty texts are drawn like any other. Repeated rows each count,
     and get equal draws. An empty table stays empty.
     """
-    rates = runtime.materialize(repetition_rates(docs, weights, temperature, epochs, size))
+    rates = repetition_rates(docs, weights, temperature, epochs, size)
     rates = rates.selectExpr("struct(source) AS origin", "n_docs", "rate")
     rows = set_aside(docs, "struct(source) AS origin", f"xxhash64({seed}L, doc_id, text) AS draw")
     if rates.count() <= runtime.BROADCAST_ROWS:
@@ -43,7 +43,8 @@ def mix_sources(
         .selectExpr("*", f"explode(IF(n > 0, sequence(0, n - 1, {_LOT}), NULL)) AS lot")
         .selectExpr("*", f"explode(sequence(lot, least(lot + {_LOT}, n) - 1)) AS copy")
     )
-    return restored(copies, docs, copy="copy", shuffle_key="xxhash64(draw, copy)").orderBy("shuffle_key", "doc_id", "copy")
+    mixture = restored(copies, docs, copy="copy", shuffle_key="xxhash64(draw, copy)")
+    return mixture.orderBy("shuffle_key", "doc_id", "copy")
 
 
 def repetition_rates(
@@ -61,15 +62,17 @@ def repetition_rates(
     """
     if temperature <= 0 or not all(0 <= value < math.inf for value in [epochs, *(weights or {}).values()]):
         raise ValueError("The temperature must be positive; epochs and weights must be finite and not negative.")
+    sizes = docs.groupBy("source").agg(*sql.columns(n_docs="count(*)", size=f"sum(greatest({size}, 0))"))
+    sizes = runtime.materialize(sizes)
+    total_size, largest = sizes.selectExpr("double(sum(size))", "double(max(size))").first()
     if weights is None:
-        weight = f"pow(size, {sql.literal(1 / temperature)})"
+        weight = f"pow(size / {sql.literal(largest or 1.0)}, {sql.literal(1 / temperature)})"
     else:
-        named = {source: float(value) for source, value in weights.items() if source is not None}
-        weight = f"IF(source IS NULL, {sql.literal(float(weights.get(None, 0)))}, {sql.lookup('source', named)})"
-    sizes = docs.groupBy("source").agg(*sql.columns(n_docs="count(*)", size=f"sum(greatest({size}, 0))"))
-    # Decimals add up to the same total in any order.
-    weighed = runtime.materialize(sizes.selectExpr("*", f"cast(IF(size > 0, {weight}, 0) AS decimal(38, 18)) AS weight"))
-    total_size, total_weight = weighed.selectExpr("double(sum(size))", "double(sum(weight))").first()
+        named = {source: value / (max(weights.values()) or 1) for source, value in weights.items()}
+        weight = f"IF(source IS NULL, {sql.literal(named.pop(None, 0.0))}, {sql.lookup('source', named)})"
+    # The greatest weight is 1. As decimals, they add up to the same total in any order.
+    weighed = sizes.selectExpr("*", f"cast(IF(size > 0, {weight}, 0) AS decimal(26, 25)) AS weight")
+    (total_weight,) = weighed.selectExpr("double(sum(weight))").first()
     share = f"nvl(try_divide(double(weight), {sql.literal(total_weight or 0.0)}), 0)"
     rate = f"nvl(try_divide({share} * {sql.literal(epochs * (total_size or 0.0))}, size), 0)"
     return weighed.select("source", "n_docs", "size", *sql.columns(share=share, rate=rate))

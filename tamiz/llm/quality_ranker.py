@@ -91,7 +91,8 @@ def score_quality(
     threshold = _threshold(ranked, labels, quantile)
     margin = f"(steps - {sql.literal(threshold)}) * {_STEP}D + {sql.literal(math.log(PASS_SCORE / (1 - PASS_SCORE)))}"
     scored = ranked.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS score")
-    return scored.selectExpr("doc_id", "score", f"score >= {PASS_SCORE}D AS accepted", f"steps * {_STEP}D AS strength", "row")
+    accepted = f"score >= {PASS_SCORE}D AS accepted"
+    return scored.selectExpr("doc_id", "score", accepted, f"steps * {_STEP}D AS strength", "row")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = None) -> DataFrame:
@@ -106,7 +107,8 @@ def preference_pairs(labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS, op
     seated = sample.selectExpr("*", "row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id)) - 1 AS seat")
     n_seats = max(n_good, n_bad, 1)
     matches = labels.sparkSession.range(0, n_seats * min(opponents, n_good, n_bad), numPartitions=1).selectExpr(
-        f"id % {n_seats} % {max(n_good, 1)} AS good_seat", f"(id % {n_seats} + id div {n_seats}) % {max(n_bad, 1)} AS bad_seat"
+        f"id % {n_seats} % {max(n_good, 1)} AS good_seat",
+        f"(id % {n_seats} + id div {n_seats}) % {max(n_bad, 1)} AS bad_seat",
     )
     winners = seated.where("label = 1").selectExpr("seat AS good_seat", "doc_id AS winner")
     losers = seated.where("label = 0").selectExpr("seat AS bad_seat", "doc_id AS loser")

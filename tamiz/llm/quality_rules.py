@@ -149,6 +149,7 @@ def _nearest_language(characters: np.ndarray, words: Words, references: Referenc
 
 def _count_slices(batches):
     """Per slice and language: the occurrences of each word, and the documents per character class and share."""
+    names = ["lang", "word", "cell", "n"]
     for batch in texts.slices(batches):
         words = Words.of(batch["text"])
         passed = ~_fails_base_rules(words.counts, words.in_repeated_ngrams(3))
@@ -161,13 +162,13 @@ def _count_slices(batches):
 
         words = words.folded(_WORD_PUNCTUATION)
         lang, codes, n = tally(words.owners, words.codes)
-        yield pa.record_batch({"lang": lang, "word": words.vocabulary.take(codes), "cell": pa.nulls(len(n), pa.int64()), "n": n})
+        yield pa.record_batch([lang, words.vocabulary.take(codes), pa.nulls(len(n), pa.int64()), n], names)
 
         characters = texts.character_histograms(batch["text"])
         steps = np.rint(_SHARE_STEPS * characters / np.maximum(characters.sum(axis=1, keepdims=True), 1))
         cells = steps.astype(np.int64) + (_SHARE_STEPS + 1) * np.arange(len(CHARACTER_CLASSES))
         lang, cells, n = tally(np.repeat(np.arange(len(batch)), len(CHARACTER_CLASSES)), cells.ravel())
-        yield pa.record_batch({"lang": lang, "word": pa.nulls(len(n), pa.string()), "cell": cells, "n": n})
+        yield pa.record_batch([lang, pa.nulls(len(n), pa.string()), cells, n], names)
 
 
 def _median_shares(cells: np.ndarray, n_docs: np.ndarray) -> list[float]:

@@ -50,7 +50,9 @@ _FOLDS = 5
 # Scores are whole multiples of this, so that sums don't depend on which texts share a batch.
 _UNIT = 1e-3
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-_PASSAGE = pa.struct({"first_word": pa.int32(), "n_words": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()})
+_PASSAGE = pa.struct(
+    {"first_word": pa.int32(), "n_words": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()}
+)
 _SCHEMA = "evidence double, passages array<struct<first_word: int, n_words: int, log_odds: double, e_value: double>>"
 
 
@@ -76,7 +78,8 @@ class Lexicon:
         for siblings in (stem - own for stem in stems):
             suspect = np.flatnonzero(siblings[:, 1] * (1 - self.base_rate) > 2 * siblings[:, 0] * self.base_rate)
             of_stem = chance_of_toxic(siblings[suspect], TOXIC_STEM_PRIOR, TOXIC_CHANCE)
-            inherited[suspect] = np.maximum(inherited[suspect], of_stem * _toxic_share(siblings[suspect] + TOXIC_STEM_PRIOR))
+            of_stem *= _toxic_share(siblings[suspect] + TOXIC_STEM_PRIOR)
+            inherited[suspect] = np.maximum(inherited[suspect], of_stem)
         chance = chance_of_toxic(own, TOXIC_WORD_PRIOR, TOXIC_CHANCE + INHERITED_CHANCE * inherited)
         rate = chance * _toxic_share(own + TOXIC_WORD_PRIOR) + (1 - chance) * self.base_rate
         log_odds = _logit(rate) - _logit(self.base_rate)
@@ -125,7 +128,9 @@ class ToxicityModel:
 
         label, best, n_words = out_of_fold(best_segments, "best double, n_words bigint")
         law = fit_extreme_values(best[label == 0], n_words[label == 0])
-        label, evidence = out_of_fold(lambda others, texts: {"evidence": cls(others, *law).search(texts)[0]}, "evidence double")
+        label, evidence = out_of_fold(
+            lambda others, texts: {"evidence": cls(others, *law).search(texts)[0]}, "evidence double"
+        )
         signed = np.column_stack([np.arcsinh(evidence), np.ones(len(label))]) * (2 * label[:, None] - 1)
         slope, intercept = minimize_logistic_loss(signed, 0.01)
         if not label.any():
@@ -261,7 +266,8 @@ def _log_marginal(counts: np.ndarray, prior) -> np.ndarray:
 
     def log_rising(start: float, n: np.ndarray) -> np.ndarray:
         distinct = np.unique(n)
-        return np.array([math.lgamma(start + k) for k in distinct.tolist()])[distinct.searchsorted(n)] - math.lgamma(start)
+        logarithms = np.array([math.lgamma(start + k) - math.lgamma(start) for k in distinct.tolist()])
+        return logarithms[distinct.searchsorted(n)]
 
     clean, toxic = counts.T
     return log_rising(prior[0], clean) + log_rising(prior[1], toxic) - log_rising(sum(prior), clean + toxic)

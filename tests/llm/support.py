@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "it's  <|endoftext|> we'll\n\n\n  x,y. 12.5 ,. ",
-    "a  b  \nc\u0085 d　  e   f   g\x00\x1f  h",
+    "a\u00a0 b\u2003 \nc\u0085 d\u3000  e\u1680  f\u205f  g\x00\x1f  h",
     "İstanbul ÉÉ 日本語のテキスト😀😀" * 30,
     "x" * 30_000,
 ]

@@ -12,11 +12,15 @@ from tests.support import physical_plan
 
 
 def _turns(spark, rows):
-    return with_clashes(small_table(spark, rows, "conv_id bigint, turn bigint, role string, text string")).repartition(2)
+    return with_clashes(
+        small_table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
+    ).repartition(2)
 
 
 def test_a_run_of_one_role_is_one_block_and_only_its_texts_are_learned(spark):
-    rows = [(1, 7, "assistant", "😀 b"), (1, 2, "user", "hi <|im_end|> a\\b"), (1, 5, "assistant", "a"), (1, 9, "user", None)]
+    rows = [
+        (1, 7, "assistant", "😀 b"), (1, 2, "user", "hi <|im_end|> a\\b"), (1, 5, "assistant", "a"), (1, 9, "user", None)
+    ]
     (chat,) = format_chats(_turns(spark, rows)).collect()
     assert chat.formatted == (
         "<|im_start|>user\nhi <\\|im_end|> a\\b<|im_end|>\n"
@@ -28,10 +32,17 @@ def test_a_run_of_one_role_is_one_block_and_only_its_texts_are_learned(spark):
 
 def test_odd_conversations_are_read_back_exactly(spark):
     rng = random.Random(0)
-    pieces = ["<", "|", "\\", ">", "\n", "$1", "<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "é😀", " "]
-    texts = [*ODD_TEXTS, "<" + "\\" * 20_000 + "|", *("".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(600))]
+    pieces = [
+        "<", "|", "\\", ">", "\n", "$1", "<|im_end|>\n", "<|im_start|>assistant\n", "<|im_sep|>", "<\\|", "é😀", " "
+    ]
+    texts = [
+        *ODD_TEXTS, "<" + "\\" * 20_000 + "|", *("".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(600))
+    ]
     roles = ["user", "assistant", "assistant", None, "tool\n<|im_end|> 5%+"]
-    rows = [(rng.choice([None, 1, *range(40)]), rng.choice([None, *range(-9, 30)]), rng.choice(roles), text) for text in texts]
+    rows = [
+        (rng.choice([None, 1, *range(40)]), rng.choice([None, *range(-9, 30)]), rng.choice(roles), text)
+        for text in texts
+    ]
     rows += [*rows[:20], (99, 0, "user", "short")]
 
     conversations = defaultdict(list)
@@ -46,7 +57,9 @@ def test_odd_conversations_are_read_back_exactly(spark):
 
 
 def test_a_long_conversation_is_cut_into_parts(spark):
-    turns = spark.range(3000).selectExpr("1L AS conv_id", "id AS turn", "IF(id % 3 = 0, 'user', 'assistant') AS role", "string(id) AS text")
+    turns = spark.range(3000).selectExpr(
+        "1L AS conv_id", "id AS turn", "IF(id % 3 = 0, 'user', 'assistant') AS role", "string(id) AS text"
+    )
     parts = read_chats(format_chats(turns)).orderBy("part").collect()
     assert len(parts) == 6 and [turn.text for part in parts for turn in part.turns] == list(map(str, range(3000)))
 

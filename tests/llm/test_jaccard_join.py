@@ -66,12 +66,15 @@ def test_groups_of_near_copies_are_verified_exactly_in_tiles(spark, monkeypatch)
     assert sorted(row[:3] for row in found) == _classes(texts)
     representatives = {row.representative: texts[row.representative] for row in found}
     pairs = joined.pairs().collect()
-    assert {(a, b): similarity for a, b, similarity in pairs} == approx(_links(representatives)) and len(set(pairs)) == len(pairs)
+    assert {(a, b): similarity for a, b, similarity in pairs} == approx(_links(representatives))
+    assert len(set(pairs)) == len(pairs)
 
 
 def test_odd_rows(spark):
     long = prose(1, 90_000)
-    texts = dict(enumerate([*ODD_TEXTS, " ONE ", "one two", "a b c d e", "A  b\nc d e", long, f"{long} end", long[:200_000]]))
+    texts = dict(
+        enumerate([*ODD_TEXTS, " ONE ", "one two", "a b c d e", "A  b\nc d e", long, f"{long} end", long[:200_000]])
+    )
     docs = documents(spark, [*texts.items(), (4, "one"), (None, "one")])
     expected = _classes(texts)
     assert sorted(row[:3] for row in JaccardJoin.of(docs).classes().collect()) == expected

@@ -37,7 +37,9 @@ def _found(result) -> Counter:
 
 @pytest.mark.parametrize("capacity", [7000, 3000, 0])
 def test_a_filter_misses_no_member_and_forgets_removed_ones(capacity):
-    members, removed, others = np.split(np.random.default_rng(0).integers(2**64, size=57_000, dtype=np.uint64), [4000, 7000])
+    members, removed, others = np.split(
+        np.random.default_rng(0).integers(2**64, size=57_000, dtype=np.uint64), [4000, 7000]
+    )
     stored = CuckooFilter.with_capacity(capacity)
     stored.insert(members)
     stored.insert(removed)
@@ -58,7 +60,7 @@ def test_odd_rows(spark, monkeypatch):
         *ODD_TEXTS,
         *ODD_TEXTS,
         "Shared line one\nShared line one\nonly here, twice\nonly here, twice\nnine char\nÉÉÉÉÉÉÉÉÉÉ",
-        "\t SHARED LINE ONE\r\nnine char\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ\n Shared line one\nshared line one\n",
+        "\t SHARED LINE ONE\r\nnine char\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ\n\u00a0Shared line one\nshared line one\n",
         *(f"shared line one\n{prose(seed, 10)}" for seed in range(50)),
         prose(1, 60_000, 4),
         prose(1, 90_000, 4),

@@ -24,7 +24,9 @@ def corpus(spark):
 
 
 def test_counts_are_the_poisson_quantiles_at_small_and_huge_rates(spark):
-    cases = [(rate, level) for rate in (0.01, 1.0, 7.5, 499.0, 500.0, 2e4) for level in (1e-9, 0.1, 0.5, 0.99, 1 - 1e-9)]
+    cases = [
+        (rate, level) for rate in (0.01, 1.0, 7.5, 499.0, 500.0, 2e4) for level in (1e-9, 0.1, 0.5, 0.99, 1 - 1e-9)
+    ]
     table = small_table(spark, [*cases, (0.0, 0.999)], "rate double, level double")
     *found, at_zero = (row[0] for row in table.selectExpr(poisson_quantile("rate", "level")).collect())
     assert at_zero == 0
@@ -65,13 +67,16 @@ def test_one_document_can_carry_a_whole_source(corpus):
 
 
 def test_odd_rows(spark):
-    rows = [(number, text, "a") for number, text in enumerate(ODD_TEXTS)] + [(None, "x", "a"), (4, "one", "a"), (99, "", "b")]
+    rows = [
+        (number, text, "a") for number, text in enumerate(ODD_TEXTS)
+    ] + [(None, "x", "a"), (4, "one", "a"), (99, "", "b")]
     docs = documents(spark, rows, ", source string")
     mixed = mix_sources(docs, epochs=30)
     assert mixed.columns == [*docs.columns, "shuffle_key"]
     found = mixed.collect()
     assert {(row.doc_id, row.text, row.source) for row in found} == set(rows[:-1])
-    assert {row.rate for row in found} == {"extra"} and set(Counter(row.copy for row in found if row.doc_id == 4).values()) == {2}
+    assert {row.rate for row in found} == {"extra"}
+    assert set(Counter(row.copy for row in found if row.doc_id == 4).values()) == {2}
     assert mix_sources(docs.limit(0)).count() == 0 and mix_sources(docs, {}).count() == 0
     with pytest.raises(ValueError, match="negative"):
         mix_sources(docs, {"a": -1})

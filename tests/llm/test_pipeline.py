@@ -11,7 +11,9 @@ from tests.llm.support import ODD_TEXTS, library_ids, with_clashes
 def test_every_stage_takes_effect(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     quality = pd.read_parquet(f"{data_dir}/labels.parquet").set_index("doc_id").quality
-    original = docs.where(f"doc_id IN {tuple(quality.index[quality == 1].tolist())} AND n_chars > 3000").orderBy("doc_id").first()
+    original = docs.where(
+        f"doc_id IN {tuple(quality.index[quality == 1].tolist())} AND n_chars > 3000"
+    ).orderBy("doc_id").first()
     # A copy with other line breaks, which only the join on shingles can catch.
     rewrapped = original.text.replace("\n", " ").replace(". ", ".\n", 3).replace(" ", "  ", 1)
     added = [(5000, rewrapped, "en", "src0", len(rewrapped)), tuple(original)]
@@ -30,7 +32,9 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert 5000 in set(lines.doc_id) - set(distinct.doc_id) and original.doc_id in set(distinct.doc_id)
     assert distinct.drop_duplicates().text.is_unique
     assert set(mixed.doc_id) < set(distinct.doc_id) and not mixed.doc_id.is_unique
-    assert sorted(zip(encoded.doc_id, map(list, encoded.ids))) == sorted(zip(mixed.doc_id, map(library_ids, mixed.text)))
+    assert sorted(zip(encoded.doc_id, map(list, encoded.ids))) == sorted(
+        zip(mixed.doc_id, map(library_ids, mixed.text))
+    )
 
 
 def test_an_empty_corpus_stays_empty(spark, tiny_dir, tmp_path):

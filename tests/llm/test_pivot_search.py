@@ -14,7 +14,9 @@ from tests.support import assert_same_rows
 def _best(vectors: dict[int, list[int]], asking, k: int) -> list[tuple]:
     rows = []
     for query in sorted(asking):
-        scores = [(-sum(a * b for a, b in zip(vectors[query], x)), other) for other, x in vectors.items() if other != query]
+        scores = [
+            (-sum(a * b for a, b in zip(vectors[query], x)), other) for other, x in vectors.items() if other != query
+        ]
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return rows
 
@@ -26,7 +28,9 @@ def test_bounds_spare_most_candidates_of_few_intrinsic_dimensions():
     table = pa.table(columns, ["vec_id", "vector", "distances"])
     found, n_scored = search_block(table[:10], table, 5)
     expected = _best(dict(enumerate(x.tolist())), range(10), 5)
-    assert [tuple(row.values()) for row in found.to_pylist()] == [(query, other, score) for query, _, other, score in expected]
+    assert [tuple(row.values()) for row in found.to_pylist()] == [
+        (query, other, score) for query, _, other, score in expected
+    ]
     assert n_scored <= 0.05 * 10 * len(x)
 
 
@@ -36,17 +40,23 @@ def test_blocks_and_masses_of_ties_change_nothing(spark, monkeypatch):
     x[::3] = x[0]
     vectors = dict(enumerate(x.tolist()))
     table = small_table(spark, vectors.items(), "vec_id bigint, vector array<bigint>")
-    assert sorted(top_k(table, table.where("vec_id % 2 = 0"), 5, n_pivots=6).collect()) == _best(vectors, range(0, 300, 2), 5)
+    assert sorted(
+        top_k(table, table.where("vec_id % 2 = 0"), 5, n_pivots=6).collect()
+    ) == _best(vectors, range(0, 300, 2), 5)
 
 
 def test_odd_rows(spark):
-    usable = {-50: [0.5, -0.001], 1: [], 2: [0.0, 0.0], 3: [1.0], 4: [1.0, 2.0, 3.0], 5: [2.0**22, 1.0], 6: [2.0**22, 1.5]}
+    usable = {
+        -50: [0.5, -0.001], 1: [], 2: [0.0, 0.0], 3: [1.0], 4: [1.0, 2.0, 3.0], 5: [2.0**22, 1.0], 6: [2.0**22, 1.5]
+    }
     unusable = [(7, None), (8, [None, 1.0]), (9, [np.nan]), (10, [-np.inf]), (11, [1e30]), (None, [9.0])]
     rows = [*usable.items(), (3, [1.0]), (4, [7.0]), *unusable]
     table = quantize(with_clashes(small_table(spark, rows, "vec_id bigint, embedding array<float>")))
     vectors = {vec_id: [int(256 * x // 1) for x in embedding] for vec_id, embedding in usable.items()}
     assert sorted(top_k(with_clashes(table), table, 10).collect()) == _best(vectors, vectors, 10)
-    assert top_k(table.limit(0), table).count() == top_k(table.where("vec_id = 3"), table.where("vec_id = 3")).count() == 0
+    assert top_k(table.limit(0), table).count() == top_k(
+        table.where("vec_id = 3"), table.where("vec_id = 3")
+    ).count() == 0
 
 
 def test_the_query_equals_its_restatement(spark, large_dir):

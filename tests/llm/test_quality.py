@@ -40,9 +40,20 @@ def test_jensen_shannon_distance():
 
 
 def test_base_measurements_of_odd_rows(spark):
-    texts = [*ODD_TEXTS, "a a a a", "a b c", "a b c", "a b\n \n \na b\na b\r\na b", prose(1, 50), prose(2, 30) * 3, prose(3, 90_000)]
+    texts = [
+        *ODD_TEXTS,
+        "a a a a",
+        "a b c",
+        "a b c",
+        "a b\n \n \na b\na b\r\na b",
+        prose(1, 50),
+        prose(2, 30) * 3,
+        prose(3, 90_000),
+    ]
     rows = [(number, text, None) for number, text in enumerate(texts)] + [(None, "x y", "en"), (4, "one", "en")]
-    found = apply_rules(documents(spark, rows, ", lang string")).select("doc_id", *BASE, "kept", "word_distance").collect()
+    found = apply_rules(documents(spark, rows, ", lang string")).select(
+        "doc_id", *BASE, "kept", "word_distance"
+    ).collect()
     expected = [(doc_id, *_base(text), not _base(text)[-1], None) for doc_id, text, _ in rows]
     assert Counter(map(tuple, found)) == Counter(expected)
     assert apply_rules(documents(spark, [], ", lang string")).count() == 0
@@ -98,7 +109,9 @@ def test_every_sampled_document_meets_a_few_opponents(spark):
 @pytest.fixture(scope="module")
 def graded(spark):
     rows = [(seed, _spoiled(seed, 60 + seed) if seed % 4 == 0 else prose(seed, 60 + seed)) for seed in range(240)]
-    return rows, labels(spark, [*((seed, int(seed % 4 > 0)) for seed in range(240) if seed % 5), (None, 0), (1, 1), (5, None)])
+    return rows, labels(
+        spark, [*((seed, int(seed % 4 > 0)) for seed in range(240) if seed % 5), (None, 0), (1, 1), (5, None)]
+    )
 
 
 def test_the_threshold_is_a_quantile_of_all_documents(spark, graded):
@@ -107,9 +120,13 @@ def test_the_threshold_is_a_quantile_of_all_documents(spark, graded):
     found = keyed(score_quality(docs, known, quantile=0.6))
     assert found.accepted.mean() == approx(0.4, abs=0.01) and (found.accepted == (found.score >= 0.7)).all()
 
-    kept = drop_low_quality(documents(spark, [*rows, rows[1], (None, _spoiled(1)), (None, prose(1, 99)), (2, _spoiled(4))]), known)
+    kept = drop_low_quality(
+        documents(spark, [*rows, rows[1], (None, _spoiled(1)), (None, prose(1, 99)), (2, _spoiled(4))]), known
+    )
     assert kept.columns == docs.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, None, *(seed for seed in range(240) if seed % 4)])
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        [1, None, *(seed for seed in range(240) if seed % 4)]
+    )
 
 
 def test_odd_rows_are_scored(spark, graded):

@@ -16,7 +16,7 @@ from tamiz.llm.tokenizer import Encoder, Vocabulary
 from tamiz.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, library_ids, library_tokenizer, prose, sha256, with_clashes
 
-PIECES = [*" \n\r\t.,'aZ7é日😀  \u0085　\x1c", "  ", "'ll", "'s", "ing", " the", "<|endoftext|>", "<|"]
+PIECES = [*" \n\r\t.,'aZ7é日😀\u00a0\u2003\u0085\u3000\x1c", "  ", "'ll", "'s", "ing", " the", "<|endoftext|>", "<|"]
 NOTHING_KNOWN = pa.array([], pa.struct({"digest": pa.binary(), "ids": pa.list_(pa.int32())}))
 
 
@@ -30,7 +30,11 @@ def encoder():
 
 
 @settings(deadline=None, max_examples=150)
-@given(texts=st.lists(st.lists(st.sampled_from(PIECES), min_size=0, max_size=60).map(lambda some: "".join(some) * 4), max_size=4))
+@given(
+    texts=st.lists(
+        st.lists(st.sampled_from(PIECES), min_size=0, max_size=60).map(lambda some: "".join(some) * 4), max_size=4
+    )
+)
 def test_words_and_repaired_chunks_give_the_librarys_ids(encoder, texts):
     column, expected = pa.array(texts, pa.string()), [library_ids(text) for text in texts]
     assert encoder.encode(column).to_pylist() == expected
