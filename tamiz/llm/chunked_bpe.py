@@ -53,8 +53,8 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int
     # Both joins with the texts see the same plan, so the second reads the first one's shuffle.
     packed = map_texts(rows, _pack, "packed binary, n_bytes bigint").where("holder IS NOT NULL")
     encoded = _encode_shared(packed, shared, vocabulary, chunk_bytes)
-    sent = salted_join(held, encoded, "digest", "n_rows", "holder", weights=shared).dropDuplicates(["holder", "digest"])
-    parcels = sent.groupBy("holder").agg(*sql.columns(parcel="collect_list(struct(digest, ids))"))
+    sent = salted_join(held, encoded, "digest", "n_rows", "holder", weights=shared)
+    parcels = sent.groupBy("holder").agg(*sql.columns(parcel="collect_set(struct(digest, ids))"))
 
     def assemble(batches):
         encoder = Encoder(vocabulary.value)
