@@ -25,7 +25,6 @@ from tamiz.runtime import stage
 CHUNK_BYTES = 512
 
 _WINDOW = 32
-_SLICE_BYTES = 4 << 20
 _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(4 * 256), "<u4")
 
 # Routes a row to the chunks that it holds. Rows that clash in it are only sent some chunks that they don't need.
@@ -184,7 +183,7 @@ def _unpacked(batches):
     """Slices of bounded size, each with its texts."""
     decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
-        for start, end in texts.bounded_runs(texts.offsets_of(batch["n_bytes"].to_numpy()), _SLICE_BYTES):
+        for start, end in texts.bounded_runs(texts.offsets_of(batch["n_bytes"].to_numpy()), texts.SLICE_BYTES):
             rows = batch[start:end]
             column = pa.array(map(decompressor.decompress, byte_strings(rows["packed"])), pa.binary())
             yield rows, column.view(pa.string())
