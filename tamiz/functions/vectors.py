@@ -50,7 +50,9 @@ def map_batches(frame: DataFrame, task: Callable[[Iterator], Iterator], schema:
 
     def run(batches: Iterator) -> Iterator:
         tune_worker()
-        return task(batch for batch in batches if batch.num_rows)
+        yield from task(batch for batch in batches if batch.num_rows)
+        # Workers outlive their tasks, and an idle one shouldn't hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
