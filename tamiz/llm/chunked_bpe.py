@@ -7,6 +7,8 @@ the ids around each join are then encoded again, over a widening window, until t
 """
 
 import hashlib
+from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,7 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int
     shared = stage(counts.where("n_rows > 1"))
 
     # Both joins with the texts see the same plan, so the second reads the first one's shuffle.
-    packed = map_texts(rows, _pack, "packed binary, n_bytes bigint").where("holder IS NOT NULL")
+    packed = map_texts(rows, _pack_texts, "packed binary, n_bytes bigint").where("holder IS NOT NULL")
     encoded = _encode_shared(packed, shared, vocabulary, chunk_bytes)
     sent = salted_join(held, encoded, "digest", "n_rows", "holder", weights=shared)
     parcels = sent.groupBy("holder").agg(*sql.columns(parcel="collect_set(struct(digest, ids))"))
@@ -58,7 +60,9 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int
     def assemble(batches):
         encoder = Encoder(vocabulary.value)
         for batch, column in _unpacked(batches):
-            ids = join_chunks(column, batch["parcel"].flatten(), encoder, chunk_bytes)
+            digests, packed_ids = batch["parcel"].flatten().flatten()
+            known = pa.StructArray.from_arrays([digests, _unpack_ids(packed_ids, vocabulary.value)], ["digest", "ids"])
+            ids = join_chunks(column, known, encoder, chunk_bytes)
             yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
 
     delivered = packed.join(parcels.hint("merge"), "holder", "left")
@@ -145,7 +149,7 @@ def _repair(ids: np.ndarray, joins: np.ndarray, data: np.ndarray, offsets: np.nd
 
 
 def _encode_shared(packed: DataFrame, shared: DataFrame, vocabulary: Broadcast, chunk_bytes: int) -> DataFrame:
-    """The `ids` of each shared chunk, from the text of its first holder."""
+    """The packed `ids` of each shared chunk, from the text of its first holder."""
     duties = shared.groupBy(*sql.columns(holder="first_holder"))
     duties = duties.agg(*sql.columns(duties="collect_list(struct(digest, n_rows))"))
 
@@ -155,10 +159,11 @@ def _encode_shared(packed: DataFrame, shared: DataFrame, vocabulary: Broadcast,
             chunks, wanted = split_chunks(column, chunk_bytes)[0], batch["duties"].flatten()
             places = pc.index_in(wanted.field("digest"), _digests(chunks))
             found = pa.RecordBatch.from_struct_array(wanted.filter(places.is_valid()))
-            yield found.append_column("ids", encoder.encode(chunks.take(places.drop_null())))
+            ids = encoder.encode(chunks.take(places.drop_null()))
+            yield found.append_column("ids", _pack_ids(ids, vocabulary.value))
 
     assigned = packed.join(duties.hint("merge"), "holder")
-    return vectors.map_batches(assigned, encode_duties, "digest binary, n_rows bigint, ids array<int>")
+    return vectors.map_batches(assigned, encode_duties, "digest binary, n_rows bigint, ids binary")
 
 
 def _first_of_each_holder(batches):
@@ -174,16 +179,31 @@ def _digests(chunks: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(chunk).digest()[:16] for chunk in byte_strings(chunks)], pa.binary())
 
 
-def _pack(column: pa.Array) -> list[pa.Array]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [pa.array(map(compressor.compress, byte_strings(column)), pa.binary()), pc.binary_length(column)]
+def _pack_texts(column: pa.Array) -> list[pa.Array]:
+    return [_compressed(byte_strings(column)), pc.binary_length(column)]
 
 
 def _unpacked(batches):
     """Slices of bounded size, each with its texts."""
-    decompressor = zstandard.ZstdDecompressor()
     for batch in batches:
         for start, end in texts.bounded_runs(texts.offsets_of(batch["n_bytes"].to_numpy()), texts.SLICE_BYTES):
-            rows = batch[start:end]
-            column = pa.array(map(decompressor.decompress, byte_strings(rows["packed"])), pa.binary())
-            yield rows, column.view(pa.string())
+            yield batch[start:end], _decompressed(batch["packed"][start:end]).view(pa.string())
+
+
+def _pack_ids(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    ids, offsets = flat_values(lists)
+    narrow = ids.astype(vocabulary.id_type)
+    return _compressed(narrow[start:end].tobytes() for start, end in pairwise(offsets))
+
+
+def _unpack_ids(packed: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    data, offsets = flat_bytes(_decompressed(packed))
+    return vectors.to_lists(data.view(vocabulary.id_type), np.diff(offsets) // vocabulary.id_type.itemsize)
+
+
+def _compressed(contents: Iterable[bytes]) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor().compress, contents), pa.binary())
+
+
+def _decompressed(packed: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, byte_strings(packed)), pa.binary())

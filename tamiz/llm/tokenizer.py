@@ -37,6 +37,7 @@ class Vocabulary:
         self.definition = definition
         self.spellings = pa.array([spelled.get(number, b"") for number in range(max(spelled) + 1)], pa.binary())
         self.widths = pc.binary_length(self.spellings).to_numpy()
+        self.id_type = np.min_scalar_type(max(spelled))
 
     @classmethod
     def broadcast(cls, spark: SparkSession, path: str | None = None) -> Broadcast:
