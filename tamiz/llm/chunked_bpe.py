@@ -33,11 +33,14 @@ _GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(4 * 256), "<u4")
 _HOLDER = "xxhash64(doc_id, text) AS holder"
 
 
-def encode(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False
+) -> DataFrame:
     """Each row's `doc_id` and `ids`: those that the tokenizer gives its whole text, with no special tokens added.
 
     A null or empty text has no ids. Every row gets a result, also with a null or repeated id, and an empty
-    table gives none. The texts are shuffled once, compressed.
+    table gives none. The texts are shuffled once, compressed. `round_trip` adds the `text` that the ids decode
+    to, as `decode` would, but without a second Python process in every task.
     """
     vocabulary = Vocabulary.broadcast(docs.sparkSession, tokenizer_file)
     rows = docs.selectExpr(_HOLDER, "bigint(doc_id) AS doc_id", TEXT)
@@ -63,10 +66,11 @@ def encode(docs: DataFrame, tokenizer_file: str | None = None, chunk_bytes: int
             digests, packed_ids = batch["parcel"].flatten().flatten()
             known = pa.StructArray.from_arrays([digests, _unpack_ids(packed_ids, vocabulary.value)], ["digest", "ids"])
             ids = join_chunks(column, known, encoder, chunk_bytes)
-            yield pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
+            result = pa.record_batch([batch["doc_id"], ids], ["doc_id", "ids"])
+            yield result.append_column("text", vocabulary.value.decode(ids)) if round_trip else result
 
     delivered = packed.join(parcels.hint("merge"), "holder", "left")
-    return vectors.map_batches(delivered, assemble, "doc_id bigint, ids array<int>")
+    return vectors.map_batches(delivered, assemble, "doc_id bigint, ids array<int>" + round_trip * ", text string")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

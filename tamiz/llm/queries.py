@@ -64,7 +64,7 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    return with_round_trip_digests(chunked_bpe.encode(_documents(spark, sf_dir))).drop("ids")
+    return encode_with_digests(_documents(spark, sf_dir)).drop("ids")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -119,9 +119,9 @@ def chat_digests(turns: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) ->
     )
 
 
-def with_round_trip_digests(encoded: DataFrame) -> DataFrame:
-    """Rows (doc_id, ids) with the number of ids, their digest, and that of the text they decode to."""
-    return chunked_bpe.decode(encoded).selectExpr(
+def encode_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's `ids` with their number, their digest, and that of the text they decode to."""
+    return chunked_bpe.encode(docs, round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
