@@ -6,7 +6,7 @@ Every stage takes a session, the documents that the stage before it kept, and th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.llm import chunked_bpe, queries
+from tamiz.llm import queries
 from tamiz.llm.jaccard_join import drop_near_duplicates
 from tamiz.llm.line_dedup import deduplicate_lines
 from tamiz.llm.mixing import mix_sources
@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, copies too, its token ids and the digests of their round trip. A null text has no ids."""
-    return queries.with_round_trip_digests(chunked_bpe.encode(docs))
+    return queries.encode_with_digests(docs)
 
 
 STAGES = [
