@@ -121,7 +121,7 @@ class Design:
     blocks: Blocks
 
     def sample(self, size: int) -> list[np.ndarray]:
-        """Up to `size` vectors of each fold, drawn uniformly, to place bin edges and landmarks."""
+        """Up to `size` vectors of each fold, drawn uniformly, to place landmarks."""
         drawn = self.blocks.sample(size, min(fold.n_rows for fold in self.folds), self.seed)
         return [drawn[fold] for fold in range(len(self.folds))]
 
