@@ -4,12 +4,15 @@ Documents with the same n-gram set are folded into one representative first. Rep
 signatures agree in a band share a bucket, and every pair that shares a bucket is verified on its full sets.
 No pair is shuffled: a bucket is named after its least member, its leader, and the buckets of one leader are
 verified together, in tiles of bounded size. A pair belongs to the first band in which it meets, so it counts once.
+
+A crowd of near copies would fill quadratically many tiles. Those of its members that are provably all linked
+form a clique (see `cliques`), whose links are counted from its size; only the other members are compared with it.
 """
 
 import hashlib
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -17,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import sql
+from tamiz.llm.cliques import find_cliques, unpacked_sets
 from tamiz.llm.joins import salted_join, without
-from tamiz.llm.texts import ROW, TEXT, Words, flat_bytes, map_texts, offsets_of
+from tamiz.llm.texts import ROW, TEXT, Words, map_texts, offsets_of
 from tamiz.operators.components import connected_components, local_components
 from tamiz.runtime import sized, stage
 
@@ -26,13 +30,19 @@ from tamiz.runtime import sized, stage
 TILE_DOCS = 1024
 TILE_NGRAMS = 1_000_000
 
+# A group of this many blocks is a crowd: its tiles would move more data than looking for a clique does.
+CROWD_BLOCKS = 4
+
 # Intersections are counted by multiplying 0/1 matrices of at most this many entries.
 _MATRIX_ENTRIES = 1 << 22
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The links between documents: `members` maps each to its representative, and `tiles` holds the candidates.
+    """The links between the documents of `texts`.
+
+    `members` maps each to its representative. The `candidates` are those that share a bucket, and `groups` says
+    how those of each leader are cut into blocks.
 
     Words lie between ASCII white space and are compared in lower case; an n-gram is held as a 64-bit hash. A text
     of fewer than n words is one n-gram, so null, empty and blank texts are copies of each other. Rows with a null
@@ -40,9 +50,12 @@ class JaccardJoin:
     similarity equal to the threshold is a link. An empty table gives empty results.
     """
 
+    texts: DataFrame
     members: DataFrame
-    tiles: DataFrame
+    candidates: DataFrame
+    groups: DataFrame
     threshold: float
+    n: int
 
     @classmethod
     def of(
@@ -58,29 +71,16 @@ class JaccardJoin:
         sketches = stage(sketched.groupBy("row.doc_id").agg(*chosen).select("doc_id", "sketch.*"))
         sets = stage(sketches.groupBy("digest").agg(*sql.columns(representative="min(doc_id)", copies="count(*)")))
         members = stage(salted_join(sketches, sets, "digest", "copies", "doc_id").drop("digest"))
-
-        candidates = stage(_place_in_groups(members.where("doc_id = representative")))
-        wanted = rows.join(sized(candidates.select("row")), "row", "semi").dropDuplicates(["row"])
-        described = wanted.join(candidates.hint("merge"), "row").drop("row")
-        full = map_texts(described, lambda texts: [_packed_sets(texts, n)], "ngrams binary")
-        seated = full.selectExpr("doc_id", "copies", "bands", "leaders", "ngrams", "inline(seats)")
-        paired = seated.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS other")
-        tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
-        return cls(members.select("doc_id", "representative", "copies"), tiles.drop("other", "n_blocks"), threshold)
+        candidates = _find_candidates(members.where("doc_id = representative"))
+        members = members.select("doc_id", "representative", "copies")
+        return cls(rows, members, candidates, _plan_groups(candidates), threshold, n)
 
     def classes(self) -> DataFrame:
         """Each `doc_id` with `class_id`, the least id that chains of links reach, `n_links` and `representative`.
 
         `n_links` counts the other documents at or above the threshold, copies included.
         """
-
-        def summarize(tile: pa.Table, a: np.ndarray, b: np.ndarray, _similarity: np.ndarray) -> dict:
-            ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
-            n_links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-            linked = n_links > 0
-            return {"a": ids[linked], "b": ids[local_components(len(ids), a, b)][linked], "n_links": n_links[linked]}
-
-        found = stage(self._verify(summarize, "a bigint, b bigint, n_links bigint"))
+        found = stage(self._link_summaries())
         degrees = found.groupBy(*sql.columns(node="a")).agg(*sql.columns(n_links="sum(n_links)"))
         linked = stage(degrees.join(connected_components(found), "node"))
         names = stage(linked.groupBy("component").agg(*sql.columns(class_id="min(node)", n_sets="count(*)")))
@@ -104,13 +104,47 @@ class JaccardJoin:
 
         return self._verify(describe, "a bigint, b bigint, similarity double")
 
+    def _link_summaries(self) -> DataFrame:
+        """For each tile or clique and each document `a` with links in it: `n_links`, and a document `b` they reach."""
+
+        def summarize(tile: pa.Table, a: np.ndarray, b: np.ndarray, _similarity: np.ndarray) -> dict:
+            ids, copies = tile["doc_id"].to_numpy(), tile["copies"].to_numpy()
+            n_links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
+            linked = n_links > 0
+            return {"a": ids[linked], "b": ids[local_components(len(ids), a, b)][linked], "n_links": n_links[linked]}
+
+        schema = "a bigint, b bigint, n_links bigint"
+        crowds = self.groups.where(f"n_blocks >= {CROWD_BLOCKS}").select("leader", "n_docs", "n_blocks")
+        if crowds.isEmpty():
+            return self._verify(summarize, schema)
+        cliques = find_cliques(self._with_ngrams(_in_largest_crowd(self.candidates, crowds)), self.threshold)
+        marked = stage(self.candidates.drop("clique").join(cliques.drop("n_links"), "doc_id", "left"))
+        others = replace(self, candidates=marked, groups=_plan_groups(marked))._verify(summarize, schema)
+        return others.unionByName(cliques.selectExpr("doc_id AS a", "clique AS b", "n_links"))
+
     def _verify(self, report: Callable[..., dict], schema: str) -> DataFrame:
         threshold = self.threshold
 
         def verify(tile: pa.Table) -> pa.Table:
             return pa.table(report(tile, *_links(tile, threshold)))
 
-        return self.tiles.groupBy("leader", "low", "high").applyInArrow(verify, schema)
+        return self._tiles().groupBy("leader", "low", "high").applyInArrow(verify, schema)
+
+    def _tiles(self) -> DataFrame:
+        """Each candidate with its n-grams, once for every pair of blocks (`low`, `high`) that it is compared in."""
+        seated = self._with_ngrams(_seat(self.candidates, self.groups)).selectExpr(
+            "doc_id", "copies", "nvl(clique, doc_id) AS clique", "bands", "leaders", "ngrams", "inline(seats)"
+        )
+        paired = seated.selectExpr("*", "explode(sequence(0, n_others - 1)) AS other")
+        tiles = paired.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+        return tiles.drop("other", "n_others")
+
+    def _with_ngrams(self, chosen: DataFrame) -> DataFrame:
+        """Replace the `row` key of some representatives by their `ngrams`."""
+        chosen, n = stage(chosen), self.n
+        wanted = self.texts.join(sized(chosen.select("row")), "row", "semi").dropDuplicates(["row"])
+        described = wanted.join(chosen.hint("merge"), "row").drop("row")
+        return map_texts(described, lambda texts: [_packed_sets(texts, n)], "ngrams binary")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
@@ -159,27 +193,59 @@ def sketch(texts: pa.Array, n: int, n_bands: int, n_rows: int) -> list:
     return [pa.array([hashlib.sha256(ngrams).digest()[:16] for ngrams in sets]), sizes, buckets.T.astype(np.int64)]
 
 
-def _place_in_groups(representatives: DataFrame) -> DataFrame:
-    """Those that share a bucket: their `bands`, the `leaders` there, and their `seats` in those leaders' groups."""
+def _find_candidates(representatives: DataFrame) -> DataFrame:
+    """Those that share a bucket: the `bands` in which they do, the `leaders` there, and as yet no `clique`."""
     entries = representatives.selectExpr("doc_id", "posexplode(buckets) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(*sql.columns(leader="min(doc_id)", n_docs="count(*)")).where("n_docs > 1")
     met = salted_join(entries, stage(buckets), "bucket", "n_docs", "doc_id").groupBy("doc_id")
     met = met.agg(*sql.columns(met="collect_list(struct(band, leader))")).join(representatives, "doc_id")
-    met = stage(met.selectExpr("doc_id", "row", "copies", "size", "met.band AS bands", "met.leader AS leaders"))
+    described = sql.columns(bands="met.band", leaders="met.leader", clique="bigint(NULL)")
+    return stage(met.select("doc_id", "row", "copies", "size", *described))
+
+
+def _memberships(candidates: DataFrame) -> DataFrame:
+    return candidates.selectExpr("doc_id", "size", "clique", "explode(array_distinct(leaders)) AS leader")
+
+
+def _plan_groups(candidates: DataFrame) -> DataFrame:
+    """Each leader's `n_docs` and `n_blocks`. The first `n_outer` blocks hold those outside its largest clique, `main`.
+
+    A group that is all one clique has nothing to verify, and is left out.
+    """
+
+    def blocks(n: str, size: str) -> str:
+        return f"int(least({n}, greatest(ceil(({n}) / {TILE_DOCS}), ceil(({size}) / {TILE_NGRAMS}))))"
+
+    parts = _memberships(candidates).groupBy("leader", "clique").agg(*sql.columns(n="count(*)", size="sum(size)"))
+    largest = "max(struct(n, size, clique)) FILTER (WHERE clique IS NOT NULL)"
+    groups = parts.groupBy("leader").agg(*sql.columns(n_docs="sum(n)", size="sum(size)", largest=largest))
+    inner_docs, inner_size = "nvl(largest.n, 0)", "nvl(largest.size, 0)"
+    n_outer, n_inner = blocks(f"n_docs - {inner_docs}", f"size - {inner_size}"), blocks(inner_docs, inner_size)
+    layout = sql.columns(main="largest.clique", n_outer=n_outer, n_blocks=f"{n_outer} + {n_inner}")
+    return stage(groups.select("leader", "n_docs", *layout).where("n_outer > 0"))
+
+
+def _seat(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The candidates with their `seats`: in each group a `block`, to be compared with the first `n_others` blocks."""
+    block = "IF(clique = main, n_outer + pmod(hash(doc_id), n_blocks - n_outer), pmod(hash(doc_id), n_outer))"
+    seat = f"struct(leader, {block} AS block, IF(clique = main, n_outer, n_blocks) AS n_others)"
+    seats = salted_join(_memberships(candidates), groups, "leader", "n_docs", "doc_id").groupBy("doc_id")
+    return candidates.drop("size").join(seats.agg(*sql.columns(seats=f"collect_list({seat})")), "doc_id")
+
 
-    memberships = met.selectExpr("doc_id", "size", "explode(array_distinct(leaders)) AS leader")
-    n_blocks = f"int(least(count(*), greatest(ceil(count(*) / {TILE_DOCS}), ceil(sum(size) / {TILE_NGRAMS}))))"
-    groups = stage(memberships.groupBy("leader").agg(*sql.columns(n_docs="count(*)", n_blocks=n_blocks)))
-    seats = salted_join(memberships, groups, "leader", "n_docs", "doc_id").groupBy("doc_id")
-    seat = "struct(leader, n_blocks, pmod(hash(doc_id), n_blocks) AS block)"
-    return met.drop("size").join(seats.agg(*sql.columns(seats=f"collect_list({seat})")), "doc_id")
+def _in_largest_crowd(candidates: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The candidates that belong to a crowd, each beside its largest, so that none joins two cliques."""
+    belonging = salted_join(_memberships(candidates), crowds, "leader", "n_docs", "doc_id").groupBy("doc_id")
+    largest = belonging.agg(*sql.columns(crowd="max(struct(n_docs, leader, n_blocks))"))
+    return candidates.join(largest, "doc_id").select("doc_id", "row", "copies", "crowd.*")
 
 
 def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that are its to verify and reach the threshold, with their similarity."""
     leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    due = _first_meet_under(leader, tile, left, right)
+    clique = tile["clique"].to_numpy()
+    due = _first_meet_under(leader, tile, left, right) & (clique[left, None] != clique[right])
     if low == high:
         due = np.triu(due, 1)
     needed_left, needed_right = due.any(axis=1), due.any(axis=0)
@@ -187,8 +253,8 @@ def _links(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np
     if not due.size:
         return left, right, np.empty(0)
 
-    data, offsets = flat_bytes(tile["ngrams"].combine_chunks())
-    sets, sizes = np.split(data.view("<u8"), offsets[1:-1] // 8), np.diff(offsets) // 8
+    ngrams, offsets = unpacked_sets(tile)
+    sets, sizes = np.split(ngrams, offsets[1:-1]), np.diff(offsets)
     needed = np.union1d(left, right)
     common = _intersections([sets[row] for row in needed], needed.searchsorted(left), needed.searchsorted(right))
     similarity = common / (sizes[left, None] + sizes[right] - common)

@@ -10,7 +10,9 @@ import pytest
 from pytest import approx
 
 from tamiz.llm import jaccard_join, joins, queries
+from tamiz.llm.cliques import find_cliques
 from tamiz.llm.jaccard_join import JaccardJoin, choose_bands, drop_near_duplicates, sketch
+from tamiz.runtime import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, words_of
 
 
@@ -70,6 +72,33 @@ def test_groups_of_near_copies_are_verified_exactly_in_tiles(spark, monkeypatch)
     assert len(set(pairs)) == len(pairs)
 
 
+def test_a_clique_ends_where_two_members_could_fall_below_the_threshold(spark):
+    def member(doc_id: int, lacking: int, extra: int) -> tuple:
+        ngrams = np.r_[lacking:90, 1000 * doc_id : 1000 * doc_id + extra].astype("<u8")
+        return doc_id, 2, ngrams.tobytes(), 1, 12, 3
+
+    # Two sets that each swap 5 of the centre's 90 n-grams share at least 80 of at most 100.
+    departures = [*[(0, 1)] * 6, (5, 5), (9, 0), (0, 11), (5, 6), (10, 0), (0, 12)]
+    rows = [member(doc_id, *departure) for doc_id, departure in enumerate(departures, 1)]
+    schema = "doc_id bigint, copies bigint, ngrams binary, leader bigint, n_docs bigint, n_blocks int"
+    found = find_cliques(small_table(spark, rows, schema), 0.8)
+    assert sorted(found.collect()) == [(doc_id, 1, 16) for doc_id in range(1, 10)]
+
+
+def test_a_crowd_of_close_copies_is_compared_only_with_its_strays(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCS", 8)
+    tiles, laid_out = JaccardJoin._tiles, []
+    monkeypatch.setattr(JaccardJoin, "_tiles", lambda join: laid_out.append(tiles(join)) or laid_out[-1])
+    page = prose(1, 150)
+    strays = [f"{page} {prose(seed, 25 + 3 * seed)}" for seed in range(2, 7)]
+    texts = dict(enumerate([*(f"{page} visit {number}" for number in range(400)), *strays, page, page]))
+
+    found = JaccardJoin.of(documents(spark, texts.items())).classes().collect()
+    assert sorted(row[:3] for row in found) == _classes(texts)
+    # Comparing all 51 blocks with each other would take 51 rows per document.
+    assert laid_out[0].count() < 2 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(1, 90_000)
     texts = dict(
