@@ -11,14 +11,17 @@ from tamiz.runtime import sized, union_all
 ROWS_PER_CLASS = 20_000
 
 
-def sample_labels(labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
-    """Up to `rows_per_class` rows (doc_id, label) for each of the labels 0 and 1, chosen by hash from all.
-
-    Null ids, other labels and documents with both labels are left out. Repeated rows count once.
-    """
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """A row (doc_id, label) per document. Null ids, labels but 0 and 1, and documents with both are left out."""
     known = labels.selectExpr("bigint(doc_id) AS doc_id", "int(label) AS label")
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(*sql.columns(label="IF(min(label) = max(label), min(label), NULL)"))
+    return agreed.where("label IS NOT NULL")
+
+
+def sample_labels(labels: DataFrame, rows_per_class: int = ROWS_PER_CLASS) -> DataFrame:
+    """Up to `rows_per_class` of the `agreed_labels` for each of the labels 0 and 1, chosen by hash from all."""
+    agreed = agreed_labels(labels)
     by_hash = (agreed.where(f"label = {label}").orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1))
     return sized(union_all(rows.limit(rows_per_class) for rows in by_hash))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tamiz.functions import sql, vectors
 from tamiz.llm import texts
 from tamiz.llm.joins import without
-from tamiz.llm.labelled import ROWS_PER_CLASS, minimize_logistic_loss, sample_labels
+from tamiz.llm.labelled import ROWS_PER_CLASS, agreed_labels, minimize_logistic_loss, sample_labels
 from tamiz.llm.texts import ROW, TEXT, Words, map_texts
 from tamiz.runtime import materialize, sized, stage
 from tamiz.sources.files import SavedAsJson
@@ -70,6 +70,10 @@ class Ranker(SavedAsJson):
         terms = zip(measurements(column).T, self.knots, self.strengths)
         return sum((np.interp(*term) for term in terms), np.zeros(len(column)))
 
+    def score(self, docs: DataFrame, quantile: float) -> DataFrame:
+        """Score `docs` as `score_quality` does, rejecting those below the `quantile` of their strengths."""
+        return _scored(_ranked(docs, self), quantile)
+
 
 def score_quality(
     docs: DataFrame, labels: DataFrame, quantile: float | None = None, rows_per_class: int = ROWS_PER_CLASS
@@ -82,17 +86,8 @@ def score_quality(
     kinds, everything is accepted. Null and empty texts measure 0 throughout and are scored like any other.
     Every row gets a result, also with a null or repeated id. An empty table gives no rows.
     """
-    ranker = Ranker.fit(docs, preference_pairs(labels, rows_per_class))
-
-    def steps(column: pa.Array) -> list[np.ndarray]:
-        return [np.rint(ranker.strength(column) / _STEP).astype(np.int64)]
-
-    ranked = stage(map_texts(docs.selectExpr("doc_id", ROW, TEXT), steps, "steps bigint"))
-    threshold = _threshold(ranked, labels, quantile)
-    margin = f"(steps - {sql.literal(threshold)}) * {_STEP}D + {sql.literal(math.log(PASS_SCORE / (1 - PASS_SCORE)))}"
-    scored = ranked.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS score")
-    accepted = f"score >= {PASS_SCORE}D AS accepted"
-    return scored.selectExpr("doc_id", "score", accepted, f"steps * {_STEP}D AS strength", "row")
+    ranked = _ranked(docs, Ranker.fit(docs, preference_pairs(labels, rows_per_class)))
+    return _scored(ranked, _best_quantile(ranked, labels) if quantile is None else quantile)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, quantile: float | None = None) -> DataFrame:
@@ -145,20 +140,41 @@ def measurements(column: pa.Array) -> np.ndarray:
     )
 
 
-def _threshold(ranked: DataFrame, labels: DataFrame, quantile: float | None) -> float:
+def _ranked(docs: DataFrame, ranker: Ranker) -> DataFrame:
+    """Each row's strength, in `steps`."""
+
+    def steps(column: pa.Array) -> list[np.ndarray]:
+        return [np.rint(ranker.strength(column) / _STEP).astype(np.int64)]
+
+    return stage(map_texts(docs.selectExpr("doc_id", ROW, TEXT), steps, "steps bigint"))
+
+
+def _best_quantile(ranked: DataFrame, labels: DataFrame) -> float:
+    """Of the quantiles that misjudge the fewest labelled documents, the one above the widest gap in strength."""
+    judged = ranked.join(agreed_labels(labels), "doc_id").selectExpr("steps", "0 AS n", "2 * label - 1 AS merit")
+    counted = ranked.selectExpr("steps", "1 AS n", "0 AS merit").unionByName(judged)
+    histogram = counted.groupBy("steps").agg(*sql.columns(n="sum(n)", merit="sum(merit)")).toArrow().sort_by("steps")
+    steps, n, merit = (column.to_numpy() for column in histogram)
+    if not len(steps):
+        return 0.0
+    best = np.lexsort([-np.diff(steps, prepend=steps[0]), texts.offsets_of(merit)[:-1]])[0]
+    return n[:best].sum() / n.sum()
+
+
+def _threshold(ranked: DataFrame, quantile: float) -> float:
     """Halfway between the quantile of the strengths and the next lower one, in steps."""
-    if quantile is not None and not 0 <= quantile < 1:
+    if not 0 <= quantile < 1:
         raise ValueError("The quantile must be at least 0 and below 1.")
-    judged = ranked.join(labels.selectExpr("doc_id", "int(label) AS label").distinct(), "doc_id", "left")
-    totals = sql.columns(n="count(*)", good="count_if(label = 1)", bad="count_if(label = 0)")
-    histogram = judged.groupBy("steps").agg(*totals).toArrow().sort_by("steps")
-    steps, n, good, bad = (column.to_numpy() for column in histogram)
+    steps, n = (column.to_numpy() for column in ranked.groupBy("steps").count().toArrow().sort_by("steps"))
     if not len(steps):
         return 0.0
-    below = texts.offsets_of(n)[:-1] / n.sum()
-    if quantile is None:
-        # Of the quantiles with the fewest errors, the one with the widest gap in strength below it.
-        errors = texts.offsets_of(good - bad)[:-1]
-        quantile = below[np.lexsort([-np.diff(steps, prepend=steps[0]), errors])[0]]
-    first = np.searchsorted(below, quantile, "right") - 1
+    first = np.searchsorted(texts.offsets_of(n)[:-1] / n.sum(), quantile, "right") - 1
     return (steps[first] + (steps[first - 1] if first else steps[0] - 1)) / 2
+
+
+def _scored(ranked: DataFrame, quantile: float) -> DataFrame:
+    threshold = _threshold(ranked, quantile)
+    margin = f"(steps - {sql.literal(threshold)}) * {_STEP}D + {sql.literal(math.log(PASS_SCORE / (1 - PASS_SCORE)))}"
+    scored = ranked.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS score")
+    accepted = f"score >= {PASS_SCORE}D AS accepted"
+    return scored.selectExpr("doc_id", "score", accepted, f"steps * {_STEP}D AS strength", "row")

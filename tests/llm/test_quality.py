@@ -99,6 +99,9 @@ def test_strengths_follow_graded_preferences(spark):
     strengths = ranker.strength(pa.array([shouted(1000 + at, share) for at, share in enumerate(unseen)]))
     assert np.corrcoef(unseen, strengths)[0, 1] < -0.97 and np.polyfit(unseen, strengths, 1)[0] == approx(-8, rel=0.2)
 
+    accepted = keyed(ranker.score(docs, quantile=0.25)).accepted.to_numpy()
+    assert accepted.mean() == approx(0.75, abs=0.01) and accepted[shares < 0.5].all()
+
 
 def test_every_sampled_document_meets_a_few_opponents(spark):
     pairs = preference_pairs(labels(spark, ((number, int(number >= 7)) for number in range(500))), 100).toPandas()
