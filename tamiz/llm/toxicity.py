@@ -16,13 +16,14 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions import sql, vectors
 from tamiz.llm.labelled import ROWS_PER_CLASS, minimize_logistic_loss, sample_labels
 from tamiz.llm.texts import TEXT, Words, map_texts, offsets_of, slices
 from tamiz.runtime import stage
+from tamiz.sources import files
 
 # A word's possible stems are its prefixes of these lengths. Longer words than `WORD_LENGTH` count by their start.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
@@ -51,9 +52,11 @@ _FOLDS = 5
 _UNIT = 1e-3
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _PASSAGE = pa.struct(
-    {"first_word": pa.int32(), "n_words": pa.int32(), "log_odds": pa.float64(), "e_value": pa.float64()}
+    dict.fromkeys(["first_word", "n_words", "start", "length"], pa.int32())
+    | dict.fromkeys(["log_odds", "e_value"], pa.float64())
 )
-_SCHEMA = "evidence double, passages array<struct<first_word: int, n_words: int, log_odds: double, e_value: double>>"
+_SCHEMA = """evidence double, passages array<
+    struct<first_word: int, n_words: int, start: int, length: int, log_odds: double, e_value: double>>"""
 
 
 @dataclass(frozen=True)
@@ -140,12 +143,25 @@ class ToxicityModel:
         n_clean, n_toxic = np.maximum(totals, rows_per_class)
         return cls(lexicon, *law, max(slope, 0.0), intercept + math.log(n_toxic / n_clean))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = files.read_json(spark, path)
+        prefixes, counts = pa.array(saved.pop("prefixes"), pa.string()), np.array(saved.pop("counts"), np.int64)
+        return cls(Lexicon(prefixes, counts.reshape(-1, 2), saved.pop("base_rate")), **saved)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file, to score other corpora without their labels."""
+        lexicon = {"prefixes": self.lexicon.prefixes.to_pylist(), "counts": self.lexicon.counts.tolist()}
+        calibration = {name: value for name, value in vars(self).items() if name != "lexicon"}
+        files.write_json(spark, path, {**calibration, "base_rate": self.lexicon.base_rate, **lexicon})
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's `doc_id`, `score` from 0 to 1, `evidence`, and significant `passages` in the order of the text.
 
-        A passage has its `first_word` (from 0, words being split at white space), `n_words`, `log_odds` and
-        `e_value`. A null or empty text has no passage and scores as one neutral word does. Every row gets a
-        result, also with a null or repeated id, and equal texts score alike. An empty table gives no rows.
+        A passage has its `first_word` (from 0, words being split at white space) and `n_words`, its `start` (from 0)
+        and `length` in code points, its `log_odds` and its `e_value`. A null or empty text has no passage and scores
+        as one neutral word does. Every row gets a result, also with a null or repeated id, and equal texts score
+        alike. An empty table gives no rows.
         """
         model = docs.sparkSession.sparkContext.broadcast(self)
         found = map_texts(docs.selectExpr("doc_id", TEXT), lambda texts: model.value.search(texts), _SCHEMA)
@@ -160,11 +176,12 @@ class ToxicityModel:
         evidence = self.decay * _UNIT * best_scores(scores, words.counts) - log_chances
         needed, passages = -np.log(SIGNIFICANCE), [[] for _ in range(len(texts))]
         for row in np.flatnonzero(evidence >= needed):
-            evidence[row] = 0
+            evidence[row], spans = 0, _word_spans(texts[row].as_py())
             for start, end, total in maximal_segments(scores[offsets[row] : offsets[row + 1]]):
                 if (surprise := self.decay * _UNIT * total - log_chances[row]) >= needed:
                     evidence[row] += surprise
-                    passages[row].append((start, end - start, total * _UNIT, np.exp(-surprise)))
+                    place = spans[start, 0], spans[end - 1, 1] - spans[start, 0]
+                    passages[row].append((start, end - start, *place, total * _UNIT, np.exp(-surprise)))
         return evidence, pa.array(passages, pa.list_(_PASSAGE))
 
 
@@ -252,6 +269,13 @@ def _tokens(texts: pa.Array) -> Words:
     return Words.of(texts).folded(_PUNCTUATION)
 
 
+def _word_spans(text: str) -> np.ndarray:
+    """A row per word, with the code points at which it starts and ends."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word = (points != 32) & ((points < 9) | (points > 13))
+    return np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+
+
 def _prefixes(words: Words) -> tuple[pa.Array, np.ndarray]:
     """The vocabulary's distinct words and stems, and a row of places among them for the words and each stem length."""
     # The closing space tells a whole word from the same letters as a stem.

@@ -61,6 +61,14 @@ def test_each_toxic_passage_of_a_long_text_is_located(spark, model):
     assert [row.score >= 0.7 for row in found] == [True, True, False] and not found[2].passages
 
 
+def test_a_saved_model_gives_the_same_passages_with_their_characters(spark, model, tmp_path):
+    text = f"\n 😀 né\u00a0vi  {prose(1000, 50)}\r\n Zorgle,\t you zorgface! {prose(1001, 50)}"
+    model.save(spark, f"{tmp_path}/model.json")
+    found = ToxicityModel.load(spark, f"{tmp_path}/model.json").score(documents(spark, [(1, text)])).first()
+    assert found == model.score(documents(spark, [(1, text)])).first()
+    assert [text[passage.start :][: passage.length] for passage in found.passages] == ["Zorgle,\t you zorgface!"]
+
+
 def test_odd_rows(spark, model):
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (4, "one")]
     found = model.score(documents(spark, rows)).collect()
