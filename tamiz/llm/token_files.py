@@ -81,10 +81,11 @@ def write_tokens(
     sizes.selectExpr("part", "sum(n_ids) OVER (ORDER BY part) - n_ids AS start").write.parquet(f"{folder}/parts")
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, stretch: tuple[int, int] | None = None) -> DataFrame:
     """Each document's `doc_id`, its `start` in the stream, `n_tokens`, and `ids` as little-endian uint32 bytes.
 
-    Reading fails on a block that doesn't match its checksums.
+    A `stretch` (first, end) of positions gives only the documents that reach into it, as when training resumes
+    in mid-stream; other blocks aren't decoded. Reading fails on a block that doesn't match its checksums.
     """
 
     def decode(batches):
@@ -97,9 +98,17 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 columns = [doc_ids.values, start.as_py() + offsets[:-1], lengths.values, packed]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    blocks = _stored_blocks(spark, folder).join(sized(spark.read.parquet(f"{folder}/parts")), "part")
-    placed = blocks.selectExpr("start + offset AS start", "doc_ids", "lengths", "payload")
-    return vectors.map_batches(placed, decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    def reaching(rows: DataFrame, length: str) -> DataFrame:
+        return rows.where(f"greatest(start, {stretch[0]}) < least(start + {length}, {stretch[1]})") if stretch else rows
+
+    blocks, parts = _stored_blocks(spark, folder), sized(spark.read.parquet(f"{folder}/parts"))
+    if stretch:
+        # As a range of parts, the stretch reaches the scan, which skips the other row groups.
+        low, high = parts.selectExpr(*(f"nvl(max(IF(start <= {end}, part, 0)), 0)" for end in stretch)).first()
+        blocks = blocks.where(f"part BETWEEN {low} AND {high}")
+    placed = blocks.join(parts, "part").selectExpr("start + offset AS start", "n_ids", "doc_ids", "lengths", "payload")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return reaching(vectors.map_batches(reaching(placed, "n_ids").drop("n_ids"), decode, schema), "n_tokens")
 
 
 def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,6 +131,10 @@ def test_token_files_hold_odd_rows_in_order_in_independent_blocks(spark, tmp_pat
     assert 1 < blocks.part.nunique() < len(blocks)
     assert np.concatenate([range_coder.decompress(block) for block in blocks.payload]).tolist() == sum(expected, [])
 
+    stretch = found[20].start + 1, found[30].start
+    assert token_files.read_tokens(spark, f"{tmp_path}/odd", stretch).orderBy("start").collect() == found[20:30]
+    assert token_files.read_tokens(spark, f"{tmp_path}/odd", (2**40, 2**41)).isEmpty()
+
     token_files.write_tokens(documents(spark, []), f"{tmp_path}/empty")
     assert token_files.read_tokens(spark, f"{tmp_path}/empty").count() == 0
 
