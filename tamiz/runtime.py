@@ -9,8 +9,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from pathlib import Path
 
@@ -40,6 +42,7 @@ SESSION_DEFAULTS = {
 
 _setup_lock = threading.RLock()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
@@ -78,9 +81,30 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet: for wide tables whose later scans need only some columns."""
-    path = new_folder(frame.sparkSession, "stage")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return stage_result(frame.sparkSession, lambda: frame)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the table that `compute` returns, and then delete those that it staged on the way."""
+    path = new_folder(spark, "stage")
+    _scratch_tables.get([]).append(path)
+    with scratch_space(spark):
+        frame = compute()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Delete at its end the tables that this block staged, and no others. Store inside it whatever reads them."""
+    token = _scratch_tables.set(written := [])
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in written:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -159,7 +183,7 @@ def few_per_core(frame: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -9,30 +9,31 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in its terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its file system's scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder in ascending order; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -40,13 +41,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of all files under a path."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of all files under a path, which may be missing."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     total, listing = 0, system.listFiles(location, True) if system.exists(location) else None
     while listing and listing.hasNext():
         status = listing.next()
@@ -56,7 +57,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(content)
@@ -65,7 +66,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes())
@@ -83,10 +84,10 @@ def read_json(spark: SparkSession, path: str) -> dict | list:
 
 def publish_json(spark: SparkSession, path: str, document: dict | list) -> None:
     """Create a new document that readers see whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     write_json(spark, draft, document)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+    if system.exists(location) or not system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was published by another writer.")
 
 
