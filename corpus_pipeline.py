@@ -11,7 +11,7 @@ from tamiz.llm.jaccard_join import drop_near_duplicates
 from tamiz.llm.line_dedup import deduplicate_lines
 from tamiz.llm.mixing import mix_sources
 from tamiz.llm.quality_ranker import drop_low_quality
-from tamiz.runtime import stage
+from tamiz.runtime import stage_result
 from tamiz.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -55,9 +55,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder.
 
-    Columns beyond those of `documents` are dropped, and an empty table stays empty through all stages.
+    Once a stage's result is stored, its working tables and the result before it are deleted. Columns beyond those
+    of `documents` are dropped, and an empty table stays empty through all stages.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, apply) = stages
+        return stage_result(spark, lambda: apply(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
