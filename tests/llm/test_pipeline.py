@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage."""
 
+from pathlib import Path
+
 import pandas as pd
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tamiz.runtime import small_table, stage
+from tamiz.runtime import shared_folder, small_table, stage
 from tests.llm.support import ODD_TEXTS, library_ids, with_clashes
 
 
@@ -37,7 +39,9 @@ def test_every_stage_takes_effect(spark, data_dir):
     )
 
 
-def test_an_empty_corpus_stays_empty(spark, tiny_dir, tmp_path):
+def test_an_empty_corpus_stays_empty_and_only_the_last_result_is_kept(spark, tiny_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{tiny_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    before = set(Path(shared_folder(spark)).glob("*/stage-*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    assert len(set(Path(shared_folder(spark)).glob("*/stage-*")) - before) == 1
