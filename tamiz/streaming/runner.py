@@ -3,7 +3,10 @@
 import threading
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tamiz.sources import files
@@ -35,14 +38,17 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each key, however late its repeats come.
 
     Streaming deduplication has no partial step, so each Arrow batch first drops its own repeats. A
-    flood of copies then doesn't all reach the one task that holds their key.
+    flood of copies then doesn't all reach the one task that holds their key. Only the keys leave the
+    JVM for that. A salted first deduplication would instead double the shuffle and the state.
     """
 
-    def thin(batches):
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def first_in_batch(key: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(key).append_column("_row", pa.array(np.arange(len(key))))
+        firsts = rows.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+        return pa.array(np.bincount(firsts.to_numpy(), minlength=len(key)) > 0)
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.where(first_in_batch.asNondeterministic()(F.struct(*keys))).dropDuplicates(keys)
 
 
 def append_to_table(rows: DataFrame, workspace: Workspace, layer: Layer, name: str) -> DataFrame:

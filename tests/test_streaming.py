@@ -12,6 +12,7 @@ from tamiz.jobs import all_jobs, restatements
 from tamiz.settings import DEFAULTS
 from tamiz.sources import files
 from tamiz.streaming import monitoring
+from tamiz.streaming.runner import first_arrivals
 from tests.support import assert_same_rows, keyed, load, run_duckdb
 
 ONE_FILE_AT_A_TIME = replace(DEFAULTS, files_per_batch=1)
@@ -43,6 +44,15 @@ def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, name,
     assert_same_rows(result.toArrow(), run_duckdb(restatements()[name], awkward_dir))
 
 
+def test_repeats_are_thinned_by_their_keys_alone(spark, capsys):
+    rows = spark.range(3000, numPartitions=2).selectExpr(f"nullif(id % 3, 0) + {2**62} AS key", "string(id) AS notas")
+    firsts = first_arrivals(rows, ["key"])
+    firsts.explain()
+    (python_step,) = (line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line)
+    assert "notas" not in python_step
+    assert sorted(row.key or 0 for row in firsts.collect()) == [0, 2**62 + 1, 2**62 + 2]
+
+
 @pytest.mark.parametrize("is_published", [False, True])
 def test_a_batch_that_fails_at_its_last_step_counts_once(spark, tiny_dir, tmp_path, monkeypatch, is_published):
     publish = files.publish_json
