@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tamiz.functions import sql, vectors
+from tamiz.operators.joins import look_up
 from tamiz.runtime import broadcast_if_small, materialize
 
 # A graph with at most this many edges is finished in one task.
@@ -25,13 +26,18 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     least_hash = f"min_by(choice, xxhash64({depth}, choice))"
     merged = materialize(choices.groupBy("node").agg(*sql.columns(component=least_hash)))
-    contracted = relabel(relabel(edges, "a", merged), "b", merged)
-    return materialize(relabel(merged, "component", connected_components(contracted, depth + 1)))
+    halfway = materialize(relabel(edges, "a", merged, spread_by="b").distinct())
+    contracted = relabel(halfway, "b", merged, spread_by="a")
+    return materialize(relabel(merged, "component", connected_components(contracted, depth + 1), spread_by="node"))
 
 
-def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. A node without edges is its own."""
-    joined = frame.join(components.selectExpr(f"node AS {column}", "component AS _merged"), column, "left")
+def relabel(frame: DataFrame, column: str, components: DataFrame, spread_by: str | None = None) -> DataFrame:
+    """Replace the nodes in a column by their components. A node without edges is its own.
+
+    With `spread_by`, the rows of a node that has very many are dealt over several tasks by that column.
+    """
+    names = components.selectExpr(f"node AS {column}", "component AS _merged")
+    joined = look_up(frame, names, column, spread_by, "left") if spread_by else frame.join(names, column, "left")
     return joined.selectExpr(*(f"nvl(_merged, {name}) AS {name}" if name == column else name for name in frame.columns))
 
 

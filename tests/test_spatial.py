@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from tamiz import runtime
-from tamiz.operators import blocks, cells, components, neighbours, spatial
+from tamiz.operators import blocks, cells, components, joins, neighbours, spatial
 from tamiz.unsupervised import quality
 from tamiz.unsupervised.dbscan import dbscan
 from tamiz.unsupervised.points import Points
@@ -92,6 +92,14 @@ def test_components_follow_long_chains(spark, low_limits):
     assert (found.component // 500 == found.index // 500).all()
 
 
+def test_components_deal_a_hubs_edges_over_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "LOCAL_EDGES", 900)
+    monkeypatch.setattr(joins, "ROWS_PER_KEY", 50)
+    edges = spark.range(1, 1001).selectExpr("IF(id % 2 = 0, 0, 2001) AS a", "id AS b")
+    found = keyed(components.connected_components(edges))
+    assert len(found) == 1002 and found.component.nunique() == 2 and (found.component % 2 == found.index % 2).all()
+
+
 def test_quality_of_many_groups_is_gathered_over_several_passes(spark, low_limits):
     random = np.random.default_rng(5)
     labels = np.append(random.integers(9, size=300), 9)
