@@ -78,7 +78,8 @@ class JaccardJoin:
     def classes(self) -> DataFrame:
         """Each `doc_id` with `class_id`, the least id that chains of links reach, `n_links` and `representative`.
 
-        `n_links` counts the other documents at or above the threshold, copies included.
+        `n_links` counts the other documents at or above the threshold, copies included. Inside a clique it also
+        counts the rare links that no band finds, and that `pairs` therefore lacks.
         """
         found = stage(self._link_summaries())
         degrees = found.groupBy(*sql.columns(node="a")).agg(*sql.columns(n_links="sum(n_links)"))
