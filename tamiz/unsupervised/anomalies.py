@@ -14,7 +14,7 @@ from tamiz.operators.blocks import Blocks
 from tamiz.operators.joins import look_up
 from tamiz.operators.neighbours import nearest_others
 from tamiz.operators.quantiles import summarize
-from tamiz.runtime import materialize
+from tamiz.runtime import materialize, task_count
 from tamiz.unsupervised.points import Points
 
 ISOLATION_TREES = 100
@@ -23,6 +23,10 @@ POINTS_PER_TREE = 256
 # Keeps the density of a point among its copies finite.
 _LEAST_REACH = 1e-10
 
+# The pairs of a point and a neighbour that a task sorts or sums, at least and as a rule at most.
+FEWEST_PAIRS_PER_TASK = 50_000
+MOST_PAIRS_PER_TASK = 1_000_000
+
 # The rounding of the one-class hinge, as a share of the offset that the fit starts from.
 _HINGE_WIDTH = 0.01
 _REHEARSAL_STEPS = 400
@@ -94,12 +98,18 @@ def outlier_factors(points: DataFrame, k: int) -> DataFrame:
     settled = found.where(among_copies).selectExpr("id", "k_distance", f"1 / {sql.literal(_LEAST_REACH)} AS density")
     edges = found.where(f"NOT {among_copies}").selectExpr("id", "k_distance", "inline(arrays_zip(other, distance))")
 
-    reached = look_up(edges, found.selectExpr("id AS other", "k_distance AS other_k_distance"), "other", "id")
+    n_tasks = task_count(points.sparkSession, k * found.count(), FEWEST_PAIRS_PER_TASK, MOST_PAIRS_PER_TASK)
+
+    def with_neighbours(values: DataFrame) -> DataFrame:
+        return look_up(edges, values, "other", "id", n_tasks=n_tasks).repartition(n_tasks, "id")
+
+    reached = with_neighbours(found.selectExpr("id AS other", "k_distance AS other_k_distance"))
     density = f"1 / (avg(greatest(distance, other_k_distance)) + {sql.literal(_LEAST_REACH)})"
     densities = materialize(reached.groupBy("id", "k_distance").agg(*sql.columns(density=density)).union(settled))
-    around = look_up(edges, densities.selectExpr("id AS other", "density"), "other", "id")
+    around = with_neighbours(densities.selectExpr("id AS other", "density"))
     around = around.groupBy("id").agg(*sql.columns(around="avg(density)"))
-    return densities.join(around, "id", "left").selectExpr("id", "k_distance", "coalesce(around / density, 1D) AS lof")
+    compared = densities.repartition(n_tasks, "id").hint("merge").join(around, "id", "left")
+    return compared.selectExpr("id", "k_distance", "coalesce(around / density, 1D) AS lof")
 
 
 def _one_class_loss(width: float, margin: np.ndarray, _: None) -> tuple[np.ndarray, ...]:

@@ -6,8 +6,9 @@ from pytest import approx
 
 from tamiz.operators import spatial
 from tamiz.plans import similarity
+from tamiz.unsupervised import anomalies
 from tests import brute_force
-from tests.support import altered, keyed, patients
+from tests.support import altered, keyed, patients, point_table
 
 
 def _remotest(x) -> np.ndarray:
@@ -34,6 +35,14 @@ def test_outlier_factors_are_exact(spark, any_dir):
     assert found.lof.to_numpy() == approx(factor)
 
 
+def test_outlier_factors_take_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(anomalies, "MOST_PAIRS_PER_TASK", 100)
+    x = np.random.default_rng(1).normal(size=(400, 3))
+    factors = anomalies.outlier_factors(point_table(spark, x), 5)
+    assert factors.rdd.getNumPartitions() == 20
+    assert keyed(factors).lof.to_numpy() == approx(brute_force.outlier_factors(x, 5)[1])
+
+
 def test_isolation_forest_singles_out_remote_patients(spark, data_dir):
     x, found = patients(data_dir), keyed(similarity.isolation_forest_scores(spark, data_dir))
     score = found.anomaly_score
