@@ -1,5 +1,6 @@
 """The upper levels of a forest's trees, grown from tallies that are summed over all rows. No row is shuffled."""
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
@@ -15,11 +16,14 @@ from tamiz.runtime import tune_worker
 
 # Binned rows are small, so a task reads this many partitions, and tallies this many blocks at once.
 _PARTITIONS_PER_TASK = 16
-_BLOCKS_PER_TALLY = 32
+_BLOCKS_PER_TALLY = 8
 
 # A tree's nodes are tallied and split in groups of this many.
 _GROUP_NODES = 256
 
+# A task holds all tallies of a pass. So a level takes as many passes as keep them to about this many entries.
+PASS_ENTRIES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Crowns:
@@ -48,7 +52,7 @@ class Crowns:
 def grow_crowns(
     blocks: Blocks, baggings: list[Bagging], numbers: np.ndarray, depth: int, bud_rows: float
 ) -> list[Crowns]:
-    """Grow the numbered trees of all folds, a pass per level, down to nodes of at most `bud_rows` rows."""
+    """Grow the numbered trees of all folds, level by level, down to nodes of at most `bud_rows` rows."""
 
     def sample_totals(block: Block) -> dict:
         bagging = baggings[block.fold]
@@ -97,12 +101,12 @@ class _Growing:
         starts = np.flatnonzero(within_tree % _GROUP_NODES == 0).tolist()
         return list(map(slice, starts, [*starts[1:], len(self.places)]))
 
-    def tallies(self, block: Block) -> Iterator[tuple[int, list[Tally]]]:
-        """The tallies of each group that holds some of the block's rows."""
+    def tallies(self, block: Block, wanted: slice) -> Iterator[tuple[int, list[Tally]]]:
+        """The tallies of each group among the `wanted` leaves that holds some of the block's rows."""
         starts, labels = np.array([part.start for part in self.groups()]), self.bagging.whole_labels(block.y)
         number = np.full(len(self.crowns.nodes), -1)
-        number[self.places] = np.arange(len(self.places))
-        for root in np.flatnonzero(np.isin(self.crowns.trees, self.nodes.tree)):
+        number[self.places[wanted]] = np.arange(len(self.places))[wanted]
+        for root in np.flatnonzero(np.isin(self.crowns.trees, self.nodes.tree[wanted])):
             draws = self.bagging.draws(self.crowns.trees[root], block.ids)
             node = number.take(self.crowns.leaves(root, self.bagging, block.x))
             drawn = np.flatnonzero((draws > 0) & (node >= 0))
@@ -113,16 +117,25 @@ class _Growing:
 
 def _split_level(blocks: Blocks, growing: list[_Growing]) -> dict[tuple[int, int], tuple[np.ndarray, Nodes]]:
     """The splits and children of every group of nodes, by fold and group."""
+    passes, n_entries = defaultdict(dict), 0
+    for fold, own in enumerate(growing):
+        for part in own.groups():
+            wanted = passes[n_entries // PASS_ENTRIES]
+            wanted[fold] = slice(wanted.get(fold, part).start, part.stop)
+            n_entries += (part.stop - part.start) * sum(own.bagging.binning.n_grades)
+    return {key: found for wanted in passes.values() for key, found in _split_some(blocks, growing, wanted).items()}
+
+
+def _split_some(blocks: Blocks, growing: list[_Growing], wanted: dict[int, slice]) -> dict:
+    """One pass, for the `wanted` leaves of some folds."""
     groups = [own.groups() for own in growing]
-    if not any(groups):
-        return {}
 
     def tally(partition: Iterator[Block]) -> Iterator[tuple]:
         tune_worker()
-        by_fold = sorted(partition, key=lambda block: block.fold)
+        by_fold = sorted((block for block in partition if block.fold in wanted), key=lambda block: block.fold)
         for fold, own in groupby(by_fold, key=lambda block: block.fold):
             for some in batched(own, _BLOCKS_PER_TALLY):
-                for group, tallies in growing[fold].tallies(trees.joined_blocks(some)):
+                for group, tallies in growing[fold].tallies(trees.joined_blocks(some), wanted[fold]):
                     yield (fold, group), tallies
 
     def split(summed: tuple) -> tuple:
