@@ -51,3 +51,32 @@ def test_a_classifier_tallies_only_the_features_that_it_tries(monkeypatch, n_cat
     found = grown()
     monkeypatch.setattr(bagging.Bagging, "splitter", by_all_columns)
     assert np.array_equal(found, grown()) and tallied[0] < 0.6 * tallied[1]
+
+
+@pytest.mark.parametrize("n_numbers", [0, 2])
+def test_all_indicators_of_a_column_share_one_tally(monkeypatch, n_numbers):
+    random = np.random.default_rng(6)
+    x = np.hstack([random.normal(size=(2000, n_numbers)), np.eye(61)[random.integers(61, size=2000), 1:]])
+    binning = Binning.of([Buckets.of(values, 0) for values in x.T[:n_numbers]], [60])
+    own, tallied, tallies = bagging.Bagging(binning, 1, 0, 1, 1, 1.3), [], bagging._tallies
+    row, labels = np.arange(2000), random.integers(2, size=2000)
+    sample = bagging.Sample(row, row // 100, np.ones(2000, int), labels)
+    nodes = own.roots(np.arange(20), np.full(20, 100), labels.reshape(20, 100).sum(axis=1))
+    expected_splits, expected_children = own.split(nodes, own.tallies(binning(x), *sample))
+
+    def counted(columns, n_grades, node, *amounts):
+        tallied.append(len(n_grades) * len(node))
+        return tallies(columns, n_grades, node, *amounts)
+
+    monkeypatch.setattr(bagging, "_tallies", counted)
+    splits, children = own.splitter(binning(x))(nodes, sample)
+    assert np.array_equal(splits, expected_splits) and np.array_equal(children, expected_children)
+    assert sum(tallied) <= (n_numbers + 1) * 2000
+
+
+@pytest.mark.parametrize("n_rows", [100, 100_000])
+def test_tallies_of_the_largest_labels_are_exact(n_rows):
+    grades, label = (np.arange(n_rows) % 2).astype(np.uint8), 2**28 - 1
+    (tally,) = bagging._tallies([grades], [2], np.zeros(n_rows, int), np.full(n_rows, 15), np.full(n_rows, label))
+    assert tally.rows.tolist() == [15 * n_rows // 2, 15 * n_rows]
+    assert np.array_equal(tally.labels, label * tally.rows)
