@@ -21,3 +21,18 @@ def test_a_pass_takes_a_task_per_core_and_only_the_newest_trees(spark, monkeypat
     records = spark.range(100 * cores).selectExpr("id", "sin(id) AS a", "sin(id) + cos(id) AS label")
     fit_model(records, Task.REGRESSION, "gb", [{"trees": 6, "depth": 1, "rate": 0.5}], seed=1)
     assert passes == [(cores, 0), (cores, 1)] * 3
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, monkeypatch):
+    n_summed, amounts = spark.sparkContext.accumulator(0), boosting.Ensemble.amounts
+
+    class Counted(boosting.Ensemble):
+        def amounts(self, margins, labels):
+            n_summed.add(len(labels))
+            return amounts(self, margins, labels)
+
+    monkeypatch.setattr(boosting, "ONE_TASK_ROWS", 50)
+    monkeypatch.setattr(boosting.Ensemble, "empty", Counted.empty)
+    records = spark.range(1000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "sin(id) + cos(id) AS label")
+    fit_model(records, Task.REGRESSION, "gb", [{"trees": 2, "depth": 4, "rate": 0.5}], seed=1)
+    assert 2 * 1000 < n_summed.value <= 2 * (1000 + 3 * 500)
