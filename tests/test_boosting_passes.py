@@ -1,9 +1,12 @@
 """What a pass of boosting over all blocks costs."""
 
+import numpy as np
+
 from tamiz.learning import boosting, design
 from tamiz.learning.design import Task
 from tamiz.learning.model import fit_model
-from tamiz.operators.blocks import Blocks
+from tamiz.learning.trees import Binning
+from tamiz.operators.blocks import Block, Blocks
 
 
 def test_a_pass_takes_a_task_per_core_and_only_the_newest_trees(spark, monkeypatch):
@@ -36,3 +39,21 @@ def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, monkeypatch):
     records = spark.range(1000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "sin(id) + cos(id) AS label")
     fit_model(records, Task.REGRESSION, "gb", [{"trees": 2, "depth": 4, "rate": 0.5}], seed=1)
     assert 2 * 1000 < n_summed.value <= 2 * (1000 + 3 * 500)
+
+
+def test_the_roots_of_all_trees_share_one_count_of_the_rows(monkeypatch):
+    binning, counted, totals = Binning([np.array([0.5, 1.5])], []), [], Binning.totals
+
+    def watched(own, binned, amounts=None):
+        counted.append(amounts is None)
+        return totals(own, binned, amounts)
+
+    monkeypatch.setattr(Binning, "totals", watched)
+    no_trees = np.empty((0, 1), np.int32), np.empty((0, 2)), np.empty(0, np.int32)
+    ensembles = {(0, which): boosting.Ensemble(False, binning, 0.5, 1.0, 1.0, *no_trees) for which in range(2)}
+    block = Block(0, np.arange(4), np.array([[0, 2, 2, 0]], np.uint8), np.array([2.0, 3.0, 5.0, 8.0]))
+    for _ in range(3):
+        block = boosting._with_margins(ensembles, block)
+        for sums in boosting._block_histograms(ensembles, block).values():
+            assert sums.tolist() == [[[0, 2 + 8j, 0, 2 + 6j]]]
+    assert sum(counted) == 1
