@@ -1,5 +1,7 @@
 """What growing a deep forest costs: the records that it shuffles, and the rows that it tallies."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -80,3 +82,21 @@ def test_tallies_of_the_largest_labels_are_exact(n_rows):
     (tally,) = bagging._tallies([grades], [2], np.zeros(n_rows, int), np.full(n_rows, 15), np.full(n_rows, label))
     assert tally.rows.tolist() == [15 * n_rows // 2, 15 * n_rows]
     assert np.array_equal(tally.labels, label * tally.rows)
+
+
+def test_a_wave_reads_the_cached_rows_in_a_task_per_core(spark, monkeypatch):
+    cores, n_tasks, route = spark.sparkContext.defaultParallelism, [], forest.Wave.route
+
+    def watched(wave, parcels, **options):
+        n_tasks.append(parcels.rdd.getNumPartitions())
+        return route(wave, parcels, **options)
+
+    monkeypatch.setattr(forest.Wave, "route", watched)
+    features = "sin(id) AS a", "cos(id) AS label", "int(id % 2) AS held_out_in"
+    records = spark.range(0, 600, 1, cores).selectExpr("id", *features)
+    folds = fit_folds(records, 2)
+    with training_design(records, folds, Task.REGRESSION, 1) as design:
+        unreadable = design.rows.where("assert_true(id < 0, 'The vectors are built again.') IS NULL")
+        fit = forest.fit_forest(replace(design, rows=unreadable), [{"trees": 2, "depth": None}])
+        assert len(keyed(fit.predict(held_out_rows(records, folds)), "id")) == 600
+    assert len(n_tasks) == 2 and max(n_tasks) <= cores
