@@ -1,8 +1,12 @@
-"""The memory that growing a forest's upper levels takes."""
+"""The memory and the work that growing a forest's upper levels takes."""
 
-from tamiz.learning import crowns, forest
+import numpy as np
+
+from tamiz.learning import crowns, forest, subtrees
+from tamiz.learning.bagging import Bagging
 from tamiz.learning.design import Task
 from tamiz.learning.model import fit_model
+from tamiz.learning.trees import Binning, Buckets
 from tests.support import keyed
 
 
@@ -22,3 +26,22 @@ def test_a_wide_level_is_tallied_in_bounded_passes_with_the_same_trees(spark, mo
     monkeypatch.setattr(crowns, "_split_some", split_some)
     assert predictions().equals(expected)
     assert len(entries) > 4 and max(entries) < 8000 + 8 * 2 * 255
+
+
+def test_rows_are_followed_only_to_the_wanted_leaves():
+    random, ids = np.random.default_rng(3), np.arange(900)
+    x = random.normal(size=(900, 2))
+    binning = Binning.of([Buckets.of(values, 0) for values in x.T], [])
+    bagging, binned, tree = Bagging(binning, 1, -9, 9, 2**28 - 1, None), binning(x), np.array([0])
+    nodes = subtrees.grow(bagging, tree, tree + 7, 4, ids, binned, x.sum(axis=1))
+    own = crowns.Crowns(tree, 4, nodes.view(np.int32), np.empty((0, 5), np.int64))
+    reached = own.leaves(0, bagging, binned)
+    wanted = np.unique(reached)[[0, -1]]
+    found = dict(own.rows_by_leaf(0, bagging, binned, ids, own.leading_to(wanted)))
+    assert sorted(found) == wanted.tolist() and own.leading_to(wanted).sum() <= 1 + 2 * 4
+    assert all(np.array_equal(row, ids[reached == leaf]) for leaf, row in found.items())
+
+
+def test_a_row_is_drawn_equally_often_among_few_and_many():
+    bagging, ids = Bagging(Binning([], []), 1, 0, 1, 1, None), np.arange(100_000)
+    assert np.array_equal(bagging.draws(5, ids)[::97], bagging.draws(5, ids[::97]))
